@@ -1,0 +1,38 @@
+"""Stateful operators by key that stay balanced when one key holds much of a batch."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Pass on one row per non-null key, however many batches lie between its copies.
+
+    Streaming deduplication shuffles every row to its key's task before it drops any. So copies
+    are first dropped within each Arrow batch, which thins a flood of them by the thousands.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+
+
+def salted_join(
+    one: DataFrame, many: DataFrame, key: str, spread_by: Column, salts: int
+) -> DataFrame:
+    """Join a stream with one row per key to a stream that may have very many.
+
+    Adaptive execution cannot split a stateful join. Instead a key's rows in ``many`` are dealt
+    out over ``salts`` partitions by ``spread_by``, and its row in ``one`` goes to all of them.
+    """
+    dealt = many.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+    copied = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return copied.join(dealt, [key, "_salt"]).drop("_salt")
