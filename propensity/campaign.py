@@ -82,7 +82,7 @@ def clean_calls(valid: DataFrame, fences: Fences | None = None) -> DataFrame:
 
 def history_dataset(spark: SparkSession, data_dir: str, folds: int = 1) -> Dataset:
     """The labelled history, cleaned, split and ready for fitting."""
-    return Dataset.prepare(clean_calls(valid_calls(spark, data_dir)), SPEC, folds)
+    return Dataset.prepare(clean_calls(valid_calls(spark, data_dir)), SPEC, folds=folds)
 
 
 def usable_scores(score_log: DataFrame) -> DataFrame:

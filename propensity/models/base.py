@@ -52,11 +52,11 @@ class Model(ABC):
 
     @classmethod
     @abstractmethod
-    def score_held_out(cls, splits: Sequence[TrainingSet], grid: Sequence) -> list[DataFrame]:
+    def score_held_out(cls, splits: Sequence[TrainingSet], grid: Sequence) -> DataFrame:
         """Fit every grid point on every split and score the cells that the split holds out.
 
-        The tables have ``point`` (an index into ``grid``), ``fold``, ``label``, ``weight`` and
-        ``probability``. All rows of one point and fold are in the same table.
+        The table has ``point`` (an index into ``grid``), ``fold``, ``label``, ``weight`` and
+        ``probability``.
         """
 
     @classmethod

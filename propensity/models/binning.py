@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
@@ -20,11 +21,13 @@ from pyspark.sql import functions as F
 from propensity.functions.columns import column
 from propensity.models.dataset import TrainingSet
 from propensity.operators.encoding import Encoding, Layout, Slot
-from propensity.operators.quantiles import column_quantiles
+from propensity.operators.quantiles import learn_cuts
 from propensity.operators.reshape import collapse
 from propensity.runtime import checkpoint
 
 VECTOR = "_vector"
+# With fewer cells, starting a task for a level of a tree costs more than running it.
+MIN_CELLS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -38,19 +41,17 @@ class Bins:
         numeric = training.spec.numeric
         if not numeric:
             return cls({})
-        table = column_quantiles(training.cells(), numeric, max_bins, weight="weight").collect()
-        inner = {row.column_name: row.quantiles[1:-1] for row in table}
-        return cls({name: sorted(set(map(float, inner[name]))) for name in numeric})
+        cuts = learn_cuts(training.cells(), numeric, max_bins, "weight")
+        return cls({name: sorted(set(map(float, cuts[name].points))) for name in numeric})
 
-    def training_vectors(self, training: TrainingSet) -> DataFrame:
-        """The training set as weighted vectors of category slots and bin numbers, checkpointed."""
-        keys = [*training.spec.categorical, *self._bin_columns, "label"]
-        cells = collapse(self._with_bins(training.cells()), keys, "weight")
-        vectors = self._with_vector(cells, training.encoding)
-        return checkpoint(vectors.select(VECTOR, "label", "weight"))
+    def vectors(self, cells: DataFrame, encoding: Encoding, keep: Sequence[str] = ()) -> DataFrame:
+        """The cells collapsed by bin: the ``keep`` columns, a vector, ``label`` and ``weight``."""
+        keys = [*keep, *encoding.categories, *self._bin_columns, "label"]
+        collapsed = collapse(self._with_bins(cells), keys, "weight")
+        return self._with_vector(collapsed, encoding).select(*keep, VECTOR, "label", "weight")
 
     def with_vector(self, rows: DataFrame, encoding: Encoding) -> DataFrame:
-        """Add the vector that a tree fitted on ``training_vectors`` expects."""
+        """Add each row's vector of category slots and bin numbers."""
         return self._with_vector(self._with_bins(rows), encoding).drop(*self._bin_columns)
 
     def threshold(self, slot: Slot, split_point: float) -> float:
@@ -84,3 +85,25 @@ class Bins:
     def _with_vector(self, binned: DataFrame, encoding: Encoding) -> DataFrame:
         layout = Layout(encoding.layout.blocks, self._bin_columns)
         return binned.withColumn(VECTOR, array_to_vector(layout.features()))
+
+
+@dataclass(frozen=True)
+class BinnedSet:
+    """A training set with its own bins, and its vectors checkpointed for the passes to come."""
+
+    training: TrainingSet
+    max_bins: int
+    bins: Bins
+    vectors: DataFrame
+
+    @classmethod
+    def of(cls, training: TrainingSet, max_bins: int) -> BinnedSet:
+        bins = Bins.learn(training, max_bins)
+        vectors = checkpoint(bins.vectors(training.cells(), training.encoding))
+        tasks = math.ceil(vectors.count() / MIN_CELLS_PER_TASK)
+        return cls(training, max_bins, bins, vectors.coalesce(tasks))
+
+    @cached_property
+    def held_out(self) -> DataFrame:
+        """The vectors of the fold that the training set holds out."""
+        return self.bins.vectors(self.training.held_out_cells(), self.training.encoding, ["fold"])

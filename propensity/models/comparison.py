@@ -11,7 +11,7 @@ from propensity.models.dataset import Dataset, TrainingSet
 from propensity.models.logistic import LogisticSettings, fit_together, score_together
 from propensity.models.trees import BoostedModel
 from propensity.operators.metrics import evaluate
-from propensity.operators.reshape import collapse, union_tagged
+from propensity.operators.reshape import union_tagged
 from propensity.operators.sampling import SPLITS
 from propensity.runtime import materialize
 from propensity.sources.tables import typed_table
@@ -52,8 +52,9 @@ def learning_curve(model: BoostedModel, data: Dataset) -> DataFrame:
     """``row_count``, ``log_loss`` and ``auc`` of both splits after each ``tree_count``."""
     stages = {count: count for count in range(1, model.settings.tree_count + 1)}
     cells = data.training.cells().unionByName(data.known_test_cells())
-    keys = ["tree_count", "data_split"]
-    quality = _evaluate_once(model.score_stages(cells, stages, "tree_count"), keys)
+    vectors = model.bins.vectors(cells, model.encoding, keep=["data_split"])
+    scored = materialize(model.score_stages(vectors, stages, "tree_count"))
+    quality = evaluate(scored, ["tree_count", "data_split"], "weight")
     figures = {
         (row.tree_count, row.data_split): (row.row_count, row.log_loss, row.auc)
         for row in quality.collect()
@@ -91,14 +92,11 @@ def _known_to_all(variants: Variants, cells: DataFrame) -> DataFrame:
 def _figures(variants: Variants, cells: Mapping[str, DataFrame]) -> dict[tuple[str, str], tuple]:
     """Rows, AUC and accuracy of each variant on its cells, by variant and split."""
     scored = {name: model.score(cells[name]) for name, (model, _) in variants.items()}
-    quality = _evaluate_once(union_tagged("variant", scored), ["variant", "data_split"])
+    keys = ["variant", "data_split"]
+    # The evaluation reads its input twice; storing the scores spares applying the models twice.
+    scores = union_tagged("variant", scored).select(*keys, "label", "probability", "weight")
+    quality = evaluate(materialize(scores), keys, "weight")
     return {
         (row.variant, row.data_split): (row.row_count, row.auc, row.accuracy)
         for row in quality.collect()
     }
-
-
-def _evaluate_once(scored: DataFrame, by: list[str]) -> DataFrame:
-    """``evaluate`` reads its input twice; storing the scores spares applying the models twice."""
-    scores = materialize(collapse(scored, [*by, "label", "probability"], "weight"))
-    return evaluate(scores, by, "weight")

@@ -12,9 +12,9 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensity.operators.encoding import Encoding
@@ -26,17 +26,16 @@ from propensity.spec import FeatureSpec
 MAX_TALLY_ROWS = 1_000_000
 ALL_ROWS = "_all_rows"
 
-Store = Callable[[DataFrame], DataFrame]
-
 
 class Tally(NamedTuple):
-    """The rows of one fold and class that hold a category."""
+    """The rows of one fold and class that hold a category, and their cells' squared weights."""
 
     fold: int
     label: float
     column_name: str
     category: str
     rows: int
+    squares: float
 
 
 @dataclass(frozen=True)
@@ -57,7 +56,8 @@ class TrainingSet:
     def of(cls, cells: DataFrame, spec: FeatureSpec, oversampled: bool = False) -> TrainingSet:
         marked = cells.withColumn(ALL_ROWS, F.lit(""))
         stacked = stack_text(marked, [ALL_ROWS, *spec.categorical], ["fold", "label", "weight"])
-        counts = collapse(stacked, Tally._fields[:-1], "weight").take(MAX_TALLY_ROWS + 1)
+        groups = stacked.groupBy("fold", "label", "column_name", "category")
+        counts = groups.agg(F.sum("weight"), F.sum(F.pow("weight", 2))).take(MAX_TALLY_ROWS + 1)
         if len(counts) > MAX_TALLY_ROWS:
             raise ValueError("The categorical inputs have too many values to encode one-hot")
         return cls(spec, cells, [Tally(*row) for row in counts], oversampled)
@@ -85,15 +85,21 @@ class TrainingSet:
     def repeats(self, label: float) -> int:
         return self.balance.repeats(label) if self.oversampled else 1
 
-    def repeats_by_label(self) -> Column:
-        """``repeats`` of each row's ``label``."""
-        return F.when(F.col("label") == 1.0, self.repeats(1.0)).otherwise(self.repeats(0.0))
-
     @property
     def row_count(self) -> int:
         """The rows that a model learns from, repeats included."""
         return self._counts(ALL_ROWS).total()
 
+    @property
+    def yes_share(self) -> float:
+        yes_rows = sum(entry.rows for entry in self._entries(ALL_ROWS) if entry.label == 1.0)
+        return yes_rows * self.repeats(1.0) / self.row_count
+
+    @property
+    def squared_weights(self) -> float:
+        """The sum of the squared weights of ``cells``."""
+        return sum(e.squares * self.repeats(e.label) ** 2 for e in self._entries(ALL_ROWS))
+
     @cached_property
     def encoding(self) -> Encoding:
         counts = {name: self._counts(name) for name in self.spec.categorical}
@@ -104,7 +110,7 @@ class TrainingSet:
         return sorted({entry.fold for entry in self.tally})
 
     def has_both_classes(self) -> bool:
-        return len({entry.label for entry in self.tally if entry.fold != self.held_out}) == 2
+        return len({entry.label for entry in self._entries(ALL_ROWS)}) == 2
 
     def holds_out_both_classes(self) -> bool:
         return len({entry.label for entry in self.tally if entry.fold == self.held_out}) == 2
@@ -127,13 +133,16 @@ class TrainingSet:
         return self._weighted().where((F.col("fold") == self.held_out) & self.encoding.knows())
 
     def _weighted(self) -> DataFrame:
-        return self.stored.withColumn("weight", F.col("weight") * self.repeats_by_label())
+        repeats = F.when(F.col("label") == 1.0, self.repeats(1.0)).otherwise(self.repeats(0.0))
+        return self.stored.withColumn("weight", F.col("weight") * repeats)
+
+    def _entries(self, column_name: str) -> list[Tally]:
+        return [e for e in self.tally if e.column_name == column_name and e.fold != self.held_out]
 
     def _counts(self, column_name: str) -> Counter:
         counts = Counter()
-        for entry in self.tally:
-            if entry.column_name == column_name and entry.fold != self.held_out:
-                counts[entry.category] += entry.rows * self.repeats(entry.label)
+        for entry in self._entries(column_name):
+            counts[entry.category] += entry.rows * self.repeats(entry.label)
         return counts
 
 
@@ -146,28 +155,29 @@ class Dataset:
     test_cells: DataFrame
 
     @classmethod
-    def prepare(
-        cls, clean: DataFrame, spec: FeatureSpec, folds: int = 1, store: Store = materialize
-    ) -> Dataset:
-        """Split the usable rows 70/30 and reduce them to cells, in one pass over ``clean``.
-
-        Ask for several ``folds`` to cross-validate. ``store`` writes the cells and returns them.
-        """
-        return cls.from_split(split_usable_rows(clean, spec), spec, folds, store)
+    def prepare(cls, clean: DataFrame, spec: FeatureSpec, **options: Any) -> Dataset:
+        """Split the usable rows 70/30 by key, and go on as ``from_split`` does."""
+        return cls.from_split(split_usable_rows(clean, spec), spec, **options)
 
     @classmethod
     def from_split(
         cls,
         split: DataFrame,
         spec: FeatureSpec,
+        *,
         folds: int = 1,
-        store: Store = materialize,
         oversample: bool = True,
+        keep: Sequence[str] = (),
+        store: Callable[[DataFrame], DataFrame] = materialize,
     ) -> Dataset:
-        """Like ``prepare`` for usable rows that already have a ``data_split``."""
+        """Reduce usable rows that have a ``data_split`` to cells, in one pass.
+
+        Ask for several ``folds`` to cross-validate. The cells also tell apart the values of the
+        ``keep`` columns. ``store`` writes them and returns the written table.
+        """
         fold = fold_of(spec.key, folds) if folds > 1 else F.lit(0)
         rows = split.withColumns({"label": spec.label(), "fold": F.when(in_split("train"), fold)})
-        cells = store(collapse(rows, ["data_split", "fold", *spec.inputs, "label"]))
+        cells = store(collapse(rows, ["data_split", "fold", *keep, *spec.inputs, "label"]))
         training = TrainingSet.of(cells.where(in_split("train")), spec, oversample)
         return cls(rows, training, cells.where(in_split("test")))
 

@@ -15,17 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensity.functions.arithmetic import sigmoid
-from propensity.functions.columns import literal_array
+from propensity.functions.columns import column, literal_array
 from propensity.models.base import Model
 from propensity.models.dataset import TrainingSet
-from propensity.models.newton import MAX_PASSES, Descent, loss_sums, matrix
+from propensity.models.newton import MAX_PASSES, Descent, design_matrix, loss_sums
 from propensity.operators.encoding import Encoding, Layout
 from propensity.runtime import concurrently
 
 # A Newton pass costs the square of the slots; above this, separate MLlib fits are cheaper.
 MAX_SHARED_SLOTS = 200
 MAX_ITERATIONS = 500
-TOLERANCE = 1e-8
+TOLERANCE = 1e-7
 
 
 @dataclass(frozen=True)
@@ -74,13 +74,13 @@ class LogisticModel(Model):
     @classmethod
     def score_held_out(
         cls, splits: Sequence[TrainingSet], grid: Sequence[LogisticSettings]
-    ) -> list[DataFrame]:
+    ) -> DataFrame:
         models = iter(fit_together([(split, point) for split in splits for point in grid]))
         scored = [
             score_together(split.held_out_cells(), [next(models) for _ in grid], "point")
             for split in splits
         ]
-        return [reduce(DataFrame.unionByName, scored)]
+        return reduce(DataFrame.unionByName, scored)
 
     @classmethod
     def restore(
@@ -90,8 +90,7 @@ class LogisticModel(Model):
 
     @classmethod
     def _fit(cls, training: TrainingSet, settings: LogisticSettings) -> LogisticModel:
-        cells = training.cells()
-        inflation = _deviation_inflation(cells, training.row_count)
+        inflation = _deviation_inflation(training)
         l1, l2 = settings.l1 / inflation, settings.l2 / inflation**2
         estimator = LogisticRegression(
             weightCol="weight",
@@ -101,7 +100,7 @@ class LogisticModel(Model):
             tol=TOLERANCE,
         )
         features = array_to_vector(training.encoding.layout.features()).alias("features")
-        fitted = estimator.fit(cells.select(features, "label", "weight"))
+        fitted = estimator.fit(training.cells().select(features, "label", "weight"))
         coefficients = fitted.coefficients.toArray().tolist()
         return cls(settings, training.encoding, fitted.intercept, coefficients)
 
@@ -129,19 +128,26 @@ def fit_together(fits: Sequence[tuple[TrainingSet, LogisticSettings]]) -> list[L
     if len(layout.slots) > MAX_SHARED_SLOTS:
         return concurrently(stored.sparkSession, [partial(LogisticModel.fit, *fit) for fit in fits])
 
-    cells = stored.select(layout.features().alias("features"), "label", "weight", "fold")
     # Measuring from one actual row keeps large offsets out of the sums of squares.
-    origin = np.array(cells.first().features)
+    any_cell = stored.first()
+    origin = {name: float(any_cell[name]) for name in layout.numeric}
+    shifted = stored.withColumns({name: column(name) - at for name, at in origin.items()})
+    cells = shifted.select(*compact_features(layout), "label", "weight", "fold")
+    offsets = np.array([origin.get(slot.column_name, 0.0) for slot in layout.slots])
+
     position = {slot: index for index, slot in enumerate(layout.slots)}
     own_slots = [[position[slot] for slot in t.encoding.layout.slots] for t, _ in fits]
-    descents = [Descent.start(np.isin(np.arange(len(origin)), own)) for own in own_slots]
+    descents = [
+        Descent.start(np.isin(np.arange(len(position)), own), training.yes_share)
+        for (training, _), own in zip(fits, own_slots)
+    ]
 
     for _ in range(MAX_PASSES):
         open_fits = [index for index, descent in enumerate(descents) if not descent.done]
         if not open_fits:
             break
         trials = [(fits[index][0], descents[index].trial) for index in open_fits]
-        for index, sums in zip(open_fits, _summed_losses(cells, origin, trials)):
+        for index, sums in zip(open_fits, _summed_losses(cells, trials)):
             settings = fits[index][1]
             descents[index] = descents[index].advance(sums, settings.l1, settings.l2)
     else:
@@ -151,7 +157,7 @@ def fit_together(fits: Sequence[tuple[TrainingSet, LogisticSettings]]) -> list[L
         LogisticModel(
             settings,
             training.encoding,
-            float(descent.trial[0] - origin @ descent.trial[1:]),
+            float(descent.trial[0] - offsets @ descent.trial[1:]),
             descent.trial[1:][own].tolist(),
         )
         for (training, settings), own, descent in zip(fits, own_slots, descents)
@@ -184,10 +190,19 @@ def out_of_fold_probability(training: TrainingSet, settings: LogisticSettings) -
     return probability
 
 
+def compact_features(layout: Layout) -> list[Column]:
+    """A value per input column rather than per slot, for ``design_matrix`` to spread out."""
+    return [
+        F.array(*layout.set_slots()).cast("array<int>").alias("set_slots"),
+        F.array(*map(column, layout.numeric)).cast("array<double>").alias("numbers"),
+    ]
+
+
 def _summed_losses(
-    cells: DataFrame, origin: np.ndarray, trials: Sequence[tuple[TrainingSet, np.ndarray]]
+    cells: DataFrame, trials: Sequence[tuple[TrainingSet, np.ndarray]]
 ) -> np.ndarray:
     """One pass: a row of ``loss_sums`` totals for each training set at its trial point."""
+    slot_count = len(trials[0][1]) - 1
     recipes = [
         (training.held_out, training.repeats(0.0), training.repeats(1.0), point)
         for training, point in trials
@@ -196,12 +211,12 @@ def _summed_losses(
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = None
         for batch in batches:
-            features = matrix(batch["features"]) - origin
+            design = design_matrix(batch, slot_count)
             label, weight, fold = (batch[name].to_numpy() for name in ("label", "weight", "fold"))
-            sums = [
-                loss_sums(features, label, weight * np.where(label, yes, no) * (fold != out), point)
-                for out, no, yes, point in recipes
-            ]
+            sums = []
+            for held_out, no_repeats, yes_repeats, point in recipes:
+                counted = weight * np.where(label, yes_repeats, no_repeats) * (fold != held_out)
+                sums.append(loss_sums(design, design @ point, label, counted))
             totals = np.concatenate(sums) + (0 if totals is None else totals)
         if totals is not None:
             yield pa.record_batch({"position": np.arange(len(totals)), "part": totals})
@@ -211,11 +226,11 @@ def _summed_losses(
     return totals.sort_by("position")["total"].to_numpy().reshape(len(trials), -1)
 
 
-def _deviation_inflation(cells: DataFrame, row_count: int) -> float:
+def _deviation_inflation(training: TrainingSet) -> float:
     """By what factor MLlib's standard deviations exceed those of the rows written out.
 
     MLlib reads weights as reliabilities, not as repeats, and so divides the sum of squares by
     another number. The factor is the same for all slots, so the penalty can make up for it.
     """
-    squares = cells.agg(F.sum(F.pow("weight", 2))).first()[0]
-    return math.sqrt((row_count - 1) / (row_count - squares / row_count))
+    rows = training.row_count
+    return math.sqrt((rows - 1) / (rows - training.squared_weights / rows))

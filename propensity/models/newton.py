@@ -24,7 +24,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_PASSES = 50
 # Convergence is quadratic: after a step this small, the error left is about its square.
-LAST_STEP = 1e-4
+LAST_STEP = 1e-3
 ROUNDING = 1e-12
 DAMPING = 1e-10
 
@@ -39,10 +39,10 @@ class Descent(NamedTuple):
     done: bool
 
     @classmethod
-    def start(cls, usable: np.ndarray) -> Descent:
-        """Begin at zero. Slots that are not ``usable`` keep the coefficient 0."""
-        zero = np.zeros(len(usable) + 1)
-        return cls(zero, zero, np.inf, np.asarray(usable, float), False)
+    def start(cls, usable: np.ndarray, yes_share: float) -> Descent:
+        """Begin at the best constant model. Slots that are not ``usable`` stay at 0."""
+        point = np.append(np.log(yes_share / (1 - yes_share)), np.zeros(len(usable)))
+        return cls(point, point, np.inf, np.asarray(usable, float), False)
 
     def advance(self, sums: np.ndarray, l1: float, l2: float) -> Descent:
         """Take a step, given the totals of ``loss_sums`` at ``trial``."""
@@ -57,7 +57,7 @@ class Descent(NamedTuple):
 
         scale = self.scale
         if np.isinf(self.objective):
-            # At zero all rows curve alike, so the centred curvature gives the slots' variances.
+            # At the start all rows curve alike, so the curvature gives the slots' variances.
             spread = np.diag(curvature)
             varies = (scale > 0) & (spread > ROUNDING * np.diag(hessian)[1:])
             scale = np.sqrt(np.where(varies, spread, 0) / hessian[0, 0] * rows / (rows - 1))
@@ -87,18 +87,26 @@ def matrix(arrays: pa.ListArray) -> np.ndarray:
     return arrays.flatten().to_numpy().reshape(len(arrays), len(arrays[0]))
 
 
+def design_matrix(batch: pa.RecordBatch, slot_count: int) -> np.ndarray:
+    """A column of ones followed by the features, from a batch's ``set_slots`` and ``numbers``."""
+    numbers = matrix(batch["numbers"])
+    design = np.zeros((batch.num_rows, 1 + slot_count))
+    design[:, 0] = 1
+    np.put_along_axis(design, matrix(batch["set_slots"]) + 1, 1, axis=1)
+    design[:, 1 + slot_count - numbers.shape[1] :] = numbers
+    return design
+
+
 def loss_sums(
-    features: np.ndarray, label: np.ndarray, weight: np.ndarray, point: np.ndarray
+    design: np.ndarray, log_odds: np.ndarray, label: np.ndarray, weight: np.ndarray
 ) -> np.ndarray:
     """The weight, log loss, gradient and Hessian of a block of rows, as one vector to add up."""
-    design = np.column_stack([np.ones(len(label)), features])
-    log_odds = design @ point
     surprise_at_no = np.logaddexp(0, log_odds)
     probability = np.exp(log_odds - surprise_at_no)
     loss = weight @ (surprise_at_no - label * log_odds)
     gradient = (weight * (probability - label)) @ design
-    design *= np.sqrt(weight * probability * (1 - probability))[:, None]
-    return np.concatenate([[weight.sum(), loss], gradient, (design.T @ design).ravel()])
+    scaled = design * np.sqrt(weight * probability * (1 - probability))[:, None]
+    return np.concatenate([[weight.sum(), loss], gradient, (scaled.T @ scaled).ravel()])
 
 
 def _lowest_point(bowl: np.ndarray, pull: np.ndarray, l1: float, start: np.ndarray) -> np.ndarray:

@@ -15,21 +15,18 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensity.functions.arithmetic import sigmoid
-from propensity.functions.columns import literal_array
-from propensity.models.logistic import LogisticSettings
-from propensity.models.newton import MAX_PASSES, Descent, loss_sums, matrix
-from propensity.operators.encoding import Encoding
+from propensity.functions.columns import column
+from propensity.models.dataset import TrainingSet
+from propensity.models.logistic import LogisticSettings, compact_features
+from propensity.models.newton import MAX_PASSES, Descent, design_matrix, loss_sums, matrix
+from propensity.operators.encoding import Encoding, Layout
+from propensity.operators.metrics import class_counts
 from propensity.runtime import materialize
 
-DESCENT_SCHEMA = (
-    "trial array<double>, accepted array<double>, objective double, scale array<double>, "
-    "done boolean"
-)
-
 
 @dataclass(frozen=True)
 class SegmentModels:
@@ -40,78 +37,93 @@ class SegmentModels:
     table: DataFrame
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, segment: str, encoding: Encoding, settings: LogisticSettings
-    ) -> SegmentModels:
-        """Fit every non-null segment that holds both classes.
+    def fit(cls, training: TrainingSet, segment: str, settings: LogisticSettings) -> SegmentModels:
+        """Fit every non-null segment that holds both classes. The cells must keep ``segment``.
 
-        ``rows`` has the encoding's inputs, ``label`` and ``weight``. The mean loss and the
-        standard deviations are each segment's own.
+        The encoding is shared; the mean loss and the standard deviations are each segment's own.
         """
-        inputs = [*encoding.categories, *encoding.numeric]
-        stored = materialize(
-            rows.where(F.col(segment).isNotNull()).select(segment, *inputs, "label", "weight")
-        )
-        features = encoding.layout.features().alias("features")
-        cells = stored.select(F.col(segment).alias("segment"), features, "label", "weight")
-        states = materialize(_first_states(cells, len(encoding.layout.slots)))
+        layout = training.encoding.layout
+        cells = training.cells().withColumn("_segment", column(segment))
+        states = materialize(_first_states(cells, layout))
         for _ in range(MAX_PASSES):
-            stepped = _step(cells, states.where("NOT done"), settings)
-            progress = Observation()
-            unfinished = F.count_if(~F.col("done")).alias("unfinished")
-            states = stepped.unionByName(states.where("done")).observe(progress, unfinished)
-            states = materialize(states)
-            if progress.get["unfinished"] == 0:
-                return cls(segment, encoding, _coefficient_table(states, segment))
+            unfinished = states.where("NOT done")
+            if unfinished.isEmpty():
+                return cls(segment, training.encoding, _coefficient_table(states, segment, layout))
+            stepped = _advance(unfinished, _summed_losses(cells, unfinished, layout), settings)
+            states = materialize(stepped.unionByName(states.where("done")))
         raise ArithmeticError("A segment's fit did not converge; it needs a larger penalty")
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``train_rows`` and ``probability``: 0 and null where the segment has no model."""
         log_odds = self.encoding.layout.dot(F.col("coefficients")) + F.col("intercept")
         return rows.join(self.table, self.segment, "left").select(
-            *rows.columns,
+            *map(column, rows.columns),
             F.coalesce("train_rows", F.lit(0)).alias("train_rows"),
             F.when(self.encoding.can_encode(), sigmoid(log_odds)).alias("probability"),
         )
 
 
-def _first_states(cells: DataFrame, slot_count: int) -> DataFrame:
-    """A row per segment with both classes: its size, its origin and the start of its descent."""
-    # Measuring from the segment's own minima keeps large offsets out of the sums of squares.
-    minima = ", ".join(f"min(features[{slot}])" for slot in range(slot_count))
-    segments = cells.groupBy("segment").agg(
-        F.sum("weight").alias("train_rows"),
-        F.expr(f"array({minima})").alias("origin"),
-        (F.min("label") < F.max("label")).alias("both_classes"),
+def _first_states(cells: DataFrame, layout: Layout) -> DataFrame:
+    """A row per segment with both classes: its size, its origin, and ``Descent.start`` as columns.
+
+    Numbers are measured from the origin, their minima, which keeps large offsets out of the sums.
+    """
+    origin = F.array(*[F.min(column(name)) for name in layout.numeric]).cast("array<double>")
+    segments = cells.groupBy("_segment").agg(*class_counts("weight"), origin.alias("origin"))
+    yes, no, slot_count = F.col("yes_rows"), F.col("no_rows"), len(layout.slots)
+    constant_model = F.array_prepend(F.array_repeat(F.lit(0.0), slot_count), F.log(yes / no))
+    return segments.where(F.col("_segment").isNotNull() & (yes > 0) & (no > 0)).select(
+        "_segment",
+        (yes + no).alias("train_rows"),
+        "origin",
+        constant_model.alias("trial"),
+        constant_model.alias("accepted"),
+        F.lit(np.inf).alias("objective"),
+        F.array_repeat(F.lit(1.0), slot_count).alias("scale"),
+        F.lit(False).alias("done"),
     )
-    start = Descent.start(np.ones(slot_count))._asdict()
-    constants = {
-        name: literal_array(value.tolist(), "double") if np.ndim(value) else F.lit(value)
-        for name, value in start.items()
-    }
-    return segments.where("both_classes").drop("both_classes").withColumns(constants)
 
 
-def _step(cells: DataFrame, states: DataFrame, settings: LogisticSettings) -> DataFrame:
-    """One pass over the cells, advancing the descent of every segment in ``states``."""
-    key_type = states.schema["segment"].dataType.simpleString()
-    l1, l2 = settings.l1, settings.l2
+def _summed_losses(cells: DataFrame, states: DataFrame, layout: Layout) -> DataFrame:
+    """One pass: the ``loss_sums`` at each segment's trial point, in a row per task and segment."""
+    slot_count = len(layout.slots)
 
     def sum_runs(batch: pa.RecordBatch) -> Iterator[tuple[pa.Scalar, np.ndarray]]:
-        features = matrix(batch["features"]) - matrix(batch["origin"])
-        label, weight = batch["label"].to_numpy(), batch["weight"].to_numpy()
-        trial = matrix(batch["trial"])
-        runs = pc.run_end_encode(batch["segment"])
+        design = design_matrix(batch, slot_count)
+        log_odds, label, weight = (batch[n].to_numpy() for n in ("log_odds", "label", "weight"))
+        runs = pc.run_end_encode(batch["_segment"])
         ends = runs.run_ends.to_pylist()
         for key, run in zip(runs.values, map(slice, [0, *ends], ends)):
-            yield key, loss_sums(features[run], label[run], weight[run], trial[run.start])
+            yield key, loss_sums(design[run], log_odds[run], label[run], weight[run])
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = (run for batch in batches for run in sum_runs(batch))
         for key, parts in groupby(runs, itemgetter(0)):
-            yield pa.record_batch({"segment": [key], "sums": [sum(part for _, part in parts)]})
+            yield pa.record_batch({"_segment": [key], "sums": [sum(part for _, part in parts)]})
+
+    trials = states.select(
+        "_segment",
+        F.col("origin").alias("_origin"),
+        F.get("trial", 0).alias("_intercept"),
+        F.slice("trial", 2, slot_count).alias("_coefficients"),
+    )
+    shifted = {name: column(name) - F.get("_origin", i) for i, name in enumerate(layout.numeric)}
+    log_odds = (F.col("_intercept") + layout.dot(F.col("_coefficients"))).alias("log_odds")
+    key_type = states.schema["_segment"].dataType.simpleString()
+    return (
+        cells.join(trials, "_segment")
+        .withColumns(shifted)
+        .select("_segment", *compact_features(layout), log_odds, "label", "weight")
+        .sortWithinPartitions("_segment")
+        .mapInArrow(sum_partition, f"_segment {key_type}, sums array<double>")
+    )
+
 
-    def advance(state: pa.Table, parts: pa.Table) -> pa.Table:
+def _advance(states: DataFrame, losses: DataFrame, settings: LogisticSettings) -> DataFrame:
+    """Every segment's state after a Newton step on its summed losses."""
+    l1, l2 = settings.l1, settings.l2
+
+    def step(state: pa.Table, parts: pa.Table) -> pa.Table:
         [row] = state.to_pylist()
         descent = Descent(*(np.array(row[name]) for name in Descent._fields))
         sums = matrix(parts["sums"].combine_chunks()).sum(axis=0)
@@ -119,22 +131,17 @@ def _step(cells: DataFrame, states: DataFrame, settings: LogisticSettings) -> Da
             row[name] = np.asarray(value).tolist()
         return pa.Table.from_pylist([row], state.schema)
 
-    parts = (
-        cells.join(states.select("segment", "origin", "trial"), "segment")
-        .sortWithinPartitions("segment")
-        .mapInArrow(sum_partition, f"segment {key_type}, sums array<double>")
-    )
-    schema = f"segment {key_type}, train_rows long, origin array<double>, {DESCENT_SCHEMA}"
-    return states.groupBy("segment").cogroup(parts.groupBy("segment")).applyInArrow(advance, schema)
+    paired = states.groupBy("_segment").cogroup(losses.groupBy("_segment"))
+    return paired.applyInArrow(step, states.schema)
 
 
-def _coefficient_table(states: DataFrame, segment: str) -> DataFrame:
-    coefficients = F.slice("trial", 2, F.size("origin"))
-    products = F.zip_with(coefficients, "origin", lambda coefficient, x: coefficient * x)
-    at_origin = F.aggregate(products, F.lit(0.0), lambda total, term: total + term)
+def _coefficient_table(states: DataFrame, segment: str, layout: Layout) -> DataFrame:
+    intercept = F.get("trial", 0)
+    for from_end in range(1, len(layout.numeric) + 1):
+        intercept -= F.element_at("trial", -from_end) * F.element_at("origin", -from_end)
     return states.select(
-        F.col("segment").alias(segment),
+        F.col("_segment").alias(segment),
         "train_rows",
-        (F.col("trial")[0] - at_origin).alias("intercept"),
-        coefficients.alias("coefficients"),
+        intercept.alias("intercept"),
+        F.slice("trial", 2, len(layout.slots)).alias("coefficients"),
     )

@@ -11,26 +11,27 @@ from abc import abstractmethod
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from typing import Any, ClassVar, NamedTuple, Self
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.functions.arithmetic import sigmoid
 from propensity.functions.columns import literal_array
 from propensity.models.base import Model
-from propensity.models.binning import VECTOR, Bins
+from propensity.models.binning import VECTOR, BinnedSet, Bins
 from propensity.models.dataset import TrainingSet
 from propensity.operators.encoding import Encoding
 from propensity.operators.sampling import SEED
-from propensity.runtime import concurrently, fresh_folder
+from propensity.runtime import concurrently, fresh_folder, materialize
 
 LEAVES = "_leaves"
+STAGED = "_staged"
 
 # The inputs are binned already, so maxBins adds no bins. A high value makes MLlib look for split
 # points in up to maxBins ** 2 cells instead of in a sample of 10,000 that could miss a category.
@@ -86,41 +87,36 @@ class StagedModel(Model):
     bins: Bins
     grown: Any
 
-    def score_stages(self, rows: DataFrame, stages: Mapping[int, int], tag: str) -> DataFrame:
-        """A row per input row and entry of ``stages``, which maps a value of ``tag`` to a stage."""
-        probabilities = self._stage_probabilities(list(stages.values()))
-        tagged = F.map_from_arrays(literal_array(stages, "int"), probabilities)
-        scores = F.explode(tagged).alias(tag, "probability")
-        known = rows.where(self.encoding.can_encode())
-        return self._with_leaves(known).select("*", scores).drop(LEAVES)
+    def score_stages(self, vectors: DataFrame, stages: Mapping[int, int], tag: str) -> DataFrame:
+        """A row per binned vector and entry of ``stages``, which maps a ``tag`` to a stage."""
+        scored = self._with_stage_probabilities(vectors, list(stages.values()))
+        tagged = F.explode(F.map_from_arrays(literal_array(stages, "int"), STAGED))
+        return scored.select("*", tagged.alias(tag, "probability")).drop(VECTOR, STAGED)
 
     @abstractmethod
     def importances(self) -> list[float]:
         """Each slot's share of the gain of all splits; all 0 if nothing was split."""
 
     @classmethod
-    def score_held_out(cls, splits: Sequence[TrainingSet], grid: Sequence) -> list[DataFrame]:
+    def score_held_out(cls, splits: Sequence[TrainingSet], grid: Sequence) -> DataFrame:
         spark = splits[0].stored.sparkSession
         shared_fits = cls._shared_fits(grid)
 
-        def bin_split(split: TrainingSet, max_bins: int) -> tuple:
-            bins = Bins.learn(split, max_bins)
-            return split, max_bins, bins, bins.training_vectors(split)
-
-        def fit_and_score(split: TrainingSet, bins: Bins, vectors: DataFrame, settings: Any):
-            model = cls(settings, split.encoding, bins, cls._estimator(settings).fit(vectors))
-            return model.score_stages(split.held_out_cells(), shared_fits[settings], "point")
+        def fit_and_score(binned: BinnedSet, settings: Any) -> DataFrame:
+            model = cls._grow(binned, settings)
+            return model.score_stages(binned.held_out, shared_fits[settings], "point")
 
         bin_counts = sorted({settings.max_bins for settings in grid})
-        binned = concurrently(spark, [partial(bin_split, s, n) for s in splits for n in bin_counts])
+        binnings = [partial(BinnedSet.of, split, count) for split in splits for count in bin_counts]
+        binned_sets = concurrently(spark, binnings)
         # The deepest fits start first, so that no long one is left to run alone at the end.
         fits = [
-            partial(fit_and_score, split, bins, vectors, settings)
+            partial(fit_and_score, binned, settings)
             for settings in sorted(shared_fits, key=lambda fit: fit.max_depth, reverse=True)
-            for split, max_bins, bins, vectors in binned
-            if max_bins == settings.max_bins
+            for binned in binned_sets
+            if binned.max_bins == settings.max_bins
         ]
-        return concurrently(spark, fits)
+        return materialize(reduce(DataFrame.unionByName, concurrently(spark, fits)))
 
     @classmethod
     def restore(cls, settings: Any, encoding: Encoding, fitted: dict, folder: str) -> Self:
@@ -140,18 +136,19 @@ class StagedModel(Model):
 
     @classmethod
     def _fit(cls, training: TrainingSet, settings: Any) -> Self:
-        bins = Bins.learn(training, settings.max_bins)
-        grown = cls._estimator(settings).fit(bins.training_vectors(training))
-        return cls(settings, training.encoding, bins, grown)
+        return cls._grow(BinnedSet.of(training, settings.max_bins), settings)
 
-    def _with_probability(self, rows: DataFrame) -> DataFrame:
-        last = self._stage_probabilities([getattr(self.settings, self.stage_setting)])[0]
-        probability = F.when(self.encoding.can_encode(), last)
-        return self._with_leaves(rows).withColumn("probability", probability).drop(LEAVES)
+    @classmethod
+    def _grow(cls, binned: BinnedSet, settings: Any) -> Self:
+        grown = cls._estimator(settings).fit(binned.vectors)
+        return cls(settings, binned.training.encoding, binned.bins, grown)
 
-    def _with_leaves(self, rows: DataFrame) -> DataFrame:
-        """Add the number of the row's leaf in each tree, counting from the left."""
-        return self.grown.transform(self.bins.with_vector(rows, self.encoding)).drop(VECTOR)
+    def _with_probability(self, rows: DataFrame) -> DataFrame:
+        vectors = self.bins.with_vector(rows, self.encoding)
+        last_stage = getattr(self.settings, self.stage_setting)
+        scored = self._with_stage_probabilities(vectors, [last_stage])
+        probability = F.when(self.encoding.can_encode(), F.get(STAGED, 0))
+        return scored.withColumn("probability", probability).drop(VECTOR, STAGED)
 
     def _save_fitted(self, folder: str) -> dict:
         self.grown.save(f"{folder}/trees")
@@ -160,11 +157,11 @@ class StagedModel(Model):
     @classmethod
     @abstractmethod
     def _estimator(cls, settings: Any) -> Estimator:
-        """The MLlib learner, set to output nothing but leaves."""
+        """The MLlib learner, set to output only each tree's leaf, numbered from the left."""
 
     @abstractmethod
-    def _stage_probabilities(self, stages: Sequence[int]) -> Column:
-        """An array of the probabilities that a row's leaves give at these stages."""
+    def _with_stage_probabilities(self, vectors: DataFrame, stages: Sequence[int]) -> DataFrame:
+        """Add an array of the probabilities that the model gives at these stages."""
 
 
 class TreeModel(StagedModel):
@@ -226,13 +223,14 @@ class TreeModel(StagedModel):
             **SHARED_PARAMS,
         )
 
-    def _stage_probabilities(self, stages: Sequence[int]) -> Column:
+    def _with_stage_probabilities(self, vectors: DataFrame, stages: Sequence[int]) -> DataFrame:
         by_leaf = [
             [self.nodes[leaf.node_id >> max(leaf.depth - depth, 0)].yes_share for depth in stages]
             for leaf in self.nodes.values()
             if leaf.slot is None
         ]
-        return F.get(literal_array(by_leaf, "array<double>"), F.col(LEAVES).cast("int"))
+        staged = F.get(literal_array(by_leaf, "array<double>"), F.col(LEAVES).cast("int"))
+        return self.grown.transform(vectors).withColumn(STAGED, staged).drop(LEAVES)
 
 
 class BoostedModel(StagedModel):
@@ -264,19 +262,14 @@ class BoostedModel(StagedModel):
         )
         return estimator.setProbabilityCol("").setRawPredictionCol("")
 
-    def _with_leaves(self, rows: DataFrame) -> DataFrame:
-        return super()._with_leaves(rows).withColumn(LEAVES, vector_to_array(LEAVES))
-
-    def _stage_probabilities(self, stages: Sequence[int]) -> Column:
+    def _with_stage_probabilities(self, vectors: DataFrame, stages: Sequence[int]) -> DataFrame:
         outputs = literal_array(self._leaf_outputs(), "array<double>")
-        terms = F.zip_with(outputs, LEAVES, lambda tree, leaf: F.get(tree, leaf.cast("int")))
-
-        def after(tree_count: Column) -> Column:
-            margin = F.aggregate(F.slice(terms, 1, tree_count), F.lit(0.0), lambda a, b: a + b)
-            # MLlib's margin is half the log odds.
-            return sigmoid(2 * margin)
-
-        return F.transform(literal_array(stages, "int"), after)
+        lookups = {"_outputs": outputs, LEAVES: vector_to_array(LEAVES)}
+        terms = [f"get(_outputs[{t}], int(get({LEAVES}, {t})))" for t in range(max(stages))]
+        # MLlib's margin is half the log odds.
+        staged = F.array(*[sigmoid(2 * F.expr(" + ".join(terms[:count]))) for count in stages])
+        leaves = self.grown.transform(vectors).withColumns(lookups)
+        return leaves.withColumn(STAGED, staged).drop(*lookups)
 
     def _leaf_outputs(self) -> list[list[float]]:
         """Per tree, what each leaf from the left adds to the margin."""

@@ -6,17 +6,15 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields
-from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.functions.columns import literal_array
 from propensity.models.base import Model
 from propensity.models.dataset import TrainingSet
 from propensity.operators.metrics import evaluate
-from propensity.runtime import concurrently
 from propensity.sources.tables import typed_table
 
 SQL_TYPES = {"int": "int", "float": "double"}
@@ -74,17 +72,11 @@ def cross_validate(
     grid = grid or family.default_grid
     splits = [training.without_fold(fold) for fold in training.folds]
     usable = [s for s in splits if s.has_both_classes() and s.holds_out_both_classes()]
-    scored = family.score_held_out(usable, grid) if usable else []
-
     fold_aucs = defaultdict(list)
-    spark = training.stored.sparkSession
-    for rows in concurrently(spark, [partial(_fold_aucs, table) for table in scored]):
-        for point, auc in rows:
+    if usable:
+        quality = evaluate(family.score_held_out(usable, grid), ["point", "fold"], "weight")
+        for point, auc in quality.where("auc IS NOT NULL").select("point", "auc").collect():
             fold_aucs[point].append(auc)
+    # An exact sum keeps equally good points tied, in whatever order their folds arrive.
     means = {point: math.fsum(aucs) / len(aucs) for point, aucs in fold_aucs.items()}
     return GridSearch(grid, [means.get(point) for point in range(len(grid))])
-
-
-def _fold_aucs(scored: DataFrame) -> list[Row]:
-    quality = evaluate(scored, ["point", "fold"], "weight")
-    return quality.where("auc IS NOT NULL").select("point", "auc").collect()

@@ -158,9 +158,9 @@ def _cut_at_borders(copies: DataFrame, tiers: int) -> DataFrame:
         return floor_ratio(tier * F.col("group_rows"), F.lit(tiers))
 
     overlap = F.least(end, border(F.col("tier"))) - F.greatest(start, border(F.col("tier") - 1))
-    return copies.withColumn("tier", reached).withColumns(
-        {"rows": overlap, "yes_rows": overlap * F.col("label")}
-    )
+    # A group with fewer rows than tiers leaves some tiers empty.
+    pieces = copies.withColumn("tier", reached).where(overlap > 0)
+    return pieces.withColumns({"rows": overlap, "yes_rows": overlap * F.col("label")})
 
 
 def _tier_at(position: Column, tiers: int) -> Column:

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from propensity.functions.columns import all_of, column, one_hot, position_in
+from propensity.functions.columns import all_of, column, literal_array, one_hot, position_in
 from propensity.operators.reshape import stack_text
 from propensity.sources.storage import StoragePath
 
@@ -57,15 +57,22 @@ class Layout:
         blocks = [one_hot(column(name), block) for name, block in self.blocks.items() if block]
         return F.concat(*blocks, F.array(*map(column, self.numeric)).cast("array<double>"))
 
-    def dot(self, coefficients: Column) -> Column:
-        """The feature vector times an array of coefficients, without building the vector."""
-        total, start = F.lit(0.0), 0
+    def set_slots(self) -> list[Column]:
+        """For each block, the slot that holds its 1.0, or -1 if it is all zeros."""
+        found, start = [], 0
         for name, block in self.blocks.items():
-            own = F.slice(coefficients, start + 1, len(block))
-            total += F.coalesce(F.get(own, position_in(column(name), block) - 1), F.lit(0.0))
+            slot_at = literal_array([-1, *range(start, start + len(block))], "int")
+            found.append(F.get(slot_at, position_in(column(name), block)))
             start += len(block)
-        for index, name in enumerate(self.numeric, start):
-            total += F.get(coefficients, index) * column(name)
+        return found
+
+    def dot(self, coefficients: Column) -> Column:
+        """The feature vector times an array of coefficients, without building the vector."""
+        total = F.lit(0.0)
+        for slot in self.set_slots():
+            total += F.coalesce(F.get(coefficients, slot), F.lit(0.0))
+        for slot, name in enumerate(self.numeric, len(self.slots) - len(self.numeric)):
+            total += F.get(coefficients, slot) * column(name)
         return total
 
 

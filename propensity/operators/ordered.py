@@ -17,6 +17,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, IntegerType, ShortType
 
+from propensity.functions.columns import literal_array
+from propensity.runtime import shuffle_partitions
+
 RANGE = "_range"
 RANGES_PER_TASK = 4
 MAX_RANGES = 20_000
@@ -39,10 +42,10 @@ class Ranges:
         """Ranges that suit ``rows``. Sketching takes one pass over the column and no shuffle."""
         if isinstance(rows.schema[column].dataType, (ByteType, ShortType, IntegerType)):
             return cls(column)
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        count = min(RANGES_PER_TASK * tasks, MAX_RANGES)
-        sketched = rows.approxQuantile(column, [i / count for i in range(1, count)], 0.25 / count)
-        cuts = sorted({cut for cut in sketched if math.isfinite(cut)})
+        count = min(RANGES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_RANGES)
+        shares = literal_array([index / count for index in range(1, count)], "double")
+        sketch = F.percentile_approx(F.col(column).cast("double"), shares, accuracy=4 * count)
+        cuts = sorted({cut for cut in rows.agg(sketch).first()[0] or [] if math.isfinite(cut)})
         return cls(column, tuple(cuts or [0.0]))
 
     def assign(self, rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 from propensity.functions.arithmetic import rounded_ratio
 from propensity.functions.columns import all_of, column, literal_array
 from propensity.operators.quantiles import (
+    Cuts,
     column_quantiles,
     exact_quantiles,
+    learn_cuts,
     numeric_values,
     sketched_column_quantiles,
 )
@@ -21,6 +24,8 @@ from propensity.runtime import materialize
 
 TUKEY_REACH = 1.5
 
+Bound = TypeVar("Bound", float, Column)
+
 
 @dataclass(frozen=True)
 class Fences:
@@ -32,15 +37,17 @@ class Fences:
     bounds: Mapping[str, tuple[float | None, float | None]]
 
     @classmethod
-    def learn(
-        cls,
-        rows: DataFrame,
-        columns: Sequence[str],
-        weight: str | None = None,
-        reach: float = TUKEY_REACH,
-    ) -> Fences:
-        table = fence_table(rows, columns, weight=weight, reach=reach)
-        return cls.from_rows(table.collect(), columns)
+    def learn(cls, rows: DataFrame, columns: Sequence[str], reach: float = TUKEY_REACH) -> Fences:
+        return cls.around(learn_cuts(rows, columns, 4), reach)
+
+    @classmethod
+    def around(cls, quartiles: Mapping[str, Cuts], reach: float = TUKEY_REACH) -> Fences:
+        return cls(
+            {
+                name: _widen(float(points[0]), float(points[2]), reach) if points else (None, None)
+                for name, (_, points) in quartiles.items()
+            }
+        )
 
     @classmethod
     def from_rows(cls, table: Iterable[Row], columns: Sequence[str]) -> Fences:
@@ -90,14 +97,10 @@ class TrimPass:
 
 
 def fence_table(
-    rows: DataFrame,
-    columns: Sequence[str],
-    by: Sequence[str] = (),
-    weight: str | None = None,
-    reach: float = TUKEY_REACH,
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), reach: float = TUKEY_REACH
 ) -> DataFrame:
     """Exact quartiles and fences per group and column."""
-    return _fences_from(column_quantiles(rows, columns, 4, by, weight), reach)
+    return _fences_from(column_quantiles(rows, columns, 4, by), reach)
 
 
 def sketched_fence_table(
@@ -144,18 +147,27 @@ def trim_until_stable(rows: DataFrame, columns: Sequence[str]) -> Iterator[TrimP
     The table is read once. Every pass filters the same stored counts per combination of values.
     """
     cells = materialize(collapse(rows, columns))
+    rows_in = cells.agg(F.sum("weight")).first()[0] or 0
+    quartiles = learn_cuts(cells, columns, 4, "weight")
     while True:
-        fences = Fences.learn(cells, columns, "weight")
-        kept = F.sum(F.when(fences.hold(), F.col("weight")))
-        rows_in, rows_kept = (count or 0 for count in cells.agg(F.sum("weight"), kept).first())
+        fences = Fences.around(quartiles)
+        cells = fences.keep(cells)
+        quartiles = learn_cuts(cells, columns, 4, "weight")
+        # The rows that are kept have no nulls, so any column's values count them.
+        rows_kept = quartiles[columns[0]].value_count
         yield TrimPass(fences, rows_in, rows_kept)
         if rows_kept == rows_in:
             return
-        cells = fences.keep(cells)
+        rows_in = rows_kept
 
 
 def _fences_from(quartiles: DataFrame, reach: float) -> DataFrame:
     q1, q3 = (F.get("quantiles", index).cast("double") for index in (1, 3))
-    margin = reach * (q3 - q1)
-    figures = {"q1": q1, "q3": q3, "lower_fence": q1 - margin, "upper_fence": q3 + margin}
+    lower, upper = _widen(q1, q3, reach)
+    figures = {"q1": q1, "q3": q3, "lower_fence": lower, "upper_fence": upper}
     return quartiles.withColumns(figures).drop("quantiles")
+
+
+def _widen(q1: Bound, q3: Bound, reach: float) -> tuple[Bound, Bound]:
+    margin = reach * (q3 - q1)
+    return q1 - margin, q3 + margin

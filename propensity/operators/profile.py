@@ -116,4 +116,5 @@ def histogram(rows: DataFrame, widths: Mapping[str, int], outcome: str) -> DataF
 def _class_shares(stacked: DataFrame, value: str, outcome: str) -> DataFrame:
     counts = stacked.groupBy("column_name", value, outcome).agg(F.count("*").alias("row_count"))
     share = (F.col("row_count") / F.col("row_count_total")).alias("class_share")
-    return with_totals(counts, ["column_name", outcome], ["row_count"]).select(*counts.columns, share)
+    totalled = with_totals(counts, ["column_name", outcome], ["row_count"])
+    return totalled.select(*counts.columns, share)

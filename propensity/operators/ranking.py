@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from propensity.functions.columns import column, nan_as_null
 from propensity.operators.reshape import stack
-from propensity.runtime import materialize
 
 
 def top_per_group(
@@ -43,17 +42,3 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     others = [name for name in rows.columns if name not in (*keys, *order)]
     latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_latest"))
     return latest.select(*keys, "_latest.*").select(*rows.columns)
-
-
-def upsert_latest(
-    table: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """``table`` with ``changes`` merged in, keeping each key's latest row.
-
-    Merging is idempotent and the order of merges does not matter. While the changed keys are
-    few enough to broadcast, the untouched rows of ``table`` are not shuffled.
-    """
-    changed = materialize(latest_per_key(changes, keys, order))
-    contested = table.join(changed, list(keys), "left_semi").unionByName(changed)
-    untouched = table.join(changed, list(keys), "left_anti")
-    return untouched.unionByName(latest_per_key(contested, keys, order)).select(*table.columns)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from propensity.functions.arithmetic import floor_ratio
 from propensity.functions.columns import column
 from propensity.functions.hashing import portable_hash
+from propensity.runtime import shuffle_partitions
 from propensity.spec import FeatureSpec
 
 SEED = 42
@@ -59,7 +60,7 @@ def replicate(rows: DataFrame, times: int) -> DataFrame:
     if times <= MAX_REPEATS_IN_PLACE:
         return _repeat(rows, F.lit(times))
     lot_starts = F.sequence(F.lit(0), F.lit(times - 1), F.lit(MAX_REPEATS_IN_PLACE))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     lots = rows.withColumn("_start", F.explode(lot_starts)).repartition(tasks)
     lot_size = F.least(times - F.col("_start"), F.lit(MAX_REPEATS_IN_PLACE))
     return _repeat(lots, lot_size).drop("_start")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from propensity.campaign import MODELLING_COLUMNS, SPEC, history_dataset, read_table, valid_calls
 from propensity.models import explain

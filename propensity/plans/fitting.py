@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from propensity.campaign import SPEC, history_dataset, learn_fences, valid_calls
@@ -84,10 +82,8 @@ def branch_models(spark: SparkSession, data_dir: str) -> DataFrame:
     All branches share the fences, the split, the oversampling factor and the encoding.
     """
     valid = valid_calls(spark, data_dir)
-    data = Dataset.prepare(learn_fences(valid).keep(valid), SPEC)
-    repeats = data.training.repeats_by_label()
-    training = data.rows.where(in_split("train")).withColumn("weight", repeats)
-    models = SegmentModels.fit(training, "branch_id", data.training.encoding, LogisticSettings())
+    data = Dataset.prepare(learn_fences(valid).keep(valid), SPEC, keep=["branch_id"])
+    models = SegmentModels.fit(data.training, "branch_id", LogisticSettings())
     test_calls = data.test_rows().select(SPEC.key, "branch_id", "label", *SPEC.inputs).distinct()
     return models.score(test_calls).drop(*SPEC.inputs)
 

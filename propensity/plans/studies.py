@@ -77,7 +77,7 @@ def full_study(spark: SparkSession, csv_dir: str, output_dir: str | None = None)
     fences = output.publish("fences", fence_table(valid, SPEC.numeric))
     audits = {**exports.profile_reports(calls), **exports.cleaning_results(valid, fences)}
     clean = output.publish_all(audits)["clean_calls"]
-    data = Dataset.prepare(clean, SPEC, FOLD_COUNT, store=partial(output.publish, "cells"))
+    data = Dataset.prepare(clean, SPEC, folds=FOLD_COUNT, store=partial(output.publish, "cells"))
     output.publish_all(training_data.split_results(clean, data.training.balance))
 
     families = (LogisticModel, TreeModel, BoostedModel)

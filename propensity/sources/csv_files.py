@@ -69,7 +69,8 @@ def _file_name() -> Column:
     path = _unescape(F.col("_metadata.file_path"))
     export = F.regexp_extract(path, "/export=([^/]+)/", 1)
     own_name = F.substring_index(path, "/", -1)
-    return F.when(export == "", own_name).otherwise(F.url_decode(_unescape(export))).alias("file_name")
+    name = F.when(export == "", own_name).otherwise(F.url_decode(_unescape(export)))
+    return name.alias("file_name")
 
 
 def _unescape(text: Column) -> Column:

@@ -68,6 +68,9 @@ class OutputFolder:
         """Write ``rows`` as the new version of a Parquet table and return the written table."""
         if self.is_finished(name):
             return self.read(name)
+        if rows.isLocal():
+            # A model-sized report goes into one file, which keeps its order.
+            rows = rows.coalesce(1)
 
         def write(folder: str) -> None:
             rows.write.parquet(folder, partitionBy=list(partition_by))

@@ -8,16 +8,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from propensity.runtime import shuffle_partitions
 from propensity.sources.storage import StoragePath
 
 FILES_PER_BATCH_SETTING = "spark.propensity.filesPerBatch"
 
 
 def files_per_batch(spark: SparkSession) -> int:
-    """How many files a micro-batch takes: the session's setting, or else one per core."""
-    return int(
-        spark.conf.get(FILES_PER_BATCH_SETTING, None) or spark.sparkContext.defaultParallelism
-    )
+    """How many files a micro-batch takes: the setting, or else one per shuffle partition."""
+    return int(spark.conf.get(FILES_PER_BATCH_SETTING, None) or shuffle_partitions(spark))
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -37,6 +36,11 @@ def typed_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.table(columns), declared)
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the planner knows to have no rows."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def as_view(rows: DataFrame, name: str) -> DataFrame:
     """Offer ``rows`` to SQL under a name, replacing any earlier definition."""
     rows.createOrReplaceTempView(name)

@@ -54,7 +54,8 @@ def stream_outlier_screen(
         .when(F.col("outliers") > 0, "outlier")
         .otherwise("clean")
     )
-    screened = fences.flag(stream_table(spark, data_dir, "open_calls")).withColumn("verdict", verdict)
+    calls = stream_table(spark, data_dir, "open_calls")
+    screened = fences.flag(calls).withColumn("verdict", verdict)
     clean = F.col("verdict") == "clean"
     routes = {"clean_calls": screened.where(clean), "rejected_calls": screened.where(~clean)}
     passed, rejected = sinks.append(output, routes).values()

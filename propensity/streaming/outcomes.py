@@ -50,7 +50,7 @@ def stream_outcome_match(
 def stream_latest_outcome(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each call's current outcome in ``outcomes``; an older decision never replaces a newer."""
+    """Keep each call's current outcome in ``outcomes``, in whatever order updates arrive."""
     updates = usable_updates(stream_table(spark, data_dir, "outcome_updates"))
     output = OutputFolder(spark, output_dir)
-    return sinks.upsert(output, "outcomes", updates, [SPEC.key], DECISION_ORDER)
+    return sinks.upsert(output, "outcomes", updates, SPEC.key, DECISION_ORDER)

@@ -8,9 +8,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from propensity.operators.ranking import upsert_latest
 from propensity.runtime import runs_locally
 from propensity.sources.output import OutputFolder
+from propensity.sources.tables import empty_table
+from propensity.streaming.upserts import LatestRows
 
 ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -57,23 +58,21 @@ def keep_current(
         output.publish(name, finish(batch))
 
     _catch_up(output, {name: aggregate.writeStream.outputMode("complete").foreachBatch(publish)})
-    return _read_or_empty(output, name, finish(aggregate))
+    if not output.has(name):
+        return empty_table(output.spark, finish(aggregate).schema)
+    return output.read(name)
 
 
 def upsert(
-    output: OutputFolder, name: str, changes: DataFrame, keys: Sequence[str], order: Sequence[str]
+    output: OutputFolder, name: str, changes: DataFrame, key: str, order: Sequence[str]
 ) -> DataFrame:
     """Merge every batch into a table with each key's latest row, and return that table.
 
     A batch that is replayed after a stop finds its rows there already and changes nothing.
     """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table = _read_or_empty(output, name, batch)
-        output.publish(name, upsert_latest(table, batch, keys, order))
-
-    _catch_up(output, {name: changes.writeStream.foreachBatch(merge)})
-    return _read_or_empty(output, name, changes)
+    table = LatestRows(output, name, changes.schema, key, order)
+    _catch_up(output, {name: changes.writeStream.foreachBatch(lambda batch, _: table.merge(batch))})
+    return table.read()
 
 
 def _catch_up(output: OutputFolder, writers: Mapping[str, DataStreamWriter]) -> None:
@@ -105,9 +104,3 @@ def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Itera
     finally:
         for key in unset:
             spark.conf.unset(key)
-
-
-def _read_or_empty(output: OutputFolder, name: str, like: DataFrame) -> DataFrame:
-    if output.has(name):
-        return output.read(name)
-    return output.spark.createDataFrame([], like.schema).limit(0)

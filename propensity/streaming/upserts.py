@@ -1,0 +1,77 @@
+"""A Parquet table with each key's latest row, of which a merge rewrites only what it touches."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from propensity.operators.ranking import latest_per_key
+from propensity.runtime import materialize
+from propensity.sources.output import OutputFolder
+from propensity.sources.storage import StoragePath
+from propensity.sources.tables import empty_table
+
+INDEX_FILE = "_index.json"
+SHARD = "shard"
+# Runs of 2 ** 20 neighbouring keys share a shard, so changes to recent keys touch few shards.
+RUN_BITS = 20
+SHARD_COUNT = 4096
+
+
+@dataclass(frozen=True)
+class LatestRows:
+    """The row that is greatest by ``order`` for each value of a whole-number ``key``.
+
+    A version holds the shards that its merge rewrote, and an index of where every shard now
+    lies. Merging is idempotent, and the order of merges does not matter.
+    """
+
+    output: OutputFolder
+    name: str
+    schema: StructType
+    key: str
+    order: Sequence[str]
+
+    def read(self) -> DataFrame:
+        return self._read(self._index().values())
+
+    def merge(self, changes: DataFrame) -> None:
+        changed = materialize(latest_per_key(changes, [self.key], self.order))
+        numbers = changed.select(self._shard()).distinct().collect()
+        touched = [f"{SHARD}={number}" for (number,) in numbers]
+        if not touched:
+            return
+        index = self._index()
+        stored = self._read(index[shard] for shard in touched if shard in index)
+        # While the changed keys are few enough to broadcast, the other rows are not shuffled.
+        untouched = stored.join(changed, self.key, "left_anti").withColumn(SHARD, self._shard())
+        contested = stored.join(changed, self.key, "left_semi").unionByName(changed)
+        settled = latest_per_key(contested, [self.key], self.order).withColumn(SHARD, self._shard())
+        merged = untouched.unionByName(settled.hint("rebalance", SHARD))
+
+        def write(folder: str) -> None:
+            merged.write.parquet(folder, partitionBy=SHARD)
+            version = folder.rpartition("/")[2]
+            moved = {shard: f"{version}/{shard}" for shard in touched}
+            StoragePath(self.output.spark, f"{folder}/{INDEX_FILE}").write_json(index | moved)
+
+        self.output.save(self.name, write)
+
+    def _shard(self) -> Column:
+        return F.pmod(F.shiftright(self.key, RUN_BITS), F.lit(SHARD_COUNT))
+
+    def _index(self) -> dict[str, str]:
+        if not self.output.has(self.name):
+            return {}
+        newest = self.output.location(self.name)
+        return StoragePath(self.output.spark, f"{newest}/{INDEX_FILE}").read_json()
+
+    def _read(self, shards: Iterable[str]) -> DataFrame:
+        folders = [f"{self.output.path}/{self.name}/{shard}" for shard in shards]
+        if not folders:
+            return empty_table(self.output.spark, self.schema)
+        return self.output.spark.read.schema(self.schema).parquet(*folders)
