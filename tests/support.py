@@ -7,22 +7,29 @@ import os
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from propensity.campaign import TABLE_SCHEMAS
 
+SESSION_SETTINGS = {
+    "spark.sql.shuffle.partitions": 8,
+    "spark.driver.memory": "6g",
+    "spark.ui.enabled": False,
+    "spark.ui.showConsoleProgress": False,
+    # The tests run thousands of tiny jobs, whose time goes into compiling rather than computing.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": 5000,
+    "spark.sql.codegen.useIdInClassName": False,
+    "spark.sql.artifact.isolation.enabled": False,
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+}
+
 
 def local_session(scratch: Path) -> SparkSession:
-    spark = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.master("local[*]").config(map=SESSION_SETTINGS)
+    spark = builder.config("spark.sql.warehouse.dir", str(scratch / "warehouse")).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
@@ -42,6 +49,19 @@ def run_duckdb(data_dir: str | Path, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def write_csv_files(data_dir: str, folder: Path) -> str:
+    """Write the table of export lines out as the CSV files that it describes."""
+    statement = "SELECT file_name, list(line_text ORDER BY line_no) FROM export_lines GROUP BY 1"
+    folder.mkdir(exist_ok=True)
+    for name, lines in rows_of(run_duckdb(data_dir, statement)):
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
+def frame(table: DataFrame | pa.Table) -> pd.DataFrame:
+    return (table.toArrow() if isinstance(table, DataFrame) else table).to_pandas()
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in an order that depends on their values alone."""
     arrow = table.toArrow() if isinstance(table, DataFrame) else table
