@@ -6,6 +6,8 @@ folder holds each table as ``<name>.parquet``, which may be a file or a folder o
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,9 +82,9 @@ def clean_calls(valid: DataFrame, fences: Fences | None = None) -> DataFrame:
     return (fences or learn_fences(valid)).keep(valid).select(*MODELLING_COLUMNS)
 
 
-def history_dataset(spark: SparkSession, data_dir: str, folds: int = 1) -> Dataset:
-    """The labelled history, cleaned, split and ready for fitting."""
-    return Dataset.prepare(clean_calls(valid_calls(spark, data_dir)), SPEC, folds=folds)
+def history_dataset(spark: SparkSession, data_dir: str, **options: Any) -> Dataset:
+    """The labelled history, cleaned and split. The options are those of ``Dataset.from_split``."""
+    return Dataset.prepare(clean_calls(valid_calls(spark, data_dir)), SPEC, **options)
 
 
 def usable_scores(score_log: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # The quantifiers are possessive so that matching takes linear time and no stack on long lines.
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 WELL_QUOTED_LINE = rf"\A{FIELD}(?:,{FIELD})*+\z"
+# In such a line with a comma appended: what each field holds inside its quotes, if it has any.
+FIELD_CONTENT = r'"?((?<=")[^"]*+(?:""[^"]*+)*+|[^,"]*+)"?,'
 
 # How each numeric type is spelled, narrowest type first.
 WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
@@ -27,17 +29,16 @@ def is_blank(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields with their quotes still on; null if it misuses quotes."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
+    """The line's fields, with inner quotes still doubled; null if it misuses quotes."""
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_CONTENT), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(
         line.rlike(WELL_QUOTED_LINE), quoted_fields
     )
 
 
 def field_text(field: Column) -> Column:
-    """What a field says once its quotes are off; null if that is nothing."""
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
+    """What one of the ``split_fields`` says; null if that is nothing."""
+    return F.replace(F.when(field != "", field), F.lit('""'), F.lit('"'))
 
 
 def strict_cast(text: Column, type_name: str) -> Column:
@@ -50,7 +51,12 @@ def strict_cast(text: Column, type_name: str) -> Column:
 
 def narrowest_type(text: Column) -> Column:
     """The index in ``INFERRED_TYPES`` of the first type that holds the text; null for null."""
-    choice = F.when(text.isNull(), None)
-    for index, type_name in enumerate(NUMBER_SPELLINGS):
-        choice = choice.when(strict_cast(text, type_name).isNotNull(), index)
-    return choice.otherwise(INFERRED_TYPES.index("string"))
+    # A cast that fails is slow, so the 32-bit range is tested on the 64-bit value.
+    fits_int = text.try_cast("bigint").between(-(2**31), 2**31 - 1)
+    index = INFERRED_TYPES.index
+    whole = F.coalesce(index("bigint") - fits_int.cast("int"), F.lit(index("double")))
+    return (
+        F.when(text.rlike(WHOLE_NUMBER), whole)
+        .when(text.rlike(DECIMAL_NUMBER), index("double"))
+        .when(text.isNotNull(), index("string"))
+    )

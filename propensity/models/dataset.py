@@ -70,6 +70,9 @@ class TrainingSet:
         """The other folds, with the repeats that the whole training set gave them."""
         return replace(self, held_out=fold)
 
+    def with_all_folds(self) -> TrainingSet:
+        return replace(self, held_out=None)
+
     def without_column(self, name: str) -> TrainingSet:
         return replace(self, spec=self.spec.without(name))
 
@@ -168,16 +171,18 @@ class Dataset:
         folds: int = 1,
         oversample: bool = True,
         keep: Sequence[str] = (),
-        store: Callable[[DataFrame], DataFrame] = materialize,
+        store: Callable[[DataFrame], DataFrame] | None = materialize,
     ) -> Dataset:
         """Reduce usable rows that have a ``data_split`` to cells, in one pass.
 
         Ask for several ``folds`` to cross-validate. The cells also tell apart the values of the
-        ``keep`` columns. ``store`` writes them and returns the written table.
+        ``keep`` columns. ``store`` writes them and returns the written table. With None, every
+        row is its own cell and nothing is shuffled or written, which suits jobs that fit no model.
         """
         fold = fold_of(spec.key, folds) if folds > 1 else F.lit(0)
         rows = split.withColumns({"label": spec.label(), "fold": F.when(in_split("train"), fold)})
-        cells = store(collapse(rows, ["data_split", "fold", *keep, *spec.inputs, "label"]))
+        columns = ["data_split", "fold", *keep, *spec.inputs, "label"]
+        cells = store(collapse(rows, columns)) if store else rows.withColumn("weight", F.lit(1))
         training = TrainingSet.of(cells.where(in_split("train")), spec, oversample)
         return cls(rows, training, cells.where(in_split("test")))
 

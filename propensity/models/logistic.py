@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -66,21 +66,26 @@ class LogisticModel(Model):
         log_odds = self.encoding.layout.dot(literal_array(self.coefficients, "double"))
         return F.when(self.encoding.can_encode(), sigmoid(log_odds + self.intercept))
 
-    def coefficients_in(self, layout: Layout) -> list[float]:
-        """The coefficients in another layout, with 0 for slots that this model lacks."""
-        by_slot = dict(zip(self.encoding.layout.slots, self.coefficients))
-        return [by_slot.get(slot, 0.0) for slot in layout.slots]
+    def as_array(self, layout: Layout) -> list[float]:
+        """The coefficients in another layout, then the intercept.
+
+        A category that this model has never seen gets NaN, which carries through to the score.
+        """
+        known = self.encoding.categories
+        by_slot = dict.fromkeys(Layout(known, ()).slots, 0.0)
+        by_slot.update(zip(self.encoding.layout.slots, self.coefficients))
+        spread = [by_slot.get(s, math.nan if s.column_name in known else 0.0) for s in layout.slots]
+        return [*spread, self.intercept]
 
     @classmethod
     def score_held_out(
         cls, splits: Sequence[TrainingSet], grid: Sequence[LogisticSettings]
     ) -> DataFrame:
         models = iter(fit_together([(split, point) for split in splits for point in grid]))
-        scored = [
-            score_together(split.held_out_cells(), [next(models) for _ in grid], "point")
-            for split in splits
-        ]
-        return reduce(DataFrame.unionByName, scored)
+        by_fold = {split.held_out: [next(models) for _ in grid] for split in splits}
+        whole = splits[0].with_all_folds()
+        scored = _score_by_fold(whole.cells(), whole.encoding, by_fold, "point")
+        return scored.where(F.col("probability").isNotNull())
 
     @classmethod
     def restore(
@@ -170,24 +175,22 @@ def score_together(rows: DataFrame, models: Sequence[LogisticModel], number: str
     All models must be able to encode all rows.
     """
     layout = Layout.covering(model.encoding.layout for model in models)
-    points = [[*model.coefficients_in(layout), model.intercept] for model in models]
-    each = F.posexplode(literal_array(points, "array<double>")).alias(number, "_point")
-    log_odds = layout.dot(F.col("_point")) + F.element_at("_point", -1)
-    return rows.select("*", each).withColumn("probability", sigmoid(log_odds)).drop("_point")
+    arrays = literal_array([model.as_array(layout) for model in models], "array<double>")
+    return _score_arrays(rows, layout, arrays, number)
 
 
-def out_of_fold_probability(training: TrainingSet, settings: LogisticSettings) -> Column:
-    """For a row with a ``fold``, the probability from the model fitted on the other folds.
+def score_out_of_fold(
+    rows: DataFrame, training: TrainingSet, settings: LogisticSettings
+) -> DataFrame:
+    """Add to each training row the ``probability`` from a model fitted on the other folds.
 
     It is null if those folds lack a class or one of the row's categories.
     """
     splits = [training.without_fold(fold) for fold in training.folds]
     usable = [split for split in splits if split.has_both_classes()]
-    probability = F.lit(None).cast("double")
-    for split, model in zip(usable, fit_together([(split, settings) for split in usable])):
-        in_fold = F.col("fold") == split.held_out
-        probability = F.when(in_fold, model.probability()).otherwise(probability)
-    return probability
+    models = fit_together([(split, settings) for split in usable])
+    by_fold = {split.held_out: [model] for split, model in zip(usable, models)}
+    return _score_by_fold(rows, training.encoding, by_fold, "_number").drop("_number")
 
 
 def compact_features(layout: Layout) -> list[Column]:
@@ -198,15 +201,37 @@ def compact_features(layout: Layout) -> list[Column]:
     ]
 
 
+def _score_by_fold(
+    rows: DataFrame, whole: Encoding, models: Mapping[int, Sequence[LogisticModel]], number: str
+) -> DataFrame:
+    """Score every row with the models of its ``fold``. ``whole`` knows all the rows' categories."""
+    layout = Layout(whole.categories, whole.numeric)
+    by_fold = [
+        [model.as_array(layout) for model in models.get(fold, [])]
+        for fold in range(max(models, default=0) + 1)
+    ]
+    own = F.get(literal_array(by_fold, "array<array<double>>"), "fold")
+    return _score_arrays(rows, layout, own, number)
+
+
+def _score_arrays(rows: DataFrame, layout: Layout, models: Column, number: str) -> DataFrame:
+    """Treating models as data keeps the generated code the same size however many there are."""
+    log_odds = layout.dot(F.col("_model")) + F.element_at("_model", -1)
+    each = rows.select("*", F.posexplode_outer(models).alias(number, "_model"))
+    return each.withColumn("probability", F.nanvl(sigmoid(log_odds), F.lit(None))).drop("_model")
+
+
 def _summed_losses(
     cells: DataFrame, trials: Sequence[tuple[TrainingSet, np.ndarray]]
 ) -> np.ndarray:
     """One pass: a row of ``loss_sums`` totals for each training set at its trial point."""
     slot_count = len(trials[0][1]) - 1
-    recipes = [
-        (training.held_out, training.repeats(0.0), training.repeats(1.0), point)
+    wanted = [
+        (training.held_out, training.repeats(0.0), training.repeats(1.0), tuple(point))
         for training, point in trials
     ]
+    # Fits that differ only in their penalty start at the same point.
+    recipes = list(dict.fromkeys(wanted))
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = None
@@ -223,7 +248,8 @@ def _summed_losses(
 
     parts = cells.mapInArrow(sum_partition, "position long, part double")
     totals = parts.groupBy("position").agg(F.sum("part").alias("total")).toArrow()
-    return totals.sort_by("position")["total"].to_numpy().reshape(len(trials), -1)
+    by_recipe = totals.sort_by("position")["total"].to_numpy().reshape(len(recipes), -1)
+    return by_recipe[[recipes.index(recipe) for recipe in wanted]]
 
 
 def _deviation_inflation(training: TrainingSet) -> float:

@@ -90,7 +90,7 @@ def matrix(arrays: pa.ListArray) -> np.ndarray:
 def design_matrix(batch: pa.RecordBatch, slot_count: int) -> np.ndarray:
     """A column of ones followed by the features, from a batch's ``set_slots`` and ``numbers``."""
     numbers = matrix(batch["numbers"])
-    design = np.zeros((batch.num_rows, 1 + slot_count))
+    design = np.zeros((batch.num_rows, 1 + slot_count), order="F")
     design[:, 0] = 1
     np.put_along_axis(design, matrix(batch["set_slots"]) + 1, 1, axis=1)
     design[:, 1 + slot_count - numbers.shape[1] :] = numbers
@@ -101,7 +101,7 @@ def loss_sums(
     design: np.ndarray, log_odds: np.ndarray, label: np.ndarray, weight: np.ndarray
 ) -> np.ndarray:
     """The weight, log loss, gradient and Hessian of a block of rows, as one vector to add up."""
-    surprise_at_no = np.logaddexp(0, log_odds)
+    surprise_at_no = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
     probability = np.exp(log_odds - surprise_at_no)
     loss = weight @ (surprise_at_no - label * log_odds)
     gradient = (weight * (probability - label)) @ design

@@ -144,11 +144,9 @@ class StagedModel(Model):
         return cls(settings, binned.training.encoding, binned.bins, grown)
 
     def _with_probability(self, rows: DataFrame) -> DataFrame:
-        vectors = self.bins.with_vector(rows, self.encoding)
-        last_stage = getattr(self.settings, self.stage_setting)
-        scored = self._with_stage_probabilities(vectors, [last_stage])
-        probability = F.when(self.encoding.can_encode(), F.get(STAGED, 0))
-        return scored.withColumn("probability", probability).drop(VECTOR, STAGED)
+        scored = self._score_vectors(self.bins.with_vector(rows, self.encoding))
+        probability = F.when(self.encoding.can_encode(), F.col("probability"))
+        return scored.withColumn("probability", probability).drop(VECTOR)
 
     def _save_fitted(self, folder: str) -> dict:
         self.grown.save(f"{folder}/trees")
@@ -159,6 +157,10 @@ class StagedModel(Model):
     def _estimator(cls, settings: Any) -> Estimator:
         """The MLlib learner, set to output only each tree's leaf, numbered from the left."""
 
+    @abstractmethod
+    def _score_vectors(self, vectors: DataFrame) -> DataFrame:
+        """Add the ``probability`` that the model gives at its last stage."""
+
     @abstractmethod
     def _with_stage_probabilities(self, vectors: DataFrame, stages: Sequence[int]) -> DataFrame:
         """Add an array of the probabilities that the model gives at these stages."""
@@ -223,6 +225,10 @@ class TreeModel(StagedModel):
             **SHARED_PARAMS,
         )
 
+    def _score_vectors(self, vectors: DataFrame) -> DataFrame:
+        staged = self._with_stage_probabilities(vectors, [self.settings.max_depth])
+        return staged.withColumn("probability", F.get(STAGED, 0)).drop(STAGED)
+
     def _with_stage_probabilities(self, vectors: DataFrame, stages: Sequence[int]) -> DataFrame:
         by_leaf = [
             [self.nodes[leaf.node_id >> max(leaf.depth - depth, 0)].yes_share for depth in stages]
@@ -262,6 +268,11 @@ class BoostedModel(StagedModel):
         )
         return estimator.setProbabilityCol("").setRawPredictionCol("")
 
+    def _score_vectors(self, vectors: DataFrame) -> DataFrame:
+        outputs = {self.grown.probabilityCol: "_classes", self.grown.leafCol: ""}
+        scored = self.grown.transform(vectors, outputs)
+        return scored.withColumn("probability", vector_to_array("_classes")[1]).drop("_classes")
+
     def _with_stage_probabilities(self, vectors: DataFrame, stages: Sequence[int]) -> DataFrame:
         outputs = literal_array(self._leaf_outputs(), "array<double>")
         lookups = {"_outputs": outputs, LEAVES: vector_to_array(LEAVES)}

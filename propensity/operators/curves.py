@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensity.functions.arithmetic import ceil_ratio, floor_ratio
+from propensity.operators.joins import join_null_safe
 from propensity.operators.metrics import class_counts, is_yes
 from propensity.operators.ordered import Ranges, running_totals, up_to_here, whole_group
-from propensity.operators.reshape import join_null_safe
 from propensity.operators.sampling import SPLITS, in_split
 from propensity.runtime import materialize
 

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensity.functions.columns import column, nan_as_null
+from propensity.operators.joins import with_totals
 from propensity.operators.ordered import Ranges, running_totals
-from propensity.operators.reshape import stack, with_totals
+from propensity.operators.reshape import stack
 from propensity.sources.tables import typed_table
 
 SIDES = ("old_values", "new_values")

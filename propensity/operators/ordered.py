@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, IntegerType, ShortType
 
 from propensity.functions.columns import literal_array
-from propensity.runtime import shuffle_partitions
+from propensity.runtime import for_sketching, shuffle_partitions
 
 RANGE = "_range"
 RANGES_PER_TASK = 4
@@ -45,7 +45,8 @@ class Ranges:
         count = min(RANGES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_RANGES)
         shares = literal_array([index / count for index in range(1, count)], "double")
         sketch = F.percentile_approx(F.col(column).cast("double"), shares, accuracy=4 * count)
-        cuts = sorted({cut for cut in rows.agg(sketch).first()[0] or [] if math.isfinite(cut)})
+        [sketched] = for_sketching(rows).agg(sketch).first()
+        cuts = sorted({cut for cut in sketched or [] if math.isfinite(cut)})
         return cls(column, tuple(cuts or [0.0]))
 
     def assign(self, rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from propensity.functions.arithmetic import rounded_ratio
 from propensity.functions.columns import all_of, column, literal_array
+from propensity.operators.joins import join_null_safe
 from propensity.operators.quantiles import (
     Cuts,
     column_quantiles,
@@ -19,7 +20,7 @@ from propensity.operators.quantiles import (
     numeric_values,
     sketched_column_quantiles,
 )
-from propensity.operators.reshape import collapse, join_null_safe
+from propensity.operators.reshape import collapse
 from propensity.runtime import materialize
 
 TUKEY_REACH = 1.5
@@ -55,6 +56,14 @@ class Fences:
         stated = {row.column_name: (row.lower_fence, row.upper_fence) for row in table}
         return cls({name: stated[name] for name in columns})
 
+    def __and__(self, other: Fences) -> Fences:
+        """The fences that pass just the rows which both of these pass."""
+        bounds = {}
+        for name in self.bounds:
+            lowers, uppers = zip(self.bounds[name], other.bounds[name])
+            bounds[name] = (None, None) if None in lowers else (max(lowers), min(uppers))
+        return Fences(bounds)
+
     def hold(self, keep_missing: bool = False) -> Column:
         """True where all values lie within their fences. A null fails unless ``keep_missing``."""
         if keep_missing:
@@ -117,7 +126,7 @@ def outliers_by_group(rows: DataFrame, columns: Sequence[str], by: Sequence[str]
     """
     keys = [*by, "column_name"]
     counts = materialize(collapse(numeric_values(rows, columns, by), [*keys, "value"], "weight"))
-    fences = _fences_from(exact_quantiles(counts, keys, 4), TUKEY_REACH)
+    fences = materialize(_fences_from(exact_quantiles(counts, keys, 4), TUKEY_REACH))
     beyond = ~F.col("value").between(F.col("lower_fence"), F.col("upper_fence"))
     return (
         join_null_safe(counts, fences, keys)
@@ -149,10 +158,11 @@ def trim_until_stable(rows: DataFrame, columns: Sequence[str]) -> Iterator[TrimP
     cells = materialize(collapse(rows, columns))
     rows_in = cells.agg(F.sum("weight")).first()[0] or 0
     quartiles = learn_cuts(cells, columns, 4, "weight")
+    tightest = Fences.around(quartiles)
     while True:
         fences = Fences.around(quartiles)
-        cells = fences.keep(cells)
-        quartiles = learn_cuts(cells, columns, 4, "weight")
+        tightest &= fences
+        quartiles = learn_cuts(tightest.keep(cells), columns, 4, "weight")
         # The rows that are kept have no nulls, so any column's values count them.
         rows_kept = quartiles[columns[0]].value_count
         yield TrimPass(fences, rows_in, rows_kept)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from propensity.functions.columns import column, nan_as_null
-from propensity.operators.reshape import collapse, per_column, stack, stack_text, with_totals
+from propensity.operators.joins import with_totals
+from propensity.operators.reshape import collapse, per_column, stack, stack_text
+from propensity.runtime import for_sketching
 from propensity.sources.tables import typed_table
 
 # A HyperLogLog sketch of 2**14 registers has a standard error of about 0.8%.
@@ -81,7 +83,7 @@ def distinct_estimates(rows: DataFrame) -> DataFrame:
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
         return {"value_count": F.count(value), "distinct_estimate": F.hll_sketch_estimate(sketch)}
 
-    return per_column(rows, rows.columns, statistics)
+    return per_column(for_sketching(rows), rows.columns, statistics)
 
 
 def duplicate_count(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

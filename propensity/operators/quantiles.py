@@ -17,9 +17,10 @@ from pyspark.sql.types import IntegralType
 
 from propensity.functions.arithmetic import floor_ratio
 from propensity.functions.columns import nan_as_null
+from propensity.operators.joins import join_null_safe
 from propensity.operators.ordered import RANGE, Ranges, range_subtotals, running_totals, up_to_here
-from propensity.operators.reshape import collapse, join_null_safe, per_column, stack, weight_of
-from propensity.runtime import materialize
+from propensity.operators.reshape import collapse, per_column, stack, weight_of
+from propensity.runtime import for_sketching, materialize
 
 HISTOGRAM_REACH = 2**14
 
@@ -118,7 +119,7 @@ def sketched_column_quantiles(
             "quantiles": F.percentile_approx(value.cast("double"), shares, round(1 / rank_error)),
         }
 
-    return per_column(rows, columns, sketch)
+    return per_column(for_sketching(rows), columns, sketch)
 
 
 def _cut(histogram: Sequence[tuple[int, int]], parts: int) -> Cuts:

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from propensity.functions.columns import column, nan_as_null
+from propensity.functions.columns import nan_as_null
 from propensity.operators.reshape import stack
 
+BUCKETS_PER_PLACE = 10
+
 
 def top_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], size: int
@@ -24,17 +26,33 @@ def top_per_group(
 
 
 def extremes(rows: DataFrame, key: str, columns: Sequence[str], size: int) -> DataFrame:
-    """The highest and the lowest cases by each column, ties by ascending key. Copies count once."""
-    cases = rows.select(key, *map(column, columns)).distinct()
-    values = (
-        stack(cases, {name: nan_as_null(cases, name) for name in columns}, [key])
-        .where(F.col("value").isNotNull())
-        .withColumn("direction", F.explode(F.lit(["highest", "lowest"])))
+    """The highest and the lowest cases by each column, ties by ascending key. Copies count once.
+
+    A first pass hashes the keys into buckets and notes each bucket's extremes. Those belong to
+    different cases, so the ``size``-th best of them is a bar that every listed case reaches.
+    Only the rows that reach it are deduplicated and sorted.
+    """
+    value = F.col("value")
+    stacked = stack(rows, {name: nan_as_null(rows, name) for name in columns}, [key])
+    values = stacked.where(value.isNotNull())
+    bars = (
+        values.groupBy("column_name", F.pmod(F.hash(key), F.lit(BUCKETS_PER_PLACE * size)))
+        .agg(F.max(value).alias("high"), F.min(value).alias("low"))
+        .groupBy("column_name")
+        .agg(
+            F.get(F.sort_array(F.collect_list("high"), asc=False), size - 1).alias("high"),
+            F.get(F.sort_array(F.collect_list("low")), size - 1).alias("low"),
+        )
     )
-    falling_if_highest = F.when(F.col("direction") == "highest", F.col("value")).desc()
+    high, low = value >= F.coalesce("high", value), value <= F.coalesce("low", value)
+    directions = F.array_compact(F.array(F.when(high, "highest"), F.when(low, "lowest")))
+    # There is one row of bars per column.
+    contenders = values.join(F.broadcast(bars), "column_name").where(high | low).distinct()
+    entries = contenders.withColumn("direction", F.explode(directions))
+    falling_if_highest = F.when(F.col("direction") == "highest", value).desc()
     lists = ["column_name", "direction"]
-    top = top_per_group(values, lists, [falling_if_highest, "value", key], size)
-    return top.select(*lists, "list_rank", key, F.col("value").alias("column_value"))
+    top = top_per_group(entries, lists, [falling_if_highest, value, key], size)
+    return top.select(*lists, "list_rank", key, value.alias("column_value"))
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propensity.functions.columns import all_of, column
+from propensity.functions.columns import column, literal_array
 
 
 def weight_of(weight: str | None) -> Column:
@@ -23,10 +23,10 @@ def collapse(rows: DataFrame, columns: Sequence[str], weight: str | None = None)
 
 def stack(rows: DataFrame, values: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
     """A row per input row and named value: the ``keep`` columns, ``column_name`` and ``value``."""
-    named = [value.alias(f"_{index}") for index, value in enumerate(values.values())]
-    labelled = [F.col(f"_{index}").alias(name) for index, name in enumerate(values)]
-    kept = [column(name) for name in keep]
-    return rows.select(*kept, *named).unpivot(kept, labelled, "column_name", "value")
+    # Unlike unpivot, a generator lets two branches of a plan share the shuffle that follows it.
+    each = F.posexplode(F.array(*values.values())).alias("column_name", "value")
+    name = F.get(literal_array(values, "string"), "column_name")
+    return rows.select(*map(column, keep), each).withColumn("column_name", name)
 
 
 def stack_text(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -57,21 +57,3 @@ def union_tagged(tag: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of the tables, each with its table's name in a first column ``tag``."""
     tagged = [rows.select(F.lit(name).alias(tag), "*") for name, rows in tables.items()]
     return reduce(DataFrame.unionByName, tagged)
-
-
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join on ``keys`` the way ``groupBy`` compares them, with null equal to null."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    same = all_of(column(key).eqNullSafe(column(other)) for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
-
-
-def with_totals(counts: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Add each measure's sum over its group as ``<measure>_total``.
-
-    Unlike a window, the join does not bring a whole group into one task.
-    """
-    totals = counts.groupBy(*by).agg(*[F.sum(name).alias(f"{name}_total") for name in measures])
-    return join_null_safe(counts, totals, by)

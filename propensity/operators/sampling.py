@@ -108,14 +108,14 @@ def oversample(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 def split_then_oversample(
     rows: DataFrame, spec: FeatureSpec, balance: ClassBalance | None = None
-) -> DataFrame:
-    """Training and test sets that share no key, with only the training set oversampled.
+) -> tuple[DataFrame, DataFrame]:
+    """A training and a test set that share no key, with only the training set oversampled.
 
     Pass the training set's ``balance`` if it is known, to spare the pass that measures it.
     """
     split = split_usable_rows(rows, spec)
-    balance = balance or ClassBalance.measure(split.where(in_split("train")), spec)
-    return balance.oversample_training(split, spec)
+    train, test = (split.where(in_split(s)).withColumn("data_split", F.lit(s)) for s in SPLITS)
+    return (balance or ClassBalance.measure(train, spec)).oversample(train, spec.label()), test
 
 
 def split_sizes(rows: DataFrame, spec: FeatureSpec) -> DataFrame:

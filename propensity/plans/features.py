@@ -24,14 +24,13 @@ __all__ = [
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the values of each categorical input and of the outcome by training frequency."""
-    sets = sampling.split_then_oversample(remove_outliers(spark, data_dir), SPEC)
-    training = sets.where(sampling.in_split("train"))
+    training, _ = sampling.split_then_oversample(remove_outliers(spark, data_dir), SPEC)
     return encoding.category_index(training, [*SPEC.categorical, SPEC.outcome])
 
 
 def string_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give both sets with each category replaced by its number, for tools that take codes."""
-    data = history_dataset(spark, data_dir)
+    data = history_dataset(spark, data_dir, store=None)
     indexed = data.training.encoding.index(data.repeated_rows())
     indexes = [f"{name}_index" for name in SPEC.categorical]
     return indexed.select("data_split", SPEC.key, *indexes, *SPEC.numeric, "label")
@@ -39,7 +38,8 @@ def string_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name every slot of the feature vector by its input column and category."""
-    return explain.slot_table(spark, history_dataset(spark, data_dir).training.encoding)
+    learned = history_dataset(spark, data_dir, store=None).training.encoding
+    return explain.slot_table(spark, learned)
 
 
 def encode_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,7 +49,7 @@ def encode_features(spark: SparkSession, data_dir: str, output_dir: str | None =
     a category which the training set lacks.
     """
     output = OutputFolder(spark, output_dir)
-    data = history_dataset(spark, data_dir)
+    data = history_dataset(spark, data_dir, store=None)
     learned = data.training.encoding
     output.save("encoding", partial(learned.save, spark))
     output.publish("set_aside", data.rows.where(~learned.knows()).select(*MODELLING_COLUMNS))
@@ -58,7 +58,7 @@ def encode_features(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the category values in open calls that the fitted encoding cannot handle."""
-    learned = history_dataset(spark, data_dir).training.encoding
+    learned = history_dataset(spark, data_dir, store=None).training.encoding
     unseen = learned.unseen(read_table(spark, data_dir, "open_calls"), SPEC.key)
     return unseen.withColumnRenamed("key_count", "call_count")
 

@@ -15,7 +15,7 @@ from propensity.models import (
     comparison,
     cross_validate,
 )
-from propensity.models.logistic import fit_together, out_of_fold_probability
+from propensity.models.logistic import fit_together, score_out_of_fold
 from propensity.models.segments import SegmentModels
 from propensity.operators import sampling
 from propensity.operators.sampling import FOLD_COUNT, in_split
@@ -70,10 +70,10 @@ def boosted_tune(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every training call a probability from a logistic model that never saw it."""
-    data = history_dataset(spark, data_dir, FOLD_COUNT)
-    probability = out_of_fold_probability(data.training, LogisticSettings()).alias("probability")
-    training = data.rows.where(in_split("train"))
-    return training.select(SPEC.key, "fold", "label", probability).distinct()
+    data = history_dataset(spark, data_dir, folds=FOLD_COUNT)
+    training_rows = data.rows.where(in_split("train"))
+    scored = score_out_of_fold(training_rows, data.training, LogisticSettings())
+    return scored.select(SPEC.key, "fold", "label", "probability").dropDuplicates([SPEC.key])
 
 
 def branch_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,5 +141,5 @@ def _fit_and_score(family: type[Model], data: Dataset) -> DataFrame:
 
 
 def _tune(family: type[Model], spark: SparkSession, data_dir: str) -> DataFrame:
-    training = history_dataset(spark, data_dir, FOLD_COUNT).training
+    training = history_dataset(spark, data_dir, folds=FOLD_COUNT).training
     return cross_validate(family, training).table(spark)

@@ -11,6 +11,7 @@ from propensity import campaign
 from propensity.campaign import MODELLING_COLUMNS, SPEC, read_table
 from propensity.models import Dataset, LogisticModel, Model
 from propensity.models.comparison import judge_on_test
+from propensity.operators.joins import look_up
 from propensity.operators.metrics import evaluate
 from propensity.operators.ranking import latest_per_key
 from propensity.operators.reshape import union_tagged
@@ -111,7 +112,7 @@ def start_history(calls: DataFrame) -> DataFrame:
     """One row per labelled call, with the bookkeeping that later merges need."""
     no_decision = F.lit(None).cast("struct<decided_at: timestamp_ntz, update_id: bigint>")
     bookkeeping = {"first_y": F.col("y"), "inserted": F.lit(False), "decision": no_decision}
-    return calls.distinct().withColumns(bookkeeping)
+    return calls.dropDuplicates([SPEC.key]).withColumns(bookkeeping)
 
 
 def apply_updates(history: DataFrame, open_calls: DataFrame, updates: DataFrame) -> DataFrame:
@@ -126,7 +127,7 @@ def apply_updates(history: DataFrame, open_calls: DataFrame, updates: DataFrame)
         )
     )
     arrivals = (
-        open_calls.distinct()
+        open_calls.dropDuplicates([SPEC.key])
         .join(latest, SPEC.key)
         .join(history, SPEC.key, "left_anti")
         .withColumn("inserted", F.lit(True))
@@ -141,6 +142,6 @@ def unusable_updates(history: DataFrame, open_calls: DataFrame, updates: DataFra
     """Each update that no merge can use, once, with its ``reason``."""
     known = history.select(SPEC.key).union(open_calls.select(SPEC.key)).distinct()
     labelled = SPEC.has_label().eqNullSafe(True)
-    unknown = updates.where(labelled).distinct().join(known, SPEC.key, "left_anti")
+    unknown = look_up(updates.where(labelled), known, SPEC.key, "left_anti").distinct()
     unlabelled = updates.where(~labelled).distinct()
     return union_tagged("reason", {"unusable_label": unlabelled, "unknown_call": unknown})

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from propensity.campaign import SPEC, read_table, usable_scores
 from propensity.operators import curves, metrics, sketched_curves
+from propensity.operators.joins import look_up
 from propensity.operators.quantiles import exact_quantiles
 from propensity.operators.ranking import latest_per_key
-from propensity.operators.reshape import collapse
 from propensity.operators.sampling import SPLITS, in_split
 from propensity.runtime import materialize
 
@@ -87,9 +87,9 @@ def branch_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     Scores of unknown calls and of calls without a branch form one group with a null branch.
     """
     call_branches = read_table(spark, data_dir, "bank_calls").select(SPEC.key, "branch_id")
-    scores = collapse(_scores(spark, data_dir), [SPEC.key, MODEL, "label", "probability"])
-    placed = materialize(scores.join(call_branches.distinct(), SPEC.key, "left").drop(SPEC.key))
-    quality = metrics.evaluate(placed, [MODEL, "branch_id"], "weight")
+    placed = look_up(_scores(spark, data_dir), call_branches.distinct(), SPEC.key)
+    groups = [MODEL, "branch_id"]
+    quality = metrics.evaluate(materialize(placed.select(*groups, "label", "probability")), groups)
     return quality.join(read_table(spark, data_dir, "branches"), "branch_id", "left").select(
         MODEL, "branch_id", "branch_name", "row_count", "yes_rows", "auc", "accuracy"
     )

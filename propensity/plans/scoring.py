@@ -64,4 +64,4 @@ def scored_open_calls(spark: SparkSession, data_dir: str, *columns: str) -> Data
     calls = read_table(spark, data_dir, "open_calls")
     assessed = train_scorer(spark, data_dir).assess(calls, campaign.is_valid())
     scored = assessed.where(F.col("status") == "scored")
-    return scored.select(SPEC.key, "probability", *columns).distinct()
+    return scored.select(SPEC.key, "probability", *columns).dropDuplicates([SPEC.key])

@@ -140,7 +140,7 @@ def study_family(
 def _study_history(
     family: type[Model], spark: SparkSession, data_dir: str, output_dir: str | None
 ) -> DataFrame:
-    data = campaign.history_dataset(spark, data_dir, FOLD_COUNT)
+    data = campaign.history_dataset(spark, data_dir, folds=FOLD_COUNT)
     return study_family(family, data, OutputFolder(spark, output_dir))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from propensity.campaign import SPEC, read_table
 from propensity.operators import sampling
-from propensity.operators.sampling import ClassBalance, in_split
+from propensity.operators.sampling import ClassBalance
 from propensity.plans.cleaning import remove_outliers
 from propensity.sources.output import OutputFolder
 
@@ -65,9 +65,10 @@ def prepare_training_data(
 
 def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign the training set to five repeatable folds, keeping a call's repeats together."""
-    sets = sampling.split_then_oversample(remove_outliers(spark, data_dir), SPEC)
-    fold = sampling.fold_of(SPEC.key).alias("fold")
-    return sets.where(in_split("train")).select(SPEC.key, SPEC.outcome, fold)
+    # The fold is hashed before the repeating, once per row of the input.
+    clean = remove_outliers(spark, data_dir).withColumn("fold", sampling.fold_of(SPEC.key))
+    training, _ = sampling.split_then_oversample(clean, SPEC)
+    return training.select(SPEC.key, SPEC.outcome, "fold")
 
 
 def oversample_then_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,10 +79,10 @@ def oversample_then_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_results(clean: DataFrame, balance: ClassBalance | None = None) -> Mapping[str, DataFrame]:
     """The two sets made from clean calls, and the report of their sizes, by name."""
-    sets = sampling.split_then_oversample(clean, SPEC, balance)
+    training, test = sampling.split_then_oversample(clean, SPEC, balance)
     return {
-        "training_set": sets.where(in_split("train")),
-        "test_set": sets.where(in_split("test")),
+        "training_set": training,
+        "test_set": test,
         "split_sizes": _class_sizes(clean).withColumn(
             "set_rows", F.expr("sum(rows_after) OVER (PARTITION BY data_split)")
         ),

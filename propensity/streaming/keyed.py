@@ -6,8 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
@@ -25,14 +27,24 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
 
 
-def salted_join(
-    one: DataFrame, many: DataFrame, key: str, spread_by: Column, salts: int
-) -> DataFrame:
+def join_one_to_many(one: DataFrame, many: DataFrame, key: str) -> DataFrame:
     """Join a stream with one row per key to a stream that may have very many.
 
-    Adaptive execution cannot split a stateful join. Instead a key's rows in ``many`` are dealt
-    out over ``salts`` partitions by ``spread_by``, and its row in ``one`` goes to all of them.
+    Adaptive execution cannot split a stateful join, and salting it would multiply its state.
+    Instead the rows of ``many`` that share a key and an Arrow batch travel as one pack. A hot key
+    then costs its task one entry per thousands of rows, and the packs are dealt out over all
+    tasks again before they are opened.
     """
-    dealt = many.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    copied = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return copied.join(dealt, [key, "_salt"]).drop("_salt")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ordered = batch.sort_by(key)
+            runs = pc.run_end_encode(ordered[key])
+            offsets = np.append(0, runs.run_ends.to_numpy())
+            contents = ordered.drop_columns(key).to_struct_array()
+            packs = pa.ListArray.from_arrays(offsets, contents)
+            yield pa.record_batch({key: runs.values, "_pack": packs})
+
+    schema = StructType([many.schema[key], StructField("_pack", ArrayType(many.drop(key).schema))])
+    joined = one.join(many.mapInArrow(pack, schema), key)
+    return joined.repartition(F.hash("_pack")).select(*one.columns, F.inline("_pack"))

@@ -11,13 +11,11 @@ from propensity.campaign import INPUT_COLUMNS, SPEC, stream_table
 from propensity.plans.outcomes import DECISION_ORDER, usable_updates
 from propensity.sources.output import OutputFolder
 from propensity.streaming import sinks
-from propensity.streaming.keyed import first_deliveries, salted_join
+from propensity.streaming.keyed import first_deliveries, join_one_to_many
 
 __all__ = ["stream_latest_outcome", "stream_outcome_match"]
 
 DECISION_PERIOD = timedelta(days=30)
-# Part of the stored join state: changing it needs a new output folder.
-JOIN_SALTS = 4
 
 
 def stream_outcome_match(
@@ -34,14 +32,10 @@ def stream_outcome_match(
     )
     updates = usable_updates(stream_table(spark, data_dir, "outcome_updates"))
     called_at, decided_at = F.col("called_at"), F.col("decided_at")
-    paired = salted_join(
-        first_deliveries(calls, SPEC.key),
-        first_deliveries(updates.where(decided_at.isNotNull()), "update_id"),
-        SPEC.key,
-        spread_by=F.col("update_id"),
-        salts=JOIN_SALTS,
-    )
-    matches = paired.where(decided_at.between(called_at, called_at + DECISION_PERIOD)).select(
+    dated = updates.where(decided_at.isNotNull())
+    paired = join_one_to_many(first_deliveries(calls, SPEC.key), dated, SPEC.key)
+    in_time = paired.where(decided_at.between(called_at, called_at + DECISION_PERIOD))
+    matches = first_deliveries(in_time, "update_id").select(
         "update_id", SPEC.key, called_at, decided_at, *INPUT_COLUMNS, SPEC.outcome
     )
     return sinks.append(OutputFolder(spark, output_dir), {"matches": matches})["matches"]

@@ -35,7 +35,7 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def odd_data(spark, odd_dir):
-    return history_dataset(spark, odd_dir, FOLD_COUNT)
+    return history_dataset(spark, odd_dir, folds=FOLD_COUNT)
 
 
 @pytest.fixture

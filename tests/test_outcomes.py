@@ -1,17 +1,11 @@
 from collections import Counter
 
 from propensity.plans import outcomes
-from propensity.plans.outcomes_sql import MERGE_OUTCOMES
+from propensity.plans.outcomes_sql import MERGE_OUTCOMES, UNUSABLE_UPDATES
 from propensity.sources.output import OutputFolder
 from tests import odd_tables
 from tests.support import assert_same_table, rows_of, run_duckdb
 
-UNUSABLE_UPDATES = """
-SELECT DISTINCT if(y IN ('yes', 'no'), 'unknown_call', 'unusable_label') AS reason, *
-FROM outcome_updates
-WHERE reason = 'unusable_label'
-   OR call_id NOT IN (SELECT call_id FROM bank_calls UNION SELECT call_id FROM open_calls)"""
-
 
 def test_merging_again_changes_nothing_and_unusable_updates_are_set_aside(spark, odd_dir, tmp_path):
     output = OutputFolder(spark, str(tmp_path))

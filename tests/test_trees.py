@@ -1,7 +1,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from propensity import FeatureSpec
@@ -123,8 +122,8 @@ def test_importance_goes_to_the_column_behind_the_slot(spark, family, settings):
 def test_leaf_tables_give_mllibs_own_probabilities(odd_data):
     model = BoostedModel.fit(odd_data.training, FEW_TREES)
     vectors = model.bins.with_vector(model.score(odd_data.test_rows()), model.encoding)
-    native = model.grown.transform(vectors, {model.grown.probabilityCol: "native"})
-    both = frame(native.select("probability", vector_to_array("native")[1].alias("native")))
+    native = vectors.withColumnRenamed("probability", "native")
+    both = frame(model.score_stages(native, {0: FEW_TREES.tree_count}, "stage"))
     assert list(both.probability) == pytest.approx(list(both.native))
 
 
