@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from propensity.functions.columns import all_of, column
 
+ADDED_COLUMNS = {"data_split", "fold", "label", "weight", "probability", "prediction"}
+
 
 @dataclass(frozen=True)
 class FeatureSpec:
@@ -25,6 +27,11 @@ class FeatureSpec:
     positive: str = "yes"
     negative: str = "no"
 
+    def __post_init__(self) -> None:
+        taken = sorted(ADDED_COLUMNS & {n.lower() for n in (self.key, *self.inputs, self.outcome)})
+        if taken:
+            raise ValueError(f"Rename {', '.join(taken)}: the library adds a column of that name")
+
     @property
     def inputs(self) -> tuple[str, ...]:
         return self.categorical + self.numeric
