@@ -22,6 +22,12 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def is_number(name: str) -> Column:
+    """True where the column is neither null nor NaN. Never null."""
+    value = column(name)
+    return value.isNotNull() & ~F.isnan(value)
+
+
 def nan_as_null(rows: DataFrame, name: str) -> Column:
     """The column with NaN turned into null, since Spark would rank NaN above every number."""
     value = column(name)

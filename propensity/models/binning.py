@@ -95,13 +95,15 @@ class BinnedSet:
     max_bins: int
     bins: Bins
     vectors: DataFrame
+    cell_count: int
 
     @classmethod
     def of(cls, training: TrainingSet, max_bins: int) -> BinnedSet:
         bins = Bins.learn(training, max_bins)
         vectors = checkpoint(bins.vectors(training.cells(), training.encoding))
-        tasks = math.ceil(vectors.count() / MIN_CELLS_PER_TASK)
-        return cls(training, max_bins, bins, vectors.coalesce(tasks))
+        cell_count = vectors.count()
+        tasks = math.ceil(cell_count / MIN_CELLS_PER_TASK)
+        return cls(training, max_bins, bins, vectors.coalesce(tasks), cell_count)
 
     @cached_property
     def held_out(self) -> DataFrame:

@@ -25,6 +25,7 @@ from propensity.spec import FeatureSpec
 
 MAX_TALLY_ROWS = 1_000_000
 ALL_ROWS = "_all_rows"
+NO_FOLD = -1
 
 
 class Tally(NamedTuple):
@@ -70,6 +71,13 @@ class TrainingSet:
         """The other folds, with the repeats that the whole training set gave them."""
         return replace(self, held_out=fold)
 
+    def without_each_fold(self) -> list[TrainingSet]:
+        """``without_fold`` for every fold whose removal leaves both classes."""
+        folds = sorted({entry.fold for entry in self.tally})
+        if NO_FOLD in folds:
+            raise ValueError("The dataset has no folds; prepare it with folds=2 or more")
+        return [rest for rest in map(self.without_fold, folds) if rest.has_both_classes()]
+
     def with_all_folds(self) -> TrainingSet:
         return replace(self, held_out=None)
 
@@ -108,10 +116,6 @@ class TrainingSet:
         counts = {name: self._counts(name) for name in self.spec.categorical}
         return Encoding.from_counts(counts, self.spec.numeric)
 
-    @property
-    def folds(self) -> list[int]:
-        return sorted({entry.fold for entry in self.tally})
-
     def has_both_classes(self) -> bool:
         return len({entry.label for entry in self._entries(ALL_ROWS)}) == 2
 
@@ -179,7 +183,7 @@ class Dataset:
         ``keep`` columns. ``store`` writes them and returns the written table. With None, every
         row is its own cell and nothing is shuffled or written, which suits jobs that fit no model.
         """
-        fold = fold_of(spec.key, folds) if folds > 1 else F.lit(0)
+        fold = fold_of(spec.key, folds) if folds > 1 else F.lit(NO_FOLD)
         rows = split.withColumns({"label": spec.label(), "fold": F.when(in_split("train"), fold)})
         columns = ["data_split", "fold", *keep, *spec.inputs, "label"]
         cells = store(collapse(rows, columns)) if store else rows.withColumn("weight", F.lit(1))

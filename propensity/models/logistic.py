@@ -3,22 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensity.functions.arithmetic import sigmoid
-from propensity.functions.columns import column, literal_array
+from propensity.functions.columns import literal_array
 from propensity.models.base import Model
 from propensity.models.dataset import TrainingSet
-from propensity.models.newton import MAX_PASSES, Descent, design_matrix, loss_sums
+from propensity.models.shared_passes import Problem, solve_together
 from propensity.operators.encoding import Encoding, Layout
 from propensity.runtime import concurrently
 
@@ -95,19 +93,10 @@ class LogisticModel(Model):
 
     @classmethod
     def _fit(cls, training: TrainingSet, settings: LogisticSettings) -> LogisticModel:
-        inflation = _deviation_inflation(training)
-        l1, l2 = settings.l1 / inflation, settings.l2 / inflation**2
-        estimator = LogisticRegression(
-            weightCol="weight",
-            regParam=l1 + l2,
-            elasticNetParam=l1 / (l1 + l2) if l1 else 0.0,
-            maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
-        )
-        features = array_to_vector(training.encoding.layout.features()).alias("features")
-        fitted = estimator.fit(training.cells().select(features, "label", "weight"))
-        coefficients = fitted.coefficients.toArray().tolist()
-        return cls(settings, training.encoding, fitted.intercept, coefficients)
+        if settings.l1:
+            # With an L1 term MLlib takes some sixty passes where Newton's method takes five.
+            return fit_together([(training, settings)])[0]
+        return _fit_with_mllib(training, settings)
 
     def _with_probability(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("probability", self.probability())
@@ -117,55 +106,19 @@ class LogisticModel(Model):
 
 
 def fit_together(fits: Sequence[tuple[TrainingSet, LogisticSettings]]) -> list[LogisticModel]:
-    """Fit a model per pair. The training sets must be variants of the same stored cells.
-
-    Every pass over the cells serves all unfinished models, so the 45 fits of a grid search read
-    the data about six times in all.
-    """
+    """Fit a model per pair. The training sets must be variants of the same stored cells."""
     if not fits:
         return []
     for training, _ in fits:
         training.require_both_classes()
-    stored = fits[0][0].stored
-    if any(training.stored is not stored for training, _ in fits):
-        raise ValueError("Models can share passes only if they share their stored cells")
     layout = Layout.covering(training.encoding.layout for training, _ in fits)
     if len(layout.slots) > MAX_SHARED_SLOTS:
-        return concurrently(stored.sparkSession, [partial(LogisticModel.fit, *fit) for fit in fits])
-
-    # Measuring from one actual row keeps large offsets out of the sums of squares.
-    any_cell = stored.first()
-    origin = {name: float(any_cell[name]) for name in layout.numeric}
-    shifted = stored.withColumns({name: column(name) - at for name, at in origin.items()})
-    cells = shifted.select(*compact_features(layout), "label", "weight", "fold")
-    offsets = np.array([origin.get(slot.column_name, 0.0) for slot in layout.slots])
-
-    position = {slot: index for index, slot in enumerate(layout.slots)}
-    own_slots = [[position[slot] for slot in t.encoding.layout.slots] for t, _ in fits]
-    descents = [
-        Descent.start(np.isin(np.arange(len(position)), own), training.yes_share)
-        for (training, _), own in zip(fits, own_slots)
-    ]
-
-    for _ in range(MAX_PASSES):
-        open_fits = [index for index, descent in enumerate(descents) if not descent.done]
-        if not open_fits:
-            break
-        trials = [(fits[index][0], descents[index].trial) for index in open_fits]
-        for index, sums in zip(open_fits, _summed_losses(cells, trials)):
-            settings = fits[index][1]
-            descents[index] = descents[index].advance(sums, settings.l1, settings.l2)
-    else:
-        raise ArithmeticError("A logistic fit did not converge; it needs a larger penalty")
-
+        spark = fits[0][0].stored.sparkSession
+        return concurrently(spark, [partial(_fit_with_mllib, *fit) for fit in fits])
+    problems = [Problem(training, settings.l1, settings.l2) for training, settings in fits]
     return [
-        LogisticModel(
-            settings,
-            training.encoding,
-            float(descent.trial[0] - offsets @ descent.trial[1:]),
-            descent.trial[1:][own].tolist(),
-        )
-        for (training, settings), own, descent in zip(fits, own_slots, descents)
+        LogisticModel(settings, training.encoding, *solution)
+        for (training, settings), solution in zip(fits, solve_together(problems, layout))
     ]
 
 
@@ -186,21 +139,12 @@ def score_out_of_fold(
 
     It is null if those folds lack a class or one of the row's categories.
     """
-    splits = [training.without_fold(fold) for fold in training.folds]
-    usable = [split for split in splits if split.has_both_classes()]
-    models = fit_together([(split, settings) for split in usable])
-    by_fold = {split.held_out: [model] for split, model in zip(usable, models)}
+    splits = training.without_each_fold()
+    models = fit_together([(split, settings) for split in splits])
+    by_fold = {split.held_out: [model] for split, model in zip(splits, models)}
     return _score_by_fold(rows, training.encoding, by_fold, "_number").drop("_number")
 
 
-def compact_features(layout: Layout) -> list[Column]:
-    """A value per input column rather than per slot, for ``design_matrix`` to spread out."""
-    return [
-        F.array(*layout.set_slots()).cast("array<int>").alias("set_slots"),
-        F.array(*map(column, layout.numeric)).cast("array<double>").alias("numbers"),
-    ]
-
-
 def _score_by_fold(
     rows: DataFrame, whole: Encoding, models: Mapping[int, Sequence[LogisticModel]], number: str
 ) -> DataFrame:
@@ -221,35 +165,20 @@ def _score_arrays(rows: DataFrame, layout: Layout, models: Column, number: str)
     return each.withColumn("probability", F.nanvl(sigmoid(log_odds), F.lit(None))).drop("_model")
 
 
-def _summed_losses(
-    cells: DataFrame, trials: Sequence[tuple[TrainingSet, np.ndarray]]
-) -> np.ndarray:
-    """One pass: a row of ``loss_sums`` totals for each training set at its trial point."""
-    slot_count = len(trials[0][1]) - 1
-    wanted = [
-        (training.held_out, training.repeats(0.0), training.repeats(1.0), tuple(point))
-        for training, point in trials
-    ]
-    # Fits that differ only in their penalty start at the same point.
-    recipes = list(dict.fromkeys(wanted))
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = None
-        for batch in batches:
-            design = design_matrix(batch, slot_count)
-            label, weight, fold = (batch[name].to_numpy() for name in ("label", "weight", "fold"))
-            sums = []
-            for held_out, no_repeats, yes_repeats, point in recipes:
-                counted = weight * np.where(label, yes_repeats, no_repeats) * (fold != held_out)
-                sums.append(loss_sums(design, design @ point, label, counted))
-            totals = np.concatenate(sums) + (0 if totals is None else totals)
-        if totals is not None:
-            yield pa.record_batch({"position": np.arange(len(totals)), "part": totals})
-
-    parts = cells.mapInArrow(sum_partition, "position long, part double")
-    totals = parts.groupBy("position").agg(F.sum("part").alias("total")).toArrow()
-    by_recipe = totals.sort_by("position")["total"].to_numpy().reshape(len(recipes), -1)
-    return by_recipe[[recipes.index(recipe) for recipe in wanted]]
+def _fit_with_mllib(training: TrainingSet, settings: LogisticSettings) -> LogisticModel:
+    inflation = _deviation_inflation(training)
+    l1, l2 = settings.l1 / inflation, settings.l2 / inflation**2
+    estimator = LogisticRegression(
+        weightCol="weight",
+        regParam=l1 + l2,
+        elasticNetParam=l1 / (l1 + l2) if l1 else 0.0,
+        maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
+    )
+    features = array_to_vector(training.encoding.layout.features()).alias("features")
+    fitted = estimator.fit(training.cells().select(features, "label", "weight"))
+    coefficients = fitted.coefficients.toArray().tolist()
+    return LogisticModel(settings, training.encoding, fitted.intercept, coefficients)
 
 
 def _deviation_inflation(training: TrainingSet) -> float:

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from propensity.functions.arithmetic import sigmoid
 from propensity.functions.columns import column
 from propensity.models.dataset import TrainingSet
-from propensity.models.logistic import LogisticSettings, compact_features
+from propensity.models.logistic import LogisticSettings
 from propensity.models.newton import MAX_PASSES, Descent, design_matrix, loss_sums, matrix
+from propensity.models.shared_passes import compact_features
 from propensity.operators.encoding import Encoding, Layout
 from propensity.operators.metrics import class_counts
 from propensity.runtime import materialize

@@ -6,19 +6,20 @@ its earlier stages, so one fit serves every grid point that differs from it only
 
 from __future__ import annotations
 
+import math
 import re
 from abc import abstractmethod
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, partial, reduce
+from functools import cached_property, partial
 from typing import Any, ClassVar, NamedTuple, Self
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.functions.arithmetic import sigmoid
@@ -28,14 +29,13 @@ from propensity.models.binning import VECTOR, BinnedSet, Bins
 from propensity.models.dataset import TrainingSet
 from propensity.operators.encoding import Encoding
 from propensity.operators.sampling import SEED
-from propensity.runtime import concurrently, fresh_folder, materialize
+from propensity.runtime import concurrently, fresh_folder
 
+# MLlib's outputs. Spark computes only those that a plan goes on to use.
 LEAVES = "_leaves"
-STAGED = "_staged"
-
-# The inputs are binned already, so maxBins adds no bins. A high value makes MLlib look for split
-# points in up to maxBins ** 2 cells instead of in a sample of 10,000 that could miss a category.
-SHARED_PARAMS = {"featuresCol": VECTOR, "weightCol": "weight", "maxBins": 4096, "seed": SEED}
+CLASSES = "_classes"
+PREDICTED = "_predicted"
+MLLIB_OUTPUTS = (LEAVES, CLASSES, PREDICTED)
 
 
 @dataclass(frozen=True)
@@ -89,9 +89,10 @@ class StagedModel(Model):
 
     def score_stages(self, vectors: DataFrame, stages: Mapping[int, int], tag: str) -> DataFrame:
         """A row per binned vector and entry of ``stages``, which maps a ``tag`` to a stage."""
-        scored = self._with_stage_probabilities(vectors, list(stages.values()))
-        tagged = F.explode(F.map_from_arrays(literal_array(stages, "int"), STAGED))
-        return scored.select("*", tagged.alias(tag, "probability")).drop(VECTOR, STAGED)
+        probabilities = self._stage_probabilities(list(stages.values()))
+        tagged = F.explode(F.map_from_arrays(literal_array(stages, "int"), probabilities))
+        scored = self.grown.transform(vectors).select("*", tagged.alias(tag, "probability"))
+        return scored.drop(VECTOR, *MLLIB_OUTPUTS)
 
     @abstractmethod
     def importances(self) -> list[float]:
@@ -102,9 +103,11 @@ class StagedModel(Model):
         spark = splits[0].stored.sparkSession
         shared_fits = cls._shared_fits(grid)
 
-        def fit_and_score(binned: BinnedSet, settings: Any) -> DataFrame:
-            model = cls._grow(binned, settings)
-            return model.score_stages(binned.held_out, shared_fits[settings], "point")
+        def fit_and_score(binned: BinnedSet, settings: Any) -> str:
+            model, folder = cls._grow(binned, settings), fresh_folder(spark, "scores")
+            scores = model.score_stages(binned.held_out, shared_fits[settings], "point")
+            scores.write.parquet(folder)
+            return folder
 
         bin_counts = sorted({settings.max_bins for settings in grid})
         binnings = [partial(BinnedSet.of, split, count) for split in splits for count in bin_counts]
@@ -116,7 +119,7 @@ class StagedModel(Model):
             for binned in binned_sets
             if binned.max_bins == settings.max_bins
         ]
-        return materialize(reduce(DataFrame.unionByName, concurrently(spark, fits)))
+        return spark.read.parquet(*concurrently(spark, fits))
 
     @classmethod
     def restore(cls, settings: Any, encoding: Encoding, fitted: dict, folder: str) -> Self:
@@ -140,13 +143,23 @@ class StagedModel(Model):
 
     @classmethod
     def _grow(cls, binned: BinnedSet, settings: Any) -> Self:
-        grown = cls._estimator(settings).fit(binned.vectors)
-        return cls(settings, binned.training.encoding, binned.bins, grown)
+        estimator = cls._estimator(settings).setParams(
+            featuresCol=VECTOR,
+            weightCol="weight",
+            leafCol=LEAVES,
+            predictionCol=PREDICTED,
+            maxDepth=settings.max_depth,
+            # The inputs are binned already, so this adds no bins. MLlib looks for split points in
+            # a sample of maxBins ** 2 cells, which must not miss a rare category.
+            maxBins=max(settings.max_bins, math.isqrt(binned.cell_count) + 1),
+            seed=SEED,
+        )
+        return cls(settings, binned.training.encoding, binned.bins, estimator.fit(binned.vectors))
 
     def _with_probability(self, rows: DataFrame) -> DataFrame:
-        scored = self._score_vectors(self.bins.with_vector(rows, self.encoding))
-        probability = F.when(self.encoding.can_encode(), F.col("probability"))
-        return scored.withColumn("probability", probability).drop(VECTOR)
+        applied = self.grown.transform(self.bins.with_vector(rows, self.encoding))
+        probability = F.when(self.encoding.can_encode(), self._final_probability())
+        return applied.withColumn("probability", probability).drop(VECTOR, *MLLIB_OUTPUTS)
 
     def _save_fitted(self, folder: str) -> dict:
         self.grown.save(f"{folder}/trees")
@@ -155,15 +168,15 @@ class StagedModel(Model):
     @classmethod
     @abstractmethod
     def _estimator(cls, settings: Any) -> Estimator:
-        """The MLlib learner, set to output only each tree's leaf, numbered from the left."""
+        """The MLlib learner, with the parameters that are the family's own."""
 
     @abstractmethod
-    def _score_vectors(self, vectors: DataFrame) -> DataFrame:
-        """Add the ``probability`` that the model gives at its last stage."""
+    def _final_probability(self) -> Column:
+        """The whole model's probability, from MLlib's outputs."""
 
     @abstractmethod
-    def _with_stage_probabilities(self, vectors: DataFrame, stages: Sequence[int]) -> DataFrame:
-        """Add an array of the probabilities that the model gives at these stages."""
+    def _stage_probabilities(self, stages: Sequence[int]) -> Column:
+        """An array of the probabilities at these stages, from leaves numbered left to right."""
 
 
 class TreeModel(StagedModel):
@@ -217,26 +230,18 @@ class TreeModel(StagedModel):
     @classmethod
     def _estimator(cls, settings: TreeSettings) -> Estimator:
         # The tiny minimum keeps rounding noise from passing for a gain.
-        return DecisionTreeRegressor(
-            maxDepth=settings.max_depth,
-            minInfoGain=1e-14,
-            leafCol=LEAVES,
-            predictionCol="",
-            **SHARED_PARAMS,
-        )
+        return DecisionTreeRegressor(minInfoGain=1e-14)
 
-    def _score_vectors(self, vectors: DataFrame) -> DataFrame:
-        staged = self._with_stage_probabilities(vectors, [self.settings.max_depth])
-        return staged.withColumn("probability", F.get(STAGED, 0)).drop(STAGED)
+    def _final_probability(self) -> Column:
+        return F.get(self._stage_probabilities([self.settings.max_depth]), 0)
 
-    def _with_stage_probabilities(self, vectors: DataFrame, stages: Sequence[int]) -> DataFrame:
+    def _stage_probabilities(self, stages: Sequence[int]) -> Column:
         by_leaf = [
             [self.nodes[leaf.node_id >> max(leaf.depth - depth, 0)].yes_share for depth in stages]
             for leaf in self.nodes.values()
             if leaf.slot is None
         ]
-        staged = F.get(literal_array(by_leaf, "array<double>"), F.col(LEAVES).cast("int"))
-        return self.grown.transform(vectors).withColumn(STAGED, staged).drop(LEAVES)
+        return F.get(literal_array(by_leaf, "array<double>"), F.col(LEAVES).cast("int"))
 
 
 class BoostedModel(StagedModel):
@@ -258,29 +263,24 @@ class BoostedModel(StagedModel):
 
     @classmethod
     def _estimator(cls, settings: BoostedSettings) -> Estimator:
-        estimator = GBTClassifier(
-            maxDepth=settings.max_depth,
-            maxIter=settings.tree_count,
-            stepSize=settings.step_size,
-            leafCol=LEAVES,
-            predictionCol="",
-            **SHARED_PARAMS,
-        )
-        return estimator.setProbabilityCol("").setRawPredictionCol("")
+        estimator = GBTClassifier(maxIter=settings.tree_count, stepSize=settings.step_size)
+        return estimator.setProbabilityCol(CLASSES).setRawPredictionCol("")
 
-    def _score_vectors(self, vectors: DataFrame) -> DataFrame:
-        outputs = {self.grown.probabilityCol: "_classes", self.grown.leafCol: ""}
-        scored = self.grown.transform(vectors, outputs)
-        return scored.withColumn("probability", vector_to_array("_classes")[1]).drop("_classes")
+    def _final_probability(self) -> Column:
+        return vector_to_array(CLASSES)[1]
 
-    def _with_stage_probabilities(self, vectors: DataFrame, stages: Sequence[int]) -> DataFrame:
+    def _stage_probabilities(self, stages: Sequence[int]) -> Column:
         outputs = literal_array(self._leaf_outputs(), "array<double>")
-        lookups = {"_outputs": outputs, LEAVES: vector_to_array(LEAVES)}
-        terms = [f"get(_outputs[{t}], int(get({LEAVES}, {t})))" for t in range(max(stages))]
-        # MLlib's margin is half the log odds.
-        staged = F.array(*[sigmoid(2 * F.expr(" + ".join(terms[:count]))) for count in stages])
-        leaves = self.grown.transform(vectors).withColumns(lookups)
-        return leaves.withColumn(STAGED, staged).drop(*lookups)
+        terms = F.zip_with(outputs, vector_to_array(LEAVES).cast("array<int>"), F.get)
+
+        def add_term(margins: Column, term: Column) -> Column:
+            return F.concat(margins, F.array(F.element_at(margins, -1) + term))
+
+        def pick_stages(margins: Column) -> Column:
+            # MLlib's margin is half the log odds.
+            return F.transform(literal_array(stages, "int"), lambda n: sigmoid(2 * margins[n]))
+
+        return F.aggregate(terms, literal_array([0.0], "double"), add_term, pick_stages)
 
     def _leaf_outputs(self) -> list[list[float]]:
         """Per tree, what each leaf from the left adds to the margin."""

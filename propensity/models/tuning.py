@@ -70,8 +70,7 @@ def cross_validate(
     hold both classes.
     """
     grid = grid or family.default_grid
-    splits = [training.without_fold(fold) for fold in training.folds]
-    usable = [s for s in splits if s.has_both_classes() and s.holds_out_both_classes()]
+    usable = [split for split in training.without_each_fold() if split.holds_out_both_classes()]
     fold_aucs = defaultdict(list)
     if usable:
         quality = evaluate(family.score_held_out(usable, grid), ["point", "fold"], "weight")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from propensity.functions import csv
-from propensity.functions.columns import all_of, column
+from propensity.functions.columns import all_of, column, literal_array
 from propensity.operators.reshape import per_column
 from propensity.sources.tables import typed_table
 
@@ -69,23 +69,7 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     header, names = _first_header(lines)
     if header is None:
         return typed_table(lines.sparkSession, [], INFERRED_SCHEMA)
-    records = _records(lines, header, len(names))
-
-    def statistics(number: str) -> dict[str, Column]:
-        widest = F.max(csv.narrowest_type(column(number)))
-        type_name = F.get(F.lit(list(csv.INFERRED_TYPES)), widest)
-        return {
-            "header_name": F.lit(names[int(number) - 1]).cast("string"),
-            "type_name": F.coalesce(type_name, F.lit("string")),
-            "value_count": F.count(column(number)),
-        }
-
-    return per_column(records, records.columns, statistics).select(
-        F.col("column_name").cast("int").alias("column_no"),
-        F.col("header_name").alias("column_name"),
-        "type_name",
-        "value_count",
-    )
+    return _column_types(_records(lines, header, len(names)), names)
 
 
 def infer_rows(lines: DataFrame) -> DataFrame:
@@ -93,13 +77,27 @@ def infer_rows(lines: DataFrame) -> DataFrame:
     header, names = _first_header(lines)
     if header is None:
         raise ValueError("No CSV header was found")
+    records = _records(lines, header, len(names))
     typed = [
-        column(str(found.column_no))
-        .cast(found.type_name)
-        .alias(found.column_name or f"column_{found.column_no}")
-        for found in sorted(infer_schema(lines).collect())
+        column(str(number)).cast(type_name).alias(name or f"column_{number}")
+        for number, name, type_name, _ in sorted(_column_types(records, names).collect())
     ]
-    return _records(lines, header, len(names)).select(*typed)
+    return records.select(*typed)
+
+
+def _column_types(records: DataFrame, names: Sequence[str | None]) -> DataFrame:
+    def statistics(number: str) -> dict[str, Column]:
+        text = column(number)
+        return {"widest": F.max(csv.narrowest_type(text)), "value_count": F.count(text)}
+
+    column_no = F.col("column_name").cast("int")
+    type_name = F.get(literal_array(csv.INFERRED_TYPES, "string"), "widest")
+    return per_column(records, records.columns, statistics).select(
+        column_no.alias("column_no"),
+        F.element_at(literal_array(names, "string"), column_no).alias("column_name"),
+        F.coalesce(type_name, F.lit("string")).alias("type_name"),
+        "value_count",
+    )
 
 
 def _with_texts(lines: DataFrame, width: int) -> tuple[DataFrame, list[Column]]:

@@ -14,7 +14,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from propensity.functions.columns import all_of, column, literal_array, one_hot, position_in
+from propensity.functions.columns import (
+    all_of,
+    column,
+    is_number,
+    literal_array,
+    one_hot,
+    position_in,
+)
 from propensity.operators.reshape import stack_text
 from propensity.sources.storage import StoragePath
 
@@ -115,8 +122,7 @@ class Encoding:
 
     def can_encode(self) -> Column:
         """True where all categories are known and all numbers present. Never null."""
-        numbers = [column(name) for name in self.numeric]
-        return self.knows() & all_of(value.isNotNull() & ~F.isnan(value) for value in numbers)
+        return self.knows() & all_of(map(is_number, self.numeric))
 
     def index(self, rows: DataFrame) -> DataFrame:
         """Add each category's number from 0 as ``<column>_index``; null if it is unknown."""

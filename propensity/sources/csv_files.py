@@ -21,7 +21,8 @@ WHOLE_LINES = {"header": True, "sep": "\r", "quote": "\r", "recursiveFileLookup"
 def read_data_lines(spark: SparkSession, csv_dir: str, header: str) -> DataFrame:
     """The lines below each file's header, as ``file_name`` and ``line_text``.
 
-    Spark logs a warning for a file that does not begin with the expected ``header``.
+    The header is a file's first line that is not blank. Spark logs a warning if it differs from
+    the expected ``header``.
     """
     lines = spark.read.schema(_line_schema(header)).options(**WHOLE_LINES).csv(csv_dir)
     return lines.select(_file_name(), column(header).alias("line_text"))
@@ -37,17 +38,19 @@ def stream_data_lines(spark: SparkSession, csv_dir: str, header: str) -> DataFra
 def read_numbered_lines(spark: SparkSession, csv_dir: str) -> DataFrame:
     """Every line, as ``line_id``, ``file_name``, ``line_no`` (from 1) and ``line_text``.
 
-    A first pass counts the lines in each split of a file. A line's number is then its position
-    in its split plus the lines of the earlier splits, so no task has to see a whole file.
+    A line's number is its position in its split of the file plus the lines of the earlier splits,
+    so no task has to see a whole file. The positions are stored first, because a second read on a
+    cluster that has changed in size could split the files differently.
     """
     split = ["file_path", "split_start"]
-    lines = spark.read.text(csv_dir, recursiveFileLookup=True).select(
+    positioned = spark.read.text(csv_dir, recursiveFileLookup=True).select(
         F.monotonically_increasing_id().alias("line_id"),
         _file_name(),
         F.col("_metadata.file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )
+    lines = materialize(positioned)
     sizes = lines.groupBy(split).agg(F.count("*").alias("size"), F.max("line_id").alias("last_id"))
     last_line_no = F.sum("size").over(Window.partitionBy("file_path").orderBy("split_start"))
     shifts = materialize(sizes.select(*split, (last_line_no - F.col("last_id")).alias("shift")))

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from propensity.functions.columns import all_of, column
+from propensity.functions.columns import all_of, column, is_number
 
 ADDED_COLUMNS = {"data_split", "fold", "label", "weight", "probability", "prediction"}
 
@@ -49,8 +49,9 @@ class FeatureSpec:
         return column(self.outcome).isin(self.positive, self.negative)
 
     def has_inputs(self) -> Column:
-        """True where no model input is null."""
-        return all_of(column(name).isNotNull() for name in self.inputs)
+        """True where no model input is null or NaN."""
+        categories = all_of(column(name).isNotNull() for name in self.categorical)
+        return categories & all_of(map(is_number, self.numeric))
 
     def label(self) -> Column:
         """1.0 for the positive class, 0.0 for the negative one, and null for anything else."""

@@ -36,8 +36,7 @@ def append(
         for name, stream in streams.items()
     }
     # State in append mode is kept per key and grows with the data, so it goes to disk.
-    with _session_defaults(output.spark, ROCKSDB_STATE):
-        _catch_up(output, writers)
+    _catch_up(output, writers, ROCKSDB_STATE)
     return {
         name: output.spark.read.schema(stream.schema).parquet(f"{output.path}/{name}")
         for name, stream in streams.items()
@@ -76,14 +75,21 @@ def upsert(
     return table.read()
 
 
-def _catch_up(output: OutputFolder, writers: Mapping[str, DataStreamWriter]) -> None:
-    """Run the streams side by side until they have handled all that has arrived."""
-    spark = output.spark
-    # Streams do not coalesce partitions, and one machine gains nothing from Spark's default 200.
-    cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    queries = []
+def _catch_up(
+    output: OutputFolder,
+    writers: Mapping[str, DataStreamWriter],
+    defaults: Mapping[str, str] | None = None,
+) -> None:
+    """Run the streams side by side until they have handled all that has arrived.
+
+    A stream copies the session's settings as it starts, so the ``defaults`` are set only then.
+    """
+    spark, defaults, queries = output.spark, dict(defaults or {}), []
+    if runs_locally(spark):
+        # Streams do not coalesce partitions, and one machine gains nothing from the default 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     try:
-        with _session_defaults(spark, cores if runs_locally(spark) else {}):
+        with _session_defaults(spark, defaults):
             for name, writer in writers.items():
                 resumable = writer.option("checkpointLocation", f"{output.path}/_progress/{name}")
                 queries.append(resumable.trigger(availableNow=True).start())
