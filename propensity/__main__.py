@@ -55,8 +55,11 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("input_dir", help=f"the folder of {holds}")
         command.add_argument("--output", help="where to write the job's tables and models")
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
-        if "statement" in parameters:
-            command.add_argument("--statement", help="the SQL to run")
+        for option in parameters.values():
+            if isinstance(option.default, bool):
+                command.add_argument(f"--{option.name}", action=argparse.BooleanOptionalAction)
+            elif isinstance(option.default, str):
+                command.add_argument(f"--{option.name}")
     return parser
 
 
@@ -65,16 +68,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = JOBS[arguments.job]
     spark = SparkSession.builder.appName(f"propensity {arguments.job}").getOrCreate()
 
-    options = {}
-    if getattr(arguments, "statement", None):
-        options["statement"] = arguments.statement
-    writes_itself = "output_dir" in inspect.signature(job).parameters
-    if writes_itself:
+    parameters = inspect.signature(job).parameters
+    given = {name: value for name, value in vars(arguments).items() if value is not None}
+    options = {name: given[name] for name in parameters if name in given}
+    if "output_dir" in parameters:
         options["output_dir"] = OutputFolder(spark, arguments.output).path
         print(f"Writing to {options['output_dir']}")
 
     result = job(spark, arguments.input_dir, **options)
-    if arguments.output and not writes_itself:
+    if arguments.output and "output_dir" not in parameters:
         result = OutputFolder(spark, arguments.output).publish(arguments.job, result)
     result.show(arguments.show, truncate=False)
 

@@ -16,6 +16,7 @@ from propensity.operators.outliers import Fences
 from propensity.sources.tables import stream_parquet
 from propensity.spec import FeatureSpec
 
+# The model's seven inputs, in the order of the feature vector, and its outcome.
 SPEC = FeatureSpec(
     key="call_id",
     categorical=("marital", "education", "housing", "contact"),

@@ -23,7 +23,9 @@ from propensity.operators.sampling import ClassBalance, fold_of, in_split, split
 from propensity.runtime import materialize
 from propensity.spec import FeatureSpec
 
+# The tally is collected, so its size is checked. A model needs a slot for every category anyway.
 MAX_TALLY_ROWS = 1_000_000
+# A constant column whose tally counts the classes.
 ALL_ROWS = "_all_rows"
 NO_FOLD = -1
 

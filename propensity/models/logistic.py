@@ -22,6 +22,7 @@ from propensity.runtime import concurrently
 
 # A Newton pass costs the square of the slots; above this, separate MLlib fits are cheaper.
 MAX_SHARED_SLOTS = 200
+# When MLlib's optimiser stops.
 MAX_ITERATIONS = 500
 TOLERANCE = 1e-7
 
@@ -48,6 +49,7 @@ class LogisticModel(Model):
 
     family = "logistic"
     settings_type = LogisticSettings
+    # The nine settings that tuning tries.
     default_grid = tuple(
         LogisticSettings(penalty, l1_share)
         for penalty in (0.01, 0.5, 2.0)

@@ -189,6 +189,7 @@ class TreeModel(StagedModel):
 
     family = "tree"
     settings_type = TreeSettings
+    # The nine depths that tuning tries.
     default_grid = tuple(TreeSettings(max_depth) for max_depth in range(1, 10))
     stage_setting = "max_depth"
     mllib_type = DecisionTreeRegressionModel
@@ -249,6 +250,7 @@ class BoostedModel(StagedModel):
 
     family = "boosted"
     settings_type = BoostedSettings
+    # The twelve settings that tuning tries.
     default_grid = tuple(
         BoostedSettings(max_depth, max_bins, tree_count)
         for max_depth in (2, 4, 6)

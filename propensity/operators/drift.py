@@ -38,12 +38,11 @@ def distribution_shift(
     if numeric:
         gaps = gaps.unionByName(_cumulative_gaps(both, numeric).select(*gaps.columns))
     is_numeric = F.col("column_name").isin(list(numeric))
+    # Rounding could carry half the sum of many gaps a hair beyond 1.
+    half_sum = F.when(F.sum("distance") > 2, 1.0).otherwise(F.sum("distance") / 2)
     return gaps.groupBy("column_name").agg(
         *[F.sum(side).alias(side) for side in SIDES],
-        F.when(is_numeric, F.max("distance"))
-        .when(F.sum("distance") >= 2, 1.0)
-        .otherwise(F.sum("distance") / 2)
-        .alias("distance"),
+        F.when(is_numeric, F.max("distance")).otherwise(half_sum).alias("distance"),
     )
 
 

@@ -23,6 +23,7 @@ from propensity.operators.quantiles import (
 from propensity.operators.reshape import collapse
 from propensity.runtime import materialize
 
+# How many interquartile ranges a fence lies beyond its quartile.
 TUKEY_REACH = 1.5
 
 Bound = TypeVar("Bound", float, Column)

@@ -14,9 +14,11 @@ from propensity.functions.hashing import portable_hash
 from propensity.runtime import shuffle_partitions
 from propensity.spec import FeatureSpec
 
+# The default seed, share of the training set and number of cross-validation folds.
 SEED = 42
 TRAIN_SHARE = 0.7
 FOLD_COUNT = 5
+
 SPLITS = ("train", "test")
 SPLIT_RESOLUTION = 10_000
 MAX_REPEATS_IN_PLACE = 10_000

@@ -20,15 +20,16 @@ FOLLOW_UPS_PER_BRANCH = 20
 
 
 def score_open_calls(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, retrain: bool = True
 ) -> DataFrame:
     """Give every open call a score, or the reason why it gets none.
 
     Saves fences, encoding and model together as ``scorer``, scores from that saved copy alone,
-    and writes a row per call to ``scores``.
+    and writes a row per call to ``scores``. Without ``retrain``, a scorer that an earlier run has
+    saved is used, and the history is not read.
     """
     output = OutputFolder(spark, output_dir)
-    scorer = saved_scorer(data_dir, output)
+    scorer = saved_scorer(data_dir, output, retrain)
     assessed = scorer.assess(read_table(spark, data_dir, "open_calls"), campaign.is_valid())
     return output.publish("scores", assessed.select(*SCORE_COLUMNS).distinct())
 
@@ -51,10 +52,10 @@ def train_scorer(spark: SparkSession, data_dir: str) -> Scorer:
     return Scorer(fences, LogisticModel.fit(data.training))
 
 
-def saved_scorer(data_dir: str, output: OutputFolder) -> Scorer:
-    """Train and save the scorer, unless a resumed run has it already, and load the saved copy."""
+def saved_scorer(data_dir: str, output: OutputFolder, retrain: bool = False) -> Scorer:
+    """Load the saved scorer, after training and saving one if there is none or if asked to."""
     spark = output.spark
-    if not output.is_finished("scorer"):
+    if retrain or not output.has("scorer"):
         output.save("scorer", partial(train_scorer(spark, data_dir).save, spark))
     return Scorer.load(spark, output.location("scorer"))
 

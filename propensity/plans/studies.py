@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,12 +14,13 @@ from propensity.models import (
     Dataset,
     LogisticModel,
     Model,
+    TrainingSet,
     TreeModel,
     cross_validate,
     explain,
     load_model,
 )
-from propensity.models.comparison import judge_on_both_splits
+from propensity.models.comparison import Variants, judge_on_both_splits
 from propensity.models.tuning import settings_table
 from propensity.operators import curves, metrics
 from propensity.operators.outliers import fence_table
@@ -38,7 +39,9 @@ FIGURES = ("row_count", "auc", "accuracy")
 def logistic_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit, tune and judge the logistic model, and report its test predictions by contact channel.
 
-    Besides what ``study_family`` writes: ``roc_curve``, ``coefficients``, ``confusion_by_contact``.
+    Saves the untuned and tuned models, the ``search`` and the ``scorecard``. For the tuned model
+    it writes ``roc_curve``, ``coefficients``, ``confusion_by_contact`` and ``test_predictions``,
+    which SQL can read as ``logistic_predictions``.
     """
     return _study_history(LogisticModel, spark, data_dir, output_dir)
 
@@ -46,7 +49,9 @@ def logistic_study(spark: SparkSession, data_dir: str, output_dir: str | None =
 def tree_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit, tune and judge the decision tree, and report its test predictions by attempts.
 
-    Besides what ``study_family`` writes: ``nodes``, ``importances``, ``confusion_by_campaign``.
+    Saves the untuned and tuned models, the ``search`` and the ``scorecard``. For the tuned model
+    it writes ``nodes``, ``importances``, ``confusion_by_campaign`` and ``test_predictions``,
+    which SQL can read as ``tree_predictions``.
     """
     return _study_history(TreeModel, spark, data_dir, output_dir)
 
@@ -54,7 +59,8 @@ def tree_study(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def boosted_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit, tune and judge the boosted trees, and publish their test predictions.
 
-    Besides what ``study_family`` writes: ``importances``.
+    Saves the untuned and tuned models, the ``search`` and the ``scorecard``. For the tuned model
+    it writes ``importances`` and ``test_predictions``, which SQL reads as ``boosted_predictions``.
     """
     return _study_history(BoostedModel, spark, data_dir, output_dir)
 
@@ -66,6 +72,7 @@ def full_study(spark: SparkSession, csv_dir: str, output_dir: str | None = None)
     was finished is taken as it is. Use a new ``output_dir`` to study new files.
     """
     output = OutputFolder(spark, output_dir, resume=True)
+    csv_dir = csv_dir.rstrip("/")
     [source] = output.publish("source", typed_table(spark, [[csv_dir]], "csv_dir string")).first()
     if source != csv_dir:
         raise ValueError(f"{output.path} holds a study of {source}, not of {csv_dir}")
@@ -77,8 +84,8 @@ def full_study(spark: SparkSession, csv_dir: str, output_dir: str | None = None)
     fences = output.publish("fences", fence_table(valid, SPEC.numeric))
     audits = {**exports.profile_reports(calls), **exports.cleaning_results(valid, fences)}
     clean = output.publish_all(audits)["clean_calls"]
+    training_data.publish_sets(clean, output)
     data = Dataset.prepare(clean, SPEC, folds=FOLD_COUNT, store=partial(output.publish, "cells"))
-    output.publish_all(training_data.split_results(clean, data.training.balance))
 
     families = (LogisticModel, TreeModel, BoostedModel)
     studies = [
@@ -101,40 +108,14 @@ def study_family(
     oversampling. Writes the ``search``, the ``scorecard`` and the tuned model's reports. Its
     ``test_predictions`` are also offered to SQL as ``<family>_predictions``.
     """
-    spark, training = output.spark, data.training
-    training.require_both_classes()
-
-    def tune() -> Model:
-        if not output.is_finished("search"):
-            output.publish("search", cross_validate(family, training).table(spark))
-        winner = output.read("search").where("is_best").first()
-        return family.fit(training, family.default_grid[winner.point_no - 1])
-
-    fits = {"untuned": partial(family.fit, training), "tuned": tune}
-    trainings = dict.fromkeys(fits, training)
-    if with_plain:
-        trainings["plain"] = training.plain()
-        fits["plain"] = partial(family.fit, trainings["plain"])
-    saves = [partial(_saved_model, output, f"{name}_model", fit) for name, fit in fits.items()]
-    models = dict(zip(fits, concurrently(spark, saves)))
-
-    def publish_reports() -> None:
-        scored = models["tuned"].score(data.test_rows().drop("data_split", "fold"))
-        predictions = output.publish("test_predictions", scored)
-        as_view(predictions, f"{family.family}_predictions")
-        output.publish_all(_reports(models["tuned"], predictions))
-
-    def publish_scorecard() -> DataFrame:
-        if output.is_finished("scorecard"):
-            return output.read("scorecard")
-        variants = {name: (model, trainings[name]) for name, model in models.items()}
-        chosen = {name: model.settings for name, model in models.items()}
-        settings = settings_table(spark, "variant string", chosen, family.default_grid)
-        card = judge_on_both_splits(variants, data.test_cells).join(settings, "variant")
-        columns = ["variant", "data_split", *settings.columns[1:], *FIGURES]
-        return output.publish("scorecard", card.select(*columns).coalesce(1))
-
-    return concurrently(spark, [publish_reports, publish_scorecard])[-1]
+    data.training.require_both_classes()
+    variants = _fit_variants(family, data.training, output, with_plain)
+    tuned, _ = variants["tuned"]
+    publications = [
+        partial(_publish_scorecard, variants, data, output),
+        partial(_publish_reports, tuned, data, output),
+    ]
+    return concurrently(output.spark, publications)[0]
 
 
 def _study_history(
@@ -144,25 +125,61 @@ def _study_history(
     return study_family(family, data, OutputFolder(spark, output_dir))
 
 
-def _saved_model(output: OutputFolder, name: str, fit: Callable[[], Model]) -> Model:
-    if output.is_finished(name):
-        return load_model(output.spark, output.location(name))
-    model = fit()
-    output.save(name, partial(model.save, output.spark))
-    return model
+def _fit_variants(
+    family: type[Model], training: TrainingSet, output: OutputFolder, with_plain: bool
+) -> Variants:
+    """Fit and save the variants side by side, or load those that a stopped run has saved."""
+    spark = output.spark
+    trainings = {"untuned": training, "tuned": training}
+    if with_plain:
+        trainings["plain"] = training.plain()
+
+    def fit(variant: str) -> Model:
+        name = f"{variant}_model"
+        if output.is_finished(name):
+            return load_model(spark, output.location(name))
+        settings = _best_settings(family, training, output) if variant == "tuned" else None
+        model = family.fit(trainings[variant], settings)
+        output.save(name, partial(model.save, spark))
+        return model
+
+    models = concurrently(spark, [partial(fit, variant) for variant in trainings])
+    return {variant: (model, trainings[variant]) for variant, model in zip(trainings, models)}
 
 
-def _reports(model: Model, predictions: DataFrame) -> Mapping[str, DataFrame]:
-    """What explains a model of each family, by report name."""
-    spark = predictions.sparkSession
+def _best_settings(family: type[Model], training: TrainingSet, output: OutputFolder) -> Any:
+    if not output.is_finished("search"):
+        output.publish("search", cross_validate(family, training).table(output.spark))
+    winner = output.read("search").where("is_best").first()
+    return family.default_grid[winner.point_no - 1]
+
+
+def _publish_scorecard(variants: Variants, data: Dataset, output: OutputFolder) -> DataFrame:
+    if output.is_finished("scorecard"):
+        return output.read("scorecard")
+    chosen = {variant: model.settings for variant, (model, _) in variants.items()}
+    tuned, _ = variants["tuned"]
+    settings = settings_table(output.spark, "variant string", chosen, tuned.default_grid)
+    card = judge_on_both_splits(variants, data.test_cells).join(settings, "variant")
+    columns = ["variant", "data_split", *settings.columns[1:], *FIGURES]
+    return output.publish("scorecard", card.select(*columns))
+
+
+def _publish_reports(model: Model, data: Dataset, output: OutputFolder) -> None:
+    """Publish the model's test predictions, and the reports that explain a model of its family."""
+    spark = output.spark
+    scored = model.score(data.test_rows().drop("data_split", "fold"))
+    predictions = output.publish("test_predictions", scored)
+    as_view(predictions, f"{model.family}_predictions")
     if isinstance(model, LogisticModel):
-        return {
+        reports = {
             "roc_curve": curves.roc_curve(predictions),
             "coefficients": explain.coefficient_table(spark, model),
             "confusion_by_contact": metrics.confusion(predictions, ["contact", SPEC.outcome]),
         }
-    reports = {"importances": explain.column_importances(spark, model)}
+    else:
+        reports = {"importances": explain.column_importances(spark, model)}
     if isinstance(model, TreeModel):
         reports["nodes"] = explain.node_table(spark, model)
         reports["confusion_by_campaign"] = metrics.confusion(predictions, ["campaign"])
-    return reports
+    output.publish_all(reports)

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propensity.campaign import SPEC, read_table
 from propensity.operators import sampling
-from propensity.operators.sampling import ClassBalance
+from propensity.operators.sampling import ClassBalance, in_split
 from propensity.plans.cleaning import remove_outliers
 from propensity.sources.output import OutputFolder
 
@@ -58,9 +56,7 @@ def prepare_training_data(
 
     Writes ``training_set``, ``test_set`` and their sizes per class in ``split_sizes``.
     """
-    output = OutputFolder(spark, output_dir)
-    written = output.publish_all(split_results(remove_outliers(spark, data_dir)))
-    return written["training_set"].unionByName(written["test_set"])
+    return publish_sets(remove_outliers(spark, data_dir), OutputFolder(spark, output_dir))
 
 
 def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,16 +73,14 @@ def oversample_then_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.split_overlap(drawn, [SPEC.key, SPEC.outcome])
 
 
-def split_results(clean: DataFrame, balance: ClassBalance | None = None) -> Mapping[str, DataFrame]:
-    """The two sets made from clean calls, and the report of their sizes, by name."""
-    training, test = sampling.split_then_oversample(clean, SPEC, balance)
-    return {
-        "training_set": training,
-        "test_set": test,
-        "split_sizes": _class_sizes(clean).withColumn(
-            "set_rows", F.expr("sum(rows_after) OVER (PARTITION BY data_split)")
-        ),
-    }
+def publish_sets(clean: DataFrame, output: OutputFolder) -> DataFrame:
+    """Write the two sets made from clean calls and the report of their sizes; return both sets."""
+    set_rows = F.sum("rows_after").over(Window.partitionBy("data_split"))
+    sizes = output.publish("split_sizes", _class_sizes(clean).withColumn("set_rows", set_rows))
+    classes = sizes.where(in_split("train")).select(SPEC.label(), "rows_before").collect()
+    training, test = sampling.split_then_oversample(clean, SPEC, ClassBalance(dict(classes)))
+    written = output.publish_all({"training_set": training, "test_set": test})
+    return written["training_set"].unionByName(written["test_set"])
 
 
 def _class_sizes(clean: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from propensity.functions.columns import column
 from propensity.runtime import materialize
-from propensity.sources.tables import files_per_batch
+from propensity.sources.tables import arriving_files
 
 # A carriage return never occurs inside a line. With it as separator and quote, Spark's reader
 # drops each file's header and its blank lines, and hands over the other lines untouched.
@@ -30,8 +30,7 @@ def read_data_lines(spark: SparkSession, csv_dir: str, header: str) -> DataFrame
 
 def stream_data_lines(spark: SparkSession, csv_dir: str, header: str) -> DataFrame:
     """``read_data_lines`` as a stream of the files that arrive in the folder."""
-    reader = spark.readStream.schema(_line_schema(header)).options(**WHOLE_LINES)
-    lines = reader.option("maxFilesPerTrigger", files_per_batch(spark)).csv(csv_dir)
+    lines = arriving_files(spark, _line_schema(header)).options(**WHOLE_LINES).csv(csv_dir)
     return lines.select(_file_name(), column(header).alias("line_text"))
 
 

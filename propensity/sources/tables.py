@@ -6,17 +6,21 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from propensity.runtime import shuffle_partitions
 from propensity.sources.storage import StoragePath
 
 FILES_PER_BATCH_SETTING = "spark.propensity.filesPerBatch"
+FOREVER = "100000d"
 
 
-def files_per_batch(spark: SparkSession) -> int:
-    """How many files a micro-batch takes: the setting, or else one per shuffle partition."""
-    return int(spark.conf.get(FILES_PER_BATCH_SETTING, None) or shuffle_partitions(spark))
+def arriving_files(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A reader of new files, by default taking one per shuffle partition into a micro-batch."""
+    per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, None) or shuffle_partitions(spark)
+    # By default Spark would pass over a late file that is a week older than the newest one.
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=per_batch, maxFileAge=FOREVER)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -24,8 +28,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if StoragePath(spark, path).is_file():
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch(spark))
-    return reader.parquet(path)
+    return arriving_files(spark, schema).parquet(path)
 
 
 def typed_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

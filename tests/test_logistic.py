@@ -152,8 +152,11 @@ def test_both_variants_of_oversampling_meet_the_same_test_rows(spark, odd_dir, s
 
 
 def test_open_calls_get_a_score_or_a_reason_once(spark, odd_dir, open_calls, tmp_path):
-    for _ in range(2):
-        scores = scoring.score_open_calls(spark, odd_dir, str(tmp_path))
+    without_history, output_dir = str(tmp_path / "in"), str(tmp_path / "out")
+    odd_tables.write(without_history, {"open_calls": odd_tables.build()["open_calls"]})
+    first = scoring.score_open_calls(spark, odd_dir, output_dir)
+    scores = scoring.score_open_calls(spark, without_history, output_dir, retrain=False)
+    assert rows_of(scores) == rows_of(first)
     assert set(open_calls.status) == {"invalid", "outlier", "unseen", "scored"}
     expected = open_calls.assign(prediction=open_calls.probability.round())
     assert_same_scores(scores, expected, scores.columns)

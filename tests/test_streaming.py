@@ -1,5 +1,7 @@
 """Streams must end at the batch answer, however their input is cut up and they are stopped."""
 
+import os
+import shutil
 from collections import Counter
 from pathlib import Path
 
@@ -79,14 +81,15 @@ def test_a_failed_batch_fails_the_job_and_is_taken_up_again(spark, odd_dir, tmp_
     assert_same_table(summary, run_duckdb(odd_dir, monitors_sql.SUMMARY_BY_CLASS))
 
 
-def test_csv_files_are_loaded_once(spark, odd_dir, halves, tmp_path):
+def test_csv_files_are_loaded_once_however_old(spark, odd_dir, halves, tmp_path):
     files = sorted(Path(write_csv_files(odd_dir, tmp_path / "all")).iterdir())
     inbox, output_dir = tmp_path / "inbox", tmp_path / "out"
     inbox.mkdir()
+    os.utime(files[1], (1_000_000, 1_000_000))
     for delivery in (files[:1], files[1:], []):
         forget_last_commit(output_dir)
         for file in delivery:
-            (inbox / file.name).write_bytes(file.read_bytes())
+            shutil.copy2(file, inbox)
         loaded = calls.stream_csv_ingest(spark, str(inbox), str(output_dir))
     assert_same_table(loaded, run_duckdb(odd_dir, calls_sql.DELIVERED_CALLS))
     quarantine = exports.quarantine(spark.read.parquet(str(output_dir / "lines")))
