@@ -22,15 +22,21 @@ from pyspark import cloudpickle
 # Tasks carry these functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_PASSES = 50
+# Far more than any penalised fit needs; reaching it is an error, not a result.
+MAX_PASSES = 200
 # Convergence is quadratic: after a step this small, the error left is about its square.
 LAST_STEP = 1e-3
+# Differences this small are rounding noise.
 ROUNDING = 1e-12
+# Keeps a step solvable when slots repeat each other. It does not move the optimum.
 DAMPING = 1e-10
 
 
 class Descent(NamedTuple):
-    """Where one fit stands. A point is the intercept followed by a coefficient per slot."""
+    """Where one fit stands. A point is the intercept followed by a coefficient per slot.
+
+    Numbers must be measured from a value that occurs, or a large offset could drown their spread.
+    """
 
     trial: np.ndarray
     accepted: np.ndarray
@@ -77,8 +83,11 @@ class Descent(NamedTuple):
         level_step = -gradient[0] / hessian[0, 0]
         intercept = self.trial[0] + level_step - centre @ (coefficients - self.trial[1:])
 
-        settled = np.abs(there - here) <= LAST_STEP * np.maximum(np.abs(there), np.minimum(s, 1))
-        done = bool(settled.all() and abs(level_step) <= LAST_STEP)
+        step = there - here
+        settled = np.abs(step) <= LAST_STEP * np.maximum(np.abs(there), np.minimum(s, 1))
+        # Under a pure L1 penalty, slots that repeat each other can trade coefficients for ever.
+        without_effect = l2 == 0 and step @ bowl @ step <= ROUNDING * objective
+        done = bool((settled.all() or without_effect) and abs(level_step) <= LAST_STEP)
         return Descent(np.append(intercept, coefficients), self.trial, objective, scale, done)
 
 

@@ -164,3 +164,26 @@ def test_a_saved_model_scores_alike_and_passes_over_what_it_cannot_encode(
     pd.testing.assert_frame_equal(scored, frame(model.score(calls)))
     unusable = scored.duration.isna() | scored.marital.isna() | (scored.marital == "widowed")
     assert scored.probability[unusable].isna().all() and scored.probability.notna().any()
+
+
+def test_boosted_importances_cover_every_slot_and_add_up(spark, odd_dir, odd_data):
+    table = rows_of(explanations.boosted_importances(spark, odd_dir))
+    shares = [row[3] for row in table]
+    assert [row[1:3] for row in table] == odd_data.training.encoding.layout.slots
+    assert min(shares) >= 0 and sum(shares) == pytest.approx(1)
+
+
+def test_a_tie_in_tuning_goes_to_the_earlier_point(spark, odd_dir, monkeypatch):
+    # The same single stump twice, since the first tree takes no account of the step size.
+    grid = [BoostedSettings(1, 20, 1, step_size) for step_size in (0.1, 0.2)]
+    monkeypatch.setattr(BoostedModel, "default_grid", grid)
+    first, second = fitting.boosted_tune(spark, odd_dir).orderBy("point_no").collect()
+    assert first.mean_auc == second.mean_auc is not None
+    assert (first.step_size, first.is_best, second.is_best) == (0.1, True, False)
+
+
+def test_oversampling_before_the_split_flatters_a_deep_tree(spark, sample_dir):
+    report = frame(fitting.split_order_effect(spark, sample_dir))
+    auc = report.set_index(["data_split", "variant"]).auc
+    assert auc["train", "oversample_first"] == pytest.approx(auc["train", "split_first"], abs=0.02)
+    assert auc["test", "oversample_first"] > auc["test", "split_first"] + 0.05
