@@ -65,13 +65,15 @@ WITH calls AS (
     SELECT *, true AS is_open FROM open_calls WHERE balance >= 0
 ),
 texts AS (
-    SELECT column_name, count(*) FILTER (NOT is_open) AS h, count(*) FILTER (is_open) AS o
-    FROM calls UNPIVOT (value FOR column_name IN (marital, education, housing, contact))
+    SELECT column_name, count(value) FILTER (NOT is_open) AS h, count(value) FILTER (is_open) AS o
+    FROM calls UNPIVOT INCLUDE NULLS
+        (value FOR column_name IN (marital, education, housing, contact))
     GROUP BY column_name, value
 ),
 numbers AS (
-    SELECT column_name, value, count(*) FILTER (NOT is_open) AS h, count(*) FILTER (is_open) AS o
-    FROM calls UNPIVOT (value FOR column_name IN (balance, duration, campaign))
+    SELECT column_name, value,
+           count(value) FILTER (NOT is_open) AS h, count(value) FILTER (is_open) AS o
+    FROM calls UNPIVOT INCLUDE NULLS (value FOR column_name IN (balance, duration, campaign))
     GROUP BY column_name, value
 )
 SELECT column_name, sum(h)::BIGINT AS history_values, sum(o)::BIGINT AS open_values,
