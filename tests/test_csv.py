@@ -42,7 +42,7 @@ def test_ingest_types_good_lines_quarantines_bad_ones_and_does_not_double(spark,
     assert rows_of(exports.quarantine(lines)) == bad
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(*[st.text('a ,"\\é \x00', max_size=5)] * 3), min_size=40))
 def test_whatever_a_csv_writer_writes_is_read_back(spark, records):
     buffer = io.StringIO()

@@ -42,7 +42,7 @@ def test_tied_scores_count_half_and_move_together(spark):
     ]
 
 
-@settings(max_examples=6, deadline=None, database=None)
+@settings(max_examples=6, deadline=None, derandomize=True)
 @given(
     st.lists(
         st.tuples(st.floats(0, 1) | st.just(0.5), st.sampled_from([0.0, 1.0]), st.integers(1, 4)),

@@ -24,7 +24,7 @@ NUMBERS = {
 
 
 @pytest.mark.parametrize("type_name", NUMBERS)
-@settings(max_examples=3, deadline=None, database=None)
+@settings(max_examples=3, deadline=None, derandomize=True)
 @given(data=st.data(), parts=st.integers(1, 9))
 def test_grouped_quantiles_are_the_values_at_their_ranks(spark, type_name, data, parts):
     row = st.tuples(st.sampled_from(["a", "b", None]), st.none() | NUMBERS[type_name])
