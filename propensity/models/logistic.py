@@ -22,9 +22,8 @@ from propensity.runtime import concurrently
 
 # A Newton pass costs the square of the slots; above this, separate MLlib fits are cheaper.
 MAX_SHARED_SLOTS = 200
-# When MLlib's optimiser stops.
+# MLlib's default of 100 can stop an L1 fit short of its optimum.
 MAX_ITERATIONS = 500
-TOLERANCE = 1e-7
 
 
 @dataclass(frozen=True)
@@ -175,7 +174,6 @@ def _fit_with_mllib(training: TrainingSet, settings: LogisticSettings) -> Logist
         regParam=l1 + l2,
         elasticNetParam=l1 / (l1 + l2) if l1 else 0.0,
         maxIter=MAX_ITERATIONS,
-        tol=TOLERANCE,
     )
     features = array_to_vector(training.encoding.layout.features()).alias("features")
     fitted = estimator.fit(training.cells().select(features, "label", "weight"))
