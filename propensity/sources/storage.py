@@ -21,6 +21,10 @@ class StoragePath:
     def __truediv__(self, name: str) -> StoragePath:
         return StoragePath(self.spark, f"{self.location}/{name}")
 
+    def qualified(self) -> str:
+        """The location with its scheme, so that it means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -42,6 +46,12 @@ class StoragePath:
         with closing(self._files.create(self._path, False)) as stream:
             stream.write(json.dumps(document, indent=2).encode())
 
+    def create_folder(self) -> None:
+        """Create a folder, failing if one that holds anything is already there."""
+        if self.child_names():
+            raise FileExistsError(f"{self.location} is not empty")
+        self._files.mkdirs(self._path)
+
     def create_empty(self) -> None:
         """Create a marker file, failing if one is already there."""
         self._files.create(self._path, False).close()
