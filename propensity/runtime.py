@@ -6,21 +6,29 @@ own disk, so losing an executor costs a re-read and not the work that produced t
 
 from __future__ import annotations
 
+import io
 import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from importlib.resources import files
 from typing import TypeVar
+from weakref import WeakSet
+from zipfile import ZipFile
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from propensity.sources.storage import StoragePath
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 16
 
+_CONTEXTS_WITH_LIBRARY = WeakSet()
+
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether the whole application lives in one process."""
@@ -79,6 +87,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let tasks import this package, once per application, even where it is not installed."""
+    context = spark.sparkContext
+    if context in _CONTEXTS_WITH_LIBRARY:
+        return
+    packed, entries = io.BytesIO(), [(__package__, files(__package__))]
+    with ZipFile(packed, "w") as archive:
+        for name, entry in entries:
+            if entry.is_dir():
+                entries += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
+            elif name.endswith(".py"):
+                archive.writestr(name, entry.read_bytes())
+    shared = StoragePath(spark, f"{fresh_folder(spark, 'library')}.zip")
+    shared.write_bytes(packed.getvalue())
+    context.addPyFile(shared.qualified())
+    _CONTEXTS_WITH_LIBRARY.add(context)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -42,9 +42,12 @@ class StoragePath:
             return json.loads(stream.readAllBytes())
 
     def write_json(self, document: Any) -> None:
+        self.write_bytes(json.dumps(document, indent=2).encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Write a new small file, failing if one is already there."""
         with closing(self._files.create(self._path, False)) as stream:
-            stream.write(json.dumps(document, indent=2).encode())
+            stream.write(content)
 
     def create_folder(self) -> None:
         """Create a folder, failing if one that holds anything is already there."""
