@@ -11,6 +11,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from propensity.llm.tables import arrow_function
+
 WORDS_PER_BLOCK = 8
 BITS_PER_KEY = 16
 MAX_BYTES = 64 << 20
@@ -45,7 +47,7 @@ class BlockedBloomFilter:
     def might_contain(self, key: Column) -> Column:
         blocks = self.blocks
 
-        @F.arrow_udf("boolean")
+        @arrow_function("boolean")
         def probe(block: pa.Array, pattern: pa.Array) -> pa.Array:
             places = (pattern.to_numpy()[:, None] >> 6 * np.arange(WORDS_PER_BLOCK)) & 63
             return pa.array(((blocks.value[block.to_numpy()] >> places) & 1).all(axis=1))

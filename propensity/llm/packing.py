@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from propensity.llm.batches import byte_lengths, expand, group_bounds, whole_groups
 from propensity.llm.blocks import BLOCK_BYTES, ordered_blocks
-from propensity.llm.tables import ROW_OVERHEAD_BYTES
+from propensity.llm.tables import ROW_OVERHEAD_BYTES, map_batches
 from propensity.llm.tokenizing import encoder_for, id_strings
 
 STRETCH_BYTES = 6 << 20
@@ -65,7 +65,7 @@ def pack(
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     pack_block = partial(_pack_block, definition=definition, end_id=end_id, costs=costs)
-    return ordered_blocks(documents, block_bytes).mapInArrow(pack_block, PIECES)
+    return ordered_blocks(documents, block_bytes).transform(map_batches, pack_block, PIECES)
 
 
 def sequences(pieces: DataFrame, pad_id: int, window: int = Costs.window) -> DataFrame:

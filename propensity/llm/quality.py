@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from propensity.llm.batches import portions
 from propensity.llm.boosting import Forest, Settings
-from propensity.llm.tables import text_of, with_fields
+from propensity.llm.tables import arrow_function, text_of, with_fields
 from propensity.llm.text_statistics import STATISTICS, measure
 
 Counts = Mapping[str, np.ndarray]
@@ -101,7 +101,7 @@ def _judged(model: Forest, min_score: float) -> Column:
 def _measured(derive: Callable[[Counts], Counts], derived_fields: list[str]) -> Column:
     """A struct of the text's statistics and of what ``derive`` makes of them."""
 
-    @F.arrow_udf(", ".join([*(f"{name} long" for name in STATISTICS), *derived_fields]))
+    @arrow_function(", ".join([*(f"{name} long" for name in STATISTICS), *derived_fields]))
     def statistics(texts: pa.Array) -> pa.Array:
         measured = map(measure, portions(texts, TEXT_BYTES_AT_ONCE))
         batches = [pa.record_batch(counts | derive(counts)) for counts in measured]

@@ -32,7 +32,16 @@ from propensity.llm.batches import (
     whole_groups,
 )
 from propensity.llm.run_length_index import MAX_SYMBOLS, RunLengthIndex
-from propensity.llm.tables import attach, bytes_of, document_key, free_name, merge_spans, settle
+from propensity.llm.tables import (
+    arrow_function,
+    attach,
+    bytes_of,
+    document_key,
+    free_name,
+    map_batches,
+    merge_spans,
+    settle,
+)
 from propensity.runtime import materialize
 
 MIN_BYTES = 400
@@ -40,7 +49,7 @@ NARROWING = 8
 SEGMENTS_AT_ONCE = 1 << 17
 INDEX_BYTES = 1 << 20
 COLLECTION_BYTES = 1 << 16
-KEY = "key struct<doc_id: long, text_hash: long>"
+PLACE = "key struct<doc_id: long, text_hash: long>, start int"
 
 
 def mark_repeats(
@@ -62,7 +71,7 @@ def mark_repeats(
 def kept_bytes() -> Column:
     """For the rows of ``mark_repeats``, the bytes outside the spans, joined."""
 
-    @F.arrow_udf("binary")
+    @arrow_function("binary")
     def join_rest(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array(map(b"".join, _outside(texts, spans)), pa.binary())
 
@@ -76,7 +85,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
     and empty texts included.
     """
 
-    @F.arrow_udf("string")
+    @arrow_function("string")
     def join_rest(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rests = _outside(texts, spans)
         joined = ("".join(piece.decode(errors="ignore") for piece in rest) for rest in rests)
@@ -117,7 +126,7 @@ def _repeated_spans(documents: DataFrame, window: int, max_index_bytes: int) ->
         reduce(DataFrame.unionByName, to_index)
         .repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_match_segments, window=window), f"{KEY}, start int, end int")
+        .transform(map_batches, partial(_match_segments, window=window), f"{PLACE}, end int")
     )
     return merge_spans(reduce(DataFrame.unionByName, copies, settle(matches)))
 
@@ -125,7 +134,7 @@ def _repeated_spans(documents: DataFrame, window: int, max_index_bytes: int) ->
 def _shared_segments(pieces: DataFrame, window: int, choices: int) -> DataFrame:
     """The segments whose ``anchor`` has several ``sharers``, with their place and ``bytes``."""
     cut = partial(_cut_pieces, window=window, choices=choices)
-    cuts = materialize(pieces.mapInArrow(cut, f"{KEY}, start int, skip int, size int, anchor long"))
+    cuts = materialize(map_batches(pieces, cut, f"{PLACE}, skip int, size int, anchor long"))
     counts = cuts.groupBy("anchor").agg(F.count("*").alias("sharers"))
     wanted = (
         cuts.join(materialize(counts.where(F.col("sharers") > 1)), "anchor")

@@ -26,7 +26,14 @@ from xxhash import xxh64_intdigest
 from propensity.functions.columns import literal_array
 from propensity.llm.batches import group_bounds, whole_groups
 from propensity.llm.components import connected_components
-from propensity.llm.tables import attach, bytes_of, document_key, free_name
+from propensity.llm.tables import (
+    arrow_function,
+    attach,
+    bytes_of,
+    document_key,
+    free_name,
+    map_batches,
+)
 from propensity.runtime import materialize
 
 SHINGLE_WORDS = 4
@@ -103,7 +110,7 @@ def close_links(fingerprints: DataFrame, radius: int = RADIUS, panel: int = PANE
         _deal_to_panel_pairs(members, radius, panel)
         .repartition(*PANEL_PAIR)
         .sortWithinPartitions(*PANEL_PAIR, "in_second", F.bit_count("fingerprint"), "fingerprint")
-        .mapInArrow(partial(_link_panel_pairs, radius=radius), "node long, other long")
+        .transform(map_batches, partial(_link_panel_pairs, radius=radius), "node long, other long")
     )
 
 
@@ -145,7 +152,7 @@ def close_pairs(
 def _grouped(documents: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, and the key of its group's ``leader``."""
 
-    @F.arrow_udf("long")
+    @arrow_function("long")
     def simhash(texts: pa.Array) -> pa.Array:
         unsigned = [fingerprint(text.as_py(), shingle_words) for text in texts]
         return pa.array(np.array(unsigned, np.uint64).view(np.int64))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from propensity.runtime import checkpoint, materialize
+from propensity.runtime import checkpoint, materialize, ship_library
 
 MAX_BROADCAST_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 64
@@ -31,6 +34,18 @@ def document_key() -> Column:
     return F.struct(doc_id, F.xxhash64(text_of()).alias("text_hash"))
 
 
+def arrow_function(result_type: str) -> Callable[[Callable], Callable[..., Column]]:
+    """Make a column function of one on Arrow arrays, which may use the rest of this package."""
+    ship_library(SparkSession.active())
+    return F.arrow_udf(result_type)
+
+
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` with a function of this package."""
+    ship_library(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def free_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that ``rows`` does not use."""
     taken = {name.lower() for name in rows.columns}

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from propensity.llm.tables import text_of
+from propensity.llm.tables import arrow_function, text_of
 
 UNKNOWN_PENALTY = 10.0
 REMEMBERED_WORDS = 1 << 19
@@ -38,7 +38,7 @@ def count_tokens(documents: DataFrame, model_file: str) -> DataFrame:
     """
     model = Path(model_file).read_bytes()
 
-    @F.arrow_udf("long")
+    @arrow_function("long")
     def count(texts: pa.Array) -> pa.Array:
         counter = _counter_for(model)
         return pa.array([counter.count(text.as_py()) for text in texts], pa.int64())

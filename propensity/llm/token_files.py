@@ -29,6 +29,7 @@ from propensity.llm.batches import offsets_of, portion_bounds, portions
 from propensity.llm.blocks import BLOCK_BYTES, ordered_blocks
 from propensity.llm.elias_fano import EliasFano
 from propensity.llm.files import create_file, new_folder, open_file
+from propensity.llm.tables import map_batches
 from propensity.llm.tokenizing import encoder_for, id_strings
 from propensity.sources.storage import StoragePath
 
@@ -56,7 +57,7 @@ def write_token_files(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     write = partial(_write_part, folder=folder, definition=definition, end_id=end_id)
     blocks = ordered_blocks(documents, block_bytes)
-    parts = blocks.mapInArrow(write, "part int, n_documents long, n_tokens long")
+    parts = map_batches(blocks, write, "part int, n_documents long, n_tokens long")
     # There is one row per block, and the number of blocks is bounded.
     start = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
     parts.withColumn("start", start).write.parquet(f"{folder}/manifest.parquet")
@@ -66,7 +67,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: ``doc_id``, ``start`` in the corpus, ``n_tokens`` and 32-bit ``token_ids``."""
     folder = StoragePath(spark, folder).qualified()
     parts = spark.read.parquet(f"{folder}/manifest.parquet")
-    return parts.repartitionById(max(parts.count(), 1), "part").mapInArrow(
+    return parts.repartitionById(max(parts.count(), 1), "part").transform(
+        map_batches,
         partial(_read_parts, folder=folder),
         "doc_id long, start long, n_tokens long, token_ids binary",
     )

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from propensity.llm.files import create_file, new_folder, open_file
-from propensity.llm.tables import attach, bytes_of
+from propensity.llm.tables import attach, bytes_of, map_batches
 from propensity.runtime import materialize
 
 CHUNK_BYTES = 1 << 16
@@ -76,7 +76,7 @@ def write_archives(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_files, folder=folder, date=date, max_file_bytes=max_file_bytes)
     chunks = _chunked(_records(pages, min_revisit_bytes), chunk_bytes)
-    return materialize(chunks.mapInArrow(write, "file_name string, n_records long"))
+    return materialize(map_batches(chunks, write, "file_name string, n_records long"))
 
 
 def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -90,7 +90,7 @@ def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES
     options = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": True}
     paths = spark.read.format("binaryFile").options(**options).load(folder).select("path")
     read = partial(_read_files, chunk_bytes=chunk_bytes)
-    return paths.mapInArrow(read, from_arrow_schema(CHUNKS))
+    return map_batches(paths, read, from_arrow_schema(CHUNKS))
 
 
 def summarize_records(chunks: DataFrame) -> DataFrame:
