@@ -25,7 +25,7 @@ def cut_segments(
     A segment holds at most ``choices`` windows. If a window occurs twice, at least two segments
     have its anchor, even when both occurrences overlap.
     """
-    breaks, anchors = _anchor_changes(data, window, choices)
+    breaks, anchors = _anchor_changes(data, offsets, window, choices)
     stops = np.maximum(offsets[1:] - window + 1, offsets[:-1])
     edges = np.sort(np.concatenate([breaks, offsets[:-1], stops]))
     starts, sizes = edges[:-1], np.diff(edges)
@@ -38,7 +38,9 @@ def cut_segments(
     return texts, starts - offsets[texts], lengths, own_anchors.view(np.int64)
 
 
-def _anchor_changes(data: np.ndarray, window: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
+def _anchor_changes(
+    data: np.ndarray, offsets: np.ndarray, window: int, choices: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The windows at which a segment begins, and their anchors."""
     breaks, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for base in range(0, len(data) - window + 1, WINDOWS_AT_ONCE):
@@ -54,7 +56,8 @@ def _anchor_changes(data: np.ndarray, window: int, choices: int) -> tuple[np.nda
         changes = np.flatnonzero(~stays)
         # An anchor that stays although it has just slid out of the window occurs a second time.
         echoes = np.flatnonzero(stays & (hashes[: len(stays)] == least[:-1]))
-        first_echoes = echoes[np.diff(np.searchsorted(changes, echoes), prepend=-1) > 0]
+        runs = np.searchsorted(changes, echoes) + np.searchsorted(offsets, base + echoes, "right")
+        first_echoes = echoes[np.diff(runs, prepend=-1) > 0]
         found = np.sort(np.concatenate([changes, first_echoes])) + 1
         found = found if base else np.append(0, found)
         breaks.append(base + found)
