@@ -1,16 +1,51 @@
-"""Joins for null keys and for hot keys."""
+"""Joins for null keys, for hot keys, and of a few keys to a large table."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensity.functions.columns import all_of, column
 from propensity.runtime import for_sketching, shuffle_partitions
 
 MAX_HOT_KEYS = 2000
+FILTER_WORDS = 1 << 21
+
+
+@dataclass(frozen=True)
+class KeyFilter:
+    """Tells, without a shuffle, which rows of a large table cannot have one of some keys.
+
+    It holds the keys' range, which reaches the scan, and a bit for the hash of each. The bits fill
+    at most ``FILTER_WORDS`` rows, so they are safe to broadcast however many keys there are.
+    """
+
+    key: str
+    in_range: Column
+    words: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> KeyFilter:
+        low, high = rows.agg(F.min(key), F.max(key)).first()
+        word, bit = _place_in_filter(key)
+        words = rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        return cls(key, column(key).between(low, high), words)
+
+    def may_match(self, table: DataFrame) -> DataFrame:
+        """All rows that have one of the keys, and a few others."""
+        return self._probe(table.where(self.in_range), "left_semi")
+
+    def cannot_match(self, table: DataFrame) -> DataFrame:
+        """Exactly the rows that ``may_match`` leaves out."""
+        return self._probe(table, "left_anti")
+
+    def _probe(self, table: DataFrame, how: str) -> DataFrame:
+        word, bit = _place_in_filter(self.key)
+        is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+        return table.join(F.broadcast(self.words), is_set & self.in_range, how)
 
 
 def join_null_safe(
@@ -43,3 +78,9 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> D
     all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
     salted = rows.withColumn("_salt", salt)
     return salted.join(table.withColumn("_salt", all_salts), [key, "_salt"], how).drop("_salt")
+
+
+def _place_in_filter(key: str) -> tuple[Column, Column]:
+    hashed = F.xxhash64(column(key))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    return F.pmod(F.shiftright(hashed, 6), FILTER_WORDS), bit

@@ -11,13 +11,14 @@ from propensity import campaign
 from propensity.campaign import MODELLING_COLUMNS, SPEC, read_table
 from propensity.models import Dataset, LogisticModel, Model
 from propensity.models.comparison import judge_on_test
-from propensity.operators.joins import look_up
+from propensity.operators.joins import KeyFilter, look_up
 from propensity.operators.metrics import evaluate
 from propensity.operators.ranking import latest_per_key
 from propensity.operators.reshape import union_tagged
 from propensity.plans.scoring import scored_open_calls
 from propensity.runtime import concurrently, materialize
 from propensity.sources.output import OutputFolder
+from propensity.sources.upserts import LatestRows
 
 __all__ = ["later_outcome_check", "merge_outcomes", "retrain_after_outcomes"]
 
@@ -29,27 +30,30 @@ BOOKKEEPING = ("first_y", "inserted", "decision")
 def merge_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert outcomes into the stored history: correct labels, and add open calls now decided.
 
-    The first run stores the labelled calls as ``history``, and every run merges into that table.
-    Updates with an unusable label or an unknown call go to ``set_aside``. ``change_kind`` tells
-    how a call differs from the history as first stored, so merging again changes nothing.
+    The first run stores the labelled calls as ``history``. Every run adds to that table just the
+    rows that it changes. Updates with an unusable label or an unknown call go to ``set_aside``.
+    ``change_kind`` tells how a call differs from the history as first stored, so merging again
+    changes nothing.
     """
     output = OutputFolder(spark, output_dir)
-    if not output.has("history"):
-        output.publish("history", start_history(read_table(spark, data_dir, "bank_calls")))
-    history = output.read("history")
-    open_calls = read_table(spark, data_dir, "open_calls")
+    first = start_history(read_table(spark, data_dir, "bank_calls"))
+    history = LatestRows(output, "history", first.schema, SPEC.key, ["decision"])
+    if not output.has(history.name):
+        history.merge(first)
+
     updates = read_table(spark, data_dir, "outcome_updates")
-    results = {
-        "history": apply_updates(history, open_calls, updates),
-        "set_aside": unusable_updates(history, open_calls, updates),
-    }
+    named = KeyFilter.of(updates, SPEC.key)
+    open_calls = named.may_match(read_table(spark, data_dir, "open_calls"))
+    calls = materialize(with_open_calls(history.read_matching(named), open_calls))
+    set_aside = partial(output.publish, "set_aside", unusable_updates(calls, updates))
+    concurrently(spark, [partial(history.merge, changed_rows(calls, updates)), set_aside])
+
     change_kind = (
         F.when(F.col("inserted"), "inserted")
         .when(F.col("y").eqNullSafe(F.col("first_y")), "unchanged")
         .otherwise("updated")
     )
-    merged = output.publish_all(results)["history"]
-    return merged.withColumn("change_kind", change_kind).drop(*BOOKKEEPING)
+    return history.read().withColumn("change_kind", change_kind).drop(*BOOKKEEPING)
 
 
 def later_outcome_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +94,9 @@ def retrain_after_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     def retrain() -> tuple[Model, Dataset]:
         open_calls = read_table(spark, data_dir, "open_calls").select(SPEC.key, *SPEC.inputs)
         updates = read_table(spark, data_dir, "outcome_updates")
-        merged = apply_updates(start_history(calls), open_calls, updates)
+        history = start_history(calls)
+        changed = changed_rows(with_open_calls(history, open_calls), updates)
+        merged = latest_per_key(history.unionByName(changed), [SPEC.key], ["decision"])
         return train(materialize(merged.select(*MODELLING_COLUMNS)))
 
     (old, old_data), (new, new_data) = concurrently(spark, [partial(train, calls), retrain])
@@ -109,39 +115,40 @@ def latest_outcomes(updates: DataFrame) -> DataFrame:
 
 
 def start_history(calls: DataFrame) -> DataFrame:
-    """One row per labelled call, with the bookkeeping that later merges need."""
+    """The labelled calls with the bookkeeping that later merges need."""
     no_decision = F.lit(None).cast("struct<decided_at: timestamp_ntz, update_id: bigint>")
     bookkeeping = {"first_y": F.col("y"), "inserted": F.lit(False), "decision": no_decision}
-    return calls.dropDuplicates([SPEC.key]).withColumns(bookkeeping)
+    return calls.withColumns(bookkeeping)
+
 
+def with_open_calls(history: DataFrame, open_calls: DataFrame) -> DataFrame:
+    """One row per call: the history's if it has one, and else the open call's, as ``inserted``."""
+    arrivals = open_calls.withColumn("inserted", F.lit(True))
+    either = history.unionByName(arrivals, allowMissingColumns=True)
+    ranked = either.withColumn("_in_history", ~F.col("inserted"))
+    return latest_per_key(ranked, [SPEC.key], ["_in_history"]).drop("_in_history")
 
-def apply_updates(history: DataFrame, open_calls: DataFrame, updates: DataFrame) -> DataFrame:
-    """The history with decided open calls added and every call's latest outcome in force.
+
+def changed_rows(calls: DataFrame, updates: DataFrame) -> DataFrame:
+    """Those of ``with_open_calls`` for which the updates hold a newer decision, with it in force.
 
     A row remembers the ``decision`` that set its label, so an older one merged later cannot undo
-    it. Every side of every join has one row per call, whatever copies the inputs hold.
+    it. Both sides of the join have one row per call, whatever copies the inputs hold.
     """
-    latest = materialize(
-        latest_outcomes(updates).select(
-            SPEC.key, F.col("y").alias("new_y"), F.struct(*DECISION_ORDER).alias("new_decision")
-        )
+    latest = latest_outcomes(updates).select(
+        SPEC.key, F.col("y").alias("new_y"), F.struct(*DECISION_ORDER).alias("new_decision")
     )
-    arrivals = (
-        open_calls.dropDuplicates([SPEC.key])
-        .join(latest, SPEC.key)
-        .join(history, SPEC.key, "left_anti")
-        .withColumn("inserted", F.lit(True))
+    return (
+        calls.join(latest, SPEC.key)
+        .where(F.isnull("decision") | (F.col("new_decision") > F.col("decision")))
+        .withColumns({"y": F.col("new_y"), "decision": F.col("new_decision")})
+        .select(*calls.columns)
     )
-    merged = history.join(latest, SPEC.key, "left").unionByName(arrivals, allowMissingColumns=True)
-    newest = F.greatest("decision", "new_decision")
-    y = F.when(newest == F.col("new_decision"), F.col("new_y")).otherwise(F.col("y"))
-    return merged.withColumns({"y": y, "decision": newest}).select(*history.columns)
 
 
-def unusable_updates(history: DataFrame, open_calls: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each update that no merge can use, once, with its ``reason``."""
-    known = history.select(SPEC.key).union(open_calls.select(SPEC.key)).distinct()
+def unusable_updates(calls: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each update that no merge can use, once, with its ``reason``. ``calls`` has each key once."""
     labelled = SPEC.has_label().eqNullSafe(True)
-    unknown = look_up(updates.where(labelled), known, SPEC.key, "left_anti").distinct()
+    unknown = look_up(updates.where(labelled), calls, SPEC.key, "left_anti").distinct()
     unlabelled = updates.where(~labelled).distinct()
     return union_tagged("reason", {"unusable_label": unlabelled, "unknown_call": unknown})

@@ -41,6 +41,10 @@ class OutputFolder:
     def has(self, name: str) -> bool:
         return self._newest(name) is not None
 
+    def names(self) -> list[str]:
+        """The results that have a complete version."""
+        return sorted(filter(self.has, StoragePath(self.spark, self.path).child_names()))
+
     def is_finished(self, name: str) -> bool:
         """Whether this run may skip the work that leads to the result."""
         return self.resume and self.has(name)

@@ -44,6 +44,12 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def read_folders(spark: SparkSession, schema: StructType, folders: Iterable[str]) -> DataFrame:
+    """Any number of Parquet folders as one table."""
+    paths = list(folders)
+    return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
+
+
 def as_view(rows: DataFrame, name: str) -> DataFrame:
     """Offer ``rows`` to SQL under a name, replacing any earlier definition."""
     rows.createOrReplaceTempView(name)

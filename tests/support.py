@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from propensity.campaign import TABLE_SCHEMAS
@@ -35,6 +36,8 @@ def local_session(scratch: Path) -> SparkSession:
 
 
 def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -58,6 +61,17 @@ def write_csv_files(data_dir: str, folder: Path) -> str:
     return str(folder)
 
 
+def read_batches(spark: SparkSession, folder: Path) -> DataFrame:
+    """All parts of a table that a stream has appended to."""
+    return spark.read.parquet(*(str(marker.parent) for marker in folder.glob("*/*/_COMMITTED")))
+
+
+def largest_file_share(folder: Path) -> float:
+    """The share of all rows below a folder that one task has written."""
+    sizes = [pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet")]
+    return max(sizes) / sum(sizes)
+
+
 def frame(table: DataFrame | pa.Table) -> pd.DataFrame:
     return (table.toArrow() if isinstance(table, DataFrame) else table).to_pandas()
 

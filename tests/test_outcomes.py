@@ -1,19 +1,26 @@
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
+from propensity.operators.joins import KeyFilter
 from propensity.plans import outcomes
 from propensity.plans.outcomes_sql import MERGE_OUTCOMES, UNUSABLE_UPDATES
 from propensity.sources.output import OutputFolder
+from propensity.sources.storage import StoragePath
+from propensity.sources.tables import typed_table
+from propensity.sources.upserts import LatestRows
 from tests import odd_tables
-from tests.support import assert_same_table, rows_of, run_duckdb
+from tests.support import assert_same_table, largest_file_share, rows_of, run_duckdb
 
 
 def test_merging_again_changes_nothing_and_unusable_updates_are_set_aside(spark, odd_dir, tmp_path):
     output = OutputFolder(spark, str(tmp_path))
-    outcomes.merge_outcomes(spark, odd_dir, output.path)
-    after_first = rows_of(output.read("history"))
+    after_first = rows_of(outcomes.merge_outcomes(spark, odd_dir, output.path))
     merged = outcomes.merge_outcomes(spark, odd_dir, output.path)
 
-    assert rows_of(output.read("history")) == after_first
+    assert rows_of(merged) == after_first
+    assert spark.read.parquet(output.location("history")).isEmpty()
     assert_same_table(merged, run_duckdb(odd_dir, MERGE_OUTCOMES))
     assert_same_table(output.read("set_aside"), run_duckdb(odd_dir, UNUSABLE_UPDATES))
     assert len(Counter(row[0] for row in rows_of(output.read("set_aside")))) == 2
@@ -27,3 +34,69 @@ def test_an_older_decision_merged_later_does_not_undo_a_newer_one(spark, odd_dir
         odd_tables.write(folder, {**tables, "outcome_updates": delivery})
         merged = outcomes.merge_outcomes(spark, str(folder), str(tmp_path / "out"))
     assert_same_table(merged, run_duckdb(odd_dir, MERGE_OUTCOMES))
+
+
+def test_one_update_adds_one_row_to_the_stored_history(spark, odd_dir, tmp_path):
+    output, tables = OutputFolder(spark, str(tmp_path / "out")), odd_tables.build()
+    outcomes.merge_outcomes(spark, odd_dir, output.path)
+    files = set((tmp_path / "out" / "history").rglob("*.parquet"))
+    later = odd_tables.START.replace(year=2030)
+    update = {"update_id": 1, "call_id": 7, "decided_at": later, "y": "yes"}
+    tables["outcome_updates"] = odd_tables.as_table("outcome_updates", [update])
+    odd_tables.write(tmp_path, tables)
+
+    merged = outcomes.merge_outcomes(spark, str(tmp_path), output.path)
+    added = set((tmp_path / "out" / "history").rglob("*.parquet")) - files
+    assert rows_of(spark.read.parquet(*map(str, added)).select("call_id", "y")) == [(7, "yes")]
+    assert rows_of(merged.where("call_id = 7").select("y", "change_kind")) == [("yes", "updated")]
+
+
+@pytest.fixture
+def table(spark, tmp_path):
+    first = spark.range(20_000).withColumn("version", F.lit(5))
+    table = LatestRows(OutputFolder(spark, str(tmp_path)), "rows", first.schema, "id", ["version"])
+    table.merge(first)
+    return table
+
+
+def test_only_the_changed_keys_of_a_table_reach_a_shuffle(spark, table):
+    changes = typed_table(spark, [(1, 6), (2, None), (19_999, 7), (-3, 1)], "id long, version int")
+    changed = KeyFilter.of(changes, "id")
+    assert rows_of(changed.may_match(table.read())) == [(1, 5), (2, 5), (19_999, 5)]
+    assert changed.cannot_match(table.read()).count() == 19_997
+    table.merge(changes)
+    assert rows_of(table.read().where("version <> 5")) == [(-3, 1), (1, 6), (19_999, 7)]
+    assert table.read().count() == 20_001
+
+
+def test_a_full_key_filter_still_parts_the_rows_exactly(spark, table, monkeypatch):
+    monkeypatch.setattr("propensity.operators.joins.FILTER_WORDS", 1)
+    table.merge(spark.range(0, 20_000, 500).withColumn("version", F.lit(6)))
+    assert Counter(version for _, version in rows_of(table.read())) == {5: 19_960, 6: 40}
+
+
+def test_neighbouring_keys_are_written_by_several_tasks(spark, table, configure, tmp_path):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table.merge(typed_table(spark, [(key, 6) for key in range(4000)], "id long, version int"))
+    assert largest_file_share(tmp_path / "rows" / "v000002") < 0.2
+
+
+def test_large_deltas_are_compacted_into_a_version_that_stands_alone(spark, table):
+    for start in (0, 6000):
+        table.merge(spark.range(start, start + 6000).withColumn("version", F.lit(6)))
+    newest = table.output.location("rows")
+    assert all(newest in file for file in table.read().inputFiles())
+    assert Counter(version for _, version in rows_of(table.read())) == {5: 8000, 6: 12_000}
+
+
+def test_a_stop_in_mid_merge_leaves_the_old_table(spark, table, monkeypatch):
+    def stop(_):
+        raise InterruptedError
+
+    changes = spark.range(10).withColumn("version", F.lit(6))
+    with monkeypatch.context() as broken, pytest.raises(InterruptedError):
+        broken.setattr(StoragePath, "create_empty", stop)
+        table.merge(changes)
+    assert table.read().where("version = 6").isEmpty()
+    table.merge(changes)
+    assert table.read().where("version = 6").count() == 10
