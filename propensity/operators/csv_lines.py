@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +15,15 @@ from propensity.operators.reshape import per_column
 from propensity.sources.tables import typed_table
 
 INFERRED_SCHEMA = "column_no int, column_name string, type_name string, value_count bigint"
+VERDICTS = ("skipped", "bad", "good")
+
+
+class Inferred(NamedTuple):
+    """Rows of ``INFERRED_SCHEMA``, the typed records, and every line with its ``verdict``."""
+
+    columns: list[Row]
+    records: DataFrame
+    lines: DataFrame
 
 
 def judge_lines(lines: DataFrame, schema: str, required: Sequence[str] = ()) -> DataFrame:
@@ -42,21 +52,19 @@ def judge_lines(lines: DataFrame, schema: str, required: Sequence[str] = ()) ->
     return typed.select(*lines.columns, *map(column, names), verdict)
 
 
-def audit_files(lines: DataFrame, schema: str, required: Sequence[str] = ()) -> DataFrame:
-    """Per ``file_name``: its skipped, bad and good lines, and the ``line_no`` of its first bad one.
+def judge_files(lines: DataFrame, schema: str, required: Sequence[str] = ()) -> DataFrame:
+    """``judge_lines`` for whole files: ``line_no`` 1 and blank lines are ``skipped``."""
+    verdict = F.when(_is_skipped(), "skipped").otherwise(F.col("verdict"))
+    return judge_lines(lines, schema, required).withColumn("verdict", verdict)
 
-    The first line of a file and blank lines are skipped.
-    """
-    skipped = (F.col("line_no") == 1) | csv.is_blank(F.col("line_text"))
-    verdict = F.when(skipped, "skipped").otherwise(F.col("verdict"))
-    return (
-        judge_lines(lines, schema, required)
-        .groupBy("file_name")
-        .agg(
-            F.count("*").alias("line_count"),
-            *[F.count_if(verdict == v).alias(f"{v}_lines") for v in ("skipped", "bad", "good")],
-            F.min(F.when(verdict == "bad", F.col("line_no"))).alias("first_bad_line"),
-        )
+
+def audit_files(judged: DataFrame) -> DataFrame:
+    """Per ``file_name``: its lines of each verdict, and the ``line_no`` of its first bad one."""
+    verdict = F.col("verdict")
+    return judged.groupBy("file_name").agg(
+        F.count("*").alias("line_count"),
+        *[F.count_if(verdict == name).alias(f"{name}_lines") for name in VERDICTS],
+        F.min(F.when(verdict == "bad", F.col("line_no"))).cast("int").alias("first_bad_line"),
     )
 
 
@@ -72,17 +80,34 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     return _column_types(_records(lines, header, len(names)), names)
 
 
-def infer_rows(lines: DataFrame) -> DataFrame:
-    """The records of CSV files that come without a schema, typed as ``infer_schema`` finds."""
+def infer_table(lines: DataFrame) -> Inferred | None:
+    """Read files that come without a schema, typed as by ``infer_schema``; None without a header.
+
+    Every line is a record, or ``skipped`` as by ``judge_files``, or ``bad``. A column whose name is
+    empty or taken gets its number appended.
+    """
     header, names = _first_header(lines)
     if header is None:
-        raise ValueError("No CSV header was found")
-    records = _records(lines, header, len(names))
-    typed = [
-        column(str(number)).cast(type_name).alias(name or f"column_{number}")
-        for number, name, type_name, _ in sorted(_column_types(records, names).collect())
-    ]
-    return records.select(*typed)
+        return None
+    records = _records(lines.where(~_is_skipped()), header, len(names))
+    columns, typed = sorted(_column_types(records, names).collect()), {}
+    for number, written, type_name, _ in columns:
+        name = written or f"column_{number}"
+        while name.lower() in typed:
+            name += f"_{number}"
+        typed[name.lower()] = column(str(number)).cast(type_name).alias(name)
+
+    is_record = _is_record(header, csv.split_fields(F.col("line_text")), len(names))
+    verdict = F.when(_is_skipped(), "skipped").when(is_record, "good").otherwise("bad")
+    return Inferred(columns, records.select(*typed.values()), lines.withColumn("verdict", verdict))
+
+
+def _is_skipped() -> Column:
+    return (F.col("line_no") == 1) | csv.is_blank(F.col("line_text"))
+
+
+def _is_record(header: str, fields: Column, width: int) -> Column:
+    return (F.col("line_no") != 1) & (F.col("line_text") != header) & (F.size(fields) == width)
 
 
 def _column_types(records: DataFrame, names: Sequence[str | None]) -> DataFrame:
@@ -116,7 +141,6 @@ def _first_header(lines: DataFrame) -> tuple[str | None, list[str | None]]:
 
 def _records(lines: DataFrame, header: str, width: int) -> DataFrame:
     """The texts of the data lines, in columns named by their numbers from 1."""
-    data = lines.where((F.col("line_no") != 1) & (F.col("line_text") != header))
-    split, texts = _with_texts(data, width)
+    split, texts = _with_texts(lines, width)
     numbered = [text.alias(str(number)) for number, text in enumerate(texts, start=1)]
-    return split.where(F.size("_fields") == width).select(*numbered)
+    return split.where(_is_record(header, F.col("_fields"), width)).select(*numbered)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,24 +45,39 @@ def summarize(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -
     Text columns get no mean or deviation, even if the text looks numeric. The extremes keep the
     columns' type if they share one, and are written as text otherwise. Works on streams too.
     """
-    types = {name: rows.schema[name].dataType for name in columns}
-    extreme_type = types[columns[0]] if len(set(types.values())) == 1 else "string"
-    row_count, nothing = F.count("*"), F.lit(None).cast("double")
+    return per_column(rows, columns, partial(_summary, rows, columns, F.lit(True)), by)
+
+
+def summarize_subsets(rows: DataFrame, tag: str, subsets: Mapping[str, Column]) -> DataFrame:
+    """``summarize`` all columns under each named condition, in one pass. ``tag`` holds the name."""
+    reports = [
+        F.struct(
+            F.lit(subset).alias(tag),
+            F.lit(name).alias("column_name"),
+            *[v.alias(figure) for figure, v in _summary(rows, rows.columns, inside, name).items()],
+        )
+        for subset, inside in subsets.items()
+        for name in rows.columns
+    ]
+    return rows.agg(F.array(*reports).alias("_reports")).select(F.inline("_reports"))
+
+
+def value_ranges(rows: DataFrame) -> DataFrame:
+    """Each column's nulls, and its extremes as numbers if it is numeric and else as text."""
 
     def statistics(name: str) -> dict[str, Column]:
-        value = column(name)
-        numeric = isinstance(types[name], NumericType)
+        value, nothing = column(name), F.lit(None)
+        numeric = isinstance(rows.schema[name].dataType, NumericType)
+        number, text = (value, nothing) if numeric else (nothing, value)
         return {
-            "row_count": row_count,
-            "value_count": F.count(value),
-            "null_count": row_count - F.count(value),
-            "mean_value": F.avg(value.cast("double")) if numeric else nothing,
-            "std_dev": F.stddev_samp(value) if numeric else nothing,
-            "min_value": F.min(value).cast(extreme_type),
-            "max_value": F.max(value).cast(extreme_type),
+            "null_count": F.count_if(value.isNull()),
+            "min_number": F.min(number.cast("double")),
+            "max_number": F.max(number.cast("double")),
+            "min_text": F.min(text.cast("string")),
+            "max_text": F.max(text.cast("string")),
         }
 
-    return per_column(rows, columns, statistics, by)
+    return per_column(rows, rows.columns, statistics)
 
 
 def null_counts(rows: DataFrame) -> DataFrame:
@@ -115,6 +131,25 @@ def histogram(rows: DataFrame, widths: Mapping[str, int], outcome: str) -> DataF
     return _class_shares(binned, "bin_start", outcome)
 
 
+def _summary(
+    rows: DataFrame, columns: Sequence[str], inside: Column, name: str
+) -> dict[str, Column]:
+    types = {rows.schema[other].dataType for other in columns}
+    extreme_type = types.pop() if len(types) == 1 else "string"
+    row_count, value = F.count_if(inside), F.when(inside, column(name))
+    numeric = isinstance(rows.schema[name].dataType, NumericType)
+    nothing = F.lit(None).cast("double")
+    return {
+        "row_count": row_count,
+        "value_count": F.count(value),
+        "null_count": row_count - F.count(value),
+        "mean_value": F.avg(value.cast("double")) if numeric else nothing,
+        "std_dev": F.stddev_samp(value) if numeric else nothing,
+        "min_value": F.min(value).cast(extreme_type),
+        "max_value": F.max(value).cast(extreme_type),
+    }
+
+
 def _class_shares(stacked: DataFrame, value: str, outcome: str) -> DataFrame:
     counts = stacked.groupBy("column_name", value, outcome).agg(F.count("*").alias("row_count"))
     share = (F.col("row_count") / F.col("row_count_total")).alias("class_share")

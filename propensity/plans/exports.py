@@ -9,83 +9,134 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from propensity import campaign
-from propensity.campaign import EXPORT_HEADER, EXPORT_SCHEMA, SPEC
+from propensity.campaign import EXPORT_SCHEMA, SPEC
 from propensity.operators import csv_lines, profile
 from propensity.operators.outliers import Fences, fence_table
 from propensity.plans.cleaning import numeric_summary
 from propensity.plans.profiling import VALID_VIEW, summary_by_stage
-from propensity.sources.csv_files import read_data_lines
+from propensity.sources.csv_files import Naming, own_name, read_lines
 from propensity.sources.output import OutputFolder
-from propensity.sources.tables import as_view
+from propensity.sources.storage import StoragePath
+from propensity.sources.tables import as_view, typed_table
 
 __all__ = [
     "clean_export",
     "csv_file_audit",
+    "csv_folder_intake",
     "csv_inferred_rows",
     "csv_inferred_schema",
     "csv_ingest",
     "profile_export",
 ]
 
+INTAKE_REPORT = (
+    "column_no int, column_name string, type_name string, null_count bigint, min_number double, "
+    "max_number double, min_text string, max_text string, loaded_rows bigint, "
+    "rejected_lines bigint, skipped_lines bigint"
+)
 
-def csv_ingest(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+
+def csv_ingest(
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None, naming: Naming = own_name
+) -> DataFrame:
     """Load a folder of CSV exports into a typed table, setting malformed lines aside.
 
-    Writes ``lines``, whose partition ``verdict=good`` holds the calls and ``verdict=bad`` the
-    quarantine. The files are read once, and both parts come into force together.
+    Writes every line to ``lines``, whose partition ``verdict=good`` holds the calls,
+    ``verdict=bad`` the quarantine and ``verdict=skipped`` first and blank lines. The files are read
+    once, and all parts come into force together.
     """
-    return good_calls(load_exports(csv_dir, OutputFolder(spark, output_dir)))
+    return good_calls(load_exports(csv_dir, OutputFolder(spark, output_dir), naming))
 
 
-def profile_export(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+def profile_export(
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None, naming: Naming = own_name
+) -> DataFrame:
     """Summarise a folder of CSV exports before and after negative balances are dropped.
 
     Writes ``lines``, ``schema``, ``shape``, ``preview`` and ``summary``, and offers the valid
     rows to SQL as ``data``.
     """
     output = OutputFolder(spark, output_dir)
-    calls = good_calls(load_exports(csv_dir, output))
-    as_view(calls.where(campaign.is_valid()), VALID_VIEW)
-    return output.publish_all(profile_reports(calls))["summary"]
+    lines = load_exports(csv_dir, output, naming)
+    as_view(good_calls(lines).where(campaign.is_valid()), VALID_VIEW)
+    return output.publish_all(profile_reports(lines))["summary"]
 
 
-def clean_export(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_export(
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None, naming: Naming = own_name
+) -> DataFrame:
     """Turn a folder of CSV exports into a modelling table without invalid rows or outliers.
 
     Writes ``lines``, ``clean_calls`` and the audits ``fences``, ``null_counts``, ``duplicates``,
     ``clean_summary`` and ``row_loss``. Repeated rows are counted but kept.
     """
     output = OutputFolder(spark, output_dir)
-    valid = good_calls(load_exports(csv_dir, output)).where(campaign.is_valid())
+    valid = good_calls(load_exports(csv_dir, output, naming)).where(campaign.is_valid())
     fences = output.publish("fences", fence_table(valid, SPEC.numeric))
     return output.publish_all(cleaning_results(valid, fences))["clean_calls"]
 
 
-def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each export file's skipped, bad and good lines, to see which to ask for again."""
-    lines = campaign.read_table(spark, data_dir, "export_lines")
-    return csv_lines.audit_files(lines, EXPORT_SCHEMA, required=[SPEC.key])
+def csv_file_audit(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Count each export file's skipped, bad and good lines, to see which to ask for again.
+
+    The folder holds the CSV files, or their lines as the table ``export_lines``.
+    """
+    return csv_lines.audit_files(judge_export_lines(_lines_in(spark, csv_dir)))
+
+
+def csv_inferred_schema(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Infer the names and types of the columns of CSV files from their lines alone.
+
+    The folder holds the CSV files, or their lines as the table ``export_lines``.
+    """
+    return csv_lines.infer_schema(_lines_in(spark, csv_dir))
 
 
-def csv_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the export's column names and types from its lines alone."""
-    return csv_lines.infer_schema(campaign.read_table(spark, data_dir, "export_lines"))
+def csv_inferred_rows(
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Read CSV files without a declared schema, under their own names and inferred types.
 
+    The folder holds the CSV files, or their lines as the table ``export_lines``. Writes the
+    ``rows``, the malformed lines as ``rejects``, and each file's ``line_counts``.
+    """
+    inferred = csv_lines.infer_table(_lines_in(spark, csv_dir))
+    if inferred is None:
+        raise ValueError(f"No CSV header was found in {csv_dir}")
+    return _publish_inferred(inferred, OutputFolder(spark, output_dir))["rows"]
 
-def csv_inferred_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the export without a declared schema, under its own names and inferred types."""
-    return csv_lines.infer_rows(campaign.read_table(spark, data_dir, "export_lines"))
+
+def csv_folder_intake(
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None, naming: Naming = own_name
+) -> DataFrame:
+    """Load CSV files without a schema, and report on each written column and on all lines.
+
+    The header is the first line of the first file by name; without one the report is empty. Writes
+    the tables of ``csv_inferred_rows``. Loaded, rejected and skipped lines add up to all lines.
+    """
+    inferred = csv_lines.infer_table(read_lines(spark, csv_dir, naming))
+    if inferred is None:
+        return typed_table(spark, [], INTAKE_REPORT)
+    written = _publish_inferred(inferred, OutputFolder(spark, output_dir))
+    all_files = written["line_counts"].groupBy()
+    totals = all_files.sum("good_lines", "bad_lines", "skipped_lines").first()
+    ranges = {name: figures for name, *figures in profile.value_ranges(written["rows"]).collect()}
+    described = zip(inferred.columns, written["rows"].columns)
+    report = [(*inferred_as[:3], *ranges[name], *totals) for inferred_as, name in described]
+    return typed_table(spark, report, INTAKE_REPORT)
 
 
 def judge_export_lines(lines: DataFrame) -> DataFrame:
-    """Type the lines by the export's schema. Only a bad line keeps its text."""
-    judged = csv_lines.judge_lines(lines, EXPORT_SCHEMA, required=[SPEC.key])
-    return judged.withColumn("line_text", F.when(F.col("verdict") == "bad", F.col("line_text")))
+    """Type the lines by the export's schema. A good line gives up its text."""
+    judged = csv_lines.judge_files(lines, EXPORT_SCHEMA, required=[SPEC.key])
+    return judged.withColumn("line_text", F.when(F.col("verdict") != "good", F.col("line_text")))
 
 
-def load_exports(csv_dir: str, output: OutputFolder) -> DataFrame:
+def load_exports(csv_dir: str, output: OutputFolder, naming: Naming = own_name) -> DataFrame:
     """Publish and return the table ``lines``, partitioned by verdict."""
-    judged = judge_export_lines(read_data_lines(output.spark, csv_dir, EXPORT_HEADER))
+    if output.is_finished("lines"):
+        return output.read("lines")
+    judged = judge_export_lines(read_lines(output.spark, csv_dir, naming))
     return output.publish("lines", judged, partition_by=["verdict"])
 
 
@@ -96,16 +147,17 @@ def good_calls(lines: DataFrame, *extra: str) -> DataFrame:
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
-    """The file name and text of the bad ones among judged lines."""
-    return lines.where(F.col("verdict") == "bad").select("file_name", "line_text")
+    """The file name, number and text of the bad ones among judged lines."""
+    return lines.where(F.col("verdict") == "bad").select("file_name", "line_no", "line_text")
 
 
-def profile_reports(calls: DataFrame) -> Mapping[str, DataFrame]:
-    """The first look at loaded calls, by report name."""
+def profile_reports(lines: DataFrame) -> Mapping[str, DataFrame]:
+    """The first look at the calls among judged lines, by report name."""
+    calls = good_calls(lines)
     return {
         "schema": profile.schema_report(calls),
         "shape": profile.shape(calls),
-        "preview": profile.preview(calls),
+        "preview": profile.preview(good_calls(lines, "line_id"), order=["line_id"]).drop("line_id"),
         "summary": summary_by_stage(calls.drop(SPEC.key)),
     }
 
@@ -121,3 +173,19 @@ def cleaning_results(valid: DataFrame, fence_rows: DataFrame) -> Mapping[str, Da
         "clean_summary": numeric_summary(clean),
         "row_loss": fences.loss(valid),
     }
+
+
+def _lines_in(spark: SparkSession, folder: str) -> DataFrame:
+    if StoragePath(spark, f"{folder}/export_lines.parquet").exists():
+        return campaign.read_table(spark, folder, "export_lines")
+    return read_lines(spark, folder)
+
+
+def _publish_inferred(inferred: csv_lines.Inferred, output: OutputFolder) -> dict[str, DataFrame]:
+    return output.publish_all(
+        {
+            "rows": inferred.records,
+            "rejects": quarantine(inferred.lines),
+            "line_counts": csv_lines.audit_files(inferred.lines),
+        }
+    )

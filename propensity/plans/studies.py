@@ -28,6 +28,7 @@ from propensity.operators.reshape import union_tagged
 from propensity.operators.sampling import FOLD_COUNT
 from propensity.plans import exports, training_data
 from propensity.runtime import concurrently
+from propensity.sources.csv_files import Naming, own_name
 from propensity.sources.output import OutputFolder
 from propensity.sources.tables import as_view, typed_table
 
@@ -65,7 +66,9 @@ def boosted_study(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return _study_history(BoostedModel, spark, data_dir, output_dir)
 
 
-def full_study(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+def full_study(
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None, naming: Naming = own_name
+) -> DataFrame:
     """Go from a folder of CSV exports to saved models, reports and one scorecard of all families.
 
     Run it again on the same ``output_dir`` to resume after a stop: every table and model that
@@ -79,10 +82,10 @@ def full_study(spark: SparkSession, csv_dir: str, output_dir: str | None = None)
     if output.is_finished("scorecard"):
         return output.read("scorecard")
 
-    calls = exports.good_calls(exports.load_exports(csv_dir, output))
-    valid = calls.where(campaign.is_valid())
+    lines = exports.load_exports(csv_dir, output, naming)
+    valid = exports.good_calls(lines).where(campaign.is_valid())
     fences = output.publish("fences", fence_table(valid, SPEC.numeric))
-    audits = {**exports.profile_reports(calls), **exports.cleaning_results(valid, fences)}
+    audits = {**exports.profile_reports(lines), **exports.cleaning_results(valid, fences)}
     clean = output.publish_all(audits)["clean_calls"]
     training_data.publish_sets(clean, output)
     data = Dataset.prepare(clean, SPEC, folds=FOLD_COUNT, store=partial(output.publish, "cells"))

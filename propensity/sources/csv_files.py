@@ -1,80 +1,77 @@
-"""Folders of CSV files, read as lines for ``operators.csv_lines`` to judge and type.
+"""Folders of CSV files, read as numbered lines for ``operators.csv_lines`` to judge and type.
 
-Large files are split over tasks like any text file. No field may span lines.
+The files are read as plain text, so every line arrives, whatever it holds. Large files are split
+over tasks. No field may span lines.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from propensity.functions.columns import column
 from propensity.runtime import materialize
 from propensity.sources.tables import arriving_files
 
-# A carriage return never occurs inside a line. With it as separator and quote, Spark's reader
-# drops each file's header and its blank lines, and hands over the other lines untouched.
-WHOLE_LINES = {"header": True, "sep": "\r", "quote": "\r", "recursiveFileLookup": True}
+# From a file's path, the delivery that it belongs to and the name to report for it. The files of
+# one delivery count as one long file, in the order of their paths.
+Naming = Callable[[Column], tuple[Column, Column]]
+
+
+def own_name(path: Column) -> tuple[Column, Column]:
+    """Every file is a delivery of its own, under its own name."""
+    return path, F.substring_index(path, "/", -1)
 
 
-def read_data_lines(spark: SparkSession, csv_dir: str, header: str) -> DataFrame:
-    """The lines below each file's header, as ``file_name`` and ``line_text``.
+def read_lines(spark: SparkSession, csv_dir: str, naming: Naming = own_name) -> DataFrame:
+    """Every line, as ``file_name``, ``line_no`` (from 1), ``line_text`` and ``line_id``.
 
-    The header is a file's first line that is not blank. Spark logs a warning if it differs from
-    the expected ``header``.
+    Sorting by ``line_id`` gives the files by name, each from top to bottom.
     """
-    lines = spark.read.schema(_line_schema(header)).options(**WHOLE_LINES).csv(csv_dir)
-    return lines.select(_file_name(), column(header).alias("line_text"))
+    return number_lines(_with_splits(spark.read.text(csv_dir, recursiveFileLookup=True)), naming)
 
 
-def stream_data_lines(spark: SparkSession, csv_dir: str, header: str) -> DataFrame:
-    """``read_data_lines`` as a stream of the files that arrive in the folder."""
-    lines = arriving_files(spark, _line_schema(header)).options(**WHOLE_LINES).csv(csv_dir)
-    return lines.select(_file_name(), column(header).alias("line_text"))
+def stream_lines(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """The lines of the files that arrive in a folder. Pass each batch to ``number_lines``."""
+    reader = arriving_files(spark, "value string")
+    return _with_splits(reader.text(csv_dir, recursiveFileLookup=True))
 
 
-def read_numbered_lines(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """Every line, as ``line_id``, ``file_name``, ``line_no`` (from 1) and ``line_text``.
+def number_lines(scanned: DataFrame, naming: Naming = own_name) -> DataFrame:
+    """Number lines that come straight from their files.
 
     A line's number is its position in its split of the file plus the lines of the earlier splits,
     so no task has to see a whole file. The positions are stored first, because a second read on a
     cluster that has changed in size could split the files differently.
     """
     split = ["file_path", "split_start"]
-    positioned = spark.read.text(csv_dir, recursiveFileLookup=True).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        _file_name(),
-        F.col("_metadata.file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
+    lines = materialize(scanned.withColumn("position", F.monotonically_increasing_id()))
+    sizes = lines.groupBy(split).agg(F.count("*").alias("size"), F.max("position").alias("last"))
+    delivery, name = naming(unescape(F.col("file_path")))
+    last_line_no = F.sum("size").over(Window.partitionBy(delivery).orderBy(split))
+    shifts = sizes.select(
+        *split,
+        delivery.alias("delivery"),
+        name.alias("file_name"),
+        (last_line_no - F.col("last")).alias("shift"),
+    )
+    line_id = F.struct("file_name", "delivery", "line_no").alias("line_id")
+    return (
+        lines.join(materialize(shifts), split)
+        .withColumn("line_no", F.col("position") + F.col("shift"))
+        .select(line_id, "file_name", "line_no", "line_text")
     )
-    lines = materialize(positioned)
-    sizes = lines.groupBy(split).agg(F.count("*").alias("size"), F.max("line_id").alias("last_id"))
-    last_line_no = F.sum("size").over(Window.partitionBy("file_path").orderBy("split_start"))
-    shifts = materialize(sizes.select(*split, (last_line_no - F.col("last_id")).alias("shift")))
-    line_no = (F.col("line_id") + F.col("shift")).alias("line_no")
-    return lines.join(shifts, split).select("line_id", "file_name", line_no, "line_text")
-
-
-def _line_schema(header: str) -> StructType:
-    return StructType([StructField(header, StringType())])
-
-
-def _file_name() -> Column:
-    """The name under which a file was delivered.
-
-    A large export may come in parts, each with a header, in a folder ``export=<name>``, where
-    the name is form-encoded and then escaped as Spark escapes partition values. Its parts all
-    carry that name.
-    """
-    path = _unescape(F.col("_metadata.file_path"))
-    export = F.regexp_extract(path, "/export=([^/]+)/", 1)
-    own_name = F.substring_index(path, "/", -1)
-    name = F.when(export == "", own_name).otherwise(F.url_decode(_unescape(export)))
-    return name.alias("file_name")
 
 
-def _unescape(text: Column) -> Column:
+def unescape(text: Column) -> Column:
     """Undo percent escapes, leaving plus signs as they are."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def _with_splits(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("_metadata.file_path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line_text"),
+    )

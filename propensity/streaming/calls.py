@@ -2,40 +2,55 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from propensity.campaign import EXPORT_HEADER, SPEC, is_valid, stream_table
+from propensity.campaign import EXPORT_SCHEMA, SPEC, is_valid, stream_table
 from propensity.operators.outliers import Fences
 from propensity.plans import exports
 from propensity.plans.cleaning import FLAG_COLUMNS, iqr_fences
 from propensity.plans.scoring import SCORE_COLUMNS, saved_scorer
-from propensity.sources.csv_files import stream_data_lines
+from propensity.sources.csv_files import Naming, number_lines, own_name, stream_lines
 from propensity.sources.output import OutputFolder
 from propensity.streaming import sinks
-from propensity.streaming.keyed import first_deliveries
+from propensity.streaming.sinks import BatchTable
 
 __all__ = ["stream_csv_ingest", "stream_distinct_calls", "stream_outlier_screen", "stream_scoring"]
 
+QUARANTINE_SCHEMA = "file_name string, line_no bigint, line_text string"
+
 
 def stream_csv_ingest(
-    spark: SparkSession, csv_dir: str, output_dir: str | None = None
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None, naming: Naming = own_name
 ) -> DataFrame:
     """Append each new CSV export's good rows to a table exactly once, setting bad lines aside.
 
-    Writes ``lines``, laid out as by ``csv_ingest``. Files must appear in the folder whole.
+    Writes ``calls`` and ``quarantine``. Files must appear in the folder whole.
     """
-    judged = exports.judge_export_lines(stream_data_lines(spark, csv_dir, EXPORT_HEADER))
-    tables = sinks.append(OutputFolder(spark, output_dir), {"lines": judged}, ["verdict"])
-    return exports.good_calls(tables["lines"], "file_name")
+    output = OutputFolder(spark, output_dir)
+    calls = BatchTable(output, "calls", StructType.fromDDL(f"file_name string, {EXPORT_SCHEMA}"))
+    quarantine = BatchTable(output, "quarantine", StructType.fromDDL(QUARANTINE_SCHEMA))
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        with sinks.held(exports.judge_export_lines(number_lines(batch, naming))) as judged:
+            calls.append(exports.good_calls(judged, "file_name"), batch_id)
+            quarantine.append(exports.quarantine(judged), batch_id)
+
+    sinks.for_each_batch(output, "calls", stream_lines(spark, csv_dir), load)
+    return calls.read()
 
 
 def stream_distinct_calls(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append each arriving open call to ``calls`` once, dropping repeated deliveries."""
-    calls = first_deliveries(stream_table(spark, data_dir, "open_calls"), SPEC.key)
-    return sinks.append(OutputFolder(spark, output_dir), {"calls": calls})["calls"]
+    output, arriving = OutputFolder(spark, output_dir), stream_table(spark, data_dir, "open_calls")
+    calls = BatchTable(output, "calls", arriving.schema)
+    sinks.for_each_batch(output, "calls", arriving, partial(calls.append_new, key=SPEC.key))
+    return calls.read()
 
 
 def stream_outlier_screen(
@@ -56,10 +71,16 @@ def stream_outlier_screen(
     )
     calls = stream_table(spark, data_dir, "open_calls")
     screened = fences.flag(calls).withColumn("verdict", verdict)
-    clean = F.col("verdict") == "clean"
-    routes = {"clean_calls": screened.where(clean), "rejected_calls": screened.where(~clean)}
-    passed, rejected = sinks.append(output, routes).values()
-    return passed.unionByName(rejected).select(SPEC.key, *FLAG_COLUMNS, "verdict")
+    passed = BatchTable(output, "clean_calls", screened.schema)
+    rejected = BatchTable(output, "rejected_calls", screened.schema)
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        with sinks.held(batch):
+            passed.append(batch.where(F.col("verdict") == "clean"), batch_id)
+            rejected.append(batch.where(F.col("verdict") != "clean"), batch_id)
+
+    sinks.for_each_batch(output, "screened", screened, route)
+    return passed.read().unionByName(rejected.read()).select(SPEC.key, *FLAG_COLUMNS, "verdict")
 
 
 def stream_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -70,4 +91,4 @@ def stream_scoring(spark: SparkSession, data_dir: str, output_dir: str | None =
     output = OutputFolder(spark, output_dir)
     calls = stream_table(spark, data_dir, "open_calls")
     scores = saved_scorer(data_dir, output).assess(calls, is_valid()).select(*SCORE_COLUMNS)
-    return sinks.append(output, {"scores": scores})["scores"]
+    return sinks.append(output, "scores", scores)

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.campaign import INPUT_COLUMNS, SPEC, stream_table
+from propensity.operators.joins import KeyFilter, look_up
 from propensity.plans.outcomes import DECISION_ORDER, usable_updates
+from propensity.runtime import concurrently
 from propensity.sources.output import OutputFolder
+from propensity.sources.upserts import LatestRows
 from propensity.streaming import sinks
-from propensity.streaming.keyed import first_deliveries, join_one_to_many
+from propensity.streaming.sinks import BatchTable
 
 __all__ = ["stream_latest_outcome", "stream_outcome_match"]
 
@@ -23,22 +27,37 @@ def stream_outcome_match(
 ) -> DataFrame:
     """Pair open calls with outcomes decided within thirty days, appending them to ``matches``.
 
-    Either side may come first, by any margin, so both are remembered in the state store.
+    Either side may come first, by any margin, so both are remembered, without their copies, in the
+    tables ``calls`` and ``updates``. A pair is found in the batch that brings its later half.
     """
-    calls = (
+    output = OutputFolder(spark, output_dir)
+    arriving_calls = (
         stream_table(spark, data_dir, "open_calls")
-        .where(F.col("called_at").isNotNull())
         .select(SPEC.key, "called_at", *INPUT_COLUMNS)
+        .dropna(subset="called_at")
     )
-    updates = usable_updates(stream_table(spark, data_dir, "outcome_updates"))
-    called_at, decided_at = F.col("called_at"), F.col("decided_at")
-    dated = updates.where(decided_at.isNotNull())
-    paired = join_one_to_many(first_deliveries(calls, SPEC.key), dated, SPEC.key)
-    in_time = paired.where(decided_at.between(called_at, called_at + DECISION_PERIOD))
-    matches = first_deliveries(in_time, "update_id").select(
-        "update_id", SPEC.key, called_at, decided_at, *INPUT_COLUMNS, SPEC.outcome
+    usable = usable_updates(stream_table(spark, data_dir, "outcome_updates"))
+    arriving_updates = usable.dropna(subset="decided_at")
+    arriving = arriving_calls.unionByName(arriving_updates, allowMissingColumns=True).select(
+        "update_id", SPEC.key, "called_at", "decided_at", *INPUT_COLUMNS, SPEC.outcome
     )
-    return sinks.append(OutputFolder(spark, output_dir), {"matches": matches})["matches"]
+    calls = BatchTable(output, "calls", arriving_calls.schema)
+    updates = BatchTable(output, "updates", arriving_updates.schema)
+    matches = BatchTable(output, "matches", arriving.schema)
+
+    def pair(batch: DataFrame, batch_id: int) -> None:
+        appends = [
+            partial(calls.append_new, batch.dropna(subset="called_at"), batch_id, SPEC.key),
+            partial(updates.append_new, batch.dropna(subset="decided_at"), batch_id, "update_id"),
+        ]
+        new_calls, new_updates = concurrently(spark, appends)
+        their_calls = KeyFilter.of(new_updates, SPEC.key).may_match(calls.read())
+        waiting = KeyFilter.of(new_calls, SPEC.key).may_match(updates.read(before=batch_id))
+        found = _decided_in_time(new_updates, their_calls)
+        matches.append(found.unionByName(_decided_in_time(waiting, new_calls)), batch_id)
+
+    sinks.for_each_batch(output, "matches", arriving, pair)
+    return matches.read()
 
 
 def stream_latest_outcome(
@@ -47,4 +66,13 @@ def stream_latest_outcome(
     """Keep each call's current outcome in ``outcomes``, in whatever order updates arrive."""
     updates = usable_updates(stream_table(spark, data_dir, "outcome_updates"))
     output = OutputFolder(spark, output_dir)
-    return sinks.upsert(output, "outcomes", updates, SPEC.key, DECISION_ORDER)
+    outcomes = LatestRows(output, "outcomes", updates.schema, SPEC.key, DECISION_ORDER)
+    sinks.for_each_batch(output, "outcomes", updates, lambda batch, _: outcomes.merge(batch))
+    return outcomes.read()
+
+
+def _decided_in_time(updates: DataFrame, calls: DataFrame) -> DataFrame:
+    """Join each update to its call. A call with very many updates is spread over tasks."""
+    called_at = F.col("called_at")
+    paired = look_up(updates, calls, SPEC.key, "inner")
+    return paired.where(F.col("decided_at").between(called_at, called_at + DECISION_PERIOD))

@@ -2,45 +2,74 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from propensity.runtime import runs_locally
+from propensity.operators.joins import KeyFilter
+from propensity.runtime import materialize
 from propensity.sources.output import OutputFolder
-from propensity.sources.tables import empty_table
-from propensity.streaming.upserts import LatestRows
+from propensity.sources.tables import empty_table, read_folders
 
-ROCKSDB_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
+@dataclass(frozen=True)
+class BatchTable:
+    """A Parquet table that grows by one part per micro-batch, each whole or not at all."""
 
-def append(
-    output: OutputFolder, streams: Mapping[str, DataFrame], partition_by: Sequence[str] = ()
-) -> dict[str, DataFrame]:
-    """Append each stream to the Parquet table of its name, and return the tables.
+    output: OutputFolder
+    name: str
+    schema: StructType
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those ``before`` a batch."""
+        parts = self.output / self.name
+        wanted = [name for name in parts.names() if before is None or int(name) < before]
+        return read_folders(parts.spark, self.schema, map(parts.location, wanted))
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Write and return a batch's part. A batch that is replayed finds it there already."""
+        parts = OutputFolder(self.output.spark, f"{self.output.path}/{self.name}", resume=True)
+        return parts.publish(f"{batch_id:08d}", rows.select(self.schema.names))
+
+    def append_new(self, rows: DataFrame, batch_id: int, key: str) -> DataFrame:
+        """``append`` one row for each non-null key that no earlier batch has brought.
+
+        Copies are dropped in every task before the shuffle, so a flood of them stays spread out.
+        The table itself remembers the keys, and only those that may be in the batch leave its scan.
+        """
+        distinct = materialize(rows.select(self.schema.names).dropDuplicates([key]))
+        earlier = KeyFilter.of(distinct, key).may_match(self.read(before=batch_id))
+        return self.append(distinct.join(earlier, key, "left_anti"), batch_id)
+
+
+def append(output: OutputFolder, name: str, stream: DataFrame) -> DataFrame:
+    """Append a stream to the Parquet table of that name, and return the table.
 
     The file sink logs which files belong to a finished batch, so readers see each batch once.
     """
-    writers = {
-        name: stream.writeStream.format("parquet")
-        .option("path", f"{output.path}/{name}")
-        .partitionBy(*partition_by)
-        for name, stream in streams.items()
-    }
-    # State in append mode is kept per key and grows with the data, so it goes to disk.
-    _catch_up(output, writers, ROCKSDB_STATE)
-    return {
-        name: output.spark.read.schema(stream.schema).parquet(f"{output.path}/{name}")
-        for name, stream in streams.items()
-    }
+    folder = f"{output.path}/{name}"
+    _catch_up(output, name, stream.writeStream.format("parquet").option("path", folder))
+    return output.spark.read.schema(stream.schema).parquet(folder)
+
+
+def for_each_batch(
+    output: OutputFolder, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], object]
+) -> None:
+    """Hand every batch and its number to ``handle``, which must bear a replay of the last one."""
+    _catch_up(output, name, stream.writeStream.foreachBatch(handle))
+
+
+@contextmanager
+def held(batch: DataFrame) -> Iterator[DataFrame]:
+    """Cache a batch for a while, so that several tables are fed from one read of its source."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
 
 
 def keep_current(
@@ -57,57 +86,17 @@ def keep_current(
     def publish(batch: DataFrame, batch_id: int) -> None:
         output.publish(name, finish(batch))
 
-    _catch_up(output, {name: aggregate.writeStream.outputMode("complete").foreachBatch(publish)})
+    _catch_up(output, name, aggregate.writeStream.outputMode("complete").foreachBatch(publish))
     if not output.has(name):
         return empty_table(output.spark, finish(aggregate).schema)
     return output.read(name)
 
 
-def upsert(
-    output: OutputFolder, name: str, changes: DataFrame, key: str, order: Sequence[str]
-) -> DataFrame:
-    """Merge every batch into a table with each key's latest row, and return that table.
-
-    A batch that is replayed after a stop finds its rows there already and changes nothing.
-    """
-    table = LatestRows(output, name, changes.schema, key, order)
-    _catch_up(output, {name: changes.writeStream.foreachBatch(lambda batch, _: table.merge(batch))})
-    return table.read()
-
-
-def _catch_up(
-    output: OutputFolder,
-    writers: Mapping[str, DataStreamWriter],
-    defaults: Mapping[str, str] | None = None,
-) -> None:
-    """Run the streams side by side until they have handled all that has arrived.
-
-    A stream copies the session's settings as it starts, so the ``defaults`` are set only then.
-    """
-    spark, defaults, queries = output.spark, dict(defaults or {}), []
-    if runs_locally(spark):
-        # Streams do not coalesce partitions, and one machine gains nothing from the default 200.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    try:
-        with _session_defaults(spark, defaults):
-            for name, writer in writers.items():
-                resumable = writer.option("checkpointLocation", f"{output.path}/_progress/{name}")
-                queries.append(resumable.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """For a while, fill in the settings that the user has left unset."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def _catch_up(output: OutputFolder, name: str, writer: DataStreamWriter) -> None:
+    """Run a stream until it has handled all that has arrived."""
+    resumable = writer.option("checkpointLocation", f"{output.path}/_progress/{name}")
+    query = resumable.trigger(availableNow=True).start()
     try:
-        yield
+        query.awaitTermination()
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        query.stop()

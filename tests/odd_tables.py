@@ -34,6 +34,11 @@ ODD_LINES = {
     "-9223372036854775808,,,,,-2147483648,,,,": "good",
     "": "skipped",
     "   ": "skipped",
+    "\t": "bad",
+    " \t ": "bad",
+    "\x0c": "bad",
+    "\x1a": "bad",
+    "\x00\x00": "bad",
     EXPORT_HEADER: "bad",
     "# transfer interrupted": "bad",
     ",married,primary,no,yes,10,cellular,100,1,no": "bad",

@@ -2,19 +2,22 @@
 
 import csv
 import io
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from propensity.__main__ import main
 from propensity.campaign import EXPORT_HEADER
 from propensity.operators import csv_lines
 from propensity.plans import exports
-from propensity.sources.csv_files import read_numbered_lines
+from propensity.sources.csv_files import read_lines
 from propensity.sources.output import OutputFolder
 from propensity.sources.tables import typed_table
+from propensity.streaming.calls import stream_csv_ingest
 from tests.odd_tables import ODD_LINES
-from tests.support import rows_of, write_csv_files
+from tests.support import read_batches, rows_of, write_csv_files
 
 LINES_SCHEMA = "line_id bigint, file_name string, line_no int, line_text string"
 
@@ -38,7 +41,8 @@ def test_ingest_types_good_lines_quarantines_bad_ones_and_does_not_double(spark,
         (3, " x ", "\\N", "null", "back\\", 2**31 - 1, "#", None, None, None),
     ]
     lines = OutputFolder(spark, str(tmp_path / "out")).read("lines")
-    bad = sorted(("a b+c%.csv", line) for line, verdict in ODD_LINES.items() if verdict == "bad")
+    numbered = enumerate(ODD_LINES.items(), start=2)
+    bad = [("a b+c%.csv", n, line) for n, (line, verdict) in numbered if verdict == "bad"]
     assert rows_of(exports.quarantine(lines)) == bad
 
 
@@ -72,7 +76,7 @@ def test_one_odd_value_widens_the_inferred_type(spark):
         (4, "text", "string", 2),
         (5, "blank", "string", 0),
     ]
-    records = csv_lines.infer_rows(lines)
+    records = csv_lines.infer_table(lines).records
     assert records.columns == ["small", "la.rge", "real", "text", "blank"]
     assert rows_of(records) == [(-2, 2**31, 0.0005, "1 ", None), (1, 1, 1.0, "1", None)]
 
@@ -84,9 +88,10 @@ def test_inferred_rows_follow_the_inferred_schema(spark, sample_dir):
     assert found == [row[1:] for row in rows_of(exports.csv_inferred_schema(spark, sample_dir))]
 
 
-def test_inferring_rows_needs_a_header(spark):
+def test_inferring_rows_needs_a_header(spark, tmp_path):
     with pytest.raises(ValueError, match="header"):
-        csv_lines.infer_rows(lines_table(spark, []))
+        exports.csv_inferred_rows(spark, str(tmp_path))
+    assert exports.csv_folder_intake(spark, str(tmp_path)).collect() == []
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_path):
@@ -94,7 +99,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_pa
     for name, texts in files.items():
         (tmp_path / name).write_text("\n".join(texts))
     configure("spark.sql.files.maxPartitionBytes", "1000")
-    lines = read_numbered_lines(spark, str(tmp_path)).select("file_name", "line_no", "line_text")
+    lines = read_lines(spark, str(tmp_path)).select("file_name", "line_no", "line_text")
     assert rows_of(lines) == [
         (name, number, text)
         for name, texts in files.items()
@@ -116,3 +121,77 @@ def test_profile_and_cleaning_write_their_reports(spark, odd_dir, tmp_path):
     assert output.read("row_loss").first()[:2] == (valid.count(), clean.count())
     sizes = [output.read(name).count() for name in ("null_counts", "fences", "clean_summary")]
     assert sizes == [10, 3, 3]
+
+
+def call_line(call_id):
+    return f"{call_id},married,primary,no,yes,10,cellular,100,1,no"
+
+
+def write_files(folder, files):
+    for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
+def test_every_line_is_accounted_for_alike_in_batch_stream_and_audit(spark, configure, tmp_path):
+    files = {
+        "export=2025/in/a.csv": [EXPORT_HEADER, *ODD_LINES],
+        "blank_first.csv": ["", call_line(10), call_line(11)],
+        "no_header.csv": [call_line(12), call_line(13)],
+    }
+    csv_dir, batch = write_files(tmp_path / "in", files), OutputFolder(spark, str(tmp_path / "b"))
+    configure("spark.sql.files.maxPartitionBytes", "300")
+    calls = rows_of(exports.csv_ingest(spark, csv_dir, batch.path))
+    streamed = stream_csv_ingest(spark, csv_dir, str(tmp_path / "s"))
+    quarantine = rows_of(exports.quarantine(batch.read("lines")))
+    assert [call[0] for call in calls[-4:]] == [3, 10, 11, 13]
+    assert rows_of(streamed.drop("file_name")) == calls
+    assert rows_of(read_batches(spark, tmp_path / "s" / "quarantine")) == quarantine
+
+    verdicts = Counter(rows_of(batch.read("lines").select("file_name", "verdict")))
+    audit = exports.csv_file_audit(spark, csv_dir).orderBy("file_name").collect()
+    assert [(row.file_name, row.line_count) for row in audit] == [
+        (name.rpartition("/")[2], len(lines)) for name, lines in files.items()
+    ]
+    for name, line_count, *counts, _ in audit:
+        assert counts == [verdicts[name, verdict] for verdict in csv_lines.VERDICTS]
+        assert sum(counts) == line_count
+    assert audit[0].first_bad_line == quarantine[0][1]
+
+
+def test_the_preview_shows_the_top_of_the_first_files(spark, tmp_path):
+    ids = {"a.csv": range(7, 0, -1), "b.csv": range(500, 520), "c.csv": range(100, 400)}
+    files = {name: [EXPORT_HEADER, "broken", *map(call_line, own)] for name, own in ids.items()}
+    output = OutputFolder(spark, str(tmp_path / "out"))
+    exports.profile_export(spark, write_files(tmp_path / "in", files), output.path)
+    shown = [row.call_id for row in output.read("preview").collect()]
+    assert shown == [7, 6, 5, 4, 3, 2, 1, 500, 501, 502]
+
+
+@pytest.mark.parametrize("job", ["csv_file_audit", "csv_inferred_schema", "csv_inferred_rows"])
+def test_real_files_give_what_their_table_gives(spark, odd_dir, tmp_path, job):
+    main([job, write_csv_files(odd_dir, tmp_path / "in"), "--output", str(tmp_path / "out")])
+    output = OutputFolder(spark, str(tmp_path / "out"))
+    written = output.read("rows" if job == "csv_inferred_rows" else job)
+    assert rows_of(written) == rows_of(getattr(exports, job)(spark, odd_dir))
+
+
+def test_intake_reports_on_the_written_table_and_on_every_line(spark, tmp_path):
+    header = "id,a b,ID,"
+    files = {
+        "b.csv": ["other,header", "3000000000,é,,", "\x1a"],
+        "a.csv": [header, "1,z,2.5,", "  ", header, "1,z,2.5,", '-4,"",1e1,', "1,2"],
+    }
+    csv_dir, output = write_files(tmp_path / "in", files), OutputFolder(spark, str(tmp_path / "o"))
+    for _ in range(2):
+        report = exports.csv_folder_intake(spark, csv_dir, output.path)
+    assert rows_of(report) == [
+        (1, "id", "bigint", 0, -4, 3e9, None, None, 4, 3, 3),
+        (2, "a b", "string", 1, None, None, "z", "é", 4, 3, 3),
+        (3, "ID", "double", 1, 2.5, 10, None, None, 4, 3, 3),
+        (4, None, "string", 4, None, None, None, None, 4, 3, 3),
+    ]
+    assert output.read("rows").columns == ["id", "a b", "ID_3", "column_4"]
+    rejects = [("a.csv", 4, header), ("a.csv", 7, "1,2"), ("b.csv", 3, "\x1a")]
+    assert (output.read("rows").count(), rows_of(output.read("rejects"))) == (4, rejects)

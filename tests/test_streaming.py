@@ -8,13 +8,19 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from propensity.plans import exports, scoring
+from propensity.plans import scoring
 from propensity.sources.output import OutputFolder
-from propensity.sources.tables import FILES_PER_BATCH_SETTING, typed_table
+from propensity.sources.tables import FILES_PER_BATCH_SETTING
 from propensity.streaming import calls, calls_sql, monitors, monitors_sql, outcomes, outcomes_sql
-from propensity.streaming.upserts import LatestRows
 from tests import odd_tables
-from tests.support import assert_same_table, rows_of, run_duckdb, write_csv_files
+from tests.support import (
+    assert_same_table,
+    largest_file_share,
+    read_batches,
+    rows_of,
+    run_duckdb,
+    write_csv_files,
+)
 
 STREAMS = {
     calls.stream_distinct_calls: calls_sql.DISTINCT_CALLS,
@@ -92,7 +98,7 @@ def test_csv_files_are_loaded_once_however_old(spark, odd_dir, halves, tmp_path)
             shutil.copy2(file, inbox)
         loaded = calls.stream_csv_ingest(spark, str(inbox), str(output_dir))
     assert_same_table(loaded, run_duckdb(odd_dir, calls_sql.DELIVERED_CALLS))
-    quarantine = exports.quarantine(spark.read.parquet(str(output_dir / "lines")))
+    quarantine = read_batches(spark, output_dir / "quarantine")
     assert quarantine.count() == Counter(odd_tables.ODD_LINES.values())["bad"]
 
 
@@ -112,7 +118,7 @@ def test_screening_keeps_its_first_fences_and_routes_by_verdict(spark, odd_dir,
     screened = run_with_changing_history(spark, calls.stream_outlier_screen, halves, tmp_path)
     assert_same_table(screened, run_duckdb(odd_dir, calls_sql.OUTLIER_SCREEN))
     for name, verdicts in (("clean_calls", {"clean"}), ("rejected_calls", {"invalid", "outlier"})):
-        table = spark.read.parquet(str(tmp_path / "out" / name))
+        table = read_batches(spark, tmp_path / "out" / name)
         assert {row.verdict for row in table.collect()} == verdicts
 
 
@@ -123,14 +129,25 @@ def test_scoring_keeps_its_first_model_and_scores_every_copy(spark, odd_dir, hal
     assert streamed == [pytest.approx(in_batch[call_id]) for (call_id,) in delivered]
 
 
-def test_an_upsert_rewrites_only_the_shards_it_touches(spark, tmp_path):
-    far, schema = 1 << 30, "id bigint, version int"
-    first = typed_table(spark, [(1, 5), (2, 5), (far, 5)], schema)
-    table = LatestRows(OutputFolder(spark, str(tmp_path)), "rows", first.schema, "id", ["version"])
-    table.merge(first)
-    table.merge(typed_table(spark, [(1, 6), (2, None), (3, 1)], schema))
-    assert rows_of(table.read()) == [(1, 6), (2, 5), (3, 1), (far, 5)]
-    assert [path.name for path in tmp_path.glob("rows/v000002/shard=*")] == ["shard=0"]
+def test_matching_stays_balanced_and_in_the_jvm_under_hot_keys(
+    spark, configure, monkeypatch, tmp_path
+):
+    call = {**odd_tables.build()["open_calls"].to_pylist()[0], "called_at": odd_tables.START}
+    update = {"decided_at": odd_tables.START, "y": "yes"}
+    # A third of the calls are copies of call 0. It also has 40% of the different updates.
+    open_calls = [{**call, "call_id": max(n, 0)} for n in range(-1500, 3000)]
+    updates = [{**update, "update_id": n, "call_id": max(n, 0)} for n in range(-2000, 3000)]
+    delivered = {"open_calls": open_calls, "outcome_updates": updates + updates[:1] * 2500}
+    odd_tables.write(tmp_path, {n: odd_tables.as_table(n, rows) for n, rows in delivered.items()})
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", None)
+
+    output = tmp_path / "out"
+    assert outcomes.stream_outcome_match(spark, str(tmp_path), str(output)).count() == 5000
+    for name, count in {"calls": 3000, "updates": 5000, "matches": 5000}.items():
+        assert read_batches(spark, output / name).count() == count
+        assert largest_file_share(output / name) < 0.3
 
 
 def test_streams_leave_the_sessions_settings_alone(spark, odd_dir):
