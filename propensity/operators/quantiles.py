@@ -6,14 +6,11 @@ operators give the same answers from counts per range of values. Nulls and NaN a
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Sequence
-from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from propensity.functions.arithmetic import floor_ratio
 from propensity.functions.columns import nan_as_null
@@ -22,8 +19,6 @@ from propensity.operators.ordered import RANGE, Ranges, range_subtotals, running
 from propensity.operators.reshape import collapse, per_column, stack, weight_of
 from propensity.runtime import for_sketching, materialize
 
-HISTOGRAM_REACH = 2**14
-
 
 class Cuts(NamedTuple):
     """A column's number of values and its quantiles between the minimum and the maximum."""
@@ -84,20 +79,8 @@ def column_quantiles(
 def learn_cuts(
     rows: DataFrame, columns: Sequence[str], parts: int, weight: str | None = None
 ) -> dict[str, Cuts]:
-    """The exact inner quantiles of whole columns, as constants for later plans.
-
-    Whole numbers get a short cut: one histogram of fixed size, whose end bins take all values
-    beyond ``HISTOGRAM_REACH``. It is exact unless a quantile falls into an end bin, in which
-    case ``exact_quantiles`` decides.
-    """
+    """The exact inner quantiles of whole columns, as constants for later plans."""
     values = numeric_values(rows, columns, weight=weight)
-    if isinstance(values.schema["value"].dataType, IntegralType):
-        clamped = F.least(F.greatest("value", F.lit(-HISTOGRAM_REACH)), F.lit(HISTOGRAM_REACH))
-        present = values.where(F.col("value").isNotNull()).withColumn("value", clamped)
-        bins = sorted(collapse(present, ["column_name", "value"], "weight").collect())
-        cuts = {name: _cut([b[1:] for b in bins if b[0] == name], parts) for name in columns}
-        if all(abs(point) < HISTOGRAM_REACH for found in cuts.values() for point in found.points):
-            return cuts
     table = exact_quantiles(values, ["column_name"], parts).collect()
     cuts = {row.column_name: Cuts(row.value_count, row.quantiles[1:-1]) for row in table}
     return {name: cuts[name] for name in columns}
@@ -122,15 +105,6 @@ def sketched_column_quantiles(
     return per_column(for_sketching(rows), columns, sketch)
 
 
-def _cut(histogram: Sequence[tuple[int, int]], parts: int) -> Cuts:
-    """The inner quantiles of ascending (value, count) pairs."""
-    if not histogram:
-        return Cuts(0, [])
-    through = list(accumulate(count for _, count in histogram))
-    ranks = [(k * through[-1] + parts - 1) // parts for k in range(1, parts)]
-    return Cuts(through[-1], [histogram[bisect_left(through, rank)][0] for rank in ranks])
-
-
 def _rank_near_quantiles(ranged: DataFrame, by: Sequence[str], parts: int) -> DataFrame:
     """Running totals for just the ranges that hold a quantile.
 

@@ -21,7 +21,7 @@ FOLD_COUNT = 5
 
 SPLITS = ("train", "test")
 SPLIT_RESOLUTION = 10_000
-MAX_REPEATS_IN_PLACE = 10_000
+REPEATS_PER_LOT = 10_000
 
 
 def split_of(key: str, train_share: float = TRAIN_SHARE, seed: int = SEED) -> Column:
@@ -29,8 +29,7 @@ def split_of(key: str, train_share: float = TRAIN_SHARE, seed: int = SEED) -> Co
 
     Rows with one key fall on one side, and stay there when other rows come, go or move.
     """
-    ticket = portable_hash(column(key), str(seed)) % SPLIT_RESOLUTION
-    return F.when(ticket < round(train_share * SPLIT_RESOLUTION), "train").otherwise("test")
+    return _side(portable_hash(column(key), str(seed)) % SPLIT_RESOLUTION, train_share)
 
 
 def fold_of(key: str, folds: int = FOLD_COUNT, seed: int = SEED) -> Column:
@@ -38,15 +37,6 @@ def fold_of(key: str, folds: int = FOLD_COUNT, seed: int = SEED) -> Column:
     return (portable_hash(column(key), f"fold{seed}") % folds).cast("int")
 
 
-def random_split(train_share: float = TRAIN_SHARE, seed: int = SEED) -> Column:
-    """``train`` or ``test`` drawn for each row on its own, so copies can land on both sides.
-
-    A draw depends on the row's position in its partition. Use it on rows that come straight
-    from files, where a retried task sees the same order, and not after a shuffle.
-    """
-    return F.when(F.rand(seed) < train_share, "train").otherwise("test")
-
-
 def in_split(name: str) -> Column:
     return F.col("data_split") == name
 
@@ -58,14 +48,8 @@ def split_usable_rows(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 
 def replicate(rows: DataFrame, times: int) -> DataFrame:
-    """Every row ``times`` times in all. Very many repeats are dealt out over tasks in lots."""
-    if times <= MAX_REPEATS_IN_PLACE:
-        return _repeat(rows, F.lit(times))
-    lot_starts = F.sequence(F.lit(0), F.lit(times - 1), F.lit(MAX_REPEATS_IN_PLACE))
-    tasks = shuffle_partitions(rows.sparkSession)
-    lots = rows.withColumn("_start", F.explode(lot_starts)).repartition(tasks)
-    lot_size = F.least(times - F.col("_start"), F.lit(MAX_REPEATS_IN_PLACE))
-    return _repeat(lots, lot_size).drop("_start")
+    """Every row ``times`` times in all."""
+    return _numbered_copies(rows, F.lit(times)).drop("_copy")
 
 
 @dataclass(frozen=True)
@@ -94,8 +78,6 @@ class ClassBalance:
         """Repeat the smaller class's rows. Rows whose ``label`` is null come once."""
         smaller = max((0.0, 1.0), key=self.repeats)
         times, repeated = self.repeats(smaller), label.eqNullSafe(smaller)
-        if times <= MAX_REPEATS_IN_PLACE:
-            return _repeat(rows, F.when(repeated, times).otherwise(1))
         return rows.where(~repeated).unionByName(replicate(rows.where(repeated), times))
 
     def oversample_training(self, rows: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -108,6 +90,23 @@ def oversample(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     return ClassBalance.measure(rows, spec).oversample(rows.where(spec.has_label()), spec.label())
 
 
+def oversample_then_split(
+    rows: DataFrame, spec: FeatureSpec, train_share: float = TRAIN_SHARE, seed: int = SEED
+) -> DataFrame:
+    """The rows of ``oversample``, each drawn into a ``data_split`` on its own, repeats included.
+
+    Equal rows are counted and their copies numbered. A draw is a hash of the seed, the row and that
+    number, so it does not depend on partitions, row order or retries.
+    """
+    balance = ClassBalance.measure(rows, spec)
+    repeats = F.when(spec.label() == 1.0, balance.repeats(1.0)).otherwise(balance.repeats(0.0))
+    values = [column(name) for name in rows.columns]
+    counted = rows.where(spec.has_label()).groupBy(*values).agg(F.count("*").alias("_rows"))
+    ticket = F.pmod(F.xxhash64(F.lit(seed), *values, "_copy"), SPLIT_RESOLUTION)
+    copies = _numbered_copies(counted, F.col("_rows") * repeats)
+    return copies.select(*values, _side(ticket, train_share).alias("data_split"))
+
+
 def split_then_oversample(
     rows: DataFrame, spec: FeatureSpec, balance: ClassBalance | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -157,6 +156,15 @@ def class_distribution(rows: DataFrame, outcome: str) -> DataFrame:
     )
 
 
-def _repeat(rows: DataFrame, times: Column) -> DataFrame:
-    copies = F.explode(F.array_repeat(F.lit(True), times.cast("int")))
-    return rows.withColumn("_copy", copies).drop("_copy")
+def _side(ticket: Column, train_share: float) -> Column:
+    return F.when(ticket < round(train_share * SPLIT_RESOLUTION), "train").otherwise("test")
+
+
+def _numbered_copies(rows: DataFrame, times: Column) -> DataFrame:
+    """Copies numbered from 0 in ``_copy``. They are dealt out over tasks in lots, then unpacked."""
+    last, start = times.cast("long") - 1, F.col("_start")
+    lot_starts = F.sequence(F.lit(0), last, F.lit(REPEATS_PER_LOT))
+    lots = rows.where(times > 0).withColumn("_start", F.explode(lot_starts))
+    numbers = F.sequence(start, F.least(start + REPEATS_PER_LOT - 1, last))
+    dealt = lots.repartition(shuffle_partitions(rows.sparkSession))
+    return dealt.withColumn("_copy", F.explode(numbers)).drop("_start")

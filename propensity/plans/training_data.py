@@ -69,7 +69,8 @@ def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oversample_then_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Oversample first and split rows at random afterwards, to show which calls leak into both."""
-    drawn = oversample(spark, data_dir).withColumn("data_split", sampling.random_split())
+    calls = remove_outliers(spark, data_dir).select(SPEC.key, SPEC.outcome)
+    drawn = sampling.oversample_then_split(calls, SPEC)
     return sampling.split_overlap(drawn, [SPEC.key, SPEC.outcome])
 
 

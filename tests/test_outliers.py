@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from propensity.campaign import SPEC
 from propensity.functions.arithmetic import rounded_ratio
 from propensity.operators.outliers import Fences, fence_table
-from propensity.operators.quantiles import HISTOGRAM_REACH, column_quantiles, learn_cuts
+from propensity.operators.quantiles import column_quantiles, learn_cuts
 from propensity.plans import cleaning
 from propensity.plans.profiling_sql import VALID_ROWS
 from propensity.sources.tables import typed_table
@@ -39,8 +39,8 @@ def test_grouped_quantiles_are_the_values_at_their_ranks(spark, type_name, data,
         assert quantiles == [values[rank - 1] for rank in ranks if values]
 
 
-@pytest.mark.parametrize("centre", [0, HISTOGRAM_REACH - 20, -HISTOGRAM_REACH, 10**9])
-def test_cuts_are_exact_inside_and_beyond_the_histogram(spark, centre):
+@pytest.mark.parametrize("centre", [0, 2**16 - 20, -(2**16), 10**9])
+def test_cuts_are_exact_across_ranges_and_at_the_extremes(spark, centre):
     values = [centre + n * n - 30 for n in range(11)] + [-(2**31), 2**31 - 1]
     table = typed_table(spark, [(value, 2) for value in [*values, None]], "v int, w int")
     expected = [brute_force.quantile(values, share) for share in (0.25, 0.5, 0.75)]

@@ -11,7 +11,7 @@ from propensity.plans import training_data
 from propensity.plans.training_data_sql import OVERSAMPLE
 from propensity.sources.output import OutputFolder
 from propensity.sources.tables import typed_table
-from tests.support import frame, run_duckdb
+from tests.support import frame, rows_of, run_duckdb
 
 LABELS_ONLY = FeatureSpec(key="id", categorical=(), numeric=(), outcome="y")
 
@@ -36,12 +36,12 @@ def test_the_smaller_class_is_repeated_a_whole_number_of_times(spark, before, af
 
 
 def test_the_repeats_of_a_very_rare_class_are_spread_over_tasks(spark):
-    count = 3 * sampling.MAX_REPEATS_IN_PLACE + 7
+    count = 3 * sampling.REPEATS_PER_LOT + 7
     balanced = sampling.oversample(labelled(spark, {"no": count, "yes": 1}), LABELS_ONLY)
     per_task = balanced.where("y = 'yes'").groupBy(F.spark_partition_id()).count().collect()
     assert balanced.columns == ["id", "y"]
     assert sum(rows for _, rows in per_task) == count
-    assert max(rows for _, rows in per_task) == sampling.MAX_REPEATS_IN_PLACE
+    assert max(rows for _, rows in per_task) == sampling.REPEATS_PER_LOT
 
 
 def test_splits_and_folds_can_be_repeated_without_spark(spark):
@@ -76,3 +76,15 @@ def test_splitting_after_oversampling_draws_every_repeat_on_its_own(spark, sampl
     for copies, group in calls.groupby("total_rows"):
         chance = 1 - 0.7**copies - 0.3**copies
         assert abs(group.in_both.mean() - chance) < 2.5 / math.sqrt(len(group))
+
+
+def test_the_draws_depend_on_neither_shuffle_size_nor_row_order(spark, configure):
+    rows = labelled(spark, {"no": 60_000, "yes": 1})
+    rows = rows.union(rows.where("y = 'yes'"))
+    draws = []
+    for partitions in (3, 7):
+        configure("spark.sql.shuffle.partitions", str(partitions))
+        drawn = sampling.oversample_then_split(rows.repartition(partitions), LABELS_ONLY)
+        draws.append(Counter(rows_of(drawn)))
+    assert draws[0] == draws[1] and draws[0].total() == 120_000
+    assert draws[0][60_000, "yes", "train"] == pytest.approx(42_000, abs=400)
