@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import operator
+import zlib
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -42,9 +43,18 @@ def literal_array(values: Sequence, element_type: str) -> Column:
 
 
 def position_in(value: Column, categories: Sequence[str]) -> Column:
-    """Where the value stands among the categories, from 1; 0 if it is absent or null."""
-    found = F.array_position(literal_array(categories, "string"), value.cast("string"))
-    return F.coalesce(found.cast("int"), F.lit(0))
+    """Where the value stands among the categories, from 1; 0 if it is absent or null.
+
+    Spark searches arrays and maps from front to back. So the categories enter the plan as a hash
+    table, an array of tiny maps, and a lookup costs the same however many there are.
+    """
+    buckets = [{} for _ in range(2 * len(categories) + 1)]
+    for position, category in enumerate(categories, start=1):
+        buckets[zlib.crc32(category.encode()) % len(buckets)][category] = position
+    text = value.cast("string")
+    number = (F.crc32(text.cast("binary")) % len(buckets)).cast("int")
+    bucket = F.get(literal_array(buckets, "map<string, int>"), number)
+    return F.coalesce(F.try_element_at(bucket, text), F.lit(0))
 
 
 def one_hot(value: Column, categories: Sequence[str]) -> Column:

@@ -11,17 +11,15 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propensity.functions.columns import column
+from propensity.functions.columns import column, literal_array
 from propensity.models.dataset import TrainingSet
 from propensity.operators.encoding import Encoding, Layout, Slot
-from propensity.operators.quantiles import learn_cuts
+from propensity.operators.quantiles import exact_quantiles, numeric_values
 from propensity.operators.reshape import collapse
 from propensity.runtime import checkpoint
 
@@ -37,12 +35,30 @@ class Bins:
     edges: Mapping[str, Sequence[float]]
 
     @classmethod
-    def learn(cls, training: TrainingSet, max_bins: int) -> Bins:
-        numeric = training.spec.numeric
-        if not numeric:
-            return cls({})
-        cuts = learn_cuts(training.cells(), numeric, max_bins, "weight")
-        return cls({name: sorted(set(map(float, cuts[name].points))) for name in numeric})
+    def learn(cls, splits: Sequence[TrainingSet], counts: Sequence[int]) -> list[dict[int, Bins]]:
+        """For each split of one training set, its own bins by their number, all from one pass.
+
+        Values are counted per fold, and only those counts are handed to the splits that use the
+        fold. The finest quantiles that any number of bins needs contain all the coarser ones.
+        """
+        numeric, parts = splits[0].spec.numeric, math.lcm(*counts)
+        quantiles = {}
+        if numeric:
+            values = numeric_values(splits[0].with_all_folds().cells(), numeric, ["fold"], "weight")
+            each_split = F.posexplode(literal_array([split.held_out for split in splits], "int"))
+            dealt = (
+                collapse(values, ["fold", "column_name", "value"], "weight")
+                .select("*", each_split.alias("split_no", "held_out"))
+                .where(~F.col("fold").eqNullSafe(F.col("held_out")))
+            )
+            found = exact_quantiles(dealt, ["split_no", "column_name"], parts).collect()
+            quantiles = {(row.split_no, row.column_name): row.quantiles for row in found}
+
+        def bins(split_no: int, step: int) -> Bins:
+            inner = {name: quantiles[split_no, name][step:-1:step] for name in numeric}
+            return cls({name: sorted(set(map(float, edges))) for name, edges in inner.items()})
+
+        return [{n: bins(split_no, parts // n) for n in counts} for split_no in range(len(splits))]
 
     def vectors(self, cells: DataFrame, encoding: Encoding, keep: Sequence[str] = ()) -> DataFrame:
         """The cells collapsed by bin: the ``keep`` columns, a vector, ``label`` and ``weight``."""
@@ -83,8 +99,7 @@ class Bins:
         return bucketizer.transform(rows.withColumns(numbers)).drop(*numbers)
 
     def _with_vector(self, binned: DataFrame, encoding: Encoding) -> DataFrame:
-        layout = Layout(encoding.layout.blocks, self._bin_columns)
-        return binned.withColumn(VECTOR, array_to_vector(layout.features()))
+        return Layout(encoding.layout.blocks, self._bin_columns).with_vector(binned, VECTOR)
 
 
 @dataclass(frozen=True)
@@ -96,16 +111,16 @@ class BinnedSet:
     bins: Bins
     vectors: DataFrame
     cell_count: int
+    held_out: DataFrame | None
 
     @classmethod
-    def of(cls, training: TrainingSet, max_bins: int) -> BinnedSet:
-        bins = Bins.learn(training, max_bins)
+    def of(cls, training: TrainingSet, max_bins: int, bins: Bins) -> BinnedSet:
+        """Store the vectors to learn from, and those of the fold that is held out, if one is."""
         vectors = checkpoint(bins.vectors(training.cells(), training.encoding))
+        held_out = None
+        if training.held_out is not None:
+            cells = training.held_out_cells()
+            held_out = checkpoint(bins.vectors(cells, training.encoding, ["fold"]))
         cell_count = vectors.count()
         tasks = math.ceil(cell_count / MIN_CELLS_PER_TASK)
-        return cls(training, max_bins, bins, vectors.coalesce(tasks), cell_count)
-
-    @cached_property
-    def held_out(self) -> DataFrame:
-        """The vectors of the fold that the training set holds out."""
-        return self.bins.vectors(self.training.held_out_cells(), self.training.encoding, ["fold"])
+        return cls(training, max_bins, bins, vectors.coalesce(tasks), cell_count, held_out)

@@ -5,10 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +16,8 @@ from propensity.models.base import Model
 from propensity.models.dataset import TrainingSet
 from propensity.models.shared_passes import Problem, solve_together
 from propensity.operators.encoding import Encoding, Layout
-from propensity.runtime import concurrently
 
-# A Newton pass costs the square of the slots; above this, separate MLlib fits are cheaper.
-MAX_SHARED_SLOTS = 200
-# MLlib's default of 100 can stop an L1 fit short of its optimum.
+# MLlib's default of 100 can stop a lightly penalised fit short of its optimum.
 MAX_ITERATIONS = 500
 
 
@@ -65,6 +60,14 @@ class LogisticModel(Model):
         log_odds = self.encoding.layout.dot(literal_array(self.coefficients, "double"))
         return F.when(self.encoding.can_encode(), sigmoid(log_odds + self.intercept))
 
+    def effect_of(self, name: str) -> Column:
+        """What the slots of one input add to the log odds."""
+        layout = self.encoding.layout
+        own = [c for slot, c in zip(layout.slots, self.coefficients) if slot.column_name == name]
+        block = layout.blocks.get(name)
+        alone = Layout({}, [name]) if block is None else Layout({name: block}, [])
+        return alone.dot(literal_array(own, "double"))
+
     def as_array(self, layout: Layout) -> list[float]:
         """The coefficients in another layout, then the intercept.
 
@@ -113,9 +116,6 @@ def fit_together(fits: Sequence[tuple[TrainingSet, LogisticSettings]]) -> list[L
     for training, _ in fits:
         training.require_both_classes()
     layout = Layout.covering(training.encoding.layout for training, _ in fits)
-    if len(layout.slots) > MAX_SHARED_SLOTS:
-        spark = fits[0][0].stored.sparkSession
-        return concurrently(spark, [partial(_fit_with_mllib, *fit) for fit in fits])
     problems = [Problem(training, settings.l1, settings.l2) for training, settings in fits]
     return [
         LogisticModel(settings, training.encoding, *solution)
@@ -167,16 +167,13 @@ def _score_arrays(rows: DataFrame, layout: Layout, models: Column, number: str)
 
 
 def _fit_with_mllib(training: TrainingSet, settings: LogisticSettings) -> LogisticModel:
-    inflation = _deviation_inflation(training)
-    l1, l2 = settings.l1 / inflation, settings.l2 / inflation**2
+    """A single model with an L2 penalty."""
+    penalty = settings.l2 / _deviation_inflation(training) ** 2
     estimator = LogisticRegression(
-        weightCol="weight",
-        regParam=l1 + l2,
-        elasticNetParam=l1 / (l1 + l2) if l1 else 0.0,
-        maxIter=MAX_ITERATIONS,
+        featuresCol="_vector", weightCol="weight", regParam=penalty, maxIter=MAX_ITERATIONS
     )
-    features = array_to_vector(training.encoding.layout.features()).alias("features")
-    fitted = estimator.fit(training.cells().select(features, "label", "weight"))
+    vectors = training.encoding.layout.with_vector(training.cells(), "_vector")
+    fitted = estimator.fit(vectors.select("_vector", "label", "weight"))
     coefficients = fitted.coefficients.toArray().tolist()
     return LogisticModel(settings, training.encoding, fitted.intercept, coefficients)
 

@@ -1,8 +1,8 @@
 """The arithmetic of one Newton step for penalised logistic regression.
 
 MLlib fits one model at a time, with dozens of passes each. Where many models are wanted, Spark
-instead adds up ``loss_sums`` for all of them in the same pass, and ``Descent.advance`` turns each
-model's totals into its next coefficients. About five passes reach the optimum of
+instead adds up ``SparseRows.loss_sums`` for all of them in the same pass, and ``Descent.advance``
+turns each model's totals into its next coefficients. About five passes reach the optimum of
 
     mean log loss + l1 * sum |s * w| + l2 / 2 * sum (s * w)^2
 
@@ -32,6 +32,23 @@ ROUNDING = 1e-12
 DAMPING = 1e-10
 
 
+class Sums(NamedTuple):
+    """The entries that occur of a long vector: weight, log loss, gradient, and Hessian by rows.
+
+    ``values`` may have a column for each of several models.
+    """
+
+    positions: np.ndarray
+    values: np.ndarray
+
+    def plus(self, other: Sums) -> Sums:
+        positions = np.union1d(self.positions, other.positions)
+        values = np.zeros((len(positions), *self.values.shape[1:]))
+        for part in (self, other):
+            values[np.searchsorted(positions, part.positions)] += part.values
+        return Sums(positions, values)
+
+
 class Descent(NamedTuple):
     """Where one fit stands. A point is the intercept followed by a coefficient per slot.
 
@@ -50,9 +67,11 @@ class Descent(NamedTuple):
         point = np.append(np.log(yes_share / (1 - yes_share)), np.zeros(len(usable)))
         return cls(point, point, np.inf, np.asarray(usable, float), False)
 
-    def advance(self, sums: np.ndarray, l1: float, l2: float) -> Descent:
+    def advance(self, totals: Sums, l1: float, l2: float) -> Descent:
         """Take a step, given the totals of ``loss_sums`` at ``trial``."""
-        size, rows = len(self.trial), sums[0]
+        size = len(self.trial)
+        sums = np.bincount(totals.positions, totals.values, minlength=2 + size + size**2)
+        rows = sums[0]
         loss, gradient = sums[1] / rows, sums[2 : 2 + size] / rows
         hessian = sums[2 + size :].reshape(size, size) / rows
 
@@ -96,26 +115,57 @@ def matrix(arrays: pa.ListArray) -> np.ndarray:
     return arrays.flatten().to_numpy().reshape(len(arrays), len(arrays[0]))
 
 
-def design_matrix(batch: pa.RecordBatch, slot_count: int) -> np.ndarray:
-    """A column of ones followed by the features, from a batch's ``set_slots`` and ``numbers``."""
-    numbers = matrix(batch["numbers"])
-    design = np.zeros((batch.num_rows, 1 + slot_count), order="F")
-    design[:, 0] = 1
-    np.put_along_axis(design, matrix(batch["set_slots"]) + 1, 1, axis=1)
-    design[:, 1 + slot_count - numbers.shape[1] :] = numbers
-    return design
-
-
-def loss_sums(
-    design: np.ndarray, log_odds: np.ndarray, label: np.ndarray, weight: np.ndarray
-) -> np.ndarray:
-    """The weight, log loss, gradient and Hessian of a block of rows, as one vector to add up."""
-    surprise_at_no = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
-    probability = np.exp(log_odds - surprise_at_no)
-    loss = weight @ (surprise_at_no - label * log_odds)
-    gradient = (weight * (probability - label)) @ design
-    scaled = design * np.sqrt(weight * probability * (1 - probability))[:, None]
-    return np.concatenate([[weight.sum(), loss], gradient, (scaled.T @ scaled).ravel()])
+class SparseRows:
+    """Rows as the slot that each category sets, or -1, and the numbers, which fill the last slots.
+
+    The work for a row depends on the inputs and not on the slots. Rows with the same categories are
+    summed first, and only those sums are spread over gradient and Hessian. For that the rows are
+    put in a new ``order``, in which all arrays per row are given and taken.
+    """
+
+    def __init__(self, set_slots: np.ndarray, numbers: np.ndarray, slot_count: int):
+        (count, blocks), size = set_slots.shape, 1 + slot_count
+        self.order = np.lexsort([np.zeros(count), *set_slots.T])
+        set_slots = set_slots[self.order]
+        self.starts = np.flatnonzero(np.append(True, (set_slots[1:] != set_slots[:-1]).any(axis=1)))
+        self.sizes = np.diff(self.starts, append=count)
+
+        # Measure 0 is the constant 1, which the intercept and all categories share.
+        self.measures = np.vstack([np.ones(count), numbers[self.order].T])
+        self.measured_slots = np.append(0, np.arange(size - numbers.shape[1], size))
+        self.category_slots = np.where(set_slots < 0, -1, set_slots + 1)[self.starts].T
+        slots = np.vstack([self.category_slots, self.measured_slots[:, None] + 0 * self.starts])
+        self.measure_of = np.append(np.zeros(blocks, int), np.arange(len(self.measures)))
+        firsts, seconds = np.triu_indices(len(self.measures))
+        self.products = self.measures[firsts] * self.measures[seconds]
+        product_of = np.zeros((len(self.measures),) * 2, int)
+        product_of[firsts, seconds] = product_of[seconds, firsts] = np.arange(len(firsts))
+        self.product_of = product_of[np.ix_(self.measure_of, self.measure_of)]
+
+        self.is_set = slots >= 0
+        self.both_set = self.is_set[:, None] & self.is_set
+        hessian = 2 + size + (slots[:, None] * size + slots)[self.both_set]
+        entries = np.concatenate([[0, 1], 2 + slots[self.is_set], hessian])
+        self.positions, self.position_of = np.unique(entries, return_inverse=True)
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch, slot_count: int) -> SparseRows:
+        return cls(matrix(batch["set_slots"]), matrix(batch["numbers"]), slot_count)
+
+    def log_odds(self, point: np.ndarray) -> np.ndarray:
+        of_categories = np.append(point, 0.0)[self.category_slots].sum(axis=0)
+        return np.repeat(of_categories, self.sizes) + point[self.measured_slots] @ self.measures
+
+    def loss_sums(self, log_odds: np.ndarray, label: np.ndarray, weight: np.ndarray) -> Sums:
+        """The weight, log loss, gradient and Hessian of the rows."""
+        surprise_at_no = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
+        probability = np.exp(log_odds - surprise_at_no)
+        loss = weight @ (surprise_at_no - label * log_odds)
+        slope, curvature = weight * (probability - label), weight * probability * (1 - probability)
+        gradient = np.add.reduceat(self.measures * slope, self.starts, axis=1)[self.measure_of]
+        hessian = np.add.reduceat(self.products * curvature, self.starts, axis=1)[self.product_of]
+        entries = [[weight.sum(), loss], gradient[self.is_set], hessian[self.both_set]]
+        return Sums(self.positions, np.bincount(self.position_of, np.concatenate(entries)))
 
 
 def _lowest_point(bowl: np.ndarray, pull: np.ndarray, l1: float, start: np.ndarray) -> np.ndarray:

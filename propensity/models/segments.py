@@ -1,7 +1,7 @@
 """A separate logistic model for every segment, however many or large the segments are.
 
 A segment's rows are never brought together. In each pass, every task sums up the loss of the
-rows it holds, and only those sums meet, per segment, for a Newton step. The coefficients live in
+rows it holds, and only the totals meet, per segment, for a Newton step. The coefficients live in
 a table throughout, so their number is not limited by any one machine either.
 """
 
@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from functools import reduce
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -22,7 +23,7 @@ from propensity.functions.arithmetic import sigmoid
 from propensity.functions.columns import column
 from propensity.models.dataset import TrainingSet
 from propensity.models.logistic import LogisticSettings
-from propensity.models.newton import MAX_PASSES, Descent, design_matrix, loss_sums, matrix
+from propensity.models.newton import MAX_PASSES, Descent, SparseRows, Sums
 from propensity.models.shared_passes import compact_features
 from propensity.operators.encoding import Encoding, Layout
 from propensity.operators.metrics import class_counts
@@ -86,21 +87,22 @@ def _first_states(cells: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _summed_losses(cells: DataFrame, states: DataFrame, layout: Layout) -> DataFrame:
-    """One pass: the ``loss_sums`` at each segment's trial point, in a row per task and segment."""
+    """One pass: the ``loss_sums`` at each segment's trial point, in a row per ``position``."""
     slot_count = len(layout.slots)
 
-    def sum_runs(batch: pa.RecordBatch) -> Iterator[tuple[pa.Scalar, np.ndarray]]:
-        design = design_matrix(batch, slot_count)
-        log_odds, label, weight = (batch[n].to_numpy() for n in ("log_odds", "label", "weight"))
+    def sum_runs(batch: pa.RecordBatch) -> Iterator[tuple[pa.Scalar, Sums]]:
         runs = pc.run_end_encode(batch["_segment"])
-        ends = runs.run_ends.to_pylist()
-        for key, run in zip(runs.values, map(slice, [0, *ends], ends)):
-            yield key, loss_sums(design[run], log_odds[run], label[run], weight[run])
+        for key, (start, end) in zip(runs.values, pairwise([0, *runs.run_ends.to_pylist()])):
+            run = batch[start:end]
+            rows = SparseRows.of(run, slot_count)
+            given = (run[name].to_numpy()[rows.order] for name in ("log_odds", "label", "weight"))
+            yield key, rows.loss_sums(*given)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = (run for batch in batches for run in sum_runs(batch))
-        for key, parts in groupby(runs, itemgetter(0)):
-            yield pa.record_batch({"_segment": [key], "sums": [sum(part for _, part in parts)]})
+        for key, own in groupby(runs, itemgetter(0)):
+            positions, parts = reduce(Sums.plus, (sums for _, sums in own))
+            yield pa.record_batch({"_segment": [key], "positions": [positions], "parts": [parts]})
 
     trials = states.select(
         "_segment",
@@ -111,12 +113,16 @@ def _summed_losses(cells: DataFrame, states: DataFrame, layout: Layout) -> DataF
     shifted = {name: column(name) - F.get("_origin", i) for i, name in enumerate(layout.numeric)}
     log_odds = (F.col("_intercept") + layout.dot(F.col("_coefficients"))).alias("log_odds")
     key_type = states.schema["_segment"].dataType.simpleString()
+    schema = f"_segment {key_type}, positions array<long>, parts array<double>"
     return (
         cells.join(trials, "_segment")
         .withColumns(shifted)
         .select("_segment", *compact_features(layout), log_odds, "label", "weight")
         .sortWithinPartitions("_segment")
-        .mapInArrow(sum_partition, f"_segment {key_type}, sums array<double>")
+        .mapInArrow(sum_partition, schema)
+        .select("_segment", F.inline(F.arrays_zip("positions", "parts")).alias("position", "part"))
+        .groupBy("_segment", "position")
+        .agg(F.sum("part").alias("total"))
     )
 
 
@@ -124,10 +130,10 @@ def _advance(states: DataFrame, losses: DataFrame, settings: LogisticSettings) -
     """Every segment's state after a Newton step on its summed losses."""
     l1, l2 = settings.l1, settings.l2
 
-    def step(state: pa.Table, parts: pa.Table) -> pa.Table:
+    def step(state: pa.Table, totals: pa.Table) -> pa.Table:
         [row] = state.to_pylist()
         descent = Descent(*(np.array(row[name]) for name in Descent._fields))
-        sums = matrix(parts["sums"].combine_chunks()).sum(axis=0)
+        sums = Sums(totals["position"].to_numpy(), totals["total"].to_numpy())
         for name, value in descent.advance(sums, l1, l2)._asdict().items():
             row[name] = np.asarray(value).tolist()
         return pa.Table.from_pylist([row], state.schema)

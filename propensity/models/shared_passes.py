@@ -1,12 +1,13 @@
 """Fitting many logistic models over the same cells, with every pass serving all of them.
 
 The 45 fits of a grid search read the data about five times in all. Tasks add up the losses of
-their cells, and only one small vector of totals per model is collected.
+their cells, and only the totals for pairs of slots that occur together are collected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from propensity.functions.columns import column
 from propensity.models.dataset import TrainingSet
-from propensity.models.newton import MAX_PASSES, Descent, design_matrix, loss_sums
+from propensity.models.newton import MAX_PASSES, Descent, SparseRows, Sums
 from propensity.operators.encoding import Layout
 
 
@@ -54,7 +55,7 @@ def solve_together(problems: Sequence[Problem], layout: Layout) -> list[tuple[fl
 
 
 def compact_features(layout: Layout) -> list[Column]:
-    """A value per input column rather than per slot, for ``design_matrix`` to spread out."""
+    """A value per input column rather than per slot, as ``SparseRows`` takes them."""
     return [
         F.array(*layout.set_slots()).cast("array<int>").alias("set_slots"),
         F.array(*map(column, layout.numeric)).cast("array<double>").alias("numbers"),
@@ -78,8 +79,8 @@ def _descend(
 
 def _summed_losses(
     cells: DataFrame, trials: Sequence[tuple[TrainingSet, np.ndarray]]
-) -> np.ndarray:
-    """One pass: a row of ``loss_sums`` totals for each training set at its trial point."""
+) -> list[Sums]:
+    """One pass: the ``loss_sums`` totals for each training set at its trial point."""
     slot_count = len(trials[0][1]) - 1
     wanted = [
         (training.held_out, training.repeats(0.0), training.repeats(1.0), tuple(point))
@@ -88,20 +89,23 @@ def _summed_losses(
     # Fits that differ only in their penalty start at the same point.
     recipes = list(dict.fromkeys(wanted))
 
+    def sum_batch(batch: pa.RecordBatch) -> Sums:
+        rows = SparseRows.of(batch, slot_count)
+        label, weight, fold = (batch[n].to_numpy()[rows.order] for n in ("label", "weight", "fold"))
+        sums = []
+        for held_out, no_repeats, yes_repeats, point in recipes:
+            counted = weight * np.where(label, yes_repeats, no_repeats) * (fold != held_out)
+            sums.append(rows.loss_sums(rows.log_odds(np.array(point)), label, counted).values)
+        return Sums(rows.positions, np.column_stack(sums))
+
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = None
-        for batch in batches:
-            design = design_matrix(batch, slot_count)
-            label, weight, fold = (batch[name].to_numpy() for name in ("label", "weight", "fold"))
-            sums = []
-            for held_out, no_repeats, yes_repeats, point in recipes:
-                counted = weight * np.where(label, yes_repeats, no_repeats) * (fold != held_out)
-                sums.append(loss_sums(design, design @ point, label, counted))
-            totals = np.concatenate(sums) + (0 if totals is None else totals)
-        if totals is not None:
-            yield pa.record_batch({"position": np.arange(len(totals)), "part": totals})
-
-    parts = cells.mapInArrow(sum_partition, "position long, part double")
-    totals = parts.groupBy("position").agg(F.sum("part").alias("total")).toArrow()
-    by_recipe = totals.sort_by("position")["total"].to_numpy().reshape(len(recipes), -1)
-    return by_recipe[[recipes.index(recipe) for recipe in wanted]]
+        nothing = Sums(np.zeros(0, int), np.zeros((0, len(recipes))))
+        positions, values = reduce(Sums.plus, map(sum_batch, batches), nothing)
+        entries = positions[:, None] * len(recipes) + np.arange(len(recipes))
+        yield pa.record_batch({"entry": entries.ravel(), "part": values.ravel()})
+
+    parts = cells.mapInArrow(sum_partition, "entry long, part double")
+    totals = parts.groupBy("entry").agg(F.sum("part").alias("total")).toArrow().sort_by("entry")
+    positions = totals["entry"].to_numpy()[:: len(recipes)] // len(recipes)
+    values = totals["total"].to_numpy().reshape(-1, len(recipes))
+    return [Sums(positions, values[:, recipes.index(recipe)]) for recipe in wanted]

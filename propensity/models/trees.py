@@ -7,12 +7,11 @@ its earlier stages, so one fit serves every grid point that differs from it only
 from __future__ import annotations
 
 import math
-import re
 from abc import abstractmethod
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from typing import Any, ClassVar, NamedTuple, Self
 
 from pyspark.ml import Estimator
@@ -29,13 +28,18 @@ from propensity.models.binning import VECTOR, BinnedSet, Bins
 from propensity.models.dataset import TrainingSet
 from propensity.operators.encoding import Encoding
 from propensity.operators.sampling import SEED
-from propensity.runtime import concurrently, fresh_folder
+from propensity.runtime import concurrently, fresh_folder, materialize
 
 # MLlib's outputs. Spark computes only those that a plan goes on to use.
 LEAVES = "_leaves"
 CLASSES = "_classes"
 PREDICTED = "_predicted"
 MLLIB_OUTPUTS = (LEAVES, CLASSES, PREDICTED)
+# A node as MLlib saves it. Ids rise from a parent through its left and then its right branch.
+SAVED_NODE = (
+    "id int, prediction double, impurityStats array<double>, gain double, leftChild int, "
+    "rightChild int, split struct<featureIndex int, leftCategoriesOrThreshold array<double>>"
+)
 
 
 @dataclass(frozen=True)
@@ -103,14 +107,16 @@ class StagedModel(Model):
         spark = splits[0].stored.sparkSession
         shared_fits = cls._shared_fits(grid)
 
-        def fit_and_score(binned: BinnedSet, settings: Any) -> str:
-            model, folder = cls._grow(binned, settings), fresh_folder(spark, "scores")
-            scores = model.score_stages(binned.held_out, shared_fits[settings], "point")
-            scores.write.parquet(folder)
-            return folder
+        def fit_and_score(binned: BinnedSet, settings: Any) -> DataFrame:
+            model = cls._grow(binned, settings)
+            return model.score_stages(binned.held_out, shared_fits[settings], "point")
 
-        bin_counts = sorted({settings.max_bins for settings in grid})
-        binnings = [partial(BinnedSet.of, split, count) for split in splits for count in bin_counts]
+        learned = Bins.learn(splits, sorted({settings.max_bins for settings in grid}))
+        binnings = [
+            partial(BinnedSet.of, split, count, bins)
+            for split, by_count in zip(splits, learned)
+            for count, bins in by_count.items()
+        ]
         binned_sets = concurrently(spark, binnings)
         # The deepest fits start first, so that no long one is left to run alone at the end.
         fits = [
@@ -119,7 +125,7 @@ class StagedModel(Model):
             for binned in binned_sets
             if binned.max_bins == settings.max_bins
         ]
-        return spark.read.parquet(*concurrently(spark, fits))
+        return materialize(reduce(DataFrame.unionByName, concurrently(spark, fits)))
 
     @classmethod
     def restore(cls, settings: Any, encoding: Encoding, fitted: dict, folder: str) -> Self:
@@ -139,7 +145,9 @@ class StagedModel(Model):
 
     @classmethod
     def _fit(cls, training: TrainingSet, settings: Any) -> Self:
-        return cls._grow(BinnedSet.of(training, settings.max_bins), settings)
+        [learned] = Bins.learn([training], [settings.max_bins])
+        binned = BinnedSet.of(training, settings.max_bins, learned[settings.max_bins])
+        return cls._grow(binned, settings)
 
     @classmethod
     def _grow(cls, binned: BinnedSet, settings: Any) -> Self:
@@ -161,6 +169,13 @@ class StagedModel(Model):
         probability = F.when(self.encoding.can_encode(), self._final_probability())
         return applied.withColumn("probability", probability).drop(VECTOR, *MLLIB_OUTPUTS)
 
+    def _saved_nodes(self, schema: str) -> DataFrame:
+        """PySpark shows the nodes of trees only in the Parquet files of a saved model."""
+        spark = SparkSession.active()
+        folder = fresh_folder(spark, "trees")
+        self.grown.save(folder)
+        return spark.read.schema(schema).parquet(f"{folder}/data")
+
     def _save_fitted(self, folder: str) -> dict:
         self.grown.save(f"{folder}/trees")
         return {"edges": self.bins.edges}
@@ -196,14 +211,8 @@ class TreeModel(StagedModel):
 
     @cached_property
     def nodes(self) -> dict[int, Node]:
-        """The nodes by id, parents first and left before right.
-
-        PySpark shows a tree's nodes only in the Parquet files of a saved model.
-        """
-        spark = SparkSession.active()
-        folder = fresh_folder(spark, "tree")
-        self.grown.save(folder)
-        saved = {row.id: row for row in spark.read.parquet(f"{folder}/data").collect()}
+        """The nodes by id, parents first and left before right."""
+        saved = {row.id: row for row in self._saved_nodes(SAVED_NODE).collect()}
         slots = self.encoding.layout.slots
 
         def walk(row: Row, node_id: int) -> Iterator[Node]:
@@ -286,8 +295,10 @@ class BoostedModel(StagedModel):
 
     def _leaf_outputs(self) -> list[list[float]]:
         """Per tree, what each leaf from the left adds to the margin."""
-        printed_trees = re.split(r"Tree \d+ \(weight", self.grown.toDebugString)[1:]
-        return [
-            [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
-            for weight, tree in zip(self.grown.treeWeights, printed_trees, strict=True)
-        ]
+        nodes = self._saved_nodes(f"treeID int, nodeData struct<{SAVED_NODE}>")
+        leaves = nodes.select("treeID", "nodeData.*").where("leftChild < 0")
+        weights = self.grown.treeWeights
+        outputs = [[] for _ in weights]
+        for tree, _, value in sorted(leaves.select("treeID", "id", "prediction").collect()):
+            outputs[tree].append(weights[tree] * value)
+        return outputs

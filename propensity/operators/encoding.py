@@ -11,6 +11,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from propensity.functions.columns import (
     position_in,
 )
 from propensity.operators.reshape import stack_text
+from propensity.runtime import materialize
 from propensity.sources.storage import StoragePath
 
 ENCODING_FILE = "encoding.json"
@@ -60,10 +62,29 @@ class Layout:
         return indicators + [Slot(name) for name in self.numeric]
 
     def features(self) -> Column:
-        """The feature vector, as an array of doubles."""
+        """The feature vector written out as an array of doubles, for other tools to read."""
         blocks = [one_hot(column(name), block) for name, block in self.blocks.items() if block]
         return F.concat(*blocks, F.array(*map(column, self.numeric)).cast("array<double>"))
 
+    def with_vector(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the features as an MLlib vector, which is sparse unless most slots are filled."""
+        codes = {
+            f"_code_{index}": F.pmod(position_in(column(source), block) - 1, len(block) + 1).alias(
+                "code", metadata={"ml_attr": {"type": "nominal", "num_vals": len(block) + 1}}
+            )
+            for index, (source, block) in enumerate(self.blocks.items())
+            if block
+        }
+        numbers = {f"_value_{index}": column(source) for index, source in enumerate(self.numeric)}
+        blocks = [f"{code}_block" for code in codes]
+        staged = rows.select("*", *codes.values()).toDF(*rows.columns, *codes).withColumns(numbers)
+        if codes:
+            # The sizes are in the metadata, so this fit reads no rows.
+            encoder = OneHotEncoder(inputCols=list(codes), outputCols=blocks).fit(staged)
+            staged = encoder.transform(staged)
+        assembler = VectorAssembler(inputCols=[*blocks, *numbers], outputCol=name)
+        return assembler.transform(staged).withMetadata(name, {}).drop(*codes, *blocks, *numbers)
+
     def set_slots(self) -> list[Column]:
         """For each block, the slot that holds its 1.0, or -1 if it is all zeros."""
         found, start = [], 0
@@ -124,32 +145,10 @@ class Encoding:
         """True where all categories are known and all numbers present. Never null."""
         return self.knows() & all_of(map(is_number, self.numeric))
 
-    def index(self, rows: DataFrame) -> DataFrame:
-        """Add each category's number from 0 as ``<column>_index``; null if it is unknown."""
-        return rows.withColumns(
-            {
-                f"{name}_index": F.nullif(position_in(column(name), known), F.lit(0)) - 1
-                for name, known in self.categories.items()
-            }
-        )
-
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``features`` to the rows that can be encoded, and leave out the others."""
         return rows.where(self.can_encode()).withColumn("features", self.layout.features())
 
-    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
-        """The categories in ``rows`` that cannot be encoded, with their rows and different keys."""
-        strangers = stack_text(rows.where(~self.knows()), list(self.categories), [key])
-        unknown = all_of(
-            (F.col("column_name") != name) | (position_in(F.col("category"), known) == 0)
-            for name, known in self.categories.items()
-        )
-        return (
-            strangers.where(unknown)
-            .groupBy("column_name", "category")
-            .agg(F.count("*").alias("row_count"), F.count_distinct(key).alias("key_count"))
-        )
-
 
 def category_index(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Number each column's categories from 0 by falling row count, ties by code point."""
@@ -158,3 +157,32 @@ def category_index(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     # The window sees one row per category, not the table.
     by_frequency = Window.partitionBy("column_name").orderBy(F.desc("row_count"), "category")
     return counts.withColumn("category_index", F.row_number().over(by_frequency) - 1)
+
+
+def with_indexes(rows: DataFrame, index: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add each category's number in a ``category_index`` as ``<column>_index``, or null.
+
+    The index is stored and joined, so it may be of any size.
+    """
+    stored = materialize(index)
+    for name in columns:
+        numbers = stored.where(F.col("column_name") == name).select(
+            F.col("category").alias("_category"), F.col("category_index").alias(f"{name}_index")
+        )
+        same = column(name).cast("string") == F.col("_category")
+        rows = rows.join(numbers, same, "left").drop("_category")
+    return rows
+
+
+def unseen_categories(
+    rows: DataFrame, training: DataFrame, columns: Sequence[str], key: str
+) -> DataFrame:
+    """The categories of ``rows`` that are null or not in ``training``, with their rows and keys."""
+    pair = ["column_name", "category"]
+    known = materialize(stack_text(training, columns).distinct())
+    return (
+        stack_text(rows, columns, [key])
+        .join(known, pair, "left_anti")
+        .groupBy(*pair)
+        .agg(F.count("*").alias("row_count"), F.count_distinct(key).alias("key_count"))
+    )

@@ -30,10 +30,12 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def string_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give both sets with each category replaced by its number, for tools that take codes."""
-    data = history_dataset(spark, data_dir, store=None)
-    indexed = data.training.encoding.index(data.repeated_rows())
+    training, test = sampling.split_then_oversample(remove_outliers(spark, data_dir), SPEC)
+    index = encoding.category_index(training, SPEC.categorical)
+    indexed = encoding.with_indexes(training.unionByName(test), index, SPEC.categorical)
     indexes = [f"{name}_index" for name in SPEC.categorical]
-    return indexed.select("data_split", SPEC.key, *indexes, *SPEC.numeric, "label")
+    label = SPEC.label().alias("label")
+    return indexed.select("data_split", SPEC.key, *indexes, *SPEC.numeric, label)
 
 
 def feature_slots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +60,10 @@ def encode_features(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the category values in open calls that the fitted encoding cannot handle."""
-    learned = history_dataset(spark, data_dir, store=None).training.encoding
-    unseen = learned.unseen(read_table(spark, data_dir, "open_calls"), SPEC.key)
+    usable = sampling.split_usable_rows(remove_outliers(spark, data_dir), SPEC)
+    training = usable.where(sampling.in_split("train"))
+    open_calls = read_table(spark, data_dir, "open_calls")
+    unseen = encoding.unseen_categories(open_calls, training, SPEC.categorical, SPEC.key)
     return unseen.withColumnRenamed("key_count", "call_count")
 
 

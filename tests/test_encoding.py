@@ -1,12 +1,14 @@
 from collections import Counter
 
+import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector
 
 from propensity.campaign import read_table
-from propensity.functions.columns import literal_array
-from propensity.operators.encoding import Encoding
+from propensity.functions.columns import literal_array, position_in
+from propensity.operators.encoding import Encoding, category_index, with_indexes
 from propensity.plans import features
 from propensity.sources.output import OutputFolder
 from propensity.sources.tables import typed_table
@@ -23,7 +25,10 @@ def test_vectors_equal_those_of_the_mllib_stages(spark):
         OneHotEncoder(inputCols=["a_code", "b_code"], outputCols=["a_block", "b_block"]),
         VectorAssembler(inputCols=["a_block", "b_block", "n"], outputCol="vector"),
     ]
-    both = encoding.index(encoding.encode(Pipeline(stages=stages).fit(table).transform(table)))
+    indexed = with_indexes(table, category_index(table, ["a", "b"]), ["a", "b"])
+    both = encoding.encode(Pipeline(stages=stages).fit(table).transform(indexed))
+    for row in encoding.layout.with_vector(both, "own").collect():
+        assert row.own == row.vector
     assert encoding.categories == {"a": ["a", "b", "c"], "b": ["y", "x"]}
     for row in both.withColumn("vector", vector_to_array("vector")).collect():
         assert (row.features, row.a_index, row.b_index) == (row.vector, row.a_code, row.b_code)
@@ -53,3 +58,19 @@ def test_the_job_keeps_its_encoding_and_reports_what_it_sets_aside(spark, odd_di
     saved = Encoding.load(spark, output.location("encoding"))
     other = saved.encode(read_table(spark, odd_dir, "open_calls"))
     assert len(other.first().features) == len(encoded.first().features)
+
+
+def test_a_thousand_categories_are_found_and_give_sparse_vectors(spark):
+    categories = [f"é{number}" for number in range(1000)]
+    table = typed_table(spark, [(value, 5) for value in [*categories, "new"]], "c string, n int")
+    vectors = Encoding({"c": categories}, ["n"]).layout.with_vector(table, "vector")
+    positions, found = zip(*vectors.select(position_in(vectors.c, categories), "vector").collect())
+    assert positions == (*range(1, 1001), 0)
+    assert all(isinstance(vector, SparseVector) for vector in found)
+    assert [list(v.indices) for v in found] == [[slot, 999] for slot in range(999)] + [[999]] * 2
+
+
+@pytest.mark.parametrize("job", [features.string_index, features.unseen_categories])
+def test_jobs_that_fit_no_model_take_any_number_of_categories(spark, odd_dir, monkeypatch, job):
+    monkeypatch.setattr("propensity.models.dataset.MAX_TALLY_ROWS", 1)
+    assert not job(spark, odd_dir).isEmpty()

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from propensity.models import LogisticModel, LogisticSettings
-from propensity.models.newton import MAX_PASSES, Descent, loss_sums
+from propensity.models.newton import MAX_PASSES, Descent, SparseRows
 
 
 def hostile_rows(seed):
@@ -24,8 +24,12 @@ def hostile_rows(seed):
 
 def descend(design, label, weight, settings):
     descent = Descent.start(np.ones(design.shape[1] - 1), np.average(label, weights=weight))
+    # Two blocks of categories, of which the second may be all zeros, and a constant one.
+    first = design[:, 1:7].argmax(axis=1)
+    set_slots = np.column_stack([first, np.where(first < 2, first + 6, -1), np.full_like(first, 8)])
+    rows = SparseRows(set_slots, design[:, -2:], design.shape[1] - 1)
     for _ in range(MAX_PASSES):
-        sums = loss_sums(design, design @ descent.trial, label, weight)
+        sums = rows.loss_sums(rows.log_odds(descent.trial), label[rows.order], weight[rows.order])
         descent = descent.advance(sums, settings.l1, settings.l2)
         if descent.done:
             return descent.trial

@@ -16,6 +16,7 @@ from propensity.models import (
     explain,
     load_model,
 )
+from propensity.models.binning import BinnedSet, Bins
 from propensity.plans import explanations, fitting
 from tests import brute_force
 from tests.support import frame, rows_of
@@ -84,6 +85,12 @@ def test_boosting_beats_duration_and_its_curve_ends_at_the_model(spark, sample_d
     log_loss = -np.log(np.where(test.label, test.probability, 1 - test.probability)).mean()
     assert scored.probability.between(0, 1, inclusive="neither").all()
     assert test_auc > duration_auc
+    train = scored[scored.data_split == "train"]
+    fitted, constant = (
+        -np.log(np.where(train.label, probability, 1 - probability)).mean()
+        for probability in (train.probability, train.label.mean())
+    )
+    assert fitted < constant
 
     curve = frame(fitting.boosted_learning_curve(spark, sample_dir))
     curve = curve.set_index(["data_split", "tree_count"]).sort_index()
@@ -187,3 +194,55 @@ def test_oversampling_before_the_split_flatters_a_deep_tree(spark, sample_dir):
     auc = report.set_index(["data_split", "variant"]).auc
     assert auc["train", "oversample_first"] == pytest.approx(auc["train", "split_first"], abs=0.02)
     assert auc["test", "oversample_first"] > auc["test", "split_first"] + 0.05
+
+
+def test_boosted_importances_are_the_gains_of_all_splits(spark, odd_data, odd_dir, tmp_path):
+    model = BoostedModel.fit(odd_data.training, BoostedSettings(max_depth=3, tree_count=4))
+    model.save(spark, str(tmp_path))
+    saved = spark.read.parquet(str(tmp_path / "trees" / "data")).collect()
+    nodes = {(tree, node.id): node for tree, node in saved}
+    train, _ = brute_force.prepared_sets(odd_dir)
+    features, sign = brute_force.Encoder(train).features(train), 2 * train.label.to_numpy() - 1
+    slots, gains, margins = model.encoding.layout.slots, np.zeros(features.shape[1]), 0 * sign
+
+    def walk(tree, node, here, target):
+        if node.leftChild < 0:
+            margins[here] += (0.1 if tree else 1.0) * target[here].mean()
+            return
+        slot, [point] = node.split.featureIndex, node.split.leftCategoriesOrThreshold
+        left = features[:, slot] <= model.bins.threshold(slots[slot], point)
+        gains[slot] += here.sum() * target[here].var()
+        for child, side in ((node.leftChild, here & left), (node.rightChild, here & ~left)):
+            gains[slot] -= side.sum() * target[side].var()
+            walk(tree, nodes[tree, child], side, target)
+
+    for tree in range(4):
+        target = 4 * sign / (1 + np.exp(2 * sign * margins)) if tree else sign
+        walk(tree, nodes[tree, 0], np.ones(len(sign), bool), target)
+    assert model.importances() == pytest.approx(gains / gains.sum())
+
+
+def test_the_best_boosting_point_beats_duration_alone(spark, sample_dir):
+    train, _ = brute_force.prepared_sets(sample_dir)
+    search = frame(fitting.boosted_tune(spark, sample_dir))
+    assert len(search) == 12 and search.mean_auc.between(0.65, 1).all()
+    assert search.mean_auc.max() >= brute_force.auc(train.label, train.duration)
+
+
+def test_one_pass_gives_every_split_its_own_bins(odd_data, odd_dir):
+    train, _ = brute_force.prepared_sets(odd_dir)
+    splits = [odd_data.training, *odd_data.training.without_each_fold()]
+    for split, learned in zip(splits, Bins.learn(splits, [4, 6])):
+        values = sorted(train.balance[train.fold != split.held_out])
+        for count, bins in learned.items():
+            edges = {values[-(-k * len(values) // count) - 1] for k in range(1, count)}
+            assert bins.edges["balance"] == sorted(edges)
+
+
+def test_a_tree_grown_over_several_tasks_is_the_same_tree(odd_data, configure, monkeypatch):
+    alone = TreeModel.fit(odd_data.training, TreeSettings(max_depth=3))
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr("propensity.models.binning.MIN_CELLS_PER_TASK", 50)
+    vectors = BinnedSet.of(odd_data.training, 32, alone.bins).vectors
+    assert vectors.select(F.spark_partition_id()).distinct().count() > 3
+    assert TreeModel.fit(odd_data.training, TreeSettings(max_depth=3)).nodes == alone.nodes
