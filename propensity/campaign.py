@@ -85,7 +85,14 @@ def clean_calls(valid: DataFrame, fences: Fences | None = None) -> DataFrame:
 
 def history_dataset(spark: SparkSession, data_dir: str, **options: Any) -> Dataset:
     """The labelled history, cleaned and split. The options are those of ``Dataset.from_split``."""
-    return Dataset.prepare(clean_calls(valid_calls(spark, data_dir)), SPEC, **options)
+    return fenced_history(spark, data_dir, **options)[1]
+
+
+def fenced_history(spark: SparkSession, data_dir: str, **options: Any) -> tuple[Fences, Dataset]:
+    """``history_dataset`` with the fences that cleaned it, for models that will meet new calls."""
+    valid = valid_calls(spark, data_dir)
+    fences = learn_fences(valid)
+    return fences, Dataset.prepare(clean_calls(valid, fences), SPEC, **options)
 
 
 def usable_scores(score_log: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from propensity.models.dataset import TrainingSet
 from propensity.models.logistic import LogisticModel
 from propensity.models.trees import StagedModel, TreeModel
 from propensity.operators.encoding import Encoding
@@ -36,6 +38,36 @@ def coefficient_table(spark: SparkSession, model: LogisticModel) -> DataFrame:
     return typed_table(spark, rows, f"{SLOT_SCHEMA}, coefficient double, coefficient_rank int")
 
 
+def reasons(rows: DataFrame, model: LogisticModel, training: TrainingSet) -> DataFrame:
+    """A row per input for each row that the model can encode, without a shuffle.
+
+    ``contribution`` is how far the input's effect on the log odds lies above its mean over the
+    training set. With ``base_log_odds`` a row's contributions add up to its log odds.
+    ``reason_rank`` orders them by falling size, ties by ``column_name``.
+    """
+    effects = {name: model.effect_of(name) for name in training.spec.inputs}
+    weight = F.col("weight")
+    means = [F.sum(effect * weight) / F.sum(weight) for effect in effects.values()]
+    usual = dict(zip(effects, training.cells().agg(*means).first()))
+    entries = [
+        F.struct(
+            (-F.abs(effect - usual[name])).alias("order"),
+            F.lit(name).alias("column_name"),
+            (effect - usual[name]).alias("contribution"),
+        )
+        for name, effect in effects.items()
+    ]
+    ranked = rows.select("*", F.posexplode(F.sort_array(F.array(entries))).alias("_at", "_reason"))
+    return ranked.withColumns(
+        {
+            "column_name": F.col("_reason.column_name"),
+            "contribution": F.col("_reason.contribution"),
+            "reason_rank": F.col("_at") + 1,
+            "base_log_odds": F.lit(model.intercept + sum(usual.values())),
+        }
+    ).drop("_at", "_reason")
+
+
 def slot_importances(spark: SparkSession, model: StagedModel) -> DataFrame:
     """Each slot's share of the gain of all splits."""
     slots = model.encoding.layout.slots

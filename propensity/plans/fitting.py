@@ -3,8 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from propensity.campaign import SPEC, history_dataset, learn_fences, valid_calls
+from pyspark.sql import functions as F
+
+from propensity.campaign import (
+    SPEC,
+    history_dataset,
+    is_valid,
+    learn_fences,
+    read_table,
+    valid_calls,
+)
 from propensity.models import (
     BoostedModel,
     Dataset,
@@ -12,6 +20,7 @@ from propensity.models import (
     LogisticSettings,
     Model,
     TreeModel,
+    backtest,
     comparison,
     cross_validate,
 )
@@ -30,6 +39,7 @@ __all__ = [
     "column_ablation",
     "logistic_fit",
     "logistic_tune",
+    "monthly_backtest",
     "out_of_fold_scores",
     "oversampling_effect",
     "split_order_effect",
@@ -99,6 +109,13 @@ def column_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.ablation(history_dataset(spark, data_dir), LogisticSettings())
 
 
+def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the logistic job for every month, learning only from calls made and loaded before."""
+    calls = read_table(spark, data_dir, "bank_calls").dropna(subset="called_at")
+    known_at = F.greatest("called_at", "loaded_at")
+    return backtest.by_month(calls, SPEC, is_valid(), F.col("called_at"), known_at)
+
+
 def oversampling_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the logistic model with and without oversampling, and judge both on the same rows."""
     data = history_dataset(spark, data_dir)
@@ -124,8 +141,7 @@ def split_order_effect(spark: SparkSession, data_dir: str) -> DataFrame:
         return judge("split_first", Dataset.prepare(clean, SPEC))
 
     def oversample_first() -> DataFrame:
-        repeated = sampling.oversample(clean.where(SPEC.has_inputs()), SPEC)
-        drawn = repeated.withColumn("data_split", sampling.random_split())
+        drawn = sampling.oversample_then_split(clean.where(SPEC.has_inputs()), SPEC)
         return judge("oversample_first", Dataset.from_split(drawn, SPEC, oversample=False))
 
     honest, leaky = concurrently(spark, [split_first, oversample_first])

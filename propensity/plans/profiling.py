@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from propensity import campaign
 from propensity.campaign import SPEC, read_table, valid_calls
-from propensity.operators import metrics, profile, ranking
+from propensity.operators import associations, metrics, profile, ranking
 from propensity.operators.reshape import union_tagged
+from propensity.plans.cleaning import remove_outliers
 from propensity.sources.tables import as_view, run_sql
 
 __all__ = [
     "adhoc_sql",
     "approx_distinct_counts",
     "category_distribution",
+    "column_associations",
     "distinct_rows",
     "duplicate_count",
     "extreme_calls",
@@ -112,6 +115,12 @@ def numeric_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.histogram(valid_calls(spark, data_dir), BIN_WIDTHS, SPEC.outcome)
 
 
+def column_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how strongly each input of the clean calls goes with the outcome and the others."""
+    labelled = remove_outliers(spark, data_dir).where(SPEC.has_label())
+    return associations.all_pairs(labelled, [*SPEC.categorical, SPEC.outcome], SPEC.numeric)
+
+
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each column's different values, to see which can be encoded as categories."""
     return profile.distinct_estimates(read_table(spark, data_dir, "bank_calls"))
@@ -125,6 +134,5 @@ def extreme_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_by_stage(calls: DataFrame) -> DataFrame:
     """A summary of every column, over all calls (``loaded``) and over the ``valid`` ones."""
-    stages = {"loaded": calls, "valid": calls.where(campaign.is_valid())}
-    summaries = {stage: profile.summarize(rows, rows.columns) for stage, rows in stages.items()}
-    return union_tagged("stage", summaries).drop("null_count")
+    stages = {"loaded": F.lit(True), "valid": campaign.is_valid()}
+    return profile.summarize_subsets(calls, "stage", stages).drop("null_count")

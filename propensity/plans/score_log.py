@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.campaign import SPEC, read_table, usable_scores
-from propensity.operators import curves, metrics, sketched_curves
+from propensity.operators import curves, isotonic, metrics, sketched_curves
 from propensity.operators.joins import look_up
 from propensity.operators.quantiles import exact_quantiles
 from propensity.operators.ranking import latest_per_key
 from propensity.operators.sampling import SPLITS, in_split
 from propensity.runtime import materialize
+from propensity.sources.output import OutputFolder
 
 __all__ = [
     "accuracy",
@@ -27,6 +28,7 @@ __all__ = [
     "confusion_by_contact",
     "gains_by_decile",
     "paired_model_comparison",
+    "recalibrate_scores",
     "roc_auc",
     "roc_curve",
     "score_calibration",
@@ -134,5 +136,21 @@ def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.withColumnRenamed("shared_cases", "shared_calls")
 
 
+def recalibrate_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Learn each model's map from score to acceptance rate, and correct its test scores by it.
+
+    Oversampling inflates scores; the maps, learned from training entries alone, undo that. Writes
+    the ``maps``, which ``isotonic.calibrate`` applies to later scores, and ``calibrated_scores``.
+    """
+    output, scores = OutputFolder(spark, output_dir), _scores(spark, data_dir)
+    maps = output.publish("maps", isotonic.learn_maps(scores.where(in_split("train")), [MODEL]))
+    entries = ["score_id", MODEL, SPEC.key, "label", "probability"]
+    test = scores.where(in_split("test")).select(*entries).distinct()
+    calibrated = isotonic.calibrate(test, maps, [MODEL]).withColumnRenamed("probability", "score")
+    return output.publish("calibrated_scores", calibrated)
+
+
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_scores(read_table(spark, data_dir, "score_log"))

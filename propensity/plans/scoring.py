@@ -1,7 +1,9 @@
-"""Putting the logistic model to work on calls whose outcome is still open."""
+"""Putting a model to work on calls whose outcome is still open."""
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +11,20 @@ from pyspark.sql import functions as F
 
 from propensity import campaign
 from propensity.campaign import SPEC, read_table
-from propensity.models import Dataset, LogisticModel, Scorer
+from propensity.models import LogisticModel, Scorer, cross_validate, explain
+from propensity.models.comparison import judge_on_test
+from propensity.models.scorer import FAMILIES
 from propensity.operators.ranking import top_per_group
+from propensity.operators.sampling import FOLD_COUNT
+from propensity.runtime import concurrently
 from propensity.sources.output import OutputFolder
+from propensity.sources.tables import typed_table
 
-__all__ = ["follow_up_list", "score_open_calls"]
+__all__ = ["best_model_rollout", "follow_up_list", "score_open_calls", "score_reasons"]
 
 SCORE_COLUMNS = (SPEC.key, "status", "probability", "prediction")
 FOLLOW_UPS_PER_BRANCH = 20
+RANKING_SCHEMA = "point_rank int, family string, point_no int, mean_auc double, settings string"
 
 
 def score_open_calls(
@@ -30,8 +38,55 @@ def score_open_calls(
     """
     output = OutputFolder(spark, output_dir)
     scorer = saved_scorer(data_dir, output, retrain)
-    assessed = scorer.assess(read_table(spark, data_dir, "open_calls"), campaign.is_valid())
-    return output.publish("scores", assessed.select(*SCORE_COLUMNS).distinct())
+    return output.publish("scores", _scores(spark, data_dir, scorer))
+
+
+def best_model_rollout(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Choose the best settings of all three families, release that model, and score the open calls.
+
+    All settings are compared on the same five folds; ties go to the simpler family, then to the
+    earlier point. Writes their ``ranking``, the winner as ``scorer``, its ``test_quality``, and the
+    ``scores`` that the saved copy gives.
+    """
+    output = OutputFolder(spark, output_dir)
+    fences, data = campaign.fenced_history(spark, data_dir, folds=FOLD_COUNT)
+    data.training.require_both_classes()
+    searches = [partial(cross_validate, family, data.training) for family in FAMILIES.values()]
+    points = [
+        (name, point_no, mean_auc, json.dumps(asdict(settings)))
+        for name, search in zip(FAMILIES, concurrently(spark, searches))
+        for point_no, (settings, mean_auc) in enumerate(zip(search.grid, search.mean_aucs), start=1)
+    ]
+    points.sort(key=lambda point: point[2] or 0.0, reverse=True)
+    ranking = [(rank, *point) for rank, point in enumerate(points, start=1)]
+    output.publish("ranking", typed_table(spark, ranking, RANKING_SCHEMA))
+
+    name, point_no, mean_auc, _ = points[0]
+    model = FAMILIES[name].fit(data.training, FAMILIES[name].default_grid[point_no - 1])
+    released = output.save("scorer", partial(Scorer(fences, model).save, spark))
+    output.publish("test_quality", judge_on_test({name: (model, data.training)}, data.test_cells))
+    scores = _scores(spark, data_dir, Scorer.load(spark, released)).select(
+        SPEC.key,
+        F.lit(name).alias("family"),
+        F.lit(point_no).alias("point_no"),
+        F.lit(mean_auc).cast("double").alias("mean_auc"),
+        *SCORE_COLUMNS[1:],
+    )
+    return output.publish("scores", scores)
+
+
+def score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how far each input raises or lowers the log odds of every scored open call."""
+    fences, data = campaign.fenced_history(spark, data_dir)
+    model = LogisticModel.fit(data.training)
+    calls = read_table(spark, data_dir, "open_calls").select(SPEC.key, *SPEC.inputs).distinct()
+    assessed = Scorer(fences, model).assess(calls, campaign.is_valid())
+    reasons = explain.reasons(assessed.where(F.col("status") == "scored"), model, data.training)
+    return reasons.select(
+        SPEC.key, "column_name", "contribution", "reason_rank", "base_log_odds", "probability"
+    )
 
 
 def follow_up_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +101,7 @@ def follow_up_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_scorer(spark: SparkSession, data_dir: str) -> Scorer:
     """Learn fences, encoding and the untuned logistic model from the call history."""
-    valid = campaign.valid_calls(spark, data_dir)
-    fences = campaign.learn_fences(valid)
-    data = Dataset.prepare(campaign.clean_calls(valid, fences), SPEC)
+    fences, data = campaign.fenced_history(spark, data_dir)
     return Scorer(fences, LogisticModel.fit(data.training))
 
 
@@ -66,3 +119,8 @@ def scored_open_calls(spark: SparkSession, data_dir: str, *columns: str) -> Data
     assessed = train_scorer(spark, data_dir).assess(calls, campaign.is_valid())
     scored = assessed.where(F.col("status") == "scored")
     return scored.select(SPEC.key, "probability", *columns).dropDuplicates([SPEC.key])
+
+
+def _scores(spark: SparkSession, data_dir: str, scorer: Scorer) -> DataFrame:
+    assessed = scorer.assess(read_table(spark, data_dir, "open_calls"), campaign.is_valid())
+    return assessed.select(*SCORE_COLUMNS).distinct()

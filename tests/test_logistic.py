@@ -8,11 +8,21 @@ from pyspark.sql import functions as F
 
 from propensity import FeatureSpec
 from propensity.campaign import SPEC
-from propensity.models import Dataset, LogisticModel, LogisticSettings, logistic
+from propensity.models import (
+    BoostedModel,
+    BoostedSettings,
+    Dataset,
+    LogisticModel,
+    LogisticSettings,
+    TreeModel,
+    TreeSettings,
+    logistic,
+)
 from propensity.models.segments import SegmentModels
 from propensity.plans import explanations, fitting, outcomes, scoring
 from propensity.plans.cleaning_sql import IQR_FENCES
 from propensity.plans.outcomes_sql import MERGE_OUTCOMES
+from propensity.sources.output import OutputFolder
 from propensity.streaming.outcomes_sql import LATEST_OUTCOME
 from tests import brute_force, odd_tables
 from tests.brute_force import Encoder, Logistic
@@ -68,11 +78,10 @@ def test_shared_passes_reach_the_optimum_of_every_grid_point(odd_data, sets):
         assert np.array_equal(np.array(model.coefficients) == 0, exact.coefficients == 0)
 
 
-def test_wide_encodings_are_left_to_mllib_with_the_same_result(odd_data, monkeypatch):
-    fits = [(odd_data.training.without_fold(1), LogisticSettings(0.1, 0.5))]
-    [shared] = logistic.fit_together(fits)
-    monkeypatch.setattr(logistic, "MAX_SHARED_SLOTS", 2)
-    [separate] = logistic.fit_together(fits)
+def test_shared_passes_and_mllib_agree(odd_data):
+    training, settings = odd_data.training.without_fold(1), LogisticSettings(0.1)
+    [shared] = logistic.fit_together([(training, settings)])
+    separate = LogisticModel.fit(training, settings)
     assert separate.coefficients == pytest.approx(shared.coefficients, abs=1e-4)
 
 
@@ -209,3 +218,61 @@ def test_one_class_refuses_a_fit_and_leaves_fold_figures_null(spark, tmp_path):
     for job in (fitting.out_of_fold_scores, fitting.branch_models):
         scores = frame(job(spark, str(tmp_path)))
         assert len(scores) > 0 and scores.probability.isna().all()
+
+
+def test_reasons_are_the_centred_terms_of_the_log_odds(spark, odd_dir, sets, open_calls):
+    exact, scored = Logistic(sets[0]), open_calls[open_calls.status == "scored"]
+    usual = exact.encoder.features(sets[0]).mean(axis=0)
+    terms = (exact.encoder.features(scored) - usual) * exact.coefficients
+    widths = [sets[0][name].nunique() - 1 for name in SPEC.categorical] + [1] * len(SPEC.numeric)
+
+    reasons = frame(scoring.score_reasons(spark, odd_dir)).sort_values(["call_id", "reason_rank"])
+    for name, own in zip(SPEC.inputs, np.split(terms, np.cumsum(widths), axis=1)):
+        found = reasons.contribution[reasons.column_name == name]
+        assert list(found) == pytest.approx(own.sum(axis=1), abs=1e-4)
+    for _, call in reasons.groupby("call_id"):
+        assert list(call.reason_rank) == [1, 2, 3, 4, 5, 6, 7]
+        assert call.contribution.abs().is_monotonic_decreasing
+        log_odds = call.base_log_odds + call.contribution.sum()
+        assert list(call.probability) == pytest.approx(list(1 / (1 + np.exp(-log_odds))), abs=1e-9)
+
+
+def test_the_backtest_learns_each_month_from_its_past_alone(spark, odd_dir, empty_dir):
+    calls = frame(run_duckdb(odd_dir, "SELECT * FROM bank_calls WHERE called_at IS NOT NULL"))
+    calls["month"], calls["label"] = calls.called_at.dt.to_period("M"), (calls.y == "yes") * 1.0
+    valid, expected = calls[calls.balance >= 0], []
+    for month in sorted(set(calls.month)):
+        is_past = (valid.called_at < month.start_time) & (valid.loaded_at < month.start_time)
+        if not is_past.any():
+            expected.append((month.start_time.date(), 0, 0, None, None))
+            continue
+        usable = valid.y.isin(["yes", "no"]) & valid[list(SPEC.inputs)].notna().all(axis=1)
+        for name in SPEC.numeric:
+            usable &= valid[name].between(*brute_force.fences(valid[name][is_past].dropna()))
+        train, test = valid[usable & is_past], valid[usable & (valid.month == month)]
+        classes = train.y.value_counts()
+        train = train.loc[train.index.repeat(classes.max() // train.y.map(classes))]
+        expected.append((month.start_time.date(), len(train), *Logistic(train).judge(test)))
+
+    report = rows_of(fitting.monthly_backtest(spark, odd_dir))
+    assert len(report) > 2 and report == [pytest.approx(row, abs=1e-4) for row in expected]
+    assert fitting.monthly_backtest(spark, empty_dir).isEmpty()
+
+
+@pytest.mark.parametrize("depth, winner", [(0, "logistic"), (1, "tree")])
+def test_the_rollout_scores_with_the_best_point_of_any_family(
+    spark, odd_dir, open_calls, monkeypatch, tmp_path, depth, winner
+):
+    # The logistic model is constant. So all three tie at depth 0, and the two stumps at depth 1.
+    monkeypatch.setattr(LogisticModel, "default_grid", [LogisticSettings(2.0, 1.0)])
+    monkeypatch.setattr(TreeModel, "default_grid", [TreeSettings(depth)])
+    monkeypatch.setattr(BoostedModel, "default_grid", [BoostedSettings(depth, tree_count=1)])
+    scores = scoring.best_model_rollout(spark, odd_dir, str(tmp_path))
+
+    output = OutputFolder(spark, str(tmp_path))
+    ranking = output.read("ranking").orderBy("point_rank").collect()
+    assert [row.mean_auc for row in ranking] == sorted((r.mean_auc for r in ranking), reverse=True)
+    assert set(rows_of(scores.select("family", "point_no", "mean_auc"))) == {ranking[0][1:4]}
+    assert ranking[0].family == output.read("test_quality").first().variant == winner
+    assert_same_scores(scores, open_calls, ["call_id", "status"])
+    assert scores.where("(status = 'scored') = (probability IS NULL)").isEmpty()

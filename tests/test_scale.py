@@ -47,7 +47,13 @@ def test_fences_and_column_pruning_reach_the_scan(spark, sample_dir, final_plan)
 
 
 @pytest.mark.parametrize(
-    "job", [cleaning.iqr_fences, profiling.category_distribution, score_log.roc_curve]
+    "job",
+    [
+        cleaning.iqr_fences,
+        profiling.category_distribution,
+        profiling.summary_stats,
+        score_log.roc_curve,
+    ],
 )
 def test_totals_and_details_share_one_scan(spark, sample_dir, final_plan, job):
     assert final_plan(job(spark, sample_dir)).count("FileScan") == 1
