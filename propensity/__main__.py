@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -44,10 +44,10 @@ JOB_MODULES = (
 JOBS = {name: getattr(module, name) for module in JOB_MODULES for name in module.__all__}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="propensity", description="Run one of the jobs below.")
+def build_parser(jobs: Mapping[str, Callable], program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run one of the jobs below.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         manual = inspect.getdoc(job)
         command = commands.add_parser(name, help=manual.splitlines()[0], description=manual)
         parameters = inspect.signature(job).parameters
@@ -63,10 +63,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
-    job = JOBS[arguments.job]
-    spark = SparkSession.builder.appName(f"propensity {arguments.job}").getOrCreate()
+def main(
+    argv: Sequence[str] | None = None,
+    jobs: Mapping[str, Callable] = JOBS,
+    program: str = "propensity",
+) -> None:
+    arguments = build_parser(jobs, program).parse_args(argv)
+    job = jobs[arguments.job]
+    spark = SparkSession.builder.appName(f"{program} {arguments.job}").getOrCreate()
 
     parameters = inspect.signature(job).parameters
     given = {name: value for name, value in vars(arguments).items() if value is not None}
