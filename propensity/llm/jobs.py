@@ -27,6 +27,19 @@ from propensity.llm.tokenizing import tokenizer_path
 from propensity.runtime import fresh_folder
 from propensity.sources.tables import typed_table
 
+__all__ = [
+    "archive_pages",
+    "benchmark_overlap",
+    "export_token_ids",
+    "near_duplicates",
+    "packing_plan",
+    "quality_verdicts",
+    "repeated_passages",
+    "shard_placement",
+    "unigram_token_counts",
+    "url_verdicts",
+]
+
 URL_RULES = (
     ("net", "/", "block"),
     ("example.net", "/en/", "allow"),
