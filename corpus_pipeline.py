@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, what the stage before it kept, and the folder of tables. All but the
-last return the columns that they were given. Null and empty texts go in the first stage, and
-repeated rows in the second; no documents give no sequences.
+last return the columns that they were given, whatever their names and nulls. Every stage reads
+texts whole, treats a row with a null id like any other, and turns no rows into no rows.
 """
 
 from __future__ import annotations
@@ -16,28 +16,44 @@ from propensity.sources.output import OutputFolder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the base rules reject, or the trees that were fitted to the labels."""
+    """Drop what the base rules reject, or the trees that were fitted to the labels.
+
+    Null and empty texts go, for having too few words. Repeated rows stay or go together.
+    """
     model = quality.fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
     return quality.drop_poor(docs, model)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
+    """Of each group of near copies, keep the document with the smallest id.
+
+    A repeated row stays once. Null and empty texts form one group.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that still repeats, and count the characters anew."""
+    """Cut out every passage of 400 bytes that still repeats, and count the characters anew.
+
+    A document of which nothing is left goes, as repeated rows of that length do. Shorter texts,
+    null and empty ones included, stay as they are.
+    """
     return repeats.remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and return the pieces of sequences of 2,048 tokens."""
+    """Tokenize, and return the pieces of sequences of 2,048 tokens.
+
+    A null or empty text is one end token, and repeated rows are all packed.
+    """
     return jobs.pack_documents(docs)
 
 
