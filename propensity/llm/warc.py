@@ -1,8 +1,8 @@
 """Writing and reading WARC 1.1 archives through a table of chunks.
 
 A record travels as rows of ``record_id`` and ``chunk_no``, each with at most ``chunk_bytes`` of its
-payload. Writer and reader compress, inflate and digest chunk by chunk, so neither ever holds a
-whole record, however large it is.
+payload. The writer compresses chunk by chunk, and the reader inflates and digests chunk by chunk,
+so neither assembles a whole record, however large it is.
 """
 
 from __future__ import annotations
