@@ -93,14 +93,14 @@ def csv_inferred_schema(spark: SparkSession, csv_dir: str) -> DataFrame:
 
 
 def csv_inferred_rows(
-    spark: SparkSession, csv_dir: str, output_dir: str | None = None
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None, naming: Naming = own_name
 ) -> DataFrame:
     """Read CSV files without a declared schema, under their own names and inferred types.
 
     The folder holds the CSV files, or their lines as the table ``export_lines``. Writes the
     ``rows``, the malformed lines as ``rejects``, and each file's ``line_counts``.
     """
-    inferred = csv_lines.infer_table(_lines_in(spark, csv_dir))
+    inferred = csv_lines.infer_table(_lines_in(spark, csv_dir, naming))
     if inferred is None:
         raise ValueError(f"No CSV header was found in {csv_dir}")
     return _publish_inferred(inferred, OutputFolder(spark, output_dir))["rows"]
@@ -175,10 +175,10 @@ def cleaning_results(valid: DataFrame, fence_rows: DataFrame) -> Mapping[str, Da
     }
 
 
-def _lines_in(spark: SparkSession, folder: str) -> DataFrame:
+def _lines_in(spark: SparkSession, folder: str, naming: Naming = own_name) -> DataFrame:
     if StoragePath(spark, f"{folder}/export_lines.parquet").exists():
         return campaign.read_table(spark, folder, "export_lines")
-    return read_lines(spark, folder)
+    return read_lines(spark, folder, naming)
 
 
 def _publish_inferred(inferred: csv_lines.Inferred, output: OutputFolder) -> dict[str, DataFrame]:
