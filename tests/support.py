@@ -12,8 +12,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from propensity.campaign import TABLE_SCHEMAS
-
 SESSION_SETTINGS = {
     "spark.sql.shuffle.partitions": 8,
     "spark.driver.memory": "6g",
@@ -42,13 +40,12 @@ def sample_folder(scale: str) -> str:
 
 
 def run_duckdb(data_dir: str | Path, statement: str) -> pa.Table:
-    """Run a statement over whichever of the campaign's tables the folder holds."""
+    """Run a statement over whichever tables the folder holds."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(connection.sql(statement))
 
 
