@@ -5,10 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from collections.abc import Iterable
-from pathlib import Path
 
-import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,10 +71,3 @@ def bag(table: DataFrame) -> Counter:
 
 def in_id_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, (row[1] or "").encode()))
-
-
-def run_duckdb(data_dir: str, statement: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for name in ("documents", "pages", "benchmark"):
-            connection.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
-        return pa.table(connection.sql(statement))

@@ -14,10 +14,9 @@ from tests.llm.corpus import (
     bag,
     documents,
     prose,
-    run_duckdb,
     with_clashes,
 )
-from tests.support import assert_same_table
+from tests.support import assert_same_table, run_duckdb
 
 ITEM_SCHEMA = "item_id long, text string"
 ITEMS = [

@@ -7,8 +7,8 @@ import pytest
 from propensity.llm import jobs, jobs_sql
 from propensity.llm.warc import read_chunks, summarize_records, write_archives
 from propensity.sources.tables import typed_table
-from tests.llm.corpus import bag, prose, run_duckdb, with_clashes
-from tests.support import assert_same_table
+from tests.llm.corpus import bag, prose, with_clashes
+from tests.support import assert_same_table, run_duckdb
 
 PAGE_SCHEMA = "page_id long, url string, html string"
 SHARED, LONG = "é" * 500, prose(1, 20_000)
