@@ -13,7 +13,7 @@ equal texts with equal metadata lie side by side.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,35 +21,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from propensity.functions.columns import column
+from propensity.functions.columns import column, literal_array
 from propensity.llm.tables import text_of
 from propensity.operators.ordered import Ranges, running_totals, up_to_here
 from propensity.runtime import materialize
-from propensity.sources.tables import typed_table
 
 RECORD_OVERHEAD = 16
 MAX_SHARDS = 1 << 20
 COORDINATE_BITS, TEXT_BITS, ID_BITS = 16, 24, 23
 HISTOGRAM_BITS = 12
 GROUP_SLACK = 0.01
-AXES = "shard int, dimension int, low double, high double"
-CUTS = "shard int, last_key long, right_shard int"
+SPLIT = "struct<dimension: int, low: double, high: double, last_key: long>"
+SEARCH = "struct<first: long, last: long, wanted: long, bin_bits: int>"
 
 
-class Level(NamedTuple):
-    """Rows of ``AXES`` and of ``CUTS``. A node bears the number of its first shard."""
+class Split(NamedTuple):
+    """A node's widest dimension, its extent there, and the last key that goes to the left."""
 
-    axes: list[tuple[int, int, float, float]]
-    cuts: list[tuple[int, int, int]]
+    dimension: int
+    low: float
+    high: float
+    last_key: int | None = None
 
 
 @dataclass(frozen=True)
 class KdTree:
-    """A learned partition of metadata space, which can also place later documents."""
+    """A learned partition of metadata space, which can also place later documents.
+
+    The root is node 1, and the children of node ``n`` are ``2n`` and ``2n + 1``. A node without a
+    split hands its rows to the right.
+    """
 
     dimensions: tuple[str, ...]
     shards: int
-    levels: tuple[Level, ...]
+    splits: Mapping[int, Split]
 
     @classmethod
     def fit(
@@ -76,30 +81,43 @@ class KdTree:
             raise ValueError(f"There must be from 1 to {MAX_SHARDS} shards, not {shards}")
         slack = max(largest, GROUP_SLACK * total / shards)
 
-        leaves, levels, corpus = {0: shards}, [], None
-        while max(leaves.values()) > 1:
+        splits, corpus = {}, None
+        for _ in range(_depth(shards)):
             boxes = _boxes(points, len(dimensions))
-            corpus = corpus or boxes.get(0)
-            nodes = {node: box for node, box in boxes.items() if leaves[node] > 1}
-            axes = [(node, *box.widest(corpus)) for node, box in nodes.items()]
-            keyed = materialize(_with_keys(points, axes))
-            shares = {n: box.size * (leaves[n] // 2) // leaves[n] for n, box in nodes.items()}
-            medians = _weighted_medians(keyed, shares, slack)
-            cuts = [(node, key, node + leaves[node] // 2) for node, key in medians.items()]
-            levels.append(Level(sorted(axes), sorted(cuts)))
-            points, leaves = _descend(keyed, cuts), _halved(leaves)
-        return cls(tuple(dimensions), shards, tuple(levels))
+            corpus = corpus or boxes.get(1)
+            level, shares = {}, {}
+            for node, box in boxes.items():
+                if (leaves := len(_shards_below(node, shards))) > 1:
+                    level[node] = box.widest(corpus)
+                    shares[node] = box.size * (leaves // 2) // leaves
+            key = _key(F.struct("coordinates", "tie"), _by_node(level, SPLIT, F.col("node")))
+            keyed = materialize(points.withColumn("key", key))
+            for node, median in _weighted_medians(keyed, shares, slack).items():
+                splits[node] = level[node]._replace(last_key=median)
+            split = _by_node(splits, SPLIT, F.col("node"))
+            points = keyed.withColumn("node", _child(F.col("node"), F.col("key"), split))
+        return cls(tuple(dimensions), shards, splits)
 
     def assign(self, documents: DataFrame) -> DataFrame:
         """Add each row's ``shard`` and its ``slot`` there, gapless from 0 in the order of ids.
 
         Null ids come first, and repeated rows take neighbouring slots. The rows are shuffled once.
         """
-        row = F.struct(*map(column, documents.columns)).alias("row")
-        points = documents.select(row, "doc_id", *_point(documents, self.dimensions))
-        for axes, cuts in self.levels:
-            points = _descend(_with_keys(points, axes), cuts)
-        counted = points.select("row", "doc_id", "shard", F.lit(1).cast("long").alias("rows"))
+
+        def descend(point: Column, _: Column) -> Column:
+            split = _by_node(self.splits, SPLIT, point["node"])
+            return point.withField("node", _child(point["node"], _key(point, split), split))
+
+        depth = _depth(self.shards)
+        root = F.struct(_point(documents, self.dimensions))
+        leaf = F.aggregate(literal_array(range(depth), "int"), root, descend)["node"] - 2**depth
+        by_leaf = [_shards_below(2**depth + index, self.shards).start for index in range(2**depth)]
+        counted = documents.select(
+            F.struct(*map(column, documents.columns)).alias("row"),
+            "doc_id",
+            F.get(literal_array(by_leaf, "int"), leaf).alias("shard"),
+            F.lit(1).cast("long").alias("rows"),
+        )
         numbered = running_totals(counted, Ranges.of(documents, "doc_id"), ["shard"], ["rows"])
         kept = [name for name in documents.columns if name.lower() not in ("shard", "slot")]
         return numbered.select(
@@ -125,17 +143,33 @@ class _Box(NamedTuple):
     lows: list[float]
     highs: list[float]
 
-    def widest(self, corpus: _Box) -> tuple[int, float, float]:
+    def widest(self, corpus: _Box) -> Split:
         shares = [
             (high - low) / (highest - lowest or 1)
             for low, high, lowest, highest in zip(self.lows, self.highs, corpus.lows, corpus.highs)
         ]
         dimension = shares.index(max(shares))
-        return dimension, self.lows[dimension], self.highs[dimension]
+        return Split(dimension, self.lows[dimension], self.highs[dimension])
+
+
+class _Search(NamedTuple):
+    """The keys among which a node's median lies, and which of their bytes it is."""
+
+    first: int
+    last: int
+    wanted: int
+    bin_bits: int
+
+    @classmethod
+    def among(cls, first: int, last: int, wanted: int) -> _Search:
+        """Bins part the rows of one text only once nothing else is left."""
+        open_bits = (first ^ last).bit_length()
+        least = ID_BITS if open_bits > ID_BITS else 0
+        return cls(first, last, wanted, max(open_bits - HISTOGRAM_BITS, least))
 
 
 def _point(documents: DataFrame, dimensions: Sequence[str]) -> list[Column]:
-    """A row at the root: its ``coordinates``, the ``tie`` bits of its keys, and ``shard`` 0."""
+    """A row at the root: its ``coordinates``, the ``tie`` bits of its keys, and ``node`` 1."""
 
     def coordinate(name: str) -> Column:
         value = column(name)
@@ -146,74 +180,71 @@ def _point(documents: DataFrame, dimensions: Sequence[str]) -> list[Column]:
     text_hash = F.pmod(F.xxhash64(text_of()), 1 << TEXT_BITS)
     tie = F.shiftleft(text_hash, ID_BITS) + F.pmod(F.xxhash64("doc_id"), 1 << ID_BITS)
     coordinates = F.array(*map(coordinate, dimensions))
-    return [coordinates.alias("coordinates"), tie.alias("tie"), F.lit(0).alias("shard")]
+    return [coordinates.alias("coordinates"), tie.alias("tie"), F.lit(1).alias("node")]
+
+
+def _depth(shards: int) -> int:
+    return (shards - 1).bit_length()
 
 
-def _halved(leaves: dict[int, int]) -> dict[int, int]:
-    """The next level's nodes, with the number of leaves below each."""
-    lefts = {node: count // 2 for node, count in leaves.items()}
-    return lefts | {node + count // 2: count - count // 2 for node, count in leaves.items()}
+def _shards_below(node: int, shards: int) -> range:
+    if node == 1:
+        return range(shards)
+    parents = _shards_below(node // 2, shards)
+    return parents[len(parents) // 2 :] if node % 2 else parents[: len(parents) // 2]
 
 
 def _boxes(points: DataFrame, dimensions: int) -> dict[int, _Box]:
     axes = [F.col("coordinates")[index] for index in range(dimensions)]
     ends = [F.array([F.coalesce(end(axis), F.lit(0.0)) for axis in axes]) for end in (F.min, F.max)]
-    measured = points.groupBy("shard").agg(F.sum("size"), *ends)
+    measured = points.groupBy("node").agg(F.sum("size"), *ends)
     return {node: _Box(*box) for node, *box in measured.collect()}
 
 
-def _per_node(points: DataFrame, rows: list[tuple], schema: str, how: str) -> DataFrame:
-    """Join a table of one row per node, of which there are at most ``MAX_SHARDS``."""
-    return points.join(F.broadcast(typed_table(points.sparkSession, rows, schema)), "shard", how)
+def _by_node(entries: Mapping[int, Split | _Search], entry_type: str, node: Column) -> Column:
+    """A node's entry, or null. The entries are a constant of the plan, fewer than the shards."""
+    numbers = range(max(entries, default=0) + 1)
+    table = [entries[number]._asdict() if number in entries else None for number in numbers]
+    return F.get(literal_array(table, entry_type), node)
 
 
-def _with_keys(points: DataFrame, axes: list[tuple]) -> DataFrame:
-    """Add each row's ``key`` along the dimension by which its node is cut."""
-    value = F.get("coordinates", F.col("dimension"))
-    share = F.try_divide(value - F.col("low"), F.col("high") - F.col("low"))
+def _key(point: Column, split: Column) -> Column:
+    """A row's place along the dimension of its node's split."""
+    value = F.get(point["coordinates"], split["dimension"])
+    share = F.try_divide(value - split["low"], split["high"] - split["low"])
     inside = F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
     step = F.floor(inside * ((1 << COORDINATE_BITS) - 1))
-    key = F.shiftleft(step, TEXT_BITS + ID_BITS) + F.col("tie")
-    return _per_node(points, axes, AXES, "left").select(*points.columns, key.alias("key"))
+    return F.shiftleft(step, TEXT_BITS + ID_BITS) + point["tie"]
 
 
-def _descend(keyed: DataFrame, cuts: list[tuple]) -> DataFrame:
-    child = F.when(F.col("key") > F.col("last_key"), F.col("right_shard")).otherwise(F.col("shard"))
-    moved = _per_node(keyed, cuts, CUTS, "left").withColumn("shard", child)
-    return moved.drop("key", "last_key", "right_shard")
+def _child(node: Column, key: Column, split: Column) -> Column:
+    return 2 * node + F.when(key <= split["last_key"], 0).otherwise(1)
 
 
 def _weighted_medians(keyed: DataFrame, shares: dict[int, int], slack: float) -> dict[int, int]:
     """For each node, the key up to which its rows weigh most nearly its share of bytes."""
-    searches = [(node, 0, (1 << 63) - 1, max(share, 1)) for node, share in shares.items()]
+    searches = {node: _Search.among(0, 2**63 - 1, share) for node, share in shares.items()}
     medians = {}
     while searches:
-        found, searches = _median_bins(keyed, searches), []
+        found, searches = _median_bins(keyed, searches), {}
         for node, first, last, size, wanted in found:
             is_one_text = first >> ID_BITS == last >> ID_BITS
             if first == last or (is_one_text and size <= slack):
                 medians[node] = last if 2 * wanted >= size else first - 1
             else:
-                searches.append((node, first, last, wanted))
+                searches[node] = _Search.among(first, last, wanted)
     return medians
 
 
-def _median_bins(keyed: DataFrame, searches: list[tuple[int, int, int, int]]) -> list[tuple]:
+def _median_bins(keyed: DataFrame, searches: Mapping[int, _Search]) -> list[tuple]:
     """Narrow each search to the bin that holds its wanted byte, and say which of its own it is."""
-
-    def bin_bits(first: int, last: int) -> int:
-        open_bits = (first ^ last).bit_length()
-        return max(open_bits - HISTOGRAM_BITS, ID_BITS if open_bits > ID_BITS else 0)
-
-    rows = [(*search, bin_bits(*search[1:3])) for search in searches]
-    schema = "shard int, low long, high long, wanted long, bits int"
-    before = F.sum("size").over(up_to_here(["shard"], "first")) - F.col("size")
+    search, key = _by_node(searches, SEARCH, F.col("node")), F.col("key")
+    before = F.sum("size").over(up_to_here(["node"], "first")) - F.col("size")
     return (
-        _per_node(keyed, rows, schema, "inner")
-        .where(F.col("key").between(F.col("low"), F.col("high")))
-        .groupBy("shard", "wanted", F.expr("shiftright(key, bits)"))
-        .agg(F.min("key").alias("first"), F.max("key").alias("last"), F.sum("size").alias("size"))
-        .select("shard", "first", "last", "size", (F.col("wanted") - before).alias("within"))
+        keyed.where(key.between(search["first"], search["last"]))
+        .groupBy("node", F.call_function("shiftright", key, search["bin_bits"]))
+        .agg(F.min(key).alias("first"), F.max(key).alias("last"), F.sum("size").alias("size"))
+        .select("node", "first", "last", "size", (search["wanted"] - before).alias("within"))
         .where(F.col("within").between(1, F.col("size")))
         .collect()
     )
