@@ -3,7 +3,7 @@
 The token stream may be cut for free between documents, for a small penalty between sentences and
 for a larger one inside a long sentence. Dynamic programming finds the cuts with the least padding
 plus penalties. It is solved exactly for each stretch of ``STRETCH_BYTES`` of text, which bounds a
-task's memory at the price of one partly filled sequence in about a thousand.
+task's memory at the price of one partly filled sequence in several hundred.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from propensity.llm.blocks import BLOCK_BYTES, ordered_blocks
 from propensity.llm.tables import ROW_OVERHEAD_BYTES, map_batches
 from propensity.llm.tokenizing import encoder_for, id_strings
 
-STRETCH_BYTES = 6 << 20
+STRETCH_BYTES = 4 << 20
 TRUNCATION_STRIDE = 16
 SENTENCE_END = re.compile(r"""[.!?]["')\]]*(</w>)?$""")
 PIECES = (

@@ -36,7 +36,7 @@ from propensity.sources.storage import StoragePath
 MAGIC = b"TOKENEF1"
 # The magic, bytes per id, the number of leading documents without an id, and the smallest id.
 INDEX_HEADER = struct.Struct("<8sIIq")
-TEXT_BYTES_AT_ONCE = 6 << 20
+TEXT_BYTES_AT_ONCE = 4 << 20
 IDS_AT_ONCE = 1 << 21
 DOCUMENTS_AT_ONCE = 1 << 14
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-REMEMBERED_WORDS = 1 << 21
+REMEMBERED_WORDS = 1_250_000
 TEXTS_PER_CALL = 2048
 ID_LISTS = pa.list_(pa.uint32())
 
@@ -70,13 +70,15 @@ class Encoder:
         else:
             lists = self._tokenize(texts)
             offsets = lists.offsets.to_numpy()
+        # Arrow would keep the pages of its hash tables, and NumPy cannot reuse them.
+        pa.default_memory_pool().release_unused()
         ids = np.insert(lists.flatten().to_numpy(), offsets[1:], end_id)
         return ids, offsets + np.arange(len(offsets))
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of each of these different words, tokenizing only those not seen lately."""
         if len(self._words) > REMEMBERED_WORDS:
-            kept = np.argsort(self._idle, kind="stable")[: REMEMBERED_WORDS // 2]
+            kept = np.argsort(self._idle, kind="stable")[: REMEMBERED_WORDS * 3 // 4]
             self._words, self._ids = self._words.take(kept), self._ids.take(kept)
             self._idle = self._idle[kept]
 
