@@ -66,12 +66,13 @@ def drop_near_duplicates(
     """Keep exactly one row of each group, that with the smallest id, even if it is repeated."""
     key, copy = free_name(documents, "key"), free_name(documents, "copy")
     grouped = _grouped(documents, shingle_words, radius)
-    leaders = grouped.where(F.col("key") == F.col("leader")).select(F.col("key").alias(key))
+    leaders = materialize(grouped.select(F.col("leader").alias(key)).distinct())
+    # The join shares the window's shuffle only if both keys have the very same type.
     return (
-        documents.withColumn(key, document_key())
+        documents.withColumn(key, document_key().cast(leaders.schema[key].dataType))
         .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
         .where(F.col(copy) == 1)
-        .join(materialize(leaders), key, "left_semi")
+        .join(leaders, key)
         .drop(key, copy)
     )
 

@@ -110,6 +110,12 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     assert_clashes_pass(kept)
 
 
+def test_dropping_shuffles_each_side_once(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    simhash.drop_near_duplicates(documents(spark, [(1, "a"), (2, "b")])).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_no_documents(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).collect() == []
 
