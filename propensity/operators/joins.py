@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensity.functions.columns import all_of, column
-from propensity.runtime import for_sketching, shuffle_partitions
+from propensity.operators.sketches import frequent_keys
+from propensity.runtime import shuffle_partitions
 
 MAX_HOT_KEYS = 2000
 FILTER_WORDS = 1 << 21
@@ -73,7 +74,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> D
     keys stay spread as they were read, and only their few rows of ``table`` are copied.
     """
     tasks = min(shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
-    is_hot = column(key).isin(for_sketching(rows).freqItems([key], 1 / tasks).first()[0])
+    is_hot = column(key).isin(frequent_keys(rows, key, tasks))
     salt = F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0)
     all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
     salted = rows.withColumn("_salt", salt)

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, IntegerType, ShortType
 
 from propensity.functions.columns import literal_array
-from propensity.runtime import for_sketching, shuffle_partitions
+from propensity.operators.sketches import stand_ins
+from propensity.runtime import shuffle_partitions
 
 RANGE = "_range"
 RANGES_PER_TASK = 4
@@ -39,13 +40,13 @@ class Ranges:
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> Ranges:
-        """Ranges that suit ``rows``. Sketching takes one pass over the column and no shuffle."""
+        """Ranges that suit ``rows``. Sketching takes one pass over the column and moves no row."""
         if isinstance(rows.schema[column].dataType, (ByteType, ShortType, IntegerType)):
             return cls(column)
         count = min(RANGES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_RANGES)
         shares = literal_array([index / count for index in range(1, count)], "double")
-        sketch = F.percentile_approx(F.col(column).cast("double"), shares, accuracy=4 * count)
-        [sketched] = for_sketching(rows).agg(sketch).first()
+        summary = stand_ins(rows, F.col(column), [], 4 * count)
+        [sketched] = summary.agg(F.percentile("value", shares, F.col("weight"))).first()
         cuts = sorted({cut for cut in sketched or [] if math.isfinite(cut)})
         return cls(column, tuple(cuts or [0.0]))
 

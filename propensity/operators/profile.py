@@ -12,7 +12,7 @@ from pyspark.sql.types import NumericType
 from propensity.functions.columns import column, nan_as_null
 from propensity.operators.joins import with_totals
 from propensity.operators.reshape import collapse, per_column, stack, stack_text
-from propensity.runtime import for_sketching
+from propensity.operators.sketches import by_lane
 from propensity.sources.tables import typed_table
 
 # A HyperLogLog sketch of 2**14 registers has a standard error of about 0.8%.
@@ -93,13 +93,19 @@ def null_counts(rows: DataFrame) -> DataFrame:
 def distinct_estimates(rows: DataFrame) -> DataFrame:
     """Each column's exact number of values and a sketch's estimate of the different ones."""
 
-    def statistics(name: str) -> dict[str, Column]:
+    def summary(name: str) -> Column:
         value = column(name)
         # Hashing first lets the sketch take any type, and the empty string, which it would skip.
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
-        return {"value_count": F.count(value), "distinct_estimate": F.hll_sketch_estimate(sketch)}
+        return F.struct(F.count(value).alias("values"), sketch.alias("sketch")).alias(name)
+
+    def statistics(name: str) -> dict[str, Column]:
+        return {
+            "value_count": F.coalesce(F.sum(column(name)["values"]), F.lit(0)),
+            "distinct_estimate": F.hll_sketch_estimate(F.hll_union_agg(column(name)["sketch"])),
+        }
 
-    return per_column(for_sketching(rows), rows.columns, statistics)
+    return per_column(by_lane(rows).agg(*map(summary, rows.columns)), rows.columns, statistics)
 
 
 def duplicate_count(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

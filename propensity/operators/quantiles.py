@@ -15,9 +15,19 @@ from pyspark.sql import functions as F
 from propensity.functions.arithmetic import floor_ratio
 from propensity.functions.columns import nan_as_null
 from propensity.operators.joins import join_null_safe
-from propensity.operators.ordered import RANGE, Ranges, range_subtotals, running_totals, up_to_here
-from propensity.operators.reshape import collapse, per_column, stack, weight_of
-from propensity.runtime import for_sketching, materialize
+from propensity.operators.ordered import (
+    RANGE,
+    Ranges,
+    range_subtotals,
+    running_totals,
+    up_to_here,
+    whole_group,
+)
+from propensity.operators.reshape import collapse, stack, weight_of
+from propensity.operators.sketches import stand_ins
+from propensity.runtime import materialize
+
+RANK_ERROR = 0.0001
 
 
 class Cuts(NamedTuple):
@@ -56,17 +66,7 @@ def exact_quantiles(values: DataFrame, by: Sequence[str], parts: int) -> DataFra
         ranked = running_totals(collapse(values, [*by, "value"], "weight"), ranges, by, ["weight"])
     else:
         ranked = _rank_near_quantiles(ranges.assign(values), by, parts)
-    through = F.col("weight_through")
-    hits = _quantiles_between(through - F.col("weight"), through, parts)
-    picks = F.when(hits > 0, F.array_repeat("value", hits.cast("int")))
-    return (
-        ranked.where((hits > 0) | F.isnull("value"))
-        .groupBy(*by)
-        .agg(
-            F.max("weight_total").alias("value_count"),
-            F.sort_array(F.flatten(F.collect_list(picks))).alias("quantiles"),
-        )
-    )
+    return _pick_quantiles(ranked, by, parts)
 
 
 def column_quantiles(
@@ -86,23 +86,44 @@ def learn_cuts(
     return {name: cuts[name] for name in columns}
 
 
-def sketched_column_quantiles(
-    rows: DataFrame, columns: Sequence[str], parts: int, rank_error: float = 0.0001
+def sketched_quantiles(
+    rows: DataFrame, name: str, by: Sequence[str], parts: int, rank_error: float = RANK_ERROR
 ) -> DataFrame:
-    """Like ``column_quantiles`` from one mergeable sketch per column.
+    """Like ``exact_quantiles`` of an unweighted column, from one pass that shuffles only sketches.
 
     Every quantile is a value that occurs, within ``rank_error * n`` ranks of the exact one.
     """
-    shares = [k / parts for k in range(parts + 1)]
-
-    def sketch(name: str) -> dict[str, Column]:
-        value = nan_as_null(rows, name)
-        return {
-            "value_count": F.count(value),
-            "quantiles": F.percentile_approx(value.cast("double"), shares, round(1 / rank_error)),
+    # The window sees a bounded number of stand-ins per group, not the table.
+    ranked = stand_ins(rows, F.col(name), by, round(2 / rank_error)).withColumns(
+        {
+            "weight_through": F.sum("weight").over(up_to_here(by, "value")),
+            "weight_total": F.sum("weight").over(whole_group(by, "value")),
         }
+    )
+    return _pick_quantiles(ranked, by, parts)
+
 
-    return per_column(for_sketching(rows), columns, sketch)
+def sketched_column_quantiles(
+    rows: DataFrame, columns: Sequence[str], parts: int, rank_error: float = RANK_ERROR
+) -> DataFrame:
+    """``sketched_quantiles`` of several columns at once, with a row per ``column_name``."""
+    values = numeric_values(rows, columns)
+    return sketched_quantiles(values, "value", ["column_name"], parts, rank_error)
+
+
+def _pick_quantiles(ranked: DataFrame, by: Sequence[str], parts: int) -> DataFrame:
+    """From values with their running ``weight``, each group's ``value_count`` and ``quantiles``."""
+    through = F.col("weight_through")
+    hits = _quantiles_between(through - F.col("weight"), through, parts)
+    picks = F.when(hits > 0, F.array_repeat("value", hits.cast("int")))
+    return (
+        ranked.where((hits > 0) | F.isnull("value"))
+        .groupBy(*by)
+        .agg(
+            F.max("weight_total").alias("value_count"),
+            F.sort_array(F.flatten(F.collect_list(picks))).alias("quantiles"),
+        )
+    )
 
 
 def _rank_near_quantiles(ranged: DataFrame, by: Sequence[str], parts: int) -> DataFrame:

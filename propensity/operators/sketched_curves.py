@@ -11,15 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propensity.functions.columns import literal_array
 from propensity.operators.curves import roc_points
 from propensity.operators.joins import join_null_safe
 from propensity.operators.metrics import class_counts, combine_wins, is_yes, won_share
 from propensity.operators.ordered import up_to_here, whole_group
-from propensity.runtime import for_sketching, materialize
-
-# A sketch of this accuracy misplaces a quantile by at most 0.01% of the rows.
-SKETCH_ACCURACY = 10_000
+from propensity.operators.quantiles import sketched_quantiles
+from propensity.runtime import materialize
 
 
 def sketched_auc(scored: DataFrame, by: Sequence[str], points: int = 1000) -> DataFrame:
@@ -29,11 +26,11 @@ def sketched_auc(scored: DataFrame, by: Sequence[str], points: int = 1000) -> Da
     within ``1 / (2 * points)`` plus the sketch's error of the true one everywhere. The AUC
     between the two stand-ins is thus within 0.0012 of the true AUC at the default size.
     """
-    sketches = _sketch_classes(scored, by, [(k + 0.5) / points for k in range(points)])
-    stand_ins = sketches.select(
-        *by, "label", "class_rows", F.posexplode("quantiles").alias("position", "probability")
+    midpoints = F.filter("quantiles", lambda _, index: index % 2 == 1)
+    stand_ins = _sketch_classes(scored, by, 2 * points).select(
+        *by, "label", "value_count", F.posexplode(midpoints).alias("position", "probability")
     )
-    counted_once = F.when(F.col("position") == 0, F.col("class_rows")).otherwise(0)
+    counted_once = F.when(F.col("position") == 0, F.col("value_count")).otherwise(0)
     per_score = (
         stand_ins.groupBy(*by, "probability")
         .agg(
@@ -57,8 +54,9 @@ def sketched_roc_curve(scored: DataFrame, by: Sequence[str], steps: int = 500) -
     The thresholds are ``steps`` quantiles of each class, so between two neighbours neither rate
     moves by much more than ``1 / steps``, except in a jump that the full curve makes as well.
     """
-    sketches = _sketch_classes(scored, by, [k / steps for k in range(steps)])
-    merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("quantiles"))))
+    sketches = _sketch_classes(scored, by, steps)
+    lower_ends = F.slice("quantiles", 1, steps)
+    merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list(lower_ends))))
     thresholds = materialize(sketches.groupBy(*by).agg(merged.alias("thresholds")))
     rows = join_null_safe(scored.select(*by, "label", "probability"), thresholds, by)
     counts = _snap_down(rows, 2 * steps).groupBy(*by, "probability").agg(*class_counts())
@@ -73,11 +71,9 @@ def sketched_roc_curve(scored: DataFrame, by: Sequence[str], steps: int = 500) -
     return roc_points(totals, by).withColumn("point_no", F.col("point_no").cast("int"))
 
 
-def _sketch_classes(scored: DataFrame, by: Sequence[str], shares: Sequence[float]) -> DataFrame:
-    """Per group and label: its ``class_rows`` and the ``quantiles`` of its scores."""
-    sketch = F.percentile_approx("probability", literal_array(shares, "double"), SKETCH_ACCURACY)
-    classes = for_sketching(scored).groupBy(*by, "label")
-    return classes.agg(F.count("*").alias("class_rows"), sketch.alias("quantiles"))
+def _sketch_classes(scored: DataFrame, by: Sequence[str], parts: int) -> DataFrame:
+    """Per group and label: its ``value_count`` and the ``quantiles`` of its scores."""
+    return sketched_quantiles(scored, "probability", [*by, "label"], parts)
 
 
 def _snap_down(rows: DataFrame, most_thresholds: int) -> DataFrame:

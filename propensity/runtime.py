@@ -40,16 +40,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """``rows`` in no more tasks than the cluster is set up for, without a shuffle.
-
-    Every task sends its sketch to one place to be merged, so there should not be a task for each
-    of a huge table's splits.
-    """
-    spark = rows.sparkSession
-    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
