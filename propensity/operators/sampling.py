@@ -21,6 +21,7 @@ FOLD_COUNT = 5
 
 SPLITS = ("train", "test")
 SPLIT_RESOLUTION = 10_000
+FIRST_LOT = 32
 REPEATS_PER_LOT = 10_000
 
 
@@ -77,8 +78,8 @@ class ClassBalance:
     def oversample(self, rows: DataFrame, label: Column) -> DataFrame:
         """Repeat the smaller class's rows. Rows whose ``label`` is null come once."""
         smaller = max((0.0, 1.0), key=self.repeats)
-        times, repeated = self.repeats(smaller), label.eqNullSafe(smaller)
-        return rows.where(~repeated).unionByName(replicate(rows.where(repeated), times))
+        times = F.when(label.eqNullSafe(smaller), self.repeats(smaller)).otherwise(1)
+        return _numbered_copies(rows, times).drop("_copy")
 
     def oversample_training(self, rows: DataFrame, spec: FeatureSpec) -> DataFrame:
         """Repeat the smaller class in the training set only, leaving the test set as it is."""
@@ -161,10 +162,20 @@ def _side(ticket: Column, train_share: float) -> Column:
 
 
 def _numbered_copies(rows: DataFrame, times: Column) -> DataFrame:
-    """Copies numbered from 0 in ``_copy``. They are dealt out over tasks in lots, then unpacked."""
-    last, start = times.cast("long") - 1, F.col("_start")
-    lot_starts = F.sequence(F.lit(0), last, F.lit(REPEATS_PER_LOT))
-    lots = rows.where(times > 0).withColumn("_start", F.explode(lot_starts))
-    numbers = F.sequence(start, F.least(start + REPEATS_PER_LOT - 1, last))
+    """Copies numbered from 0 in ``_copy``.
+
+    A small first lot is made where the row lies. The others are dealt out over tasks in lots and
+    then unpacked; where constants show that there are none, Spark prunes that branch.
+    """
+    times = times.cast("long")
+
+    def unpack(lots: DataFrame, first: Column, size: int) -> DataFrame:
+        numbers = F.sequence(first, F.least(first + size, times) - 1)
+        return lots.withColumn("_copy", F.explode(numbers))
+
+    last = F.greatest(times - 1, F.lit(FIRST_LOT))
+    lot_starts = F.sequence(F.lit(FIRST_LOT), last, F.lit(REPEATS_PER_LOT))
+    lots = rows.where(times > FIRST_LOT).withColumn("_start", F.explode(lot_starts))
     dealt = lots.repartition(shuffle_partitions(rows.sparkSession))
-    return dealt.withColumn("_copy", F.explode(numbers)).drop("_start")
+    in_place = unpack(rows.where(times > 0), F.lit(0), FIRST_LOT)
+    return in_place.unionByName(unpack(dealt, F.col("_start"), REPEATS_PER_LOT).drop("_start"))

@@ -88,3 +88,19 @@ def test_the_draws_depend_on_neither_shuffle_size_nor_row_order(spark, configure
         draws.append(Counter(rows_of(drawn)))
     assert draws[0] == draws[1] and draws[0].total() == 120_000
     assert draws[0][60_000, "yes", "train"] == pytest.approx(42_000, abs=400)
+
+
+def test_oversampling_by_an_ordinary_ratio_scans_once_and_shuffles_nothing(
+    spark, sample_dir, capsys
+):
+    training_data.oversample(spark, sample_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1
+    assert "Exchange" not in plan
+
+
+@pytest.mark.parametrize("beyond", [-sampling.FIRST_LOT, 0, 1, sampling.REPEATS_PER_LOT + 1])
+def test_copies_add_up_at_the_ends_of_lots(spark, beyond):
+    times = sampling.FIRST_LOT + beyond
+    copies = sampling.replicate(spark.range(2), times)
+    assert Counter(row.id for row in copies.collect()) == Counter({0: times, 1: times})
