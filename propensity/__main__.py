@@ -21,6 +21,7 @@ from propensity.plans import (
     studies,
     training_data,
 )
+from propensity.runtime import SESSION_SETTINGS
 from propensity.sources.output import OutputFolder
 from propensity.streaming import calls, monitors
 from propensity.streaming import outcomes as outcome_streams
@@ -70,7 +71,8 @@ def main(
 ) -> None:
     arguments = build_parser(jobs, program).parse_args(argv)
     job = jobs[arguments.job]
-    spark = SparkSession.builder.appName(f"{program} {arguments.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"{program} {arguments.job}")
+    spark = SparkSession.getActiveSession() or builder.config(map=SESSION_SETTINGS).getOrCreate()
 
     parameters = inspect.signature(job).parameters
     given = {name: value for name, value in vars(arguments).items() if value is not None}

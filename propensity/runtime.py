@@ -26,6 +26,14 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 16
+# A search runs many short plans that differ little. These let them share their compiled code, and
+# spare each column expression a look at the Python stack.
+SESSION_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 _CONTEXTS_WITH_LIBRARY = WeakSet()
 
