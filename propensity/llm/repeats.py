@@ -13,7 +13,7 @@ that ends when the anchor is the whole window.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from itertools import pairwise
 
@@ -45,6 +45,8 @@ from propensity.llm.tables import (
 from propensity.runtime import materialize
 
 MIN_BYTES = 400
+# Three letters and a space.
+SHORT_WORD_BYTES = 4
 NARROWING = 8
 SEGMENTS_AT_ONCE = 1 << 17
 INDEX_BYTES = 1 << 20
@@ -78,27 +80,37 @@ def kept_bytes() -> Column:
     return join_rest(bytes_of(), "spans")
 
 
-def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, min_bytes: int = MIN_BYTES, min_words: int | None = None
+) -> DataFrame:
     """Cut what ``mark_repeats`` marks out of ``text``, and drop the rows of which nothing is left.
 
+    With ``min_words``, matches are sought down to the length of that many three-letter words. A
+    marked run then goes if it has ``min_bytes`` or touches ``min_words`` words, and else stays.
+
     A character that a span cuts in two goes entirely. Rows without repeats stay as they are, null
     and empty texts included.
     """
+    window = min_bytes if min_words is None else min(min_bytes, SHORT_WORD_BYTES * min_words - 1)
+
+    def is_long(run: bytes) -> bool:
+        return len(run) >= min_bytes or len(run.split()) >= min_words
 
     @arrow_function("string")
     def join_rest(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rests = _outside(texts, spans)
+        rests = _outside(texts, spans, is_long)
         joined = ("".join(piece.decode(errors="ignore") for piece in rest) for rest in rests)
         return pa.array(joined, pa.string())
 
     name = free_name(documents, "spans")
-    spans = _repeated_spans(documents, min_bytes, MAX_SYMBOLS).withColumnRenamed("spans", name)
-    is_cut, first = F.isnotnull(name), F.col(name)[0]
-    shortened = join_rest(F.when(is_cut, bytes_of()).otherwise(b""), name)
+    spans = _repeated_spans(documents, window, MAX_SYMBOLS).withColumnRenamed("spans", name)
+    is_marked = F.isnotnull(name)
+    # Were it known to be deterministic, Spark would call the function a second time for the filter.
+    shortened = join_rest.asNondeterministic()(F.when(is_marked, bytes_of()).otherwise(b""), name)
     return (
         attach(documents, document_key(), spans)
-        .where(~is_cut | (first["end"] - first["start"] < F.octet_length("text")))
-        .withColumn("text", F.when(is_cut, shortened).otherwise(F.col("text")))
+        .withColumn("text", F.when(is_marked, shortened).otherwise(F.col("text")))
+        .where(~is_marked | (F.col("text") != ""))
         .drop(name)
     )
 
@@ -227,9 +239,12 @@ def _spans(
     )
 
 
-def _outside(texts: pa.Array, spans: pa.Array) -> Iterator[list[bytes]]:
-    """For each text, the pieces before, between and after its spans."""
+def _outside(
+    texts: pa.Array, spans: pa.Array, is_cut: Callable[[bytes], bool] = bool
+) -> Iterator[list[bytes]]:
+    """For each text, the pieces before, between and after those of its spans that are cut."""
     for text, own in zip(texts, spans.to_pylist()):
         data = text.as_py()
-        edges = [0, *(span[side] for span in own or () for side in ("start", "end")), len(data)]
+        cuts = [span for span in own or () if is_cut(data[span["start"] : span["end"]])]
+        edges = [0, *(span[side] for span in cuts for side in ("start", "end")), len(data)]
         yield [data[start:end] for start, end in zip(edges[0::2], edges[1::2])]
