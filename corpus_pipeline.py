@@ -14,6 +14,8 @@ from propensity.llm import decontamination, jobs, quality, repeats, simhash
 from propensity.llm.tables import read_table
 from propensity.sources.output import OutputFolder
 
+MIN_PASSAGE_WORDS = 51
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the base rules reject, or the trees that were fitted to the labels.
@@ -33,12 +35,13 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that still repeats, and count the characters anew.
+    """Cut out what still repeats for 400 bytes or over 50 words, and count the characters anew.
 
     A document of which nothing is left goes, as repeated rows of that length do. Shorter texts,
     null and empty ones included, stay as they are.
     """
-    return repeats.remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    shortened = repeats.remove_repeats(docs, min_words=MIN_PASSAGE_WORDS)
+    return shortened.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
