@@ -61,6 +61,17 @@ def test_every_stage_removes_what_was_planted_for_it_and_nothing_else(spark, fin
     assert [row.text for row in final if row.doc_id == 8] == [prose(8, 120)]
 
 
+def test_passages_are_cut_for_their_words_or_their_bytes(spark):
+    wordy = " ".join(f"a{number:02}" for number in range(51))
+    brief = " ".join(f"bbb{number:02}" for number in range(50))
+    bulky = " ".join(f"{number:c>40}" for number in range(10))
+    cut = [(1, f"({wordy})"), (2, f"[{wordy}]"), (3, f"({bulky})"), (4, f"[{bulky}]"), (5, wordy)]
+    whole = [(6, f"({brief})"), (7, f"[{brief}]"), (8, brief), (9, None), (10, ""), *CLEAN]
+    result = corpus_pipeline.cut_repeated_passages(spark, documents(spark, cut + whole), "")
+    texts = {row.doc_id: row.text for row in result.collect()}
+    assert texts == {1: "()", 2: "[]", 3: "()", 4: "[]", **dict(whole)}
+
+
 def test_a_second_run_reuses_the_finished_stages(spark, finished):
     folder, _ = finished
     before = sorted((folder / "out").rglob("*"))
