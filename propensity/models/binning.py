@@ -60,15 +60,29 @@ class Bins:
 
         return [{n: bins(split_no, parts // n) for n in counts} for split_no in range(len(splits))]
 
+    @classmethod
+    def covering(cls, several: Sequence[Bins]) -> Bins:
+        """Bins with every edge of the given ones, so that none of theirs cuts through a bin."""
+        names = several[0].edges
+        return cls({n: sorted({edge for own in several for edge in own.edges[n]}) for n in names})
+
+    def round_up(self, rows: DataFrame) -> DataFrame:
+        """Replace each number by the end of its bin, which lies on the same side of every edge."""
+        ends = {
+            name: F.get(literal_array([*edges, math.inf], "double"), F.col(number).cast("int"))
+            for (name, edges), number in zip(self.edges.items(), self.bin_columns)
+        }
+        return self.with_bins(rows).withColumns(ends).drop(*self.bin_columns)
+
     def vectors(self, cells: DataFrame, encoding: Encoding, keep: Sequence[str] = ()) -> DataFrame:
         """The cells collapsed by bin: the ``keep`` columns, a vector, ``label`` and ``weight``."""
-        keys = [*keep, *encoding.categories, *self._bin_columns, "label"]
-        collapsed = collapse(self._with_bins(cells), keys, "weight")
+        keys = [*keep, *encoding.categories, *self.bin_columns, "label"]
+        collapsed = collapse(self.with_bins(cells), keys, "weight")
         return self._with_vector(collapsed, encoding).select(*keep, VECTOR, "label", "weight")
 
     def with_vector(self, rows: DataFrame, encoding: Encoding) -> DataFrame:
         """Add each row's vector of category slots and bin numbers."""
-        return self._with_vector(self._with_bins(rows), encoding).drop(*self._bin_columns)
+        return self._with_vector(self.with_bins(rows), encoding).drop(*self.bin_columns)
 
     def threshold(self, slot: Slot, split_point: float) -> float:
         """Translate a split of the binned vector into the units of the input column."""
@@ -77,10 +91,11 @@ class Bins:
         return self.edges[slot.column_name][math.floor(split_point)]
 
     @property
-    def _bin_columns(self) -> list[str]:
+    def bin_columns(self) -> list[str]:
         return [f"_bin_{index}" for index in range(len(self.edges))]
 
-    def _with_bins(self, rows: DataFrame) -> DataFrame:
+    def with_bins(self, rows: DataFrame) -> DataFrame:
+        """Add the number of each value's bin, as the ``bin_columns``."""
         if not self.edges:
             return rows
         # A missing number is binned like 0, so that scoring goes on; the caller masks its score.
@@ -94,12 +109,12 @@ class Bins:
             for edges in self.edges.values()
         ]
         bucketizer = Bucketizer(
-            splitsArray=splits, inputCols=list(numbers), outputCols=self._bin_columns
+            splitsArray=splits, inputCols=list(numbers), outputCols=self.bin_columns
         )
         return bucketizer.transform(rows.withColumns(numbers)).drop(*numbers)
 
     def _with_vector(self, binned: DataFrame, encoding: Encoding) -> DataFrame:
-        return Layout(encoding.layout.blocks, self._bin_columns).with_vector(binned, VECTOR)
+        return Layout(encoding.layout.blocks, self.bin_columns).with_vector(binned, VECTOR)
 
 
 @dataclass(frozen=True)

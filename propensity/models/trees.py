@@ -2,6 +2,7 @@
 
 Both are grown in *stages*: a tree level by level, an ensemble tree by tree. A model contains all
 its earlier stages, so one fit serves every grid point that differs from it only in stopping sooner.
+The many fits of a boosting search also share their passes; see ``shared_boosting``.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from propensity.functions.columns import literal_array
 from propensity.models.base import Model
 from propensity.models.binning import VECTOR, BinnedSet, Bins
 from propensity.models.dataset import TrainingSet
+from propensity.models.shared_boosting import boost_and_score
 from propensity.operators.encoding import Encoding
 from propensity.operators.sampling import SEED
 from propensity.runtime import concurrently, fresh_folder, materialize
@@ -272,6 +274,10 @@ class BoostedModel(StagedModel):
     def importances(self) -> list[float]:
         return self.grown.featureImportances.toArray().tolist()
 
+    @classmethod
+    def score_held_out(cls, splits: Sequence[TrainingSet], grid: Sequence) -> DataFrame:
+        return boost_and_score(splits, cls._shared_fits(grid))
+
     @classmethod
     def _estimator(cls, settings: BoostedSettings) -> Estimator:
         estimator = GBTClassifier(maxIter=settings.tree_count, stepSize=settings.step_size)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import os
+import uuid
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -69,6 +71,17 @@ def largest_file_share(folder: Path) -> float:
     return max(sizes) / sum(sizes)
 
 
+def jobs_of(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of Spark jobs that an action runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def frame(table: DataFrame | pa.Table) -> pd.DataFrame:
     return (table.toArrow() if isinstance(table, DataFrame) else table).to_pandas()
 
