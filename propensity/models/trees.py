@@ -29,6 +29,7 @@ from propensity.models.binning import VECTOR, BinnedSet, Bins
 from propensity.models.dataset import TrainingSet
 from propensity.models.shared_boosting import boost_and_score
 from propensity.operators.encoding import Encoding
+from propensity.operators.reshape import collapse
 from propensity.operators.sampling import SEED
 from propensity.runtime import concurrently, fresh_folder, materialize
 
@@ -114,8 +115,12 @@ class StagedModel(Model):
             return model.score_stages(binned.held_out, shared_fits[settings], "point")
 
         learned = Bins.learn(splits, sorted({settings.max_bins for settings in grid}))
+        # Cells that no split's edges tell apart are counted up once, for all the splits.
+        finest = Bins.covering([bins for by_count in learned for bins in by_count.values()])
+        columns = ["fold", *splits[0].spec.inputs, "label"]
+        rounded = materialize(collapse(finest.round_up(splits[0].stored), columns, "weight"))
         binnings = [
-            partial(BinnedSet.of, split, count, bins)
+            partial(BinnedSet.of, replace(split, stored=rounded), count, bins)
             for split, by_count in zip(splits, learned)
             for count, bins in by_count.items()
         ]
