@@ -40,6 +40,13 @@ class Model(ABC):
         """
         return self._with_probability(rows).withColumn("prediction", prediction())
 
+    def score_cells(self, cells: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The ``keep`` columns, ``label``, ``probability`` and ``weight`` of encodable cells.
+
+        Cells that the model cannot tell apart may come back as one.
+        """
+        return self.score(cells).select(*keep, "label", "probability", "weight")
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model into a new folder, from which ``load_model`` restores it."""
         document = {

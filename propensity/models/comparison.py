@@ -91,11 +91,13 @@ def _known_to_all(variants: Variants, cells: DataFrame) -> DataFrame:
 
 def _figures(variants: Variants, cells: Mapping[str, DataFrame]) -> dict[tuple[str, str], tuple]:
     """Rows, AUC and accuracy of each variant on its cells, by variant and split."""
-    scored = {name: model.score(cells[name]) for name, (model, _) in variants.items()}
+    scored = {
+        name: model.score_cells(cells[name], ["data_split"])
+        for name, (model, _) in variants.items()
+    }
     keys = ["variant", "data_split"]
     # The evaluation reads its input twice; storing the scores spares applying the models twice.
-    scores = union_tagged("variant", scored).select(*keys, "label", "probability", "weight")
-    quality = evaluate(materialize(scores), keys, "weight")
+    quality = evaluate(materialize(union_tagged("variant", scored)), keys, "weight")
     return {
         (row.variant, row.data_split): (row.row_count, row.auc, row.accuracy)
         for row in quality.collect()

@@ -94,6 +94,11 @@ class StagedModel(Model):
     bins: Bins
     grown: Any
 
+    def score_cells(self, cells: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        applied = self.grown.transform(self.bins.vectors(cells, self.encoding, keep))
+        probability = self._final_probability().alias("probability")
+        return applied.select(*keep, "label", probability, "weight")
+
     def score_stages(self, vectors: DataFrame, stages: Mapping[int, int], tag: str) -> DataFrame:
         """A row per binned vector and entry of ``stages``, which maps a ``tag`` to a stage."""
         probabilities = self._stage_probabilities(list(stages.values()))

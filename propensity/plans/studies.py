@@ -27,7 +27,7 @@ from propensity.operators.outliers import fence_table
 from propensity.operators.reshape import union_tagged
 from propensity.operators.sampling import FOLD_COUNT
 from propensity.plans import exports, training_data
-from propensity.runtime import concurrently
+from propensity.runtime import concurrently, materialize
 from propensity.sources.csv_files import Naming, own_name
 from propensity.sources.output import OutputFolder
 from propensity.sources.tables import as_view, typed_table
@@ -171,8 +171,11 @@ def _publish_scorecard(variants: Variants, data: Dataset, output: OutputFolder)
 def _publish_reports(model: Model, data: Dataset, output: OutputFolder) -> None:
     """Publish the model's test predictions, and the reports that explain a model of its family."""
     spark = output.spark
-    scored = model.score(data.test_rows().drop("data_split", "fold"))
-    predictions = output.publish("test_predictions", scored)
+    test_rows = data.test_rows().drop("data_split", "fold")
+    if not isinstance(model, LogisticModel) and not output.is_finished("test_predictions"):
+        # Cleaning, splitting and applying trees in one stage is more code than the JVM compiles.
+        test_rows = materialize(test_rows)
+    predictions = output.publish("test_predictions", model.score(test_rows))
     as_view(predictions, f"{model.family}_predictions")
     if isinstance(model, LogisticModel):
         reports = {
