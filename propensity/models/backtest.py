@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propensity.functions.columns import literal_array
-from propensity.models.dataset import NO_FOLD, TrainingSet
-from propensity.models.logistic import LogisticModel, LogisticSettings
+from propensity.functions.columns import all_of, column, literal_array
+from propensity.models.binning import Bins
+from propensity.models.dataset import NO_FOLD, TrainingSet, tally_of
+from propensity.models.logistic import LogisticModel, LogisticSettings, fit_together, score_by_fold
+from propensity.operators.encoding import Encoding, Layout
 from propensity.operators.metrics import evaluate
 from propensity.operators.outliers import Fences
 from propensity.operators.quantiles import Cuts, exact_quantiles, numeric_values
-from propensity.operators.reshape import collapse, union_tagged
+from propensity.operators.reshape import collapse
 from propensity.runtime import concurrently, materialize
 from propensity.sources.tables import typed_table
 from propensity.spec import FeatureSpec
 
 REPORT = "test_month date, train_rows bigint, test_rows bigint, auc double, accuracy double"
+# A Newton step solves a system of slots by slots. Wider models are left to MLlib, one by one.
+MAX_NEWTON_SLOTS = 2000
 
 
 def by_month(
@@ -34,56 +40,136 @@ def by_month(
 
     A month's past is the rows known before it began. Fences, oversampling, encoding and model are
     learned from it afresh. ``auc`` and ``accuracy`` are null if it lacks a class. The table is read
-    once; all months work side by side on its cells, and are judged in one evaluation.
+    once, and every pass over its stored inputs serves all months.
     """
     spark = rows.sparkSession
     added = {
-        "_month": F.trunc(happened_at, "month"),
-        "_known": F.trunc(known_at, "month"),
+        "_month": _month_number(happened_at),
+        "_known": _month_number(known_at),
         "_valid": is_valid,
         "label": spec.label(),
         "fold": F.lit(NO_FOLD),
+        "weight": F.lit(1).cast("long"),
     }
-    stored = materialize(collapse(rows.withColumns(added), [*added, *spec.inputs]))
+    narrow = rows.withColumns(added).select(*added, *map(column, spec.inputs))
+    # In this order, a month's fit can pass over whole batches of rows that came later.
+    stored = materialize(narrow.sortWithinPartitions("_known"))
     months = sorted(month for [month] in stored.select("_month").distinct().collect())
     if not months:
         return typed_table(spark, [], REPORT)
     valid = stored.where("_valid")
     fences = _fences_before(valid, spec, months)
-    usable = valid.where(F.isnotnull("label") & spec.has_inputs())
-
-    def replay(month: date) -> tuple[TrainingSet, DataFrame]:
-        clean = fences[month].keep(usable)
-        training = TrainingSet.of(clean.where(F.col("_known") < month), spec, oversampled=True)
-        test = clean.where((F.col("_month") == month) & training.encoding.knows())
-        if not training.has_both_classes():
-            return training, test.withColumn("probability", F.lit(0.5))
-        model = LogisticModel.fit(training, settings)
-        return training, test.withColumn("probability", model.probability())
-
-    trainings, tests = zip(*concurrently(spark, [partial(replay, month) for month in months]))
-    scored = union_tagged("test_month", dict(zip(months, tests)))
-    scores = materialize(scored.select("test_month", "label", "probability", "weight"))
-    quality = evaluate(scores, ["test_month"], "weight").collect()
-    figures = {row.test_month: (row.row_count, row.auc, row.accuracy) for row in quality}
+    usable = _widest(fences).keep(valid.where(F.isnotnull("label") & spec.has_inputs()))
+    trainings = _pasts(usable, spec, months, fences)
+    scores = materialize(_score(usable, months, fences, _fit(trainings, settings)))
+    quality = evaluate(scores.dropna(subset="probability"), ["fold"]).collect()
+    figures = {row.fold: (row.row_count, row.auc, row.accuracy) for row in quality}
 
     report = []
-    for month, training in zip(months, trainings):
-        test_rows, *judged = figures.get(month, (0, None, None))
+    for index, (month, training) in enumerate(zip(months, trainings)):
+        test_rows, *judged = figures.get(index, (0, None, None))
         judged = judged if training.has_both_classes() else (None, None)
-        report.append((month, training.row_count, test_rows, *judged))
+        first_day = date(month // 12, month % 12 + 1, 1)
+        report.append((first_day, training.row_count, test_rows, *judged))
     return typed_table(spark, report, REPORT)
 
 
-def _fences_before(cells: DataFrame, spec: FeatureSpec, months: list[date]) -> dict[date, Fences]:
+def _month_number(time: Column) -> Column:
+    return F.year(time) * 12 + F.month(time) - 1
+
+
+def _fences_before(cells: DataFrame, spec: FeatureSpec, months: list[int]) -> list[Fences]:
     """Each month's fences. Only counts per value are carried from a month into the later ones."""
     values = numeric_values(cells, spec.numeric, ["_known"], "weight")
     carried = (
-        collapse(values, ["_known", "column_name", "value"], "weight")
-        .withColumn("month", F.explode(literal_array(map(str, months), "date")))
+        materialize(collapse(values, ["_known", "column_name", "value"], "weight"))
+        .withColumn("month", F.explode(literal_array(months, "int")))
         .where(F.col("_known") < F.col("month"))
     )
     quartiles = {month: dict.fromkeys(spec.numeric, Cuts(0, [])) for month in months}
     for row in exact_quantiles(carried, ["month", "column_name"], 4).collect():
         quartiles[row.month][row.column_name] = Cuts(row.value_count, row.quantiles[1:-1])
-    return {month: Fences.around(own) for month, own in quartiles.items()}
+    return [Fences.around(own) for own in quartiles.values()]
+
+
+def _widest(fences: Sequence[Fences]) -> Fences:
+    """Fences that pass all the rows which any of these pass."""
+    bounds = {}
+    for name in fences[0].bounds:
+        ends = [end for pair in _stated(fences, name) for end in pair]
+        bounds[name] = (min(ends, default=None), max(ends, default=None))
+    return Fences(bounds)
+
+
+def _stated(fences: Sequence[Fences], name: str) -> list[tuple[float, float]]:
+    return [own.bounds[name] for own in fences if None not in own.bounds[name]]
+
+
+def _within_own(fences: Sequence[Fences]) -> Column:
+    """True where a row lies within the fences whose index is its ``fold``."""
+
+    def inside(name: str) -> Column:
+        bounds = F.get(literal_array([own.bounds[name] for own in fences], "array<double>"), "fold")
+        return column(name).between(bounds[0], bounds[1])
+
+    return all_of(map(inside, fences[0].bounds))
+
+
+def _pasts(
+    cells: DataFrame, spec: FeatureSpec, months: Sequence[int], fences: Sequence[Fences]
+) -> list[TrainingSet]:
+    """Each month's training set. Rows that no fence tells apart are counted up for all of them."""
+    limits = [
+        Fences({"_known": (-math.inf, month - 1), **own.bounds})
+        for month, own in zip(months, fences)
+    ]
+    edges = {name: {0.0} for name in spec.numeric}
+    for name, own in edges.items():
+        for lower, upper in _stated(fences, name):
+            own.update(filter(math.isfinite, (math.nextafter(lower, -math.inf), upper)))
+    rounded = Bins({name: sorted(own) for name, own in edges.items()}).round_up(cells)
+    dealt = (
+        collapse(rounded, ["_known", "label", *spec.inputs], "weight")
+        .withColumn("fold", F.explode(literal_array(range(len(months)), "int")))
+        .where(_within_own(limits))
+    )
+    tallies = [[] for _ in months]
+    for entry in tally_of(dealt, spec, len(months)):
+        # Every cell weighs 1, so the squared weights add up to the rows.
+        tallies[entry.fold].append(entry._replace(fold=NO_FOLD, squares=entry.rows))
+    return [
+        TrainingSet(spec, cells, tally, oversampled=True, within=within)
+        for tally, within in zip(tallies, limits)
+    ]
+
+
+def _fit(trainings: Sequence[TrainingSet], settings: LogisticSettings) -> list[LogisticModel]:
+    """Each set's model. One that lacks a class gives even odds to the rows that it can encode."""
+    models = [
+        LogisticModel(settings, own.encoding, 0.0, [0.0] * len(own.encoding.layout.slots))
+        for own in trainings
+    ]
+    complete = [index for index, own in enumerate(trainings) if own.has_both_classes()]
+    wide = [index for index in complete if len(models[index].coefficients) > MAX_NEWTON_SLOTS]
+    narrow = [index for index in complete if index not in wide]
+    together = fit_together([(trainings[index], settings) for index in narrow])
+    fits = [partial(LogisticModel.fit, trainings[index], settings) for index in wide]
+    alone = concurrently(trainings[0].stored.sparkSession, fits)
+    fitted = dict(zip(narrow + wide, together + alone))
+    return [fitted.get(index, even) for index, even in enumerate(models)]
+
+
+def _score(
+    cells: DataFrame, months: list[int], fences: Sequence[Fences], models: Sequence[LogisticModel]
+) -> DataFrame:
+    """The ``label`` and ``probability`` of each month's clean rows, with its index as ``fold``.
+
+    The probability is null for a row with a category that the month's model has never seen.
+    """
+    known = Layout.covering(Layout(model.encoding.categories, ()) for model in models).blocks
+    inputs = models[0].encoding
+    whole = Encoding({name: known.get(name, []) for name in inputs.categories}, inputs.numeric)
+    index = F.array_position(literal_array(months, "int"), F.col("_month")).cast("int") - 1
+    clean = cells.withColumn("fold", index).where(_within_own(fences) & whole.knows())
+    scored = score_by_fold(clean, whole, dict(enumerate([model] for model in models)), "_number")
+    return scored.select("fold", "label", "probability")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensity.operators.encoding import Encoding
+from propensity.operators.outliers import Fences
 from propensity.operators.reshape import collapse, stack_text
 from propensity.operators.sampling import ClassBalance, fold_of, in_split, split_usable_rows
 from propensity.runtime import materialize
@@ -41,12 +42,24 @@ class Tally(NamedTuple):
     squares: float
 
 
+def tally_of(cells: DataFrame, spec: FeatureSpec, sets: int = 1) -> list[Tally]:
+    """Count the categories of cells whose folds make up that many training ``sets``."""
+    marked, limit = cells.withColumn(ALL_ROWS, F.lit("")), MAX_TALLY_ROWS * sets
+    stacked = stack_text(marked, [ALL_ROWS, *spec.categorical], ["fold", "label", "weight"])
+    groups = stacked.groupBy("fold", "label", "column_name", "category")
+    counts = groups.agg(F.sum("weight"), F.sum(F.pow("weight", 2))).take(min(limit + 1, 2**31 - 1))
+    if len(counts) > limit:
+        raise ValueError("The categorical inputs have too many values to encode one-hot")
+    return [Tally(*row) for row in counts]
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Stored cells with ``label``, ``fold`` and ``weight``, and a tally of their categories.
 
     Class counts and encodings follow from the tally, so the variants that tuning and comparisons
-    need (oversampled, without a fold, without a column) cost no pass over the data.
+    need (oversampled, without a fold, without a column) cost no pass over the data. Sets may share
+    their stored cells, each holding and tallying only those ``within`` its own bounds.
     """
 
     spec: FeatureSpec
@@ -54,16 +67,11 @@ class TrainingSet:
     tally: Sequence[Tally]
     oversampled: bool = False
     held_out: int | None = None
+    within: Fences = Fences({})
 
     @classmethod
     def of(cls, cells: DataFrame, spec: FeatureSpec, oversampled: bool = False) -> TrainingSet:
-        marked = cells.withColumn(ALL_ROWS, F.lit(""))
-        stacked = stack_text(marked, [ALL_ROWS, *spec.categorical], ["fold", "label", "weight"])
-        groups = stacked.groupBy("fold", "label", "column_name", "category")
-        counts = groups.agg(F.sum("weight"), F.sum(F.pow("weight", 2))).take(MAX_TALLY_ROWS + 1)
-        if len(counts) > MAX_TALLY_ROWS:
-            raise ValueError("The categorical inputs have too many values to encode one-hot")
-        return cls(spec, cells, [Tally(*row) for row in counts], oversampled)
+        return cls(spec, cells, tally_of(cells, spec), oversampled)
 
     def plain(self) -> TrainingSet:
         """The same rows without oversampling."""
@@ -143,7 +151,7 @@ class TrainingSet:
 
     def _weighted(self) -> DataFrame:
         repeats = F.when(F.col("label") == 1.0, self.repeats(1.0)).otherwise(self.repeats(0.0))
-        return self.stored.withColumn("weight", F.col("weight") * repeats)
+        return self.within.keep(self.stored).withColumn("weight", F.col("weight") * repeats)
 
     def _entries(self, column_name: str) -> list[Tally]:
         return [e for e in self.tally if e.column_name == column_name and e.fold != self.held_out]

@@ -86,7 +86,7 @@ class LogisticModel(Model):
         models = iter(fit_together([(split, point) for split in splits for point in grid]))
         by_fold = {split.held_out: [next(models) for _ in grid] for split in splits}
         whole = splits[0].with_all_folds()
-        scored = _score_by_fold(whole.cells(), whole.encoding, by_fold, "point")
+        scored = score_by_fold(whole.cells(), whole.encoding, by_fold, "point")
         return scored.where(F.col("probability").isNotNull())
 
     @classmethod
@@ -143,10 +143,10 @@ def score_out_of_fold(
     splits = training.without_each_fold()
     models = fit_together([(split, settings) for split in splits])
     by_fold = {split.held_out: [model] for split, model in zip(splits, models)}
-    return _score_by_fold(rows, training.encoding, by_fold, "_number").drop("_number")
+    return score_by_fold(rows, training.encoding, by_fold, "_number").drop("_number")
 
 
-def _score_by_fold(
+def score_by_fold(
     rows: DataFrame, whole: Encoding, models: Mapping[int, Sequence[LogisticModel]], number: str
 ) -> DataFrame:
     """Score every row with the models of its ``fold``. ``whole`` knows all the rows' categories."""

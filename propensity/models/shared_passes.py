@@ -20,6 +20,9 @@ from propensity.models.dataset import TrainingSet
 from propensity.models.newton import MAX_PASSES, Descent, SparseRows, Sums
 from propensity.operators.encoding import Layout
 
+# Marks the unshifted copy of a column by which training sets are bounded.
+BOUNDED = "_bounded_"
+
 
 class Problem(NamedTuple):
     """A model to fit: a variant of the training set, and its two penalties."""
@@ -36,10 +39,13 @@ def solve_together(problems: Sequence[Problem], layout: Layout) -> list[tuple[fl
         raise ValueError("Models can share passes only if they share their stored cells")
 
     # Measuring from one actual row keeps large offsets out of the sums of squares.
-    any_cell = stored.first()
+    largest = max((problem.training for problem in problems), key=lambda own: own.row_count)
+    any_cell = largest.within.keep(stored).first()
     origin = {name: float(any_cell[name]) for name in layout.numeric}
-    shifted = stored.withColumns({name: column(name) - at for name, at in origin.items()})
-    cells = shifted.select(*compact_features(layout), "label", "weight", "fold")
+    bounded = {BOUNDED + name: column(name) for p in problems for name in p.training.within.bounds}
+    shifted = stored.withColumns(bounded | {name: column(name) - at for name, at in origin.items()})
+    kept = ["label", "weight", "fold", *map(column, bounded)]
+    cells = shifted.select(*compact_features(layout), *kept)
 
     position = {slot: index for index, slot in enumerate(layout.slots)}
     own_slots = [[position[slot] for slot in p.training.encoding.layout.slots] for p in problems]
@@ -83,20 +89,27 @@ def _summed_losses(
     """One pass: the ``loss_sums`` totals for each training set at its trial point."""
     slot_count = len(trials[0][1]) - 1
     wanted = [
-        (training.held_out, training.repeats(0.0), training.repeats(1.0), tuple(point))
-        for training, point in trials
+        (own.held_out, _bounds(own), own.repeats(0.0), own.repeats(1.0), tuple(point))
+        for own, point in trials
     ]
     # Fits that differ only in their penalty start at the same point.
     recipes = list(dict.fromkeys(wanted))
+    bounded = [name for name in cells.columns if name.startswith(BOUNDED)]
 
     def sum_batch(batch: pa.RecordBatch) -> Sums:
         rows = SparseRows.of(batch, slot_count)
         label, weight, fold = (batch[n].to_numpy()[rows.order] for n in ("label", "weight", "fold"))
-        sums = []
-        for held_out, no_repeats, yes_repeats, point in recipes:
-            counted = weight * np.where(label, yes_repeats, no_repeats) * (fold != held_out)
-            sums.append(rows.loss_sums(rows.log_odds(np.array(point)), label, counted).values)
-        return Sums(rows.positions, np.column_stack(sums))
+        values = {name: batch[name].to_numpy(zero_copy_only=False)[rows.order] for name in bounded}
+        sums = np.zeros((len(rows.positions), len(recipes)))
+        for index, (held_out, bounds, no_repeats, yes_repeats, point) in enumerate(recipes):
+            is_own = fold != held_out
+            for name, lower, upper in bounds:
+                is_own &= (values[name] >= lower) & (values[name] <= upper)
+            if is_own.any():
+                counted = weight * np.where(label, yes_repeats, no_repeats) * is_own
+                log_odds = rows.log_odds(np.array(point))
+                sums[:, index] = rows.loss_sums(log_odds, label, counted).values
+        return Sums(rows.positions, sums)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nothing = Sums(np.zeros(0, int), np.zeros((0, len(recipes))))
@@ -109,3 +122,7 @@ def _summed_losses(
     positions = totals["entry"].to_numpy()[:: len(recipes)] // len(recipes)
     values = totals["total"].to_numpy().reshape(-1, len(recipes))
     return [Sums(positions, values[:, recipes.index(recipe)]) for recipe in wanted]
+
+
+def _bounds(training: TrainingSet) -> tuple[tuple[str, float, float], ...]:
+    return tuple((BOUNDED + name, *ends) for name, ends in training.within.bounds.items())
