@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from propensity.functions.columns import literal_array
 from propensity.llm.tables import (
     attach,
+    attach_few,
     covered,
     document_key,
     free_name,
     hash_side,
     merge_spans,
+    sift,
     text_of,
 )
 from propensity.runtime import materialize
@@ -75,9 +77,9 @@ def drop_contaminated(
 ) -> DataFrame:
     """Keep the rows in which ``mark_contamination`` hits no word."""
     hits = _hits(documents, _windows(benchmark, window_words), window_words, min_containment)
-    key = free_name(documents, "key")
-    contaminated = materialize(hits.select(F.col("key").alias(key)).distinct())
-    return documents.withColumn(key, document_key()).join(contaminated, key, "left_anti").drop(key)
+    name = free_name(documents, "is_hit")
+    contaminated = hits.select("key").distinct().withColumn(name, F.lit(True))
+    return attach_few(documents, document_key(), contaminated).where(F.isnull(name)).drop(name)
 
 
 def _words() -> Column:
@@ -124,14 +126,15 @@ def _hits(
     start = F.col("position") - F.col("offset")
     is_long_enough = F.col("n_words") >= F.size("window")
     fits_there = (start >= 0) & (start + F.size("window") <= F.col("n_words"))
-    candidates = (
+    candidates = materialize(
         shingles.join(_prefixes(windows, shingles, needed), "shingle")
         .where(is_long_enough & fits_there)
         .groupBy("key")
         .agg(F.collect_set(F.struct(start.alias("start"), "window")).alias("candidates"))
     )
+    suspects, _ = sift(texts, candidates, "key")
     return materialize(
-        texts.join(materialize(candidates), "key")
+        suspects.join(candidates, "key")
         .select("key", "candidates", _words())
         .select("key", "words", F.inline("candidates"))
         .where(_shingles_in_place(window_words) >= needed)

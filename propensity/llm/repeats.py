@@ -34,13 +34,14 @@ from propensity.llm.batches import (
 from propensity.llm.run_length_index import MAX_SYMBOLS, RunLengthIndex
 from propensity.llm.tables import (
     arrow_function,
-    attach,
+    attach_few,
     bytes_of,
     document_key,
     free_name,
     map_batches,
     merge_spans,
     settle,
+    sift,
 )
 from propensity.runtime import materialize
 
@@ -66,7 +67,7 @@ def mark_repeats(
     bearing on the result.
     """
     spans = _repeated_spans(documents, min_bytes, max_index_bytes)
-    marked = attach(documents, document_key(), spans)
+    marked = attach_few(documents, document_key(), spans)
     return marked.withColumn("spans", F.coalesce("spans", F.array()))
 
 
@@ -108,7 +109,7 @@ def remove_repeats(
     # Were it known to be deterministic, Spark would call the function a second time for the filter.
     shortened = join_rest.asNondeterministic()(F.when(is_marked, bytes_of()).otherwise(b""), name)
     return (
-        attach(documents, document_key(), spans)
+        attach_few(documents, document_key(), spans)
         .withColumn("text", F.when(is_marked, shortened).otherwise(F.col("text")))
         .where(~is_marked | (F.col("text") != ""))
         .drop(name)
@@ -148,13 +149,14 @@ def _shared_segments(pieces: DataFrame, window: int, choices: int) -> DataFrame:
     cut = partial(_cut_pieces, window=window, choices=choices)
     cuts = materialize(map_batches(pieces, cut, f"{PLACE}, skip int, size int, anchor long"))
     counts = cuts.groupBy("anchor").agg(F.count("*").alias("sharers"))
-    wanted = (
+    wanted = materialize(
         cuts.join(materialize(counts.where(F.col("sharers") > 1)), "anchor")
         .groupBy("key", "start")
         .agg(F.collect_set(F.struct("skip", "size", "anchor", "sharers")).alias("cuts"))
     )
+    candidates, _ = sift(pieces, wanted, "key")
     return (
-        pieces.join(wanted, ["key", "start"])
+        candidates.join(wanted, ["key", "start"])
         .select("key", "start", "bytes", F.inline("cuts"))
         .select(
             "key",

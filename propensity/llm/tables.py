@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from propensity.operators.joins import KeyFilter
 from propensity.runtime import checkpoint, materialize, ship_library
 
 MAX_BROADCAST_BYTES = 64 << 20
@@ -75,6 +76,24 @@ def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     return rows.withColumn(name, key).drop(*added).join(stored, name, "left").drop(name)
 
 
+def attach_few(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
+    """``attach`` for wide rows, which are read twice so that those without a result stay put."""
+    name = free_name(rows, "key")
+    added = [column for column in results.columns if column != "key"]
+    stored = materialize(results).withColumnRenamed("key", name)
+    candidates, others = sift(rows.withColumn(name, key).drop(*added), stored, name)
+    joined = candidates.join(stored, name, "left")
+    return joined.unionByName(others, allowMissingColumns=True).drop(name)
+
+
+def sift(rows: DataFrame, stored: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle: the rows whose ``key`` may occur in a stored table, and all the others."""
+    name, hashed = free_name(rows, "hash"), F.xxhash64(key)
+    wanted = KeyFilter.of(stored.select(hashed.alias(name)), name)
+    probes = rows.withColumn(name, hashed)
+    return wanted.may_match(probes).drop(name), wanted.cannot_match(probes).drop(name)
+
+
 def hash_side(table: DataFrame, row_bytes: Column) -> DataFrame:
     """Store a table as the hashed side of a join: broadcast if measured small, else partitioned."""
     stored = materialize(table)

@@ -45,7 +45,7 @@ class KeyFilter:
 
     def _probe(self, table: DataFrame, how: str) -> DataFrame:
         word, bit = _place_in_filter(self.key)
-        is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+        is_set = (word == self.words["_word"]) & (self.words["_bits"].bitwiseAND(bit) != 0)
         return table.join(F.broadcast(self.words), is_set & self.in_range, how)
 
 
