@@ -50,6 +50,7 @@ ID_TOKENIZER = "word_bpe_49k.json"
 COUNT_TOKENIZER = "piece_bpe_32k.model"
 PACKING_END_ID = 1
 FILE_END_ID = 2
+MIN_PASSAGE_WORDS = 51
 SHARD_COUNT = 40
 # Copies of a text differ in their source, so leaving it out keeps them in one shard.
 SHARD_DIMENSIONS = ("lang", "n_chars")
@@ -124,13 +125,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report what is left of every document without the passages of 400 bytes that repeat."""
-    return repeats.mark_repeats(read_table(spark, data_dir, "documents")).select(
+    """Report what is left of every document without the passages of 400 bytes that repeat.
+
+    ``n_passage_words`` counts the words in repeated passages of over 50 words, of whatever bytes.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    return repeats.mark_repeats(documents, min_words=MIN_PASSAGE_WORDS).select(
         "doc_id",
         F.length(bytes_of()).cast("long").alias("n_bytes"),
         covered("spans").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2(repeats.kept_bytes(), 256).alias("kept_sha256"),
+        covered("word_spans").alias("n_passage_words"),
     )
 
 

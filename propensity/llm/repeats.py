@@ -9,6 +9,9 @@ statistics mark the long matches. Hashes only route; every match is one of bytes
 An anchor with more segments than one index may hold is crowded. Its equal segments are counted up,
 and the different ones are cut again at longer anchors, which fewer of them share. At the latest
 that ends when the anchor is the whole window.
+
+Passages of so many words, however short, are found by the same search over texts in which every
+word is replaced by a hash of fixed length.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +32,9 @@ from propensity.llm.batches import (
     byte_lengths,
     flat_bytes,
     group_bounds,
+    offsets_of,
     portion_bounds,
+    portions,
     whole_groups,
 )
 from propensity.llm.run_length_index import MAX_SYMBOLS, RunLengthIndex
@@ -48,15 +54,22 @@ from propensity.runtime import materialize
 MIN_BYTES = 400
 # Three letters and a space.
 SHORT_WORD_BYTES = 4
+WORD_CODE_BYTES = 6
+CODED_AT_ONCE = 1 << 22
 NARROWING = 8
 SEGMENTS_AT_ONCE = 1 << 17
 INDEX_BYTES = 1 << 20
 COLLECTION_BYTES = 1 << 16
 PLACE = "key struct<doc_id: long, text_hash: long>, start int"
 
+Recode = Callable[[pa.Array], pa.Array]
+
 
 def mark_repeats(
-    documents: DataFrame, min_bytes: int = MIN_BYTES, max_index_bytes: int = MAX_SYMBOLS
+    documents: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    max_index_bytes: int = MAX_SYMBOLS,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Add ``spans``: the maximal runs of UTF-8 bytes that lie in a repeated passage.
 
@@ -65,10 +78,15 @@ def mark_repeats(
     texts. A span has a ``start`` and an exclusive ``end``. Null and short texts have no spans;
     repeated rows are copies like any other. ``max_index_bytes`` bounds a task's memory and has no
     bearing on the result.
+
+    With ``min_words``, ``word_spans`` is added too: the same for passages of that many words,
+    counted in words. Words are parted by any ASCII white space and compared by 48-bit hashes.
     """
     spans = _repeated_spans(documents, min_bytes, max_index_bytes)
+    if min_words is not None:
+        spans = spans.join(_repeated_words(documents, min_words, max_index_bytes), "key", "full")
     marked = attach_few(documents, document_key(), spans)
-    return marked.withColumn("spans", F.coalesce("spans", F.array()))
+    return marked.withColumns({name: F.coalesce(name, F.array()) for name in spans.columns[1:]})
 
 
 def kept_bytes() -> Column:
@@ -116,7 +134,19 @@ def remove_repeats(
     )
 
 
-def _repeated_spans(documents: DataFrame, window: int, max_index_bytes: int) -> DataFrame:
+def _repeated_words(documents: DataFrame, min_words: int, max_index_bytes: int) -> DataFrame:
+    def whole_words(span: Column) -> Column:
+        start, end = F.ceil(span.start / WORD_CODE_BYTES), F.floor(span.end / WORD_CODE_BYTES)
+        return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
+
+    coded = _repeated_spans(documents, WORD_CODE_BYTES * min_words, max_index_bytes, _word_codes)
+    return coded.select("key", F.transform("spans", whole_words).alias("word_spans"))
+
+
+def _repeated_spans(
+    documents: DataFrame, window: int, max_index_bytes: int, recode: Recode | None = None
+) -> DataFrame:
+    """Each ``key`` with repeats and its ``spans``, in the text or what ``recode`` makes of it."""
     if not 0 < 4 * window <= max_index_bytes <= MAX_SYMBOLS:
         raise ValueError(f"An index must hold from four passages to {MAX_SYMBOLS} bytes")
     is_crowded = F.col("sharers") > max_index_bytes // (2 * window)
@@ -126,14 +156,14 @@ def _repeated_spans(documents: DataFrame, window: int, max_index_bytes: int) ->
     choices = max(window * 4 // 5, 1)
     to_index, copies = [], []
     while True:
-        segments = settle(_shared_segments(pieces, window, choices))
+        segments = settle(_shared_segments(pieces, window, choices, recode))
         to_index.append(segments.where(~is_crowded).drop("sharers"))
         crowd = segments.where(is_crowded)
         if crowd.isEmpty():
             break
         pieces, copied = _count_copies(crowd)
         copies.append(copied)
-        choices = max(choices // NARROWING, 1)
+        choices, recode = max(choices // NARROWING, 1), None
 
     matches = (
         reduce(DataFrame.unionByName, to_index)
@@ -144,9 +174,11 @@ def _repeated_spans(documents: DataFrame, window: int, max_index_bytes: int) ->
     return merge_spans(reduce(DataFrame.unionByName, copies, settle(matches)))
 
 
-def _shared_segments(pieces: DataFrame, window: int, choices: int) -> DataFrame:
+def _shared_segments(
+    pieces: DataFrame, window: int, choices: int, recode: Recode | None
+) -> DataFrame:
     """The segments whose ``anchor`` has several ``sharers``, with their place and ``bytes``."""
-    cut = partial(_cut_pieces, window=window, choices=choices)
+    cut = partial(_cut_pieces, window=window, choices=choices, recode=recode)
     cuts = materialize(map_batches(pieces, cut, f"{PLACE}, skip int, size int, anchor long"))
     counts = cuts.groupBy("anchor").agg(F.count("*").alias("sharers"))
     wanted = materialize(
@@ -155,8 +187,10 @@ def _shared_segments(pieces: DataFrame, window: int, choices: int) -> DataFrame:
         .agg(F.collect_set(F.struct("skip", "size", "anchor", "sharers")).alias("cuts"))
     )
     candidates, _ = sift(pieces, wanted, "key")
+    searched = arrow_function("binary")(recode)("bytes") if recode else F.col("bytes")
     return (
         candidates.join(wanted, ["key", "start"])
+        .withColumn("bytes", searched)
         .select("key", "start", "bytes", F.inline("cuts"))
         .select(
             "key",
@@ -181,9 +215,11 @@ def _count_copies(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _cut_pieces(
-    batches: Iterator[pa.RecordBatch], window: int, choices: int
+    batches: Iterator[pa.RecordBatch], window: int, choices: int, recode: Recode | None
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        if recode:
+            batch = batch.drop_columns("bytes").append_column("bytes", recode(batch["bytes"]))
         bounds = portion_bounds(byte_lengths(batch["bytes"]), SEGMENTS_AT_ONCE * choices)
         for pieces in (batch[first:stop] for first, stop in pairwise(bounds)):
             owner, skip, size, anchor = cut_segments(*flat_bytes(pieces["bytes"]), window, choices)
@@ -198,6 +234,21 @@ def _cut_pieces(
             )
 
 
+def _word_codes(texts: pa.Array) -> pa.Array:
+    """For each text in UTF-8, the hashes of its words end to end."""
+    coded = []
+    for portion in portions(texts, CODED_AT_ONCE):
+        split = pc.ascii_split_whitespace(portion.cast(pa.binary()).view(pa.string()))
+        is_word = byte_lengths(split.flatten()) > 0
+        words = pc.dictionary_encode(split.flatten().view(pa.binary()))
+        hashes = b"".join(map(xxhash.xxh64_digest, words.dictionary.to_numpy(zero_copy_only=False)))
+        codes = np.frombuffer(hashes, np.uint8).reshape(-1, 8)[:, :WORD_CODE_BYTES]
+        data = codes.take(words.indices.to_numpy()[is_word], axis=0)
+        bounds = offsets_of(is_word)[split.offsets.to_numpy()]
+        coded += [data[first:stop].tobytes() for first, stop in pairwise(bounds)]
+    return pa.array(coded, pa.binary())
+
+
 def _match_segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The long matches among segments that are sorted by anchor.
 

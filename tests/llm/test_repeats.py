@@ -41,6 +41,10 @@ def by_brute_force(texts, width):
         yield tuple(zip(edges[0::2], edges[1::2]))
 
 
+def word_spans(texts, width):
+    return by_brute_force([tuple(text.split()) for text in texts], width)
+
+
 def assert_marks_agree(marked, rows, width):
     spans = by_brute_force([(text or "").encode() for _, text in rows], width)
     found = [(row.doc_id, tuple(map(tuple, row.spans))) for row in marked.collect()]
@@ -112,6 +116,20 @@ def test_removal_leaves_valid_text_and_drops_only_emptied_rows(spark):
     assert_clashes_pass(cut)
 
 
+@pytest.mark.parametrize("max_index_bytes", [1 << 21, 1600])
+def test_passages_of_51_words_are_marked_however_few_their_bytes(spark, max_index_bytes):
+    letters = [chr(code) for code in range(40, 91)]
+    fifty = " ".join(letters[:0:-1])
+    rows = [*ODD_DOCUMENTS, (20, f"so {' '.join(letters)} on"), (21, "\n ".join(letters))]
+    rows += [(22, f"up {fifty} to"), (23, f"at {fifty} by")]
+    marked = mark_repeats(documents(spark, rows), max_index_bytes=max_index_bytes, min_words=51)
+    found = Counter((row.doc_id, tuple(map(tuple, row.word_spans))) for row in marked.collect())
+    expected = word_spans([(text or "").encode() for _, text in rows], 51)
+    assert found == Counter((doc_id, own) for (doc_id, _), own in zip(rows, expected))
+    assert {(20, ((1, 52),)), (21, ((0, 51),)), (22, ()), (23, ())} <= set(found)
+    assert_marks_agree(marked, rows, 400)
+
+
 def test_no_documents(spark):
     assert mark_repeats(documents(spark, [])).collect() == []
 
@@ -120,10 +138,12 @@ def test_the_job_agrees_with_brute_force(spark):
     data_dir = sample_folder("sf0.001")
     table = pq.read_table(f"{data_dir}/documents.parquet").to_pydict()
     texts, expected = [text.encode() for text in table["text"]], Counter()
-    for doc_id, text, spans in zip(table["doc_id"], texts, by_brute_force(texts, 400)):
+    found = zip(table["doc_id"], texts, by_brute_force(texts, 400), word_spans(texts, 51))
+    for doc_id, text, spans, passages in found:
         kept = bytearray(text)
         for start, end in reversed(spans):
             del kept[start:end]
         digest = hashlib.sha256(kept).hexdigest()
-        expected[doc_id, len(text), len(text) - len(kept), len(spans), digest] += 1
+        words = sum(end - start for start, end in passages)
+        expected[doc_id, len(text), len(text) - len(kept), len(spans), digest, words] += 1
     assert bag(jobs.repeated_passages(spark, data_dir)) == expected
