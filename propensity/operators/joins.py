@@ -31,9 +31,11 @@ class KeyFilter:
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> KeyFilter:
         low, high = rows.agg(F.min(key), F.max(key)).first()
-        word, bit = _place_in_filter(key)
-        words = rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-        return cls(key, column(key).between(low, high), words)
+        return cls(key, column(key).between(low, high), _filter_words(rows, key))
+
+    def narrowed_to(self, rows: DataFrame) -> KeyFilter:
+        """The filter for ``rows`` with some of these keys. Keeping the range saves a pass."""
+        return KeyFilter(self.key, self.in_range, _filter_words(rows, self.key))
 
     def may_match(self, table: DataFrame) -> DataFrame:
         """All rows that have one of the keys, and a few others."""
@@ -81,6 +83,11 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> D
     return salted.join(table.withColumn("_salt", all_salts), [key, "_salt"], how).drop("_salt")
 
 
+def _filter_words(rows: DataFrame, key: str) -> DataFrame:
+    word, bit = _place_in_filter(key)
+    return rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+
+
 def _place_in_filter(key: str) -> tuple[Column, Column]:
     hashed = F.xxhash64(column(key))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))

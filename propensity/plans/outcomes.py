@@ -18,7 +18,7 @@ from propensity.operators.reshape import union_tagged
 from propensity.plans.scoring import scored_open_calls
 from propensity.runtime import concurrently, materialize
 from propensity.sources.output import OutputFolder
-from propensity.sources.upserts import LatestRows
+from propensity.sources.upserts import Excerpt, LatestRows
 
 __all__ = ["later_outcome_check", "merge_outcomes", "retrain_after_outcomes"]
 
@@ -38,7 +38,8 @@ def merge_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None =
     output = OutputFolder(spark, output_dir)
     first = start_history(read_table(spark, data_dir, "bank_calls"))
     history = LatestRows(output, "history", first.schema, SPEC.key, ["decision"])
-    if not output.has(history.name):
+    is_first_run = not output.has(history.name)
+    if is_first_run:
         history.merge(first)
 
     updates = read_table(spark, data_dir, "outcome_updates")
@@ -53,7 +54,9 @@ def merge_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None =
         .when(F.col("y").eqNullSafe(F.col("first_y")), "unchanged")
         .otherwise("updated")
     )
-    return history.read().withColumn("change_kind", change_kind).drop(*BOOKKEEPING)
+    # Without earlier merges, ``calls`` already holds every stored row that a delta may replace.
+    excerpt = Excerpt(named, calls.where(~F.col("inserted"))) if is_first_run else None
+    return history.read(excerpt).withColumn("change_kind", change_kind).drop(*BOOKKEEPING)
 
 
 def later_outcome_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from propensity.operators.joins import KeyFilter
@@ -20,6 +22,13 @@ COMPACTION_SHARE = 0.5
 COMPACTION_DELTAS = 100
 
 
+class Excerpt(NamedTuple):
+    """A filter on the key, and a stored copy of the base's rows that pass it."""
+
+    keys: KeyFilter
+    rows: DataFrame
+
+
 @dataclass(frozen=True)
 class LatestRows:
     """The row that is greatest by ``order`` for each non-null ``key``.
@@ -35,19 +44,29 @@ class LatestRows:
     key: str
     order: Sequence[str]
 
-    def read(self) -> DataFrame:
-        """One row per key. Of the base, only rows that a delta may replace are shuffled."""
+    def read(self, excerpt: Excerpt | None = None) -> DataFrame:
+        """One row per key. Of the base, only rows that a delta may replace are shuffled.
+
+        Finding those takes a second scan of the base. While there is just one delta, they can come
+        from an ``excerpt`` instead, whose filter must hold every key of that delta.
+        """
         versions = list(self._layers())
         base, deltas = self._read(versions[:1]), self._read(versions[1:])
         if len(versions) < 2:
             return base
+        if excerpt is not None and len(versions) == 2:
+            copied = excerpt.keys.narrowed_to(excerpt.rows)
+            contested = excerpt.rows.unionByName(copied.may_match(deltas))
+            return copied.cannot_match(self._read(versions)).unionByName(self._latest(contested))
         changed = KeyFilter.of(deltas, self.key)
         contested = changed.may_match(base).unionByName(deltas)
         return changed.cannot_match(base).unionByName(self._latest(contested))
 
     def read_matching(self, wanted: KeyFilter) -> DataFrame:
         """The rows of ``read`` that pass a filter on the key, from a single scan."""
-        return self._latest(wanted.may_match(self._read(list(self._layers()))))
+        versions = list(self._layers())
+        rows = wanted.may_match(self._read(versions))
+        return rows if len(versions) < 2 else self._latest(rows)
 
     def merge(self, changes: DataFrame) -> None:
         """Add the changes as a delta, spread over tasks by a hash of the key."""
@@ -65,12 +84,22 @@ class LatestRows:
         def write(folder: str) -> None:
             rows.write.parquet(folder)
             version = folder.rpartition("/")[2]
-            layers[version] = self._read([version]).count()
+            layers[version] = read_folders(self._footer_session, self.schema, [folder]).count()
             StoragePath(self.output.spark, f"{folder}/{LAYERS_FILE}").write_json(layers)
 
         self.output.save(self.name, write)
         return layers
 
+    @cached_property
+    def _footer_session(self) -> SparkSession:
+        """A session of its own, in which Spark answers a count from the Parquet footers."""
+        # Counting during the write takes an Observation. In Spark 4.1, that leaves the caller's
+        # session unserializable, and MLlib's logistic model can then no longer score in it.
+        session = self.output.spark.newSession()
+        session.conf.set("spark.sql.sources.useV1SourceList", "")
+        session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+        return session
+
     def _layers(self) -> dict[str, int]:
         """The versions in force, base first, with their numbers of rows."""
         if not self.output.has(self.name):

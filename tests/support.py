@@ -71,6 +71,17 @@ def largest_file_share(folder: Path) -> float:
     return max(sizes) / sum(sizes)
 
 
+def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of input records that all tasks of an action read, also those of a stream."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    first_job = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def jobs_of(spark: SparkSession, action: Callable[[], object]) -> int:
     """The number of Spark jobs that an action runs."""
     context, group = spark.sparkContext, uuid.uuid4().hex

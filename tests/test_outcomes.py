@@ -9,9 +9,9 @@ from propensity.plans.outcomes_sql import MERGE_OUTCOMES, UNUSABLE_UPDATES
 from propensity.sources.output import OutputFolder
 from propensity.sources.storage import StoragePath
 from propensity.sources.tables import typed_table
-from propensity.sources.upserts import LatestRows
+from propensity.sources.upserts import LAYERS_FILE, LatestRows
 from tests import odd_tables
-from tests.support import assert_same_table, largest_file_share, rows_of, run_duckdb
+from tests.support import assert_same_table, largest_file_share, rows_of, rows_read_by, run_duckdb
 
 
 def test_merging_again_changes_nothing_and_unusable_updates_are_set_aside(spark, odd_dir, tmp_path):
@@ -51,6 +51,31 @@ def test_one_update_adds_one_row_to_the_stored_history(spark, odd_dir, tmp_path)
     assert rows_of(merged.where("call_id = 7").select("y", "change_kind")) == [("yes", "updated")]
 
 
+def test_the_result_of_a_first_merge_scans_the_stored_history_once(spark, sample_dir, tmp_path):
+    merged = outcomes.merge_outcomes(spark, sample_dir, str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path / "history" / "v000001")).count()
+    assert stored < rows_read_by(spark, merged.toArrow) < 2 * stored
+
+
+@pytest.mark.parametrize("filter_words", [1, 16])
+def test_calls_that_pass_the_key_filter_by_chance_stay_as_they_are(
+    spark, odd_dir, monkeypatch, filter_words
+):
+    monkeypatch.setattr("propensity.operators.joins.FILTER_WORDS", filter_words)
+    merged = outcomes.merge_outcomes(spark, odd_dir)
+    assert any("/v000001/" in file for file in merged.inputFiles())
+    assert_same_table(merged, run_duckdb(odd_dir, MERGE_OUTCOMES))
+
+
+@pytest.mark.parametrize("name", ["bank_calls", "open_calls", "outcome_updates"])
+def test_a_merge_bears_an_empty_table(spark, tmp_path, name):
+    output, tables = OutputFolder(spark, str(tmp_path / "out")), odd_tables.build()
+    odd_tables.write(tmp_path, {**tables, name: tables[name][:0]})
+    merged = outcomes.merge_outcomes(spark, str(tmp_path), output.path)
+    assert_same_table(merged, run_duckdb(tmp_path, MERGE_OUTCOMES))
+    assert_same_table(output.read("set_aside"), run_duckdb(tmp_path, UNUSABLE_UPDATES))
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     first = spark.range(20_000).withColumn("version", F.lit(5))
@@ -69,6 +94,14 @@ def test_only_the_changed_keys_of_a_table_reach_a_shuffle(spark, table):
     assert table.read().count() == 20_001
 
 
+def test_a_layer_is_counted_without_reading_its_rows_back(spark, table):
+    changes = spark.range(4000).select((F.col("id") % 3000).alias("id"), F.lit(6).alias("version"))
+    assert rows_read_by(spark, lambda: table.merge(changes)) < 4000 + 3000
+    table.merge(changes.limit(0))
+    layers = StoragePath(spark, f"{table.output.location('rows')}/{LAYERS_FILE}").read_json()
+    assert list(layers.values()) == [20_000, 3000, 0]
+
+
 def test_a_full_key_filter_still_parts_the_rows_exactly(spark, table, monkeypatch):
     monkeypatch.setattr("propensity.operators.joins.FILTER_WORDS", 1)
     table.merge(spark.range(0, 20_000, 500).withColumn("version", F.lit(6)))
