Read each line once in stream_csv_ingest

Symptom: stream_csv_ingest read every line from storage three times before it reached a table.
Evidence: Each batch was copied to scratch Parquet, and the copy was scanned once to number the lines and once to judge them. 808,071 lines cost 2.4 million rows read.
Fix: Judge the lines in the one pass over the files, and number them from the batch cache that already fed both tables. The scratch copy of the lines is gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 572 -> 652 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 1.59 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2020 -> 1968 s, shuffle 1.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 33.59 -> 9.58 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 686 -> 596 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 1.59 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from propensity.functions.columns import column
 from propensity.runtime import materialize
 from propensity.sources.tables import arriving_files
 
@@ -38,15 +39,24 @@ def stream_lines(spark: SparkSession, csv_dir: str) -> DataFrame:
     return _with_splits(reader.text(csv_dir, recursiveFileLookup=True))
 
 
+def with_positions(scanned: DataFrame) -> DataFrame:
+    """Add a ``position`` that rises by one from line to line within each split of a file."""
+    return scanned.withColumn("position", F.monotonically_increasing_id())
+
+
 def number_lines(scanned: DataFrame, naming: Naming = own_name) -> DataFrame:
     """Number lines that come straight from their files.
 
     A line's number is its position in its split of the file plus the lines of the earlier splits,
     so no task has to see a whole file. The positions are stored first, because a second read on a
     cluster that has changed in size could split the files differently.
+
+    A micro-batch keeps its splits, so it may instead come cached and already ``with_positions``.
+    Columns that were added to the lines are passed on.
     """
     split = ["file_path", "split_start"]
-    lines = materialize(scanned.withColumn("position", F.monotonically_increasing_id()))
+    lines = scanned if "position" in scanned.columns else materialize(with_positions(scanned))
+    contents = lines.drop(*split, "position", "line_no").columns
     sizes = lines.groupBy(split).agg(F.count("*").alias("size"), F.max("position").alias("last"))
     delivery, name = naming(unescape(F.col("file_path")))
     last_line_no = F.sum("size").over(Window.partitionBy(delivery).orderBy(split))
@@ -60,7 +70,7 @@ def number_lines(scanned: DataFrame, naming: Naming = own_name) -> DataFrame:
     return (
         lines.join(materialize(shifts), split)
         .withColumn("line_no", F.col("position") + F.col("shift"))
-        .select(line_id, "file_name", "line_no", "line_text")
+        .select(line_id, "file_name", "line_no", *map(column, contents))
     )
 
 

@@ -13,7 +13,13 @@ from propensity.operators.outliers import Fences
 from propensity.plans import exports
 from propensity.plans.cleaning import FLAG_COLUMNS, iqr_fences
 from propensity.plans.scoring import SCORE_COLUMNS, saved_scorer
-from propensity.sources.csv_files import Naming, number_lines, own_name, stream_lines
+from propensity.sources.csv_files import (
+    Naming,
+    number_lines,
+    own_name,
+    stream_lines,
+    with_positions,
+)
 from propensity.sources.output import OutputFolder
 from propensity.streaming import sinks
 from propensity.streaming.sinks import BatchTable
@@ -35,9 +41,12 @@ def stream_csv_ingest(
     quarantine = BatchTable(output, "quarantine", StructType.fromDDL(QUARANTINE_SCHEMA))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with sinks.held(exports.judge_export_lines(number_lines(batch, naming))) as judged:
-            calls.append(exports.good_calls(judged, "file_name"), batch_id)
-            quarantine.append(exports.quarantine(judged), batch_id)
+        # Lines are judged as they are read. Headers are dropped later, once lines have numbers.
+        unnumbered = with_positions(batch).withColumn("line_no", F.lit(None).cast("long"))
+        with sinks.held(exports.judge_export_lines(unnumbered)) as judged:
+            lines = number_lines(judged, naming).where(F.col("line_no") > 1)
+            calls.append(exports.good_calls(lines, "file_name"), batch_id)
+            quarantine.append(exports.quarantine(lines), batch_id)
 
     sinks.for_each_batch(output, "calls", stream_lines(spark, csv_dir), load)
     return calls.read()

@@ -3,7 +3,9 @@
 import csv
 import io
 from collections import Counter
+from contextlib import nullcontext
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,7 +19,7 @@ from propensity.sources.output import OutputFolder
 from propensity.sources.tables import typed_table
 from propensity.streaming.calls import stream_csv_ingest
 from tests.odd_tables import ODD_LINES
-from tests.support import read_batches, rows_of, write_csv_files
+from tests.support import read_batches, rows_of, rows_read_by, write_csv_files
 
 LINES_SCHEMA = "line_id bigint, file_name string, line_no int, line_text string"
 
@@ -160,6 +162,42 @@ def test_every_line_is_accounted_for_alike_in_batch_stream_and_audit(spark, conf
     assert audit[0].first_bad_line == quarantine[0][1]
 
 
+def test_a_stream_reads_each_line_once_and_stores_no_copy_of_it(spark, monkeypatch, tmp_path):
+    lines = [EXPORT_HEADER, "broken", *map(call_line, range(2000))]
+    csv_dir, scratch = write_files(tmp_path / "in", {"a.csv": lines}), tmp_path / "scratch"
+    monkeypatch.setattr("propensity.runtime.shared_folder", lambda _: str(scratch))
+    read = rows_read_by(spark, lambda: stream_csv_ingest(spark, csv_dir, str(tmp_path / "out")))
+    assert len(lines) <= read < 2 * len(lines)
+    assert sum(pq.read_metadata(file).num_rows for file in scratch.rglob("*.parquet")) == 1
+
+
+@pytest.mark.parametrize("hardship", [None, "no_broadcast", "cache_lost"])
+def test_a_stream_skips_first_lines_and_numbers_bad_ones_in_odd_files(
+    spark, configure, monkeypatch, tmp_path, hardship
+):
+    long = [call_line(7) if number % 5 else call_line("") for number in range(1, 60)]
+    files = {
+        "empty.csv": [],
+        "header_only.csv": [EXPORT_HEADER],
+        "long.csv": long,
+        "again/long.csv": ["broken", "  ", EXPORT_HEADER, "8,,,,,,,,,"],
+    }
+    configure("spark.sql.files.maxPartitionBytes", "500")
+    configure("spark.sql.files.openCostInBytes", "0")
+    if hardship == "no_broadcast":
+        configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    if hardship == "cache_lost":
+        monkeypatch.setattr("propensity.streaming.sinks.held", nullcontext)
+
+    loaded = stream_csv_ingest(spark, write_files(tmp_path / "in", files), str(tmp_path / "out"))
+    repeated = ("long.csv", 7, "married", "primary", "no", "yes", 10, "cellular", 100, 1, "no")
+    assert Counter(rows_of(loaded)) == {repeated: 47, ("long.csv", 8, *[None] * 9): 1}
+    assert rows_of(read_batches(spark, tmp_path / "out" / "quarantine")) == [
+        ("long.csv", 3, EXPORT_HEADER),
+        *[("long.csv", number, call_line("")) for number in range(5, 60, 5)],
+    ]
+
+
 def test_the_preview_shows_the_top_of_the_first_files(spark, tmp_path):
     ids = {"a.csv": range(7, 0, -1), "b.csv": range(500, 520), "c.csv": range(100, 400)}
     files = {name: [EXPORT_HEADER, "broken", *map(call_line, own)] for name, own in ids.items()}
