@@ -1,6 +1,8 @@
 import math
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from propensity.operators import profile
 from propensity.operators.drift import distribution_shift
@@ -16,6 +18,24 @@ def test_only_true_nulls_are_missing_and_nulls_compare_equal(spark):
     assert rows_of(profile.duplicate_count(dirty)) == [(5, 3, 2)]
 
 
+def test_duplicates_are_told_apart_whatever_their_texts_hold(spark):
+    # Made up for the test: separators, escapes, two forms of one letter, and broken UTF-8.
+    texts = ["", " ", "a", "A", "a ", ",", "a,", ",a", "\\", "\\,", ",\\", "\\N", "\xe9", "é"]
+    values = [None, b"\xe9", b"\xe8", b"\xe9,", *map(str.encode, texts)]
+    rows = list(product(values, values, [None, 0, -(2**31)]))
+    table = typed_table(spark, rows + rows[:100], "a binary, b binary, n int")
+    as_text = table.withColumns({name: F.col(name).cast("string") for name in "ab"})
+    assert rows_of(profile.duplicate_count(as_text)) == [(len(rows) + 100, len(rows), 100)]
+    assert rows_of(profile.duplicate_count(as_text.where("n > 0"))) == [(0, 0, 0)]
+
+
+def test_duplicates_of_other_types_compare_as_in_distinct(spark):
+    rows = [("a", 1, 0.0, "x"), ("a", 1, -0.0, "X"), ("a", 1, math.nan, "x"), ("a", 2, 0.0, "x")]
+    table = typed_table(spark, rows, "t string, n int, d double, c string")
+    caseless = table.withColumn("c", F.collate("c", "UTF8_LCASE"))
+    assert rows_of(profile.duplicate_count(caseless)) == [(4, 3, 1)]
+
+
 def test_summary_compares_numbers_as_numbers_and_text_as_text(spark):
     table = typed_table(spark, [(9, "9"), (10, "10"), (None, None)], "n int, t string")
     assert rows_of(profile.summarize(table, ["n", "t"])) == [

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from propensity.operators.joins import look_up
 from propensity.operators.ordered import RANGE, Ranges
+from propensity.operators.profile import duplicate_count
 from propensity.operators.ranking import extremes
 from propensity.plans import cleaning, features, profiling, score_log
 from tests.support import rows_of
@@ -67,6 +68,19 @@ def test_every_window_works_within_a_range_or_over_ranges(spark, odd_dir, final_
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan)
 
 
+def test_duplicates_are_shuffled_by_a_single_column(spark, odd_dir, final_plan):
+    plan = final_plan(profiling.duplicate_count(spark, odd_dir))
+    keys = re.findall(r"hashpartitioning\((.*), \d+\).*\n.*partial_sum", plan)
+    assert [key.count("#") for key in keys] == [1, 1]
+
+
+def test_joined_keys_are_not_merged_into_larger_tasks(spark, configure, final_plan):
+    configure("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    rows = spark.range(20_000).selectExpr("string(id)", "int(id % 7) AS n")
+    assert "AQEShuffleRead" not in final_plan(duplicate_count(rows))
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, odd_dir, final_plan):
     plan = final_plan(profiling.extreme_calls(spark, odd_dir))
     assert re.search(r"WindowGroupLimit .* 20, Partial", plan)
